@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,16 +97,25 @@ def debt_growth_scores(debts: DataFrame, score_from: date) -> DataFrame:
         grown=F.count_if(in_training & F.col("grew")),
     )
     seen, grown = stored.metrics["seen"], stored.metrics["grown"]
-    examples = stored.rows.withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("grew").cast("double")}
-    )
-    scored, score = examples.where(~in_training), F.lit((grown + 1) / (seen + 2))
     if 0 < grown < seen:
-        model = LogisticRegression(regParam=1e-3, tol=1e-3).fit(examples.where(in_training))
-        scored, score = model.transform(scored), vector_to_array(F.col("probability"))[1]
+        score = _fitted_probability(stored.rows.where(in_training))
+    else:
+        score = F.lit((grown + 1) / (seen + 2))
+    scored = stored.rows.where(~in_training)
     return scored.select("company_name", "actual_date", "grew", score.alias("score"))
 
 
+def _fitted_probability(examples: DataFrame) -> Column:
+    """Fit the regression and return it as a plain expression over ``features``."""
+    features = F.col("features")
+    training = examples.select(
+        array_to_vector(features).alias("features"), F.col("grew").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-3).fit(training)
+    terms = (float(weight) * features[n] for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def client_segments(balances: DataFrame, report_date: date, segments: int = SEGMENTS) -> DataFrame:
     """Group clients by k-means on the logarithms of their four KPI balances."""
     features = {
