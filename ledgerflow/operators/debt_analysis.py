@@ -17,7 +17,7 @@ from ledgerflow.functions.dates import (
 from ledgerflow.functions.logic import first_label
 from ledgerflow.functions.money import money_sum, percent_of
 from ledgerflow.operators.debt import daily_debts
-from ledgerflow.scaling.ranking import TOP_N, top_n
+from ledgerflow.scaling.ranking import TOP_N, descending, top_n
 
 MIN_STREAK_WEEKS = 4
 
@@ -59,7 +59,7 @@ def top_movers(report: DataFrame, n: int = TOP_N) -> DataFrame:
         "direction", first_label({"growing": change > 0}, otherwise="repaying")
     )
     keys = ["period_type", "direction"]
-    ranked = top_n(moved, keys, [F.abs(change).desc(), F.asc_nulls_last("company_name")], n)
+    ranked = top_n(moved, keys, [*descending(F.abs(change)), F.asc_nulls_last("company_name")], n)
     return ranked.select(*keys, "rnk", "company_name", "c_sum", "c_sum_last", "dynamicc")
 
 
@@ -67,7 +67,7 @@ def top_debtors_by_share(debts: DataFrame, n: int = TOP_N) -> DataFrame:
     """The largest debtors of every Friday, with their percentage of all debt on that day."""
     weekly = friday_debts(debts)
     totals = weekly.groupBy("actual_date").agg(money_sum("c_sum").alias("total"))
-    order = [F.desc("c_sum"), F.asc_nulls_last("company_name")]
+    order = [*descending(F.col("c_sum")), F.asc_nulls_last("company_name")]
     ranked = top_n(weekly.where(F.col("c_sum") != 0), ["actual_date"], order, n)
     share = percent_of(F.col("c_sum"), F.col("total")).alias("pers")
     return ranked.join(totals, "actual_date").select(

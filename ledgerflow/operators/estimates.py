@@ -76,13 +76,14 @@ def busy_orders(changes: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     most_reported = F.lit(ceil(2 / share))
     partial = (
         changes.where(F.col("op").isin(*UPSERT_OPS) & F.col("id_order").isNotNull())
-        .groupBy(F.pmod(F.hash(F.to_date("loaded_at")), F.lit(MERGE_GROUPS)))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(
             F.count("*").alias("deliveries"),
             F.call_function("approx_top_k_accumulate", "id_order", tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, rather than an unusable sketch, when nothing changed.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("deliveries").alias("deliveries"),
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
     )

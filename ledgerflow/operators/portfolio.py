@@ -16,6 +16,8 @@ from ledgerflow.functions.money import money_sum, percent_of
 from ledgerflow.scaling.joins import broadcast_if_small, lookup_join
 from ledgerflow.scaling.ranking import TOP_N, top_n
 from ledgerflow.scaling.scratch import materialize
+from ledgerflow.sources.folders import Written
+from ledgerflow.sources.schemas import TOP_CLIENTS
 
 # The four kinds of balance that can be reported on.
 KPIS = ("ACT_OST", "PSV_OST", "OD_OST", "ZAP_OST")
@@ -23,6 +25,7 @@ KPIS = ("ACT_OST", "PSV_OST", "OD_OST", "ZAP_OST")
 BRANCH_CUTOFF = date(2024, 1, 1)
 
 PORTFOLIO = ("date_report", "kpi", "tb_id")
+HANDS_PER_PLACE = 2
 
 
 def check_kpi(kpi: str | None) -> str:
@@ -60,19 +63,13 @@ def portfolio_share(snapshot: DataFrame) -> DataFrame:
     A window over the branch would move a whole branch to one task. The totals are aggregated and
     joined back instead, so while they fit a broadcast the balances are not shuffled at all.
     """
-    totals = materialize(
-        snapshot.groupBy(*PORTFOLIO).agg(money_sum("c_summ").alias("branch_total")), "totals"
-    )
-    return with_share(
-        lookup_join(
-            snapshot, totals.rows, PORTFOLIO, "inner", null_safe=True, dimension_rows=totals.count
-        )
-    )
+    totals = snapshot.groupBy(*PORTFOLIO).agg(money_sum("c_summ").alias("branch_total"))
+    return with_share(_join_back(snapshot, materialize(totals, "totals")))
 
 
 def with_share(balances: DataFrame) -> DataFrame:
     """Add ``pers`` to balances that carry their ``branch_total``; null if that is zero."""
-    return balances.withColumn("pers", percent_of(F.col("c_summ"), F.col("branch_total")))
+    return balances.withColumn("pers", _share(F.col("c_summ")))
 
 
 def largest_first() -> list[Column]:
@@ -80,12 +77,21 @@ def largest_first() -> list[Column]:
     return [F.desc("c_summ"), F.asc_nulls_last("client_id")]
 
 
-def top_n_by_share(shares: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The first ``n`` balances of every portfolio by their rounded share."""
+def rank_shares(shares: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The first ``n`` of the given balances of every portfolio, by their rounded share."""
     ranked = top_n(shares, PORTFOLIO, [F.desc("pers"), *largest_first()], n)
     return ranked.select(*PORTFOLIO, "rnk", "client_id", "c_summ", "pers")
 
 
+def top_n_by_share(snapshot: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` largest shares of every portfolio.
+
+    Gives the same as ranking all of :func:`portfolio_share`, but sorts only the few balances that
+    can reach the top.
+    """
+    return _rank_contenders(snapshot, _totals_and_bars(snapshot, n), n)
+
+
 def top_clients(
     balances: DataFrame,
     branches: DataFrame,
@@ -100,17 +106,56 @@ def top_clients(
     Names are looked up after the cut. An unknown client therefore counts in the total and leaves a
     gap in ``rnk``, and a branch with several active directory entries is listed under each.
     """
-    shares = portfolio_share(kpi_snapshot(balances, report_date, kpi))
-    ranked = materialize(top_n_by_share(shares, n), "ranking")
-    named = clients.join(broadcast_if_small(ranked.rows, ranked.count), "client_id")
-    return named.join(active_branches(branches, cutoff), F.col("tb_id") == F.col("id_tb")).select(
-        "date_report",
-        "client_id",
-        "client_name",
-        "tb_id",
-        "tb_name",
-        "kpi",
-        F.col("c_summ").alias("sum_rev"),
-        "pers",
-        "rnk",
+    snapshot = kpi_snapshot(balances, report_date, kpi)
+    totals = _totals_and_bars(snapshot, n)
+    ranked = broadcast_if_small(_rank_contenders(snapshot, totals, n), n * totals.count)
+    return (
+        clients.join(ranked, "client_id")
+        .join(active_branches(branches, cutoff), F.col("tb_id") == F.col("id_tb"))
+        .withColumnRenamed("c_summ", "sum_rev")
+        .select(*TOP_CLIENTS.names)
+    )
+
+
+def _share(amount: Column) -> Column:
+    return percent_of(amount, F.col("branch_total"))
+
+
+def _join_back(snapshot: DataFrame, totals: Written) -> DataFrame:
+    return lookup_join(
+        snapshot, totals.rows, PORTFOLIO, "inner", null_safe=True, dimension_rows=totals.count
+    )
+
+
+def _totals_and_bars(snapshot: DataFrame, n: int) -> Written:
+    """Each portfolio's total, with a bar at either end that at least ``n`` of its balances reach.
+
+    Balances are dealt into a few hands by hash. The n-th highest of the hands' maxima is reached by
+    n different balances, and likewise for the minima. With fewer than n hands there is no bar.
+    """
+    hand = F.pmod(F.hash("client_id", "c_summ"), F.lit(HANDS_PER_PLACE * n))
+
+    def nth(column: str, ascending: bool) -> Column:
+        return F.get(F.sort_array(F.collect_list(column), ascending), n - 1)
+
+    totals = (
+        snapshot.groupBy(*PORTFOLIO, hand)
+        .agg(F.sum("c_summ").alias("sum"), F.max("c_summ").alias("max"), F.min("c_summ").alias("min"))
+        .groupBy(*PORTFOLIO)
+        .agg(
+            money_sum("sum").alias("branch_total"),
+            nth("max", ascending=False).alias("high_bar"),
+            nth("min", ascending=True).alias("low_bar"),
+        )
     )
+    return materialize(totals, "totals")
+
+
+def _rank_contenders(snapshot: DataFrame, totals: Written, n: int) -> DataFrame:
+    """Under a negative total the lowest balances have the largest shares, and a higher balance
+    beats them if its share rounds to the same value. There the bar is therefore a share."""
+    amount = F.col("c_summ")
+    falls_short = F.when(F.col("branch_total") < 0, _share(amount) < _share(F.col("low_bar")))
+    falls_short = falls_short.otherwise(amount < F.col("high_bar"))
+    contenders = _join_back(snapshot, totals).where(~falls_short.eqNullSafe(True))
+    return rank_shares(with_share(contenders), n)

@@ -19,7 +19,7 @@ from ledgerflow.operators.portfolio import (
     reportable_balances,
 )
 from ledgerflow.scaling.joins import broadcast_if_small, join_null_safe
-from ledgerflow.scaling.ranking import TOP_N, top_n
+from ledgerflow.scaling.ranking import TOP_N, descending, top_n
 from ledgerflow.scaling.running import OrderedGroups, running_sum
 from ledgerflow.scaling.scratch import materialize
 
@@ -30,22 +30,32 @@ def kpi_sums() -> list[Column]:
 
 
 def bank_wide_top_clients(balances: DataFrame, clients: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The clients with the largest share of the whole bank, per report date and KPI."""
+    """The clients with the largest share of the whole bank, per report date and KPI.
+
+    Branches are counted and names fetched after the cut, for the few clients who made it.
+    """
     keys = ["date_report", "kpi"]
+    client_keys = [*keys, "client_id"]
     used = reportable_balances(balances)
+    per_client = used.groupBy(*client_keys).agg(money_sum("c_summ").alias("sum_rev"))
+    order = [*descending(F.col("sum_rev")), F.asc("client_id")]
+    ranked = top_n(per_client.where(F.col("client_id").isNotNull()), keys, order, n)
     totals = used.groupBy(*keys).agg(money_sum("c_summ").alias("total"))
-    per_client = (
-        used.where(F.col("client_id").isNotNull())
-        .groupBy(*keys, "client_id")
-        .agg(F.count_distinct("tb_id").alias("branches"), money_sum("c_summ").alias("sum_rev"))
-    )
-    ranked = top_n(per_client, keys, [F.desc("sum_rev"), F.asc("client_id")], n)
-    leaders = materialize(ranked.join(totals, keys), "ranking")
-    wanted = broadcast_if_small(leaders.rows.select("client_id"), leaders.count)
+    leaders = materialize(ranked, "ranking")
+
+    wanted = broadcast_if_small(leaders.rows.select("client_id").distinct(), leaders.count)
     names = clients.join(wanted, "client_id", "left_semi")
+    branches = (
+        used.join(wanted, "client_id", "left_semi")
+        .groupBy(*client_keys)
+        .agg(F.count_distinct("tb_id").alias("branches"))
+    )
     share = percent_of(F.col("sum_rev"), F.col("total")).alias("pers")
-    return leaders.rows.join(names, "client_id", "left").select(
-        *keys, "rnk", "client_id", "client_name", "branches", "sum_rev", share
+    return (
+        leaders.rows.join(totals, keys)
+        .join(branches, client_keys)
+        .join(names, "client_id", "left")
+        .select(*keys, "rnk", "client_id", "client_name", "branches", "sum_rev", share)
     )
 
 
@@ -56,7 +66,8 @@ def rank_moves(balances: DataFrame, start: date, end: date, n: int = TOP_N) -> D
     month_ends = balances.where(
         day.between(month_before_start, end) & (day == F.last_day(day)) & F.col("tb_id").isNotNull()
     )
-    lists = top_n(_client_sums(month_ends), PORTFOLIO, [F.desc("c_summ"), F.asc("client_id")], n)
+    order = [*descending(F.col("c_summ")), F.asc("client_id")]
+    lists = top_n(_client_sums(month_ends), PORTFOLIO, order, n)
     no_rank = F.lit(None).cast("int")
     this_and_next_month = one_row_each(
         [
@@ -95,7 +106,7 @@ def concentration(balances: DataFrame) -> DataFrame:
         F.max(amount).alias("top1"),
         F.sum(F.pow(amount, 2)).alias("squares"),
     )
-    leaders = top_n(holdings, PORTFOLIO, [amount.desc()], TOP_N)
+    leaders = top_n(holdings, PORTFOLIO, descending(amount), TOP_N)
     top10 = leaders.groupBy(*PORTFOLIO).agg(money_sum(amount).alias("top10"))
     total = F.col("total").cast("double")
     return join_null_safe(overall, top10, PORTFOLIO, "inner").select(
@@ -135,19 +146,18 @@ def branch_totals(
 ) -> DataFrame:
     """The four KPIs per active branch and for all active branches together, on every date."""
     active = active_branches(branches, cutoff).select(F.col("id_tb").alias("tb_id"))
-    amounts = [kpi.lower() for kpi in KPIS]
-    level = first_label({"bank": F.col("tb_id").isNull()}, otherwise="branch")
-    return (
+    keys = ["date_report", "tb_id"]
+    both_levels = (
         reportable_balances(balances)
         .join(active, "tb_id", "left_semi")
-        .groupBy("date_report", "tb_id", "client_id")
-        .agg(*kpi_sums())
-        .groupingSets([["date_report", "tb_id"], ["date_report"]], "date_report", "tb_id")
-        .agg(
-            F.count_distinct("client_id").alias("n_clients"),
-            *(money_sum(name).alias(name) for name in amounts),
-        )
-        .select("date_report", level.alias("level"), "tb_id", "n_clients", *amounts)
+        .groupingSets([keys, ["date_report"]], *keys)
+    )
+    # Aggregated together, the four sums would ride along with every client through the shuffle.
+    sums = both_levels.agg(*kpi_sums())
+    clients = both_levels.agg(F.count_distinct("client_id").alias("n_clients"))
+    level = first_label({"bank": F.col("tb_id").isNull()}, otherwise="branch")
+    return join_null_safe(clients, sums, keys, "inner").select(
+        "date_report", level.alias("level"), "tb_id", "n_clients", *map(str.lower, KPIS)
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from ledgerflow.operators.portfolio import check_kpi, top_clients
 from ledgerflow.plans.audit_log import audited
+from ledgerflow.scaling.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 
 TOP_CLIENTS_TABLE = "emp_pers_box"
@@ -19,6 +20,7 @@ def load_top_clients(warehouse: Warehouse, report_date: date, kpi: str) -> int:
     with audited(warehouse, f"top clients for {report_date} and KPI {kpi}") as entry:
         check_kpi(kpi)
         sources = map(warehouse.source, ("emp_data_client", "emp_spr_tb", "emp_clients"))
-        report = top_clients(*sources, report_date, kpi)
-        entry.ins_row = warehouse.table(TOP_CLIENTS_TABLE).replace(report).count
+        # The report is finished before the old one is given up, so a failure leaves that in place.
+        report = materialize(top_clients(*sources, report_date, kpi), "top-clients")
+        entry.ins_row = warehouse.table(TOP_CLIENTS_TABLE).replace(report.rows).count
     return entry.ins_row

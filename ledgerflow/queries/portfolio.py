@@ -65,7 +65,7 @@ def portfolio_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest shares of every branch, for all dates and KPIs."""
-    return portfolio.top_n_by_share(portfolio_share(spark, data_dir))
+    return portfolio.top_n_by_share(portfolio.reportable_balances(_balances(spark, data_dir)))
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 TOP_N = 10
 
 
+def descending(amount: Column) -> list[Column]:
+    """Sort keys for wide decimals, largest first.
+
+    The double never contradicts the decimal, and settles most comparisons at a fraction of the cost.
+    """
+    return [amount.cast("double").desc(), amount.desc()]
+
+
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """Keep the first ``n`` rows of each group, numbered from 1 in ``rnk``.
 

@@ -101,6 +101,17 @@ DEBT_REPORT = shape(
     c_sum_last=WIDE_MONEY,
     dynamicc=WIDE_MONEY,
 )
+TOP_CLIENTS = shape(
+    date_report=DATE,
+    client_id=LONG,
+    client_name=TEXT,
+    tb_id=LONG,
+    tb_name=TEXT,
+    kpi=TEXT,
+    sum_rev=MONEY,
+    pers=WIDE_MONEY,
+    rnk=INT,
+)
 LOG_ENTRY = shape(
     shape(user_namee=TEXT, act_date=DATE, seq=LONG),
     ERROR,
@@ -112,17 +123,7 @@ LOG_ENTRY = shape(
 
 OUTPUTS = {
     "emp_debitor_report": DEBT_REPORT,
-    "emp_pers_box": shape(
-        date_report=DATE,
-        client_id=LONG,
-        client_name=TEXT,
-        tb_id=LONG,
-        tb_name=TEXT,
-        kpi=TEXT,
-        sum_rev=MONEY,
-        pers=WIDE_MONEY,
-        rnk=INT,
-    ),
+    "emp_pers_box": TOP_CLIENTS,
     "emp": STAFF,
     "emp_report": shape(ename=TEXT, old_sal=MONEY, new_sal=MONEY),
     "emp_accepted": STAFF,

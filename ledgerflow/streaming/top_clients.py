@@ -10,8 +10,8 @@ from ledgerflow.operators.portfolio import (
     PORTFOLIO,
     check_kpi,
     largest_first,
+    rank_shares,
     reportable_balances,
-    top_n_by_share,
     with_share,
 )
 from ledgerflow.scaling.joins import join_null_safe, lookup_join
@@ -60,7 +60,7 @@ class TopClientsStream(StreamJob):
         candidates = leaders.rows.where(F.col("branch_total") >= 0).drop("rnk")
         if leaders.metrics["negative_dates"]:
             candidates = candidates.unionByName(self._negative_portfolios(leaders, batch_id))
-        self.ranking.upsert(batch_id, top_n_by_share(with_share(candidates)))
+        self.ranking.upsert(batch_id, rank_shares(with_share(candidates)))
 
     def result(self) -> DataFrame:
         return self.ranking.read().drop("kpi")
