@@ -67,19 +67,20 @@ def schema_report(
 def index_coverage(objects: DataFrame, columns: DataFrame, index_columns: DataFrame) -> DataFrame:
     """Count the columns and indexes of every table, to find those without a key or any index."""
 
-    def count_per_table(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*TABLE_KEY).agg(F.count("*").alias(name))
+    def distinct(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(*TABLE_KEY, column).dropna().distinct()
 
-    indexes = index_columns.select(*TABLE_KEY, "index_name").distinct()
+    of_constraints = _of_indexes(index_columns, objects, constraint_index="YES")
     counted = {
         "n_columns": columns,
-        "n_indexes": indexes,
-        "indexed_columns": index_columns.select(*TABLE_KEY, "column_name").dropna().distinct(),
-        "constraint_indexes": _of_indexes(indexes, objects, constraint_index="YES"),
+        "n_indexes": distinct(index_columns, "index_name"),
+        "indexed_columns": distinct(index_columns, "column_name"),
+        "constraint_indexes": distinct(of_constraints, "index_name"),
     }
     coverage = _tables(objects).select(*TABLE_KEY).distinct()
     for name, rows in counted.items():
-        coverage = coverage.join(count_per_table(rows, name), list(TABLE_KEY), "left")
+        counts = rows.groupBy(*TABLE_KEY).agg(F.count("*").alias(name))
+        coverage = coverage.join(counts, list(TABLE_KEY), "left")
     return coverage.fillna(0, subset=list(counted))
 
 
@@ -145,7 +146,7 @@ def _of_indexes(rows: DataFrame, objects: DataFrame, constraint_index: str) -> D
         (F.col("object_type") == "INDEX") & (F.col("constraint_index") == constraint_index)
     )
     names = indexes.select("owner", F.col("object_name").alias("index_name")).distinct()
-    return rows.join(names, ["owner", "index_name"], "left_semi")
+    return lookup_join(rows, names, ["owner", "index_name"], "left_semi")
 
 
 def _lines(

@@ -11,6 +11,7 @@ from ledgerflow.functions.dates import CURRENT_PERIOD
 from ledgerflow.functions.money import money_sum
 from ledgerflow.functions.names import has_text, match_key
 from ledgerflow.scaling.graphs import connected_components
+from ledgerflow.scaling.hot_keys import find_hot_keys
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.scratch import materialize
 
@@ -62,7 +63,8 @@ def name_clusters(debts: DataFrame) -> DataFrame:
     # The numbering is stored before anything refers to it, which makes it stable.
     numbered = _debt_per_key(debts).withColumn("node", F.monotonically_increasing_id())
     names = materialize(numbered, "names").rows
-    members = names.join(connected_components(typo_links(names)), "node", "left").select(
+    components = connected_components(typo_links(names))
+    members = names.join(components, "node", "left").select(
         "match_key", "debt", F.coalesce("component", "node").alias("component")
     )
     clusters = members.groupBy("component").agg(
@@ -70,7 +72,9 @@ def name_clusters(debts: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         money_sum("debt").alias("cluster_debt"),
     )
-    return lookup_join(members.drop("debt"), clusters, ["component"], "inner").drop("component")
+    large = find_hot_keys(components, ["component"])
+    clustered = lookup_join(members, clusters, ["component"], "inner", hot=large)
+    return clustered.drop("component", "debt")
 
 
 def typo_links(names: DataFrame) -> DataFrame:

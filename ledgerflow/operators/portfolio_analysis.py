@@ -18,7 +18,7 @@ from ledgerflow.operators.portfolio import (
     is_active,
     reportable_balances,
 )
-from ledgerflow.scaling.joins import broadcast_if_small, join_null_safe
+from ledgerflow.scaling.joins import broadcast_if_small, join_null_safe, lookup_join
 from ledgerflow.scaling.ranking import TOP_N, descending, top_n
 from ledgerflow.scaling.running import OrderedGroups, running_sum
 from ledgerflow.scaling.scratch import materialize
@@ -145,11 +145,10 @@ def branch_totals(
     balances: DataFrame, branches: DataFrame, cutoff: date = BRANCH_CUTOFF
 ) -> DataFrame:
     """The four KPIs per active branch and for all active branches together, on every date."""
-    active = active_branches(branches, cutoff).select(F.col("id_tb").alias("tb_id"))
     keys = ["date_report", "tb_id"]
     both_levels = (
-        reportable_balances(balances)
-        .join(active, "tb_id", "left_semi")
+        _with_active_entries(reportable_balances(balances), branches, cutoff)
+        .where(F.col("active_entries") > 0)
         .groupingSets([keys, ["date_report"]], *keys)
     )
     # Aggregated together, the four sums would ride along with every client through the shuffle.
@@ -199,9 +198,6 @@ def unmatched_balances(
 ) -> DataFrame:
     """Account for every balance by the first reason the top-ten report would drop or double it."""
     entries = F.col("active_entries")
-    directory = branches.groupBy(F.col("id_tb").alias("tb_id")).agg(
-        F.count_if(is_active(cutoff)).alias("active_entries")
-    )
     dropped_early = first_label(
         {
             "bad_kpi": F.col("kpi").isNull() | ~F.col("kpi").isin(*KPIS),
@@ -213,7 +209,7 @@ def unmatched_balances(
     )
     # Summing per client first keeps a client with very many balances from skewing the next join.
     per_client = (
-        balances.join(directory, "tb_id", "left")
+        _with_active_entries(balances, branches, cutoff)
         .withColumns({"dropped_early": dropped_early, "doubled": entries > 1})
         .groupBy("date_report", "dropped_early", "doubled", "client_id")
         .agg(F.count("*").alias("n_rows"), money_sum("c_summ").alias("total"))
@@ -235,6 +231,14 @@ def client_balances(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("kpi").isin(*KPIS) & F.col("client_id").isNotNull())
 
 
+def _with_active_entries(balances: DataFrame, branches: DataFrame, cutoff: date) -> DataFrame:
+    """Add how many active directory entries each balance's branch has; null if it is unknown."""
+    directory = branches.groupBy(F.col("id_tb").alias("tb_id")).agg(
+        F.count_if(is_active(cutoff)).alias("active_entries")
+    )
+    return lookup_join(balances, directory, ["tb_id"], dimension_rows=branches.count())
+
+
 def _client_sums(balances: DataFrame) -> DataFrame:
     return (
         reportable_balances(balances)

@@ -1,4 +1,4 @@
-"""Loads of ``emp_debitor_report``, which keeps one partition per report date."""
+"""Debt loads. The report table, ``emp_debitor_report``, keeps one partition per report date."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from ledgerflow.functions.dates import fridays
 from ledgerflow.operators.debt import dated_debt_dynamics, debt_dynamics, report_summary
 from ledgerflow.plans.audit_log import audited, failures_logged, log_rows
 from ledgerflow.plans.progress import Progress
+from ledgerflow.sources.extract import read_extract
 from ledgerflow.sources.warehouse import Warehouse
 
 REPORT_TABLE = "emp_debitor_report"
+EXTRACT_TABLE = "emp_debitor_extract"
 WEEKLY_RUN = "weekly debt report"
 WEEKS_PER_STEP = 26
 
@@ -65,6 +67,14 @@ def catch_up_debt_reports(
             progress.record(steps)
 
 
+def load_debt_extract(warehouse: Warehouse, folder: str, load_id: str | None = None) -> None:
+    """Append a headerless text extract of debts to its table. One of another shape is refused."""
+    with audited(warehouse, f"debt extract {folder}") as entry:
+        table = warehouse.table(EXTRACT_TABLE)
+        rows = read_extract(warehouse.spark, folder, table.schema)
+        entry.ins_row = table.append(rows, load_id).count
+
+
 def _replace(warehouse: Warehouse, report: DataFrame, days: Sequence[date]) -> tuple[int, int]:
     return warehouse.table(REPORT_TABLE).replace_dates(report, "actual_date", days)
 

@@ -45,7 +45,8 @@ def lookup_join(
 
     A dimension whose counted size, ``dimension_rows``, is small is broadcast. Otherwise the rows of
     each hot key are salted and only those keys' dimension rows are repeated, once per salt. The
-    salt is a hash of the row, so a retried task sends every row to the same place again.
+    salt is a hash of the row and its partition: that spreads even exact copies of one row, and
+    unlike a random salt it sends every row to the same place again when a task is retried.
 
     Adaptive execution alone would not do: it leaves a skewed join whole when a side is aggregated
     on the join key just before or after. Pass ``hot`` when the hot keys are known already or can
@@ -68,6 +69,6 @@ def lookup_join(
     if fact_types != dimension_types:
         raise TypeError(f"join keys must have equal types: {fact_types} and {dimension_types}")
     salts = F.when(hot.holds(on), hot.blocks_of_largest).otherwise(1)
-    salted = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), salts))
+    salted = facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, repeated, [*on, SALT]).drop(SALT)

@@ -26,6 +26,19 @@ BROADCAST_ROWS = Setting("spark.ledgerflow.broadcastRows", 200_000)
 # A streamed table folds its batches into a new snapshot after this many of them.
 SNAPSHOT_BATCHES = Setting("spark.ledgerflow.snapshotBatches", 20)
 
+SESSION_DEFAULTS = {
+    # Recording the Python call site of every expression slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Row counts of writes arrive through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # Streaming state grows with the number of debtors and must not be limited by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     app_name: str = "ledgerflow",
@@ -33,7 +46,7 @@ def build_session(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -62,13 +62,8 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str])
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer can remove from the joins and unions it appears in."""
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*blanks).where(F.lit(False))
-
-
-def in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Pick the columns of ``schema`` by name and give them its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    blank = F.lit(None).cast(schema).alias("row")
+    return spark.range(1).select(blank).select("row.*").where(F.lit(False))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -123,6 +123,7 @@ LOG_ENTRY = shape(
 
 OUTPUTS = {
     "emp_debitor_report": DEBT_REPORT,
+    "emp_debitor_extract": DEBT_EXTRACT,
     "emp_pers_box": TOP_CLIENTS,
     "emp": STAFF,
     "emp_report": shape(ename=TEXT, old_sal=MONEY, new_sal=MONEY),

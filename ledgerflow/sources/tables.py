@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.logic import one_row_each, record
-from ledgerflow.sources.folders import in_shape, no_rows
+from ledgerflow.sources.folders import no_rows
 from ledgerflow.sources.schemas import SOURCES
 
 
@@ -39,4 +39,4 @@ def constant_rows(
     if not rows:
         return no_rows(spark, schema)
     records = (record(**{name: row.get(name) for name in schema.names}) for row in rows)
-    return in_shape(spark.range(0, 1, numPartitions=1).select(one_row_each(records)), schema)
+    return spark.range(0, 1, numPartitions=1).select(one_row_each(records)).to(schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.sources import folders
-from ledgerflow.sources.folders import Written, in_shape, read_folders, write_folder
+from ledgerflow.sources.folders import Written, read_folders, write_folder
 from ledgerflow.sources.schemas import OUTPUTS
 from ledgerflow.sources.tables import read_table
 
@@ -42,13 +42,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Written:
         """Replace the whole table."""
-        return write_folder(in_shape(rows, self.schema), self.path)
+        return write_folder(rows.to(self.schema), self.path)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
         """Add rows. Appending under the same ``load_id`` again replaces that load's rows."""
         folder = f"{self.path}/load={_checked(load_id or uuid4().hex)}"
         mode = "overwrite" if load_id else "append"
-        return write_folder(in_shape(rows, self.schema), folder, mode=mode)
+        return write_folder(rows.to(self.schema), folder, mode=mode)
 
     def replace_dates(self, rows: DataFrame, column: str, days: Sequence[date]) -> tuple[int, int]:
         """Replace the partitions of ``days`` and return the deleted and inserted row counts.
@@ -60,7 +60,7 @@ class Table:
         stored = {day: f"{self.path}/{column}={day}" for day in days if str(day) in partitions}
         deleted = read_folders(self.spark, self.schema, [*stored.values()]).count() if stored else 0
         written = write_folder(
-            in_shape(rows, self.schema),
+            rows.to(self.schema),
             self.path,
             partition_by=[column],
             partition_overwrite="dynamic",
@@ -82,7 +82,7 @@ class Revision:
     schema: StructType
 
     def store(self, rows: DataFrame, **metrics: Column) -> Written:
-        return write_folder(in_shape(rows, self.schema), self.path, metrics=metrics)
+        return write_folder(rows.to(self.schema), self.path, metrics=metrics)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ from ledgerflow.operators.debt import debt_dynamics
 from ledgerflow.sources.schemas import DEBT_REPORT
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.streaming.tables import UpsertTable
 
 
 class DebtReportStream(StreamJob):
@@ -24,9 +23,8 @@ class DebtReportStream(StreamJob):
     def __init__(self, warehouse: Warehouse, report_date: date) -> None:
         super().__init__(warehouse)
         self.report_date = report_date
-        self.report = UpsertTable(
-            self.spark, self.path("report"), DEBT_REPORT, ["company_name", "period_type"]
-        )
+        keys = ["company_name", "period_type"]
+        self.report = self.upsert_table("report", DEBT_REPORT, keys, null_keys=True)
 
     def path(self, name: str) -> str:
         """Labels belong to one report date, so every date has a state of its own."""

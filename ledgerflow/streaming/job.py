@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerflow.plans.audit_log import failures_logged
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.streaming.tables import BatchLog, UpsertTable
 
 
 class StreamJob(ABC):
@@ -27,6 +30,14 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return self.warehouse.path(f"streams/{self.name}/{name}")
 
+    def batch_log(self, name: str, schema: StructType) -> BatchLog:
+        return BatchLog(self.spark, self.path(name), schema)
+
+    def upsert_table(
+        self, name: str, schema: StructType, keys: Sequence[str], *, null_keys: bool = False
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, self.path(name), schema, keys, null_keys=null_keys)
+
     def seed(self) -> None:
         """Store the state that the first batch starts from, if there is any."""
 

@@ -10,7 +10,7 @@ from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.sources.schemas import JOB_CHANGE, STAFF
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.streaming.tables import BatchLog, GroupUpsertTable
+from ledgerflow.streaming.tables import GroupUpsertTable
 
 
 class JobHistoryStream(StreamJob):
@@ -26,7 +26,7 @@ class JobHistoryStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.changes = BatchLog(self.spark, self.path("changes"), JOB_CHANGE)
+        self.changes = self.batch_log("changes", JOB_CHANGE)
         self.history = GroupUpsertTable(self.spark, self.path("emp"), STAFF, ["empno"])
 
     def seed(self) -> None:

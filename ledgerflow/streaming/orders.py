@@ -31,7 +31,6 @@ from ledgerflow.sources.schemas import (
 )
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.streaming.tables import BatchLog, UpsertTable
 
 TRACKED_LINE = shape(PRICED_LINE, seq=LONG, deleted=FLAG, old_order=LONG, old_value=WIDE_MONEY)
 TRACKED_ORDER = shape(ORDER, amount=WIDE_MONEY, valued_lines=LONG)
@@ -54,9 +53,9 @@ class OrderTotalsStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._lines = UpsertTable(self.spark, self.path("lines"), TRACKED_LINE, ["line_id"])
-        self._orders = UpsertTable(self.spark, self.path("orders"), TRACKED_ORDER, ["id"])
-        self._rejects = BatchLog(self.spark, self.path("rejects"), shape(LINE_CHANGE, ERROR))
+        self._lines = self.upsert_table("lines", TRACKED_LINE, ["line_id"])
+        self._orders = self.upsert_table("orders", TRACKED_ORDER, ["id"])
+        self._rejects = self.batch_log("rejects", shape(LINE_CHANGE, ERROR))
 
     def seed(self) -> None:
         self._lines.seed(self._initial_lines)
@@ -147,7 +146,7 @@ class PricedChangesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.priced = BatchLog(self.spark, self.path("priced"), PRICED_CHANGE)
+        self.priced = self.batch_log("priced", PRICED_CHANGE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upserts = valid_changes(stream).where(F.col("op").isin(*UPSERT_OPS))
@@ -170,8 +169,8 @@ class ChangeAuditStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.counted = BatchLog(self.spark, self.path("counted"), AUDITED_CHANGE)
-        self.counts = UpsertTable(self.spark, self.path("counts"), shape(HOUR, COUNTS), HOUR.names)
+        self.counted = self.batch_log("counted", AUDITED_CHANGE)
+        self.counts = self.upsert_table("counts", shape(HOUR, COUNTS), HOUR.names, null_keys=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*AUDITED_CHANGE.names)

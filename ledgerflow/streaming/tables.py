@@ -32,8 +32,7 @@ class BatchLog:
     schema: StructType
 
     def write(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Written:
-        shaped = folders.in_shape(rows, self.schema)
-        return folders.write_folder(shaped, self._folder(batch_id), metrics=metrics)
+        return folders.write_folder(rows.to(self.schema), self._folder(batch_id), metrics=metrics)
 
     def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The ids of the finished batches between two ids. Only the last can be half-written."""
@@ -76,14 +75,22 @@ class UpsertTable:
     """A table with one row per key, of which a batch writes only the keys that it changes.
 
     Readers take the newest row of each key. Every few batches the changes are folded into a full
-    snapshot, which keeps that work small; older folders are then no longer read.
+    snapshot, which keeps that work small; older folders are then no longer read. Set
+    ``null_keys`` if null is a key value like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        *,
+        null_keys: bool = False,
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
+        self.null_keys = null_keys
         self._changes = BatchLog(spark, f"{path}/changes", schema)
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
 
@@ -125,7 +132,8 @@ class UpsertTable:
         return rows.select(*self._changes.schema.names)
 
     def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        return join_null_safe(rows, matching, matching.columns, "left_semi")
+        join = join_null_safe if self.null_keys else DataFrame.join
+        return join(rows, matching, matching.columns, "left_semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))

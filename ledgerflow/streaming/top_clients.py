@@ -20,7 +20,6 @@ from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import DATE, INT, LONG, TEXT, shape
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.streaming.tables import BatchLog, UpsertTable
 
 GROUP = shape(date_report=DATE, kpi=TEXT, tb_id=LONG)
 BALANCE = shape(GROUP, client_id=LONG, c_summ=MONEY)
@@ -43,9 +42,9 @@ class TopClientsStream(StreamJob):
         self.kpi = check_kpi(kpi)
         keys = [*PORTFOLIO, "rnk"]
         leader, ranked = shape(PLACE, branch_total=WIDE_MONEY), shape(PLACE, pers=WIDE_MONEY)
-        self.balances = BatchLog(self.spark, self.path("balances"), BALANCE)
-        self.leaders = UpsertTable(self.spark, self.path("leaders"), leader, keys)
-        self.ranking = UpsertTable(self.spark, self.path("ranking"), ranked, keys)
+        self.balances = self.batch_log("balances", BALANCE)
+        self.leaders = self.upsert_table("leaders", leader, keys, null_keys=True)
+        self.ranking = self.upsert_table("ranking", ranked, keys, null_keys=True)
 
     def path(self, name: str) -> str:
         return super().path(f"{self.kpi}/{name}")
