@@ -134,6 +134,7 @@ def client_segments(balances: DataFrame, report_date: date, segments: int = SEGM
     if not stored.count:
         return stored.rows.withColumn("segment", F.lit(1))
     points = stored.rows.withColumn("features", array_to_vector(F.array(*features)))
-    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=1e-2).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=1e-2, solver="row").fit(points)
     segment = (F.col("prediction") + 1).alias("segment")
     return model.transform(points).select("client_id", *features, segment)
