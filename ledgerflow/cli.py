@@ -74,7 +74,7 @@ def build_parser() -> ArgumentParser:
 
     stream = ArgumentParser(add_help=False, parents=[job])
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--every", help="keep polling, e.g. '5 minutes'; default: catch up and stop")
+    stream.add_argument("--every", help="poll interval, e.g. '5 minutes'; default: run once")
     stream.add_argument("--max-files-per-batch", type=int)
 
     report = ArgumentParser(add_help=False, parents=[session])
@@ -87,11 +87,11 @@ def build_parser() -> ArgumentParser:
         ("stream", "keep a table current while files arrive", STREAMS, stream, _run_stream),
         ("report", "compute a ready-made report", REPORTS, report, _run_report),
     ):
-        commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
+        names = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
         for name, target in targets.items():
             purpose = getdoc(target)
             headline = purpose.split("\n\n")[0].replace("%", "%%")
-            command = commands.add_parser(name, parents=[shared], help=headline, description=purpose)
+            command = names.add_parser(name, parents=[shared], help=headline, description=purpose)
             command.set_defaults(run=partial(run, target))
             for option in _options(target):
                 _add_option(command, option)

@@ -17,7 +17,7 @@ def change_audit(changes: DataFrame, message: str) -> DataFrame:
     """Audit log rows for a change set: counts per user and day, and a row per rejected change."""
     error = F.col("error")
     return (
-        _judged(changes.select(*AUDITED))
+        _assessed(changes.select(*AUDITED))
         .groupBy(
             "user_namee",
             F.col("changed_at").cast("date").alias("act_date"),
@@ -39,13 +39,17 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
     hour_start = midnight + F.make_dt_interval(hours=F.hour(changed_at))
     late = F.col("loaded_at") > changed_at + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     return (
-        _judged(changes.select(*AUDITED, "loaded_at"))
+        _assessed(changes.select(*AUDITED, "loaded_at"))
         .groupBy(hour_start.alias("hour_start"), "user_namee")
-        .agg(*_counts_per_op(), F.count("error").alias("bad_row"), F.count_if(late).alias("late_row"))
+        .agg(
+            *_counts_per_op(),
+            F.count("error").alias("bad_row"),
+            F.count_if(late).alias("late_row"),
+        )
     )
 
 
-def _judged(changes: DataFrame) -> DataFrame:
+def _assessed(changes: DataFrame) -> DataFrame:
     return changes.distinct().withColumn("error", first_error(change_rules()))
 
 

@@ -52,12 +52,12 @@ def only_row(*columns: str) -> list[Column]:
     return [F.when(F.count("*") == 1, F.max(name)).alias(name) for name in columns]
 
 
-def judge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
+def assess_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """Decide the ``outcome`` of every change, taking each employee's changes in ``seq`` order.
 
     Besides the change and its outcome, a row describes the version it would close: ``old_job``,
     ``old_start``, the copied columns, and ``is_first`` if that is the employee's stored open row.
-    A change delivered twice is judged once.
+    A change delivered twice is assessed once.
 
     The changes are not replayed one by one. Three running aggregates over a single shuffle give the
     latest date so far, the job held so far and the day on which that job began.
@@ -100,22 +100,22 @@ def judge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
 
 def job_change_outcomes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether each change opens a version, changes nothing or is rejected, and why."""
-    return judge_job_changes(staff, changes).select(*JOB_CHANGE.names, "outcome", "old_job")
+    return assess_job_changes(staff, changes).select(*JOB_CHANGE.names, "outcome", "old_job")
 
 
-def rejected_job_changes(judged: DataFrame) -> DataFrame:
-    """The changes of :func:`judge_job_changes` that could not be used, with the ``reason``."""
-    rejected = judged.where(~F.col("outcome").isin(APPLIED, UNCHANGED))
+def rejected_job_changes(assessed: DataFrame) -> DataFrame:
+    """The changes of :func:`assess_job_changes` that could not be used, with the ``reason``."""
+    rejected = assessed.where(~F.col("outcome").isin(APPLIED, UNCHANGED))
     return rejected.select(*JOB_CHANGE.names, F.col("outcome").alias("reason"))
 
 
-def apply_judged_changes(staff: DataFrame, judged: DataFrame) -> DataFrame:
-    """The next state of the staff table. ``judged`` is read twice, so store it if it is costly.
+def apply_assessed_changes(staff: DataFrame, assessed: DataFrame) -> DataFrame:
+    """The next state of the staff table. ``assessed`` is read twice, so store it if it is costly.
 
     Every applied change adds the version that it closes, and the open row of a changed employee
     takes the job and date of their last change. Changes on one day leave zero-length versions.
     """
-    applied = judged.where(F.col("outcome") == APPLIED)
+    applied = assessed.where(F.col("outcome") == APPLIED)
     closed_now = applied.select(
         "empno",
         *COPIED,
@@ -139,11 +139,11 @@ def apply_judged_changes(staff: DataFrame, judged: DataFrame) -> DataFrame:
 
 def merge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """The staff table after a batch of job changes."""
-    judged = materialize(judge_job_changes(staff, changes), "job-changes")
-    return apply_judged_changes(staff, judged.rows)
+    assessed = materialize(assess_job_changes(staff, changes), "job-changes")
+    return apply_assessed_changes(staff, assessed.rows)
 
 
-def judge_rename(staff: DataFrame, old_job: str, new_job: str, effective_date: date) -> DataFrame:
+def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date: date) -> DataFrame:
     """The applied changes that rename a job for everyone who holds it on ``effective_date``."""
     started = F.col("open_start").isNull() | (F.col("open_start") <= effective_date)
     holds_job = (F.col("open_job") == old_job) & F.lit(old_job != new_job)

@@ -44,7 +44,8 @@ def line_change_images(lines: DataFrame, changes: DataFrame) -> DataFrame:
         for side in ("old", "new")
         for name in IMAGE
     ]
-    return _images(lines, changes).select("seq", "line_id", "op", *flattened, effect.alias("effect"))
+    images = _images(lines, changes)
+    return images.select("seq", "line_id", "op", *flattened, effect.alias("effect"))
 
 
 def order_amount_history(orders: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -144,7 +145,8 @@ def discount_drift(
     then store, and ``repriced_amount`` what pricing every line afresh would give.
     """
     old_rate = F.col("discount")
-    new_rate = F.coalesce(*(F.when(old_rate == old, new) for old, new in new_rates.items()), old_rate)
+    moves = (F.when(old_rate == old, new) for old, new in new_rates.items())
+    new_rate = F.coalesce(*moves, old_rate)
     rates = orders.select("id", old_rate, new_rate.cast(PERCENT).alias("new_discount"))
     last = last_changes(changes)
     final_lines = last.where(~F.col("deleted")).unionByName(

@@ -128,34 +128,35 @@ def _join_back(snapshot: DataFrame, totals: Written) -> DataFrame:
 
 
 def _totals_and_bars(snapshot: DataFrame, n: int) -> Written:
-    """Each portfolio's total, with a bar at either end that at least ``n`` of its balances reach.
+    """Each portfolio's total, and a bar that at least ``n`` of its balances are known to reach.
 
     Balances are dealt into a few hands by hash. The n-th highest of the hands' maxima is reached by
-    n different balances, and likewise for the minima. With fewer than n hands there is no bar.
+    n different balances and is the ``high_bar``. Under a negative total the lowest balances have
+    the largest shares, so the minima give a ``low_bar`` instead. Fewer than n hands give no bar.
     """
     hand = F.pmod(F.hash("client_id", "c_summ"), F.lit(HANDS_PER_PLACE * n))
+    hands = snapshot.groupBy(*PORTFOLIO, hand).agg(
+        F.sum("c_summ").alias("sum"), F.max("c_summ").alias("max"), F.min("c_summ").alias("min")
+    )
 
     def nth(column: str, ascending: bool) -> Column:
         return F.get(F.sort_array(F.collect_list(column), ascending), n - 1)
 
-    totals = (
-        snapshot.groupBy(*PORTFOLIO, hand)
-        .agg(F.sum("c_summ").alias("sum"), F.max("c_summ").alias("max"), F.min("c_summ").alias("min"))
-        .groupBy(*PORTFOLIO)
-        .agg(
-            money_sum("sum").alias("branch_total"),
-            nth("max", ascending=False).alias("high_bar"),
-            nth("min", ascending=True).alias("low_bar"),
-        )
+    total = money_sum("sum")
+    totals = hands.groupBy(*PORTFOLIO).agg(
+        total.alias("branch_total"),
+        F.when(total >= 0, nth("max", ascending=False)).alias("high_bar"),
+        F.when(total < 0, nth("min", ascending=True)).alias("low_bar"),
     )
     return materialize(totals, "totals")
 
 
 def _rank_contenders(snapshot: DataFrame, totals: Written, n: int) -> DataFrame:
-    """Under a negative total the lowest balances have the largest shares, and a higher balance
-    beats them if its share rounds to the same value. There the bar is therefore a share."""
-    amount = F.col("c_summ")
-    falls_short = F.when(F.col("branch_total") < 0, _share(amount) < _share(F.col("low_bar")))
-    falls_short = falls_short.otherwise(amount < F.col("high_bar"))
-    contenders = _join_back(snapshot, totals).where(~falls_short.eqNullSafe(True))
+    """The low bar is compared as a share, since a higher balance wins if it rounds to the same."""
+    amount, high_bar, low_bar = F.col("c_summ"), F.col("high_bar"), F.col("low_bar")
+    contenders = (
+        _join_back(snapshot, totals)
+        .where(high_bar.isNull() | (amount >= high_bar))
+        .where(low_bar.isNull() | (_share(amount) >= _share(low_bar)))
+    )
     return rank_shares(with_share(contenders), n)

@@ -43,10 +43,10 @@ def bank_wide_top_clients(balances: DataFrame, clients: DataFrame, n: int = TOP_
     totals = used.groupBy(*keys).agg(money_sum("c_summ").alias("total"))
     leaders = materialize(ranked, "ranking")
 
-    wanted = broadcast_if_small(leaders.rows.select("client_id").distinct(), leaders.count)
-    names = clients.join(wanted, "client_id", "left_semi")
+    wanted = leaders.rows.select("client_id").distinct()
+    names = clients.join(broadcast_if_small(wanted, leaders.count), "client_id", "left_semi")
     branches = (
-        used.join(wanted, "client_id", "left_semi")
+        lookup_join(used, wanted, ["client_id"], "left_semi", dimension_rows=leaders.count)
         .groupBy(*client_keys)
         .agg(F.count_distinct("tb_id").alias("branches"))
     )
@@ -163,13 +163,14 @@ def branch_totals(
 def branch_activity(
     balances: DataFrame, branches: DataFrame, cutoff: date = BRANCH_CUTOFF
 ) -> DataFrame:
-    """Every active directory entry with the number of balances it has, and the latest one's date."""
+    """Every active directory entry with its number of balances and the date of the latest."""
     activity = (
         reportable_balances(balances)
         .groupBy(F.col("tb_id").alias("id_tb"))
         .agg(F.count("*").alias("n_balances"), F.max("date_report").alias("last_report"))
     )
-    return active_branches(branches, cutoff).join(activity, "id_tb", "left").fillna({"n_balances": 0})
+    entries = active_branches(branches, cutoff)
+    return entries.join(activity, "id_tb", "left").fillna({"n_balances": 0})
 
 
 def cumulative_share(balances: DataFrame, report_date: date) -> DataFrame:

@@ -49,10 +49,10 @@ def merge_job_changes(warehouse: Warehouse, load_id: str | None = None) -> None:
     with audited(warehouse, "job changes") as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
         changes = warehouse.source("job_changes")
-        judged = _count_applied(history.judge_job_changes(revision.before, changes), entry).rows
-        rejects = history.rejected_job_changes(judged)
+        assessed = _count_applied(history.assess_job_changes(revision.before, changes), entry).rows
+        rejects = history.rejected_job_changes(assessed)
         warehouse.table(JOB_REJECTS_TABLE).append(rejects, revision.load_id)
-        revision.store(history.apply_judged_changes(revision.before, judged))
+        revision.store(history.apply_assessed_changes(revision.before, assessed))
 
 
 def rename_job(
@@ -65,10 +65,10 @@ def rename_job(
     """Rename a job for all its current holders, keeping the old title as history."""
     with audited(warehouse, f"rename of job {old_job} to {new_job}") as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
-        renames = history.judge_rename(revision.before, old_job, new_job, effective_date)
-        judged = _count_applied(renames, entry)
-        if judged.count:
-            revision.store(history.apply_judged_changes(revision.before, judged.rows))
+        renames = history.assess_rename(revision.before, old_job, new_job, effective_date)
+        assessed = _count_applied(renames, entry)
+        if assessed.count:
+            revision.store(history.apply_assessed_changes(revision.before, assessed.rows))
 
 
 def validate_staff(warehouse: Warehouse) -> None:
@@ -83,11 +83,11 @@ def validate_staff(warehouse: Warehouse) -> None:
         log_rows(warehouse, rejects.select("er_code", "er_msg", about))
 
 
-def _count_applied(judged: DataFrame, entry: LogEntry) -> Written:
-    """Store judged changes. Each applied one inserts a row; an employee's first also updates one."""
+def _count_applied(assessed: DataFrame, entry: LogEntry) -> Written:
+    """Store the changes. Each applied one inserts a row; an employee's first also updates one."""
     applied = F.col("outcome") == history.APPLIED
     stored = materialize(
-        judged,
+        assessed,
         "job-changes",
         inserted=F.count_if(applied),
         updated=F.count_if(applied & F.col("is_first")),

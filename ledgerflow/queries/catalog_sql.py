@@ -19,7 +19,9 @@ SELECT table_name, 3,
        row_number() OVER (PARTITION BY table_name ORDER BY index_name, column_name NULLS LAST)::INT,
        'Структура таблицы', 'ИНДЕКСЫ',
        concat('column "', column_name, '" has index "', index_name, '"')
-FROM (SELECT DISTINCT table_name, index_name, column_name FROM all_ind_columns WHERE owner = 'EMP_SH')
+FROM (
+    SELECT DISTINCT table_name, index_name, column_name FROM all_ind_columns WHERE owner = 'EMP_SH'
+)
 WHERE index_name IN (
     SELECT object_name FROM all_objects
     WHERE owner = 'EMP_SH' AND object_type = 'INDEX' AND constraint_index = 'NO'

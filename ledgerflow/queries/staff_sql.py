@@ -66,7 +66,9 @@ FROM chains c JOIN costs USING (empno) WHERE reached <> c.empno GROUP BY reached
 INDEXATION_SCENARIOS = f"""
 WITH scenarios AS (
     SELECT *, {_fraction_in_cents("benchmark::DECIMAL(38, 2)", "divisor")} AS floor_sal
-    FROM (SELECT job, unnest([2, 3, 4, 5, 6]) AS divisor, sal AS benchmark FROM ({BENCHMARK_SALARY}))
+    FROM (
+        SELECT job, unnest([2, 3, 4, 5, 6]) AS divisor, sal AS benchmark FROM ({BENCHMARK_SALARY})
+    )
 )
 SELECT s.*, count(e.empno) AS raised_rows, coalesce(sum(floor_sal - sal), 0) AS cost
 FROM scenarios s
@@ -174,7 +176,8 @@ listed AS (
     FROM (SELECT empno, count(*) AS versions FROM holding GROUP BY empno) c
     LEFT JOIN holding h ON h.empno = if(versions = 1, c.empno, NULL)
 )
-SELECT e.*, m.ename AS mgr_name, m.job AS mgr_job FROM listed e LEFT JOIN listed m ON m.empno = e.mgr
+SELECT e.*, m.ename AS mgr_name, m.job AS mgr_job
+FROM listed e LEFT JOIN listed m ON m.empno = e.mgr
 """
 
 HEADCOUNT_PAYROLL_BY_MONTH = """

@@ -35,7 +35,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
-    def holds(self, keys: Sequence[str]) -> Column:
+    def holds(self, keys: Sequence[Column | str]) -> Column:
         """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*keys).isin(list(self.sizes))
 

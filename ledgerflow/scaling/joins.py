@@ -65,10 +65,9 @@ def lookup_join(
     if not hot:
         return join(facts, dimension, list(on))
 
-    fact_types, dimension_types = (side.select(*on).dtypes for side in (facts, dimension))
-    if fact_types != dimension_types:
-        raise TypeError(f"join keys must have equal types: {fact_types} and {dimension_types}")
-    salts = F.when(hot.holds(on), hot.blocks_of_largest).otherwise(1)
+    # Hashes depend on the type, so both sides are tested in the types of the fact keys.
+    is_hot = hot.holds([F.col(key).try_cast(facts.schema[key].dataType) for key in on])
+    salts = F.when(is_hot, hot.blocks_of_largest).otherwise(1)
     salted = facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, repeated, [*on, SALT]).drop(SALT)

@@ -13,7 +13,7 @@ TOP_N = 10
 def descending(amount: Column) -> list[Column]:
     """Sort keys for wide decimals, largest first.
 
-    The double never contradicts the decimal, and settles most comparisons at a fraction of the cost.
+    The double never contradicts the decimal, and settles most comparisons far more cheaply.
     """
     return [amount.cast("double").desc(), amount.desc()]
 

@@ -46,7 +46,8 @@ def build_session(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
+    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

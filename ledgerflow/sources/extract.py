@@ -33,7 +33,7 @@ def write_extract(rows: DataFrame, folder: str) -> None:
 def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Map the fields of every record by position onto ``schema``.
 
-    An extract of another shape is refused at once, judging by its first record. A stray record of
+    An extract of another shape is refused at once, going by its first record. A stray record of
     another shape further on fails the job that reads it.
     """
     width = len(schema)

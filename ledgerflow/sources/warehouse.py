@@ -46,9 +46,9 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
         """Add rows. Appending under the same ``load_id`` again replaces that load's rows."""
-        folder = f"{self.path}/load={_checked(load_id or uuid4().hex)}"
         mode = "overwrite" if load_id else "append"
-        return write_folder(rows.to(self.schema), folder, mode=mode)
+        load_id = _checked(load_id or f"run-{uuid4().hex}")
+        return write_folder(rows.to(self.schema), f"{self.path}/load={load_id}", mode=mode)
 
     def replace_dates(self, rows: DataFrame, column: str, days: Sequence[date]) -> tuple[int, int]:
         """Replace the partitions of ``days`` and return the deleted and inserted row counts.

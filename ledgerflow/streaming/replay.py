@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ DELIVERIES = 3
 
 
 def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Divide all rows among ``parts`` consecutive, equally long spans of ``loaded_at``."""
-    arrival = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), "loaded_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    """Divide the rows among ``parts`` consecutive, equally long spans of ``loaded_at``."""
+    arrival, epoch = F.col("loaded_at"), F.lit("1970-01-01").cast("timestamp_ntz")
+    extremes = (F.timestamp_diff("microsecond", epoch, pick(arrival)) for pick in (F.min, F.max))
+    first, last = rows.agg(*extremes).first()
     if first is None:
         return [rows]
-    part = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), parts)
-    return [rows.where(F.coalesce(part, F.lit(1)) == n + 1) for n in range(parts)]
+    offsets = (first + (last + 1 - first) * n // parts for n in range(parts + 1))
+    bounds = [F.timestamp_add("microsecond", F.lit(offset), epoch) for offset in offsets]
+    return [rows.where((arrival >= start) & (arrival < end)) for start, end in pairwise(bounds)]
 
 
 def replay_source(job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:

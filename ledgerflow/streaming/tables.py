@@ -35,10 +35,10 @@ class BatchLog:
         return folders.write_folder(rows.to(self.schema), self._folder(batch_id), metrics=metrics)
 
     def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
-        """The ids of the finished batches between two ids. Only the last can be half-written."""
+        """The ids of the finished batches between two ids. Half-written ones are at the end."""
         found = sorted(map(int, folders.partition_values(self.spark, self.path, BATCH)))
         ids = [n for n in found if (after is None or n > after) and (before is None or n < before)]
-        if ids and not folders.is_complete(self.spark, self._folder(ids[-1])):
+        while ids and not folders.is_complete(self.spark, self._folder(ids[-1])):
             ids.pop()
         return ids
 

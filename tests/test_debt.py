@@ -64,7 +64,9 @@ def test_no_report_dates_give_no_rows(spark):
 
 
 def test_a_late_balance_misses_its_own_report_but_counts_in_the_next(spark):
-    debts = dated(("A", "2025-12-19", 5, "2025-12-19T00:59"), ("A", "2025-12-19", 2, "2025-12-19T01:00"))
+    debts = dated(
+        ("A", "2025-12-19", 5, "2025-12-19T00:59"), ("A", "2025-12-19", 2, "2025-12-19T01:00")
+    )
     report = debt.dated_debt_dynamics(
         frame(spark, "emp_debitor", debts), [date(2025, 12, 19), FRIDAY], as_first_seen=True
     )

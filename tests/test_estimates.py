@@ -54,7 +54,8 @@ def test_quantiles_are_balances_near_the_right_position(spark, data_dir):
         f"SELECT date_report, kpi, list(c_summ ORDER BY c_summ) AS amounts "
         f"FROM ({REPORTABLE_BALANCES}) GROUP BY ALL",
     ).to_pylist()
-    estimated = {row[:2]: row for row in portfolio.balance_quantiles_approx(spark, data_dir).collect()}
+    quantiles = portfolio.balance_quantiles_approx(spark, data_dir)
+    estimated = {row[:2]: row for row in quantiles.collect()}
     assert len(estimated) == len(groups)
     for group in groups:
         row, amounts = estimated[group["date_report"], group["kpi"]], group["amounts"]
@@ -145,7 +146,8 @@ def test_later_balances_never_influence_a_score(spark, small_dir):
 
 def test_without_training_examples_every_score_is_even(spark):
     debts = frame(spark, "emp_debitor", [("A", None, n, date(2025, 12, n)) for n in (5, 12, 19)])
-    assert_rows(models.debt_growth_scores(debts, date(2025, 1, 1)), [("A", "2025-12-12", True, 0.5)])
+    scored = models.debt_growth_scores(debts, date(2025, 1, 1))
+    assert_rows(scored, [("A", "2025-12-12", True, 0.5)])
 
 
 def test_segments_are_compact_and_beat_grouping_by_largest_balance(spark, medium_dir):

@@ -19,8 +19,8 @@ TRICKY = '\N{BYTE ORDER MARK}\\\t\n\r\0 "tnbz\N{LINE SEPARATOR}\N{GRINNING FACE}
 
 def test_every_value_survives_even_when_files_are_split(spark, tmp_path):
     rows = [("".join(name), "2024-12-31", name[0], "-0.01") for name in product(TRICKY, repeat=3)]
-    rows += [(None, None, None, None)] * 2
-    rows += [("я" * 50_000, "0001-01-01", " R ", "9999999999999999.99"), ("x", "9999-12-31", "R", 0)]
+    rows += [(None, None, None, None)] * 2 + [("x", "9999-12-31", "R", 0)]
+    rows += [("я" * 50_000, "0001-01-01", " R ", "9999999999999999.99")]
     folder = str(tmp_path / "extract")
     write_extract(frame(spark, SHAPE, rows), folder)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):

@@ -89,5 +89,5 @@ def test_match_key_folds_only_case_and_white_space(spark):
         (" \n", "", False),
         (None, None, None),
     ]
-    name = F.col("name")
-    assert_rows(frame(spark, "name string", cases).select(name, match_key(name), has_text(name)), cases)
+    rows, name = frame(spark, "name string", cases), F.col("name")
+    assert_rows(rows.select(name, match_key(name), has_text(name)), cases)

@@ -71,7 +71,8 @@ def files_under(warehouse, folder):
 
 
 def rows_per_date(warehouse):
-    return dict(warehouse.table("emp_debitor_report").read().groupBy("actual_date").count().collect())
+    report = warehouse.table("emp_debitor_report").read()
+    return dict(report.groupBy("actual_date").count().collect())
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.scaling.graphs import chain_ends, connected_components, descendant_sums
@@ -42,7 +42,8 @@ def test_hot_keys_are_found_with_their_rough_size(skewed):
 def test_a_hot_group_is_cut_into_small_blocks(skewed):
     ranked = OrderedGroups(skewed, ["key"], ["seq"]).through(skewed, n=running_sum(F.lit(1)))
     assert fullest(ranked, "key", BLOCK) < ROWS / 15
-    assert ranked.where("key = -1").agg(F.count_distinct("n"), F.max("n")).first() == (ROWS / 3,) * 2
+    places, last_place = ranked.where("key = -1").agg(F.count_distinct("n"), F.max("n")).first()
+    assert places == last_place == ROWS / 3
 
 
 @pytest.mark.parametrize("columns", [("key", "seq"), ("key",)], ids=["varied rows", "exact copies"])
@@ -64,16 +65,19 @@ def test_salted_join_equals_plain_join(spark, as_at_scale, how, null_safe):
     keys = [1] * 30 + [None] * 20 + [2] * 20 + [3, 4]
     facts = frame(spark, "key long, n int", [(key, n // 2) for n, key in enumerate(keys)])
     dimension = frame(spark, "key long, name string", [(1, "a"), (3, "b"), (None, "c"), (9, "d")])
-    plain = join_null_safe(facts, dimension, ["key"], how) if null_safe else facts.join(dimension, "key", how)
+    plain = (join_null_safe if null_safe else DataFrame.join)(facts, dimension, ["key"], how)
     assert_rows(lookup_join(facts, dimension, ["key"], how, null_safe=null_safe), plain.collect())
 
 
-def test_salting_refuses_what_it_would_get_wrong(spark, as_at_scale):
-    facts, dimension = frame(spark, "key int", [(1,)] * 9), frame(spark, "key long", [(1,)])
-    with pytest.raises(TypeError, match="equal types"):
-        lookup_join(facts, dimension, ["key"])
+def test_salting_matches_keys_of_different_widths(spark, as_at_scale):
+    facts = frame(spark, "key int, n int", [(1, n) for n in range(30)])
+    dimension = frame(spark, "key long", [(1,), (2**40,)])
+    assert lookup_join(facts, dimension, ["key"], "inner").count() == 30
+
+
+def test_salting_refuses_joins_that_would_expose_the_repeated_rows(spark):
     with pytest.raises(ValueError, match="full"):
-        lookup_join(dimension, dimension, ["key"], "full")
+        lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
 @pytest.mark.parametrize(("method", "last_row"), [("before", -1), ("through", 0)])
@@ -107,6 +111,7 @@ def random_parents(seed: int) -> dict[int, int | None]:
     return {n: random.choice([None, *range(120)]) for n in range(120)}
 
 
+LINKS = "node long, parent long"
 PARENTS = {
     "nobody linked": {1: None, 2: None},
     "long chain": {n: n - 1 if n else None for n in range(130)},
@@ -127,7 +132,7 @@ def walk(parents: dict[int, int | None], node: int) -> list[int]:
 
 @pytest.mark.parametrize("parents", PARENTS.values(), ids=PARENTS)
 def test_chain_ends_equal_a_walk(spark, parents):
-    links = frame(spark, "node long, parent long, mark long", [(*e, -e[0]) for e in parents.items()])
+    links = frame(spark, LINKS, parents.items()).withColumn("mark", -F.col("node"))
     paths = [walk(parents, node) for node in parents]
     expected = [
         (path[0], path[-1], len(path) - 1, -path[-1]) if parents[path[-1]] is None else path[:1]
@@ -138,7 +143,7 @@ def test_chain_ends_equal_a_walk(spark, parents):
 
 @pytest.mark.parametrize("parents", PARENTS.values(), ids=PARENTS)
 def test_descendant_sums_equal_a_walk(spark, parents):
-    links = frame(spark, "node long, parent long, w long", [(*e, e[0] + 1) for e in parents.items()])
+    links = frame(spark, LINKS, parents.items()).withColumn("w", F.col("node") + 1)
     expected = dict.fromkeys(parents, 0)
     for node in parents:
         for ancestor in walk(parents, node)[1:]:

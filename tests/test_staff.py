@@ -29,7 +29,8 @@ def test_only_current_rows_of_other_jobs_below_the_floor_are_raised(spark):
         (employee(7, "PRESIDENT", 900), 900),
     ]
     raises = payroll.with_raises(frame(spark, "emp", [row for row, _ in before_and_after]))
-    assert_rows(payroll.index_salaries(raises), [row | {"sal": sal} for row, sal in before_and_after])
+    expected = [row | {"sal": sal} for row, sal in before_and_after]
+    assert_rows(payroll.index_salaries(raises), expected)
     assert_rows(payroll.salary_change_report(raises), [("LEE", 800, 1000)])
 
 
@@ -91,19 +92,21 @@ def replay_one_by_one(staff: list[dict], changes: list[dict]) -> list[dict]:
 @pytest.mark.parametrize("seed", [2, 3])
 def test_merging_a_batch_equals_applying_its_changes_one_by_one(spark, either_way, seed):
     tables = awkward_tables(seed)
-    merged = history.merge_job_changes(*(frame(spark, n, tables[n]) for n in ("emp", "job_changes")))
+    staff, changes = (frame(spark, name, tables[name]) for name in ("emp", "job_changes"))
+    merged = history.merge_job_changes(staff, changes)
     assert_rows(merged, replay_one_by_one(tables["emp"], tables["job_changes"]))
 
 
 def test_renaming_a_job_to_itself_changes_nothing(spark):
     staff = frame(spark, "emp", [employee(1, "CLERK")])
-    assert history.judge_rename(staff, "CLERK", "CLERK", date(2026, 1, 1)).isEmpty()
+    assert history.assess_rename(staff, "CLERK", "CLERK", date(2026, 1, 1)).isEmpty()
 
 
 def test_a_version_inside_another_is_an_overlap_and_opens_no_gap(spark):
     spans = [("2020-01-01", "2020-01-20"), ("2020-01-05", "2020-01-06"), ("2020-01-23", None)]
     staff = frame(spark, "emp", [employee(1, "A", None, *span) for span in spans])
-    assert_rows(history_analysis.history_faults(staff).select("overlap_pairs", "gap_days"), [(1, 3)])
+    faults = history_analysis.history_faults(staff)
+    assert_rows(faults.select("overlap_pairs", "gap_days"), [(1, 3)])
     assert_rows(
         history_analysis.job_spells(staff),
         [(1, "A", "2020-01-01", "2020-01-20", 2), (1, "A", "2020-01-23", None, 1)],

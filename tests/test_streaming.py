@@ -109,7 +109,8 @@ def test_a_batch_writes_only_its_keys_and_readers_start_at_the_last_snapshot(spa
     table = UpsertTable(spark, str(tmp_path), shape(key=TEXT, n=LONG), ["key"])
     with settings(spark, {SNAPSHOT_BATCHES.key: 3}):
         for batch_id, key in enumerate("abab"):
-            assert table.upsert(batch_id, frame(spark, "key string, n long", [(key, batch_id)])).count == 1
+            batch = frame(spark, "key string, n long", [(key, batch_id)])
+            assert table.upsert(batch_id, batch).count == 1
     (tmp_path / "changes" / "batch=4").mkdir()
 
     assert_rows(table.read(), [("a", 2), ("b", 3)])
