@@ -16,12 +16,10 @@ from ledgerflow.operators.quality import MAX_JOB_LENGTH
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.running import OrderedGroups, running_last, running_max
 from ledgerflow.scaling.scratch import materialize
-from ledgerflow.sources.schemas import JOB_CHANGE, STAFF
+from ledgerflow.sources.schemas import ASSESSED_JOB_CHANGE, COPIED, JOB_CHANGE, STAFF
 
 APPLIED = "applied"
 UNCHANGED = "unchanged"
-# Only the job is tracked. These columns pass unchanged from one version to the next.
-COPIED = ("ename", "mgr", "hiredate", "sal", "comm", "deptno")
 
 
 def is_open() -> Column:
@@ -52,12 +50,14 @@ def only_row(*columns: str) -> list[Column]:
     return [F.when(F.count("*") == 1, F.max(name)).alias(name) for name in columns]
 
 
-def assess_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
+def assess_job_changes(
+    staff: DataFrame, changes: DataFrame, handled: DataFrame | None = None
+) -> DataFrame:
     """Decide the ``outcome`` of every change, taking each employee's changes in ``seq`` order.
 
     Besides the change and its outcome, a row describes the version it would close: ``old_job``,
     ``old_start``, the copied columns, and ``is_first`` if that is the employee's stored open row.
-    A change delivered twice is assessed once.
+    A change delivered twice is assessed once, and one whose ``seq`` is in ``handled`` not at all.
 
     The changes are not replayed one by one. Three running aggregates over a single shuffle give the
     latest date so far, the job held so far and the day on which that job began.
@@ -65,6 +65,8 @@ def assess_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     day, outcome = F.col("effective_date"), F.col("outcome")
     employees = OrderedGroups(changes, ["empno"], ["seq"])
     distinct = changes.select(*JOB_CHANGE.names).distinct()
+    if handled is not None:
+        distinct = distinct.join(handled, "seq", "left_anti")
     rows = lookup_join(distinct, _open_versions(staff), ["empno"], hot=employees.hot)
 
     unusable = first_label(
@@ -93,9 +95,11 @@ def assess_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
     rows = employees.before(rows, last_applied=running_max(F.when(outcome == APPLIED, day)))
-    old_start = F.coalesce("last_applied", "open_start").alias("old_start")
-    is_first = F.col("last_applied").isNull().alias("is_first")
-    return rows.select(*JOB_CHANGE.names, "outcome", "old_job", old_start, is_first, *COPIED)
+    closes = {
+        "old_start": F.coalesce("last_applied", "open_start"),
+        "is_first": F.col("last_applied").isNull(),
+    }
+    return rows.withColumns(closes).select(*ASSESSED_JOB_CHANGE.names)
 
 
 def job_change_outcomes(staff: DataFrame, changes: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ def apply_assessed_changes(staff: DataFrame, assessed: DataFrame) -> DataFrame:
     applied = assessed.where(F.col("outcome") == APPLIED)
     closed_now = applied.select(
         "empno",
-        *COPIED,
+        *COPIED.names,
         F.col("old_job").alias("job"),
         F.col("old_start").alias("date_start"),
         F.col("effective_date").alias("date_end"),
@@ -159,13 +163,13 @@ def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date:
             F.col("open_job").alias("old_job"),
             F.col("open_start").alias("old_start"),
             F.lit(True).alias("is_first"),
-            *COPIED,
+            *COPIED.names,
         )
     )
 
 
 def _open_versions(staff: DataFrame) -> DataFrame:
     """Per employee, the number of open rows and, if there is just one, its values."""
-    names = {"job": "open_job", "date_start": "open_start", **{name: name for name in COPIED}}
+    names = {"job": "open_job", "date_start": "open_start"} | {name: name for name in COPIED.names}
     values = [F.max(F.when(is_open(), F.col(old))).alias(new) for old, new in names.items()]
     return staff.groupBy("empno").agg(F.count_if(is_open()).alias("open_rows"), *values)

@@ -125,8 +125,10 @@ def touched_orders(lines_before: DataFrame, changes: DataFrame) -> DataFrame:
     return ids.toDF("id").dropna().distinct()
 
 
-def refresh_order_totals(totals: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recompute :func:`order_totals` from ``lines`` for just the ``touched`` orders.
+def refresh_order_totals(
+    orders: DataFrame, stored_totals: DataFrame, lines: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """Like :func:`order_totals`, but summing ``lines`` for just the ``touched`` orders.
 
     The other orders keep what is stored. ``amount_before`` and ``touched`` tell what happened.
     """
@@ -136,17 +138,19 @@ def refresh_order_totals(totals: DataFrame, lines: DataFrame, touched: DataFrame
         ["id_order"],
         "left_semi",
     )
-    recomputed = order_totals(touched, their_lines).select(
-        "id", F.struct("n_lines", "amount").alias("recomputed")
-    )
+    figures = F.struct("n_lines", "amount")
+    stored = stored_totals.select("id", figures.alias("stored"))
+    recomputed = order_totals(touched, their_lines).select("id", figures.alias("recomputed"))
+    current = F.coalesce("recomputed", "stored")
     return (
-        totals.join(recomputed, "id", "left")
-        .withColumn("values", F.coalesce("recomputed", F.struct("n_lines", "amount")))
+        orders.join(stored, "id", "left")
+        .join(recomputed, "id", "left")
         .select(
             "id",
             "discount",
-            "values.*",
-            F.col("amount").alias("amount_before"),
+            F.coalesce(current["n_lines"], F.lit(0)).alias("n_lines"),
+            current["amount"].alias("amount"),
+            F.col("stored.amount").alias("amount_before"),
             F.col("recomputed").isNotNull().alias("touched"),
         )
     )

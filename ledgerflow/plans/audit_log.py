@@ -9,11 +9,10 @@ from dataclasses import asdict, dataclass
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerflow.errors import LedgerflowError
 from ledgerflow.sources.folders import Written
-from ledgerflow.sources.schemas import LOG_ENTRY
+from ledgerflow.sources.schemas import LOG_ENTRY, pick
 from ledgerflow.sources.tables import constant_rows
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -49,7 +48,7 @@ def log_entries(
     warehouse: Warehouse, entries: Sequence[LogEntry], load_id: str | None = None
 ) -> None:
     rows = [asdict(entry) for entry in entries]
-    schema = StructType([LOG_ENTRY[name] for name in rows[0]])
+    schema = pick(LOG_ENTRY, *rows[0])
     log_rows(warehouse, constant_rows(warehouse.spark, schema, rows), load_id)
 
 

@@ -44,9 +44,9 @@ def maintain_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
         lines = warehouse.versioned(LINES_TABLE).revise(totals.load_id)
         lines_after = _merge(warehouse, lines, entry)
     with audited(warehouse, "order totals refresh") as entry:
-        changes = warehouse.source("line_changes")
+        headers, changes = warehouse.source(ORDERS_TABLE), warehouse.source("line_changes")
         touched = materialize(orders.touched_orders(lines.before, changes), "touched")
-        totals.store(orders.refresh_order_totals(totals.before, lines_after, touched.rows))
+        totals.store(orders.refresh_order_totals(headers, totals.before, lines_after, touched.rows))
         entry.upd_row = touched.count
 
 

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import history, payroll, quality
-from ledgerflow.plans.audit_log import LogEntry, audited, log_rows
+from ledgerflow.plans.audit_log import audited, log_rows
 from ledgerflow.scaling.scratch import materialize
-from ledgerflow.sources.folders import Written
 from ledgerflow.sources.warehouse import Warehouse
 
 STAFF_TABLE = "emp"
 SALARY_REPORT_TABLE = "emp_report"
+JOB_CHANGE_LOG_TABLE = "job_change_log"
 JOB_REJECTS_TABLE = "job_change_rejects"
 ACCEPTED_TABLE = "emp_accepted"
 REJECTS_TABLE = "emp_rejects"
@@ -45,14 +44,25 @@ def index_salaries(
 
 
 def merge_job_changes(warehouse: Warehouse, load_id: str | None = None) -> None:
-    """Apply the pending job changes to the staff history, setting unusable ones aside."""
+    """Apply the pending job changes to the staff history, setting unusable ones aside.
+
+    Every change is recorded with its outcome, and a later run skips what is recorded.
+    """
     with audited(warehouse, "job changes") as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
-        changes = warehouse.source("job_changes")
-        assessed = _count_applied(history.assess_job_changes(revision.before, changes), entry).rows
-        rejects = history.rejected_job_changes(assessed)
+        change_log = warehouse.table(JOB_CHANGE_LOG_TABLE)
+        handled = change_log.read_loads(revision.earlier_loads)
+        applied = F.col("outcome") == history.APPLIED
+        assessed = change_log.append(
+            history.assess_job_changes(revision.before, warehouse.source("job_changes"), handled),
+            revision.load_id,
+            versions=F.count_if(applied),
+            employees=F.count_if(applied & F.col("is_first")),
+        )
+        rejects = history.rejected_job_changes(assessed.rows)
         warehouse.table(JOB_REJECTS_TABLE).append(rejects, revision.load_id)
-        revision.store(history.apply_assessed_changes(revision.before, assessed))
+        revision.store(history.apply_assessed_changes(revision.before, assessed.rows))
+        entry.ins_row, entry.upd_row = assessed.metrics["versions"], assessed.metrics["employees"]
 
 
 def rename_job(
@@ -66,9 +76,10 @@ def rename_job(
     with audited(warehouse, f"rename of job {old_job} to {new_job}") as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
         renames = history.assess_rename(revision.before, old_job, new_job, effective_date)
-        assessed = _count_applied(renames, entry)
+        assessed = materialize(renames, "renames")
         if assessed.count:
             revision.store(history.apply_assessed_changes(revision.before, assessed.rows))
+        entry.ins_row = entry.upd_row = assessed.count
 
 
 def validate_staff(warehouse: Warehouse) -> None:
@@ -81,16 +92,3 @@ def validate_staff(warehouse: Warehouse) -> None:
         rejects = warehouse.table(REJECTS_TABLE).replace(rejected).rows
         about = F.format_string(f"{message}: employee %d rejected", "empno").alias("oper_msg")
         log_rows(warehouse, rejects.select("er_code", "er_msg", about))
-
-
-def _count_applied(assessed: DataFrame, entry: LogEntry) -> Written:
-    """Store the changes. Each applied one inserts a row; an employee's first also updates one."""
-    applied = F.col("outcome") == history.APPLIED
-    stored = materialize(
-        assessed,
-        "job-changes",
-        inserted=F.count_if(applied),
-        updated=F.count_if(applied & F.col("is_first")),
-    )
-    entry.ins_row, entry.upd_row = stored.metrics["inserted"], stored.metrics["updated"]
-    return stored

@@ -34,6 +34,11 @@ def shape(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([field for base in bases for field in base] + added)
 
 
+def pick(schema: StructType, *names: str) -> StructType:
+    """Some columns of a shape."""
+    return StructType([schema[name] for name in names])
+
+
 STAFF = shape(
     empno=LONG,
     ename=TEXT,
@@ -91,6 +96,11 @@ SOURCES = {
 DEBT_EXTRACT = shape(company_name=TEXT, date_srez=DATE, period_type=TEXT, c_sum=MONEY)
 
 ERROR = shape(er_code=TEXT, er_msg=TEXT)
+# Only the job is tracked. These columns pass unchanged from one version to the next.
+COPIED = pick(STAFF, "ename", "mgr", "hiredate", "sal", "comm", "deptno")
+ASSESSED_JOB_CHANGE = shape(
+    JOB_CHANGE, COPIED, outcome=TEXT, old_job=TEXT, old_start=DATE, is_first=FLAG
+)
 PRICED_LINE = shape(LINE, sum_order=WIDE_MONEY)
 DEBT_REPORT = shape(
     company_name=TEXT,
@@ -129,6 +139,7 @@ OUTPUTS = {
     "emp_report": shape(ename=TEXT, old_sal=MONEY, new_sal=MONEY),
     "emp_accepted": STAFF,
     "emp_rejects": shape(STAFF, ERROR),
+    "job_change_log": ASSESSED_JOB_CHANGE,
     "job_change_rejects": shape(JOB_CHANGE, reason=TEXT),
     "emp_orders": shape(
         ORDER, n_lines=LONG, amount=WIDE_MONEY, amount_before=WIDE_MONEY, touched=FLAG

@@ -40,15 +40,22 @@ class Table:
         """The stored rows; none if nothing was written yet."""
         return read_folders(self.spark, self.schema, [self.path] if self.exists() else [])
 
+    def read_loads(self, load_ids: Sequence[str]) -> DataFrame:
+        """The rows appended under any of ``load_ids``."""
+        stored = set(folders.partition_values(self.spark, self.path, "load"))
+        paths = [f"{self.path}/load={load_id}" for load_id in load_ids if load_id in stored]
+        return read_folders(self.spark, self.schema, paths)
+
     def replace(self, rows: DataFrame) -> Written:
         """Replace the whole table."""
         return write_folder(rows.to(self.schema), self.path)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
+    def append(self, rows: DataFrame, load_id: str | None = None, **metrics: Column) -> Written:
         """Add rows. Appending under the same ``load_id`` again replaces that load's rows."""
         mode = "overwrite" if load_id else "append"
         load_id = _checked(load_id or f"run-{uuid4().hex}")
-        return write_folder(rows.to(self.schema), f"{self.path}/load={load_id}", mode=mode)
+        folder = f"{self.path}/load={load_id}"
+        return write_folder(rows.to(self.schema), folder, mode=mode, metrics=metrics)
 
     def replace_dates(self, rows: DataFrame, column: str, days: Sequence[date]) -> tuple[int, int]:
         """Replace the partitions of ``days`` and return the deleted and inserted row counts.
@@ -77,12 +84,13 @@ class Revision:
     """One step of a :class:`VersionedTable`: the state it starts from and where the next goes."""
 
     load_id: str
+    earlier_loads: list[str]
     before: DataFrame
     path: str
     schema: StructType
 
-    def store(self, rows: DataFrame, **metrics: Column) -> Written:
-        return write_folder(rows.to(self.schema), self.path, metrics=metrics)
+    def store(self, rows: DataFrame) -> Written:
+        return write_folder(rows.to(self.schema), self.path)
 
 
 @dataclass(frozen=True)
@@ -111,8 +119,14 @@ class VersionedTable:
         number = versions[-1][0] + 1 if versions else 1
         load_id = _checked(load_id or f"{self.name}-{number}")
         number = next((known for known, load in versions if load == load_id), number)
-        before = self._state_after([version for version in versions if version[0] < number])
-        return Revision(load_id, before, self._folder(number, load_id), self.schema)
+        earlier = [version for version in versions if version[0] < number]
+        return Revision(
+            load_id,
+            earlier_loads=[load for _, load in earlier],
+            before=self._state_after(earlier),
+            path=self._folder(number, load_id),
+            schema=self.schema,
+        )
 
     def _versions(self) -> list[tuple[int, str]]:
         values = folders.partition_values(self.spark, self.path, "version")

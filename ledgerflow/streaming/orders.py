@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.logic import one_row_each, record
-from ledgerflow.functions.money import WIDE_MONEY, money_sum, or_zero
+from ledgerflow.functions.money import WIDE_MONEY, money_sum
 from ledgerflow.operators.change_audit import AUDITED, hourly_change_counts
 from ledgerflow.operators.orders import (
     UPSERT_OPS,
@@ -22,20 +22,20 @@ from ledgerflow.sources.schemas import (
     LINE,
     LINE_CHANGE,
     LONG,
-    ORDER,
     PERCENT,
     PRICED_LINE,
     TEXT,
     WALL_CLOCK,
+    pick,
     shape,
 )
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.job import StreamJob
 
 TRACKED_LINE = shape(PRICED_LINE, seq=LONG, deleted=FLAG, old_order=LONG, old_value=WIDE_MONEY)
-TRACKED_ORDER = shape(ORDER, amount=WIDE_MONEY, valued_lines=LONG)
+ORDER_SUMS = shape(id=LONG, amount=WIDE_MONEY, valued_lines=LONG)
 PRICED_CHANGE = shape(shape(seq=LONG), LINE, discount=PERCENT, sum_order=WIDE_MONEY)
-AUDITED_CHANGE = shape(**{name: LINE_CHANGE[name].dataType for name in (*AUDITED, "loaded_at")})
+AUDITED_CHANGE = pick(LINE_CHANGE, *AUDITED, "loaded_at")
 HOUR = shape(hour_start=WALL_CLOCK, user_namee=TEXT)
 COUNTS = shape(ins_row=LONG, upd_row=LONG, del_row=LONG, bad_row=LONG, late_row=LONG)
 
@@ -54,12 +54,12 @@ class OrderTotalsStream(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._lines = self.upsert_table("lines", TRACKED_LINE, ["line_id"])
-        self._orders = self.upsert_table("orders", TRACKED_ORDER, ["id"])
+        self._sums = self.upsert_table("amounts", ORDER_SUMS, ["id"])
         self._rejects = self.batch_log("rejects", shape(LINE_CHANGE, ERROR))
 
     def seed(self) -> None:
         self._lines.seed(self._initial_lines)
-        self._orders.seed(self._initial_orders)
+        self._sums.seed(lambda: _amount_changes(self._lines.initial()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -67,10 +67,11 @@ class OrderTotalsStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._rejects.write(batch_id, rejected_changes(batch))
         changed = self._lines.upsert(batch_id, self._changed_lines(batch, batch_id)).rows
-        self._orders.upsert(batch_id, self._changed_orders(changed, batch_id))
+        self._sums.add(batch_id, _amount_changes(changed))
 
     def result(self) -> DataFrame:
-        return self._orders.read().drop("valued_lines")
+        amounts = self._sums.read().where(F.col("valued_lines") > 0).select("id", "amount")
+        return self.warehouse.source("emp_orders").join(amounts, "id", "left")
 
     def lines(self) -> DataFrame:
         """The priced lines as they stand."""
@@ -85,11 +86,6 @@ class OrderTotalsStream(StreamJob):
         untouched = dict.fromkeys(["seq", "old_order", "old_value"], F.lit(None))
         return price_order_lines(lines, orders).withColumns({"deleted": F.lit(False), **untouched})
 
-    def _initial_orders(self) -> DataFrame:
-        sums = _amount_changes(self._lines.initial()).toDF("id", "amount", "valued_lines")
-        orders = self.warehouse.source("emp_orders")
-        return orders.join(sums, "id", "left").fillna({"valued_lines": 0})
-
     def _changed_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The lines whose last change in this batch is newer than what is stored, priced."""
         last = last_changes(batch)
@@ -105,16 +101,6 @@ class OrderTotalsStream(StreamJob):
         hot = find_hot_keys(batch, ["id_order"])
         return price_order_lines(newer, self.warehouse.source("emp_orders"), hot)
 
-    def _changed_orders(self, changed_lines: DataFrame, batch_id: int) -> DataFrame:
-        moves = _amount_changes(changed_lines)
-        valued_lines = F.col("valued_lines") + F.col("valued_change")
-        amount = F.when(valued_lines > 0, or_zero("amount") + F.col("amount_change"))
-        return (
-            self._orders.read(batch_id, matching=moves.select("id"))
-            .join(moves, "id")
-            .withColumns({"amount": amount, "valued_lines": valued_lines})
-        )
-
 
 def _amount_changes(lines: DataFrame) -> DataFrame:
     """Per order ``id``, how far these lines move its amount and its number of valued lines."""
@@ -129,8 +115,8 @@ def _amount_changes(lines: DataFrame) -> DataFrame:
         .dropna()
         .groupBy("id")
         .agg(
-            money_sum(F.col("sign") * F.col("value")).alias("amount_change"),
-            F.sum("sign").alias("valued_change"),
+            money_sum(F.col("sign") * F.col("value")).alias("amount"),
+            F.sum("sign").alias("valued_lines"),
         )
     )
 
@@ -177,10 +163,7 @@ class ChangeAuditStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.counted.write(batch_id, self.counted.unseen(batch, "seq", batch_id)).rows
-        added = hourly_change_counts(unseen)
-        stored = self.counts.read(batch_id, matching=added.select(*HOUR.names))
-        sums = [F.sum(name).alias(name) for name in COUNTS.names]
-        self.counts.upsert(batch_id, stored.unionByName(added).groupBy(*HOUR.names).agg(*sums))
+        self.counts.add(batch_id, hourly_change_counts(unseen))
 
     def result(self) -> DataFrame:
         return self.counts.read()

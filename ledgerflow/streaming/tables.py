@@ -111,6 +111,12 @@ class UpsertTable:
             self._snapshots.write(batch_id, self._read(batch_id, batch_id + 1, None))
         return written
 
+    def add(self, batch_id: int, increments: DataFrame) -> Written:
+        """Add ``increments``, one row per key, to a table whose other columns are all sums."""
+        stored = self.read(batch_id, matching=increments.select(*self.keys))
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
+        return self.upsert(batch_id, stored.unionByName(increments).groupBy(*self.keys).agg(*sums))
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch, by default as it stands now.
 

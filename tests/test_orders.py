@@ -44,6 +44,7 @@ def test_refresh_covers_both_ends_of_a_move_and_leaves_other_orders_alone(header
     priced = orders.price_order_lines(lines, headers)
     stale = F.when(F.col("id") == 5, 999).otherwise(F.col("amount"))
     refreshed = orders.refresh_order_totals(
+        headers,
         orders.order_totals(headers, priced).withColumn("amount", stale),
         orders.apply_line_changes(priced, headers, changes),
         orders.touched_orders(priced, changes),

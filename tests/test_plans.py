@@ -209,6 +209,17 @@ def test_job_changes_are_merged_once_per_load_id(warehouse):
     assert log_of(warehouse) == [(None, 2, 1, 0)] * 2
 
 
+def test_a_later_run_applies_only_the_job_changes_that_are_new(warehouse, warehouse_of):
+    with stopped_before_storing("emp/version"):
+        staff.merge_job_changes(warehouse, load_id="abandoned")
+    staff.merge_job_changes(warehouse)
+    warehouse_of(**TABLES | {"job_changes": [*TABLES["job_changes"], (4, 2, "LEAD", MONTH_END)]})
+    staff.merge_job_changes(warehouse)
+    jobs = warehouse.versioned("emp").read().select("job")
+    assert_rows(jobs, zip(["PRESIDENT", "CLERK", "TELLER", "ANALYST", "LEAD"]))
+    assert log_of(warehouse)[1:] == [(None, 2, 1, 0), (None, 1, 1, 0)]
+
+
 def test_a_load_id_cannot_leave_its_table(warehouse):
     with pytest.raises(ValueError, match="load id"):
         staff.merge_job_changes(warehouse, load_id="../../emp_log")
@@ -249,6 +260,14 @@ def test_a_stop_between_lines_and_amounts_still_refreshes_the_order_left(warehou
     assert warehouse.table("line_change_rejects").read().count() == 1
 
 
+def test_an_order_opened_since_the_last_run_gets_its_amount(warehouse, warehouse_of):
+    orders.maintain_orders(warehouse)
+    warehouse_of(emp_orders=[*TABLES["emp_orders"], (3, 10)], line_changes=[(6, "I", 7, 3, 10, 1)])
+    orders.maintain_orders(warehouse)
+    amounts = warehouse.versioned("emp_orders").read().select("id", "amount", "touched")
+    assert_rows(amounts, [(1, 5, False), (2, 6, False), (3, 9, True)])
+
+
 def test_audit_rows_join_earlier_entries_and_outlive_a_failed_merge(warehouse):
     orders.total_orders(warehouse)
     orders.audit_line_changes(warehouse)

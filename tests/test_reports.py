@@ -6,6 +6,7 @@ import pytest
 
 from ledgerflow.queries import catalog_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
 from ledgerflow.queries.registry import REPORTS
+from ledgerflow.sources.tables import read_table
 from tests.helpers import assert_matches_sql, write_sources
 
 STATEMENTS = {
@@ -45,6 +46,19 @@ def test_matches_sql_on_awkward_rows_as_at_scale(spark, awkward_dir, as_at_scale
     assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "columns"),
+    [
+        ("kpi_snapshot", "emp_data_client", ["date_report", "kpi"]),
+        ("debt_movement_summary", "emp_debitor", ["balance_date"]),
+    ],
+)
+def test_sources_may_be_partitioned(spark, awkward_dir, tmp_path, name, table, columns):
+    source = read_table(spark, awkward_dir, table)
+    source.write.parquet(str(tmp_path / f"{table}.parquet"), partitionBy=columns)
+    assert_matches_sql(REPORTS[name](spark, str(tmp_path)), awkward_dir, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_copes_with_empty_tables(spark, almost_empty_dir, name):
     result = REPORTS[name](spark, almost_empty_dir)
