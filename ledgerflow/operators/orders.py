@@ -14,12 +14,14 @@ from ledgerflow.functions.money import line_value, money_sum
 from ledgerflow.operators.quality import Rule, first_error
 from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
 from ledgerflow.scaling.joins import lookup_join
+from ledgerflow.sources.schemas import PRICED_LINE
 
 # The kinds of change: insert, update and delete.
 INSERT, UPDATE, DELETE = "I", "U", "D"
 UPSERT_OPS = (INSERT, UPDATE)
 OPS = (INSERT, UPDATE, DELETE)
 
+KEPT, REPLACED, REMOVED, WRITTEN = "kept", "replaced", "removed", "written"
 IMAGE = ("id_order", "price", "qty")
 
 
@@ -86,29 +88,24 @@ def last_changes(changes: DataFrame, *also_by: str) -> DataFrame:
 
 
 def match_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every line as the changes leave it, with the ``action`` taken: an op, or null for none.
+    """The stored lines and the new images of changed ones, each with its ``fate``.
 
-    Only changed lines are priced again. Deleted lines are still listed, so they can be counted.
+    A stored line is kept, replaced or removed; a new image is written, and only those are priced.
+    While the changes are few enough to broadcast, the stored lines are not shuffled.
     """
-    hot = find_hot_keys(changes, ["id_order"])
-    values = F.struct(*IMAGE, "sum_order")
-    incoming = price_order_lines(last_changes(changes), orders, hot).select(
-        "line_id", "deleted", values.alias("new")
-    )
-    stored = priced_lines.select("line_id", values.alias("old"))
-    is_new, deleted = F.col("old").isNull(), F.col("deleted")
-    action = first_label({INSERT: is_new, DELETE: deleted, UPDATE: ~deleted})
-    return (
-        stored.join(incoming, "line_id", "full")
-        .where(~(is_new & deleted))
-        .select("line_id", F.coalesce("new", "old").alias("values"), action.alias("action"))
-        .select("line_id", "values.*", "action")
+    last, deleted = last_changes(changes), F.col("deleted")
+    stored = priced_lines.join(last.select("line_id", deleted), "line_id", "left").withColumn(
+        "fate", first_label({REMOVED: deleted, REPLACED: ~deleted}, otherwise=KEPT)
     )
+    hot = find_hot_keys(changes.where(F.col("op").isin(*UPSERT_OPS)), ["id_order"])
+    images = price_order_lines(last.where(~deleted), orders, hot).withColumn("fate", F.lit(WRITTEN))
+    columns = [*PRICED_LINE.names, "fate"]
+    return stored.select(*columns).union(images.select(*columns))
 
 
 def remaining_lines(matched: DataFrame) -> DataFrame:
-    """The lines of :func:`match_line_changes` that still exist."""
-    return matched.where(~F.col("action").eqNullSafe(DELETE)).drop("action")
+    """The lines of :func:`match_line_changes` that make up the next state."""
+    return matched.where(F.col("fate").isin(KEPT, WRITTEN)).drop("fate")
 
 
 def apply_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def _merge(warehouse: Warehouse, lines: Revision, entry: LogEntry) -> DataFrame:
     changes = warehouse.source("line_changes")
     warehouse.table(LINE_REJECTS_TABLE).append(orders.rejected_changes(changes), lines.load_id)
 
-    merged = orders.match_line_changes(lines.before, warehouse.source(ORDERS_TABLE), changes)
-    counts = Observation()
-    actions = [F.count_if(F.col("action") == op).alias(op) for op in orders.OPS]
-    stored = lines.store(orders.remaining_lines(merged.observe(counts, *actions)))
-    entry.ins_row, entry.upd_row, entry.del_row = (counts.get[op] for op in orders.OPS)
+    matched = orders.match_line_changes(lines.before, warehouse.source(ORDERS_TABLE), changes)
+    fates, observed = (orders.WRITTEN, orders.REPLACED, orders.REMOVED), Observation()
+    counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
+    stored = lines.store(orders.remaining_lines(matched.observe(observed, *counts)))
+    written, replaced, removed = (observed.get[fate] for fate in fates)
+    entry.ins_row, entry.upd_row, entry.del_row = written - replaced, replaced, removed
     return stored.rows

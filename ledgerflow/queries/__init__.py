@@ -1,6 +1,6 @@
 """Ready-made reports: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-Each runs an operator or a job with the standing parameters of the 2025 year-end close. Those that
-write tables do so in a fresh warehouse under the shared checkpoint folder and return what they
+Each runs an operator or a job, by default with the parameters of the 2025 year-end close. Those
+that write tables do so in a fresh warehouse under the shared checkpoint folder and return what they
 stored. Beside every module, ``<module>_sql.py`` states the same results in DuckDB SQL.
 """

@@ -30,6 +30,7 @@ from ledgerflow.streaming.replay import replay_source
 
 HALF_YEAR_END = date(2025, 6, 30)
 FIRST_SCORED_FRIDAY = date(2025, 10, 3)
+MID_DECEMBER = date(2025, 12, 17)
 
 
 def _debts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +48,24 @@ def debt_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt.debt_by_period(_debts(spark, data_dir))
 
 
-def period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each debtor's current debt against the end of last month."""
-    return debt.period_compare(_debts(spark, data_dir), "M")
+def period_compare(spark: SparkSession, data_dir: str, period: str = "M") -> DataFrame:
+    """Each debtor's current debt against one earlier period, by default the end of last month."""
+    return debt.period_compare(_debts(spark, data_dir), period)
 
 
-def debt_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_dynamics(
+    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+) -> DataFrame:
     """The five-slice debt report, without storing it."""
-    return debt.debt_dynamics(_debts(spark, data_dir), DEBT_REPORT_DATE)
+    return debt.debt_dynamics(_debts(spark, data_dir), report_date)
 
 
-def debt_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_report_load(
+    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+) -> DataFrame:
     """Load the five-slice debt report and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
-    load_debt_report(warehouse, DEBT_REPORT_DATE)
+    load_debt_report(warehouse, report_date)
     return warehouse.table(REPORT_TABLE).read()
 
 
@@ -77,10 +82,12 @@ def debt_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(REPORT_TABLE).read()
 
 
-def debt_weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the report of every Friday of the year and return the stored table."""
+def debt_weekly_backfill(
+    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+) -> DataFrame:
+    """Load the report of every Friday of a range and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
-    backfill_debt_reports(warehouse, YEAR_START, YEAR_END)
+    backfill_debt_reports(warehouse, start, end)
     return warehouse.table(REPORT_TABLE).read()
 
 
@@ -97,14 +104,18 @@ def debt_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_source(DebtReportStream(fresh_warehouse(spark, data_dir), DEBT_REPORT_DATE))
 
 
-def debt_dynamics_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The debt report for a Wednesday, which has no balances of its own."""
-    return debt.carried_debt_dynamics(_debts(spark, data_dir), date(2025, 12, 17))
+def debt_dynamics_carry_forward(
+    spark: SparkSession, data_dir: str, report_date: date = MID_DECEMBER
+) -> DataFrame:
+    """The debt report for a day without balances of its own, from the last known ones."""
+    return debt.carried_debt_dynamics(_debts(spark, data_dir), report_date)
 
 
-def debt_movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growing, repaying, unchanged, new and gone debtors of every weekly report of the year."""
-    reports = debt.dated_debt_dynamics(_debts(spark, data_dir), fridays(YEAR_START, YEAR_END))
+def debt_movement_summary(
+    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+) -> DataFrame:
+    """Growing, repaying, unchanged, new and gone debtors of every weekly report of a range."""
+    reports = debt.dated_debt_dynamics(_debts(spark, data_dir), fridays(start, end))
     return debt_analysis.movement_summary(reports)
 
 
@@ -123,9 +134,11 @@ def debt_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt_analysis.restatements(_debts(spark, data_dir))
 
 
-def debt_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_label_check(
+    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+) -> DataFrame:
     """The period labels against the days they should stand for."""
-    return debt_analysis.label_check(_debts(spark, data_dir), DEBT_REPORT_DATE)
+    return debt_analysis.label_check(_debts(spark, data_dir), report_date)
 
 
 def top_debtors_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,17 +156,23 @@ def debtor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return debtor_names.name_clusters(_debts(spark, data_dir))
 
 
-def debtor_client_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current debts beside the same client's balances at the end of last month."""
+def debtor_client_exposure(
+    spark: SparkSession, data_dir: str, balance_date: date = PREVIOUS_MONTH_END
+) -> DataFrame:
+    """Current debts beside the same client's balances at a month end."""
     tables = read_tables(spark, data_dir, "emp_debitor", "emp_clients", "emp_data_client")
-    return debtor_names.client_exposure(*tables, PREVIOUS_MONTH_END)
+    return debtor_names.client_exposure(*tables, balance_date)
 
 
-def debt_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_trend_forecast(
+    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+) -> DataFrame:
     """Each debtor's weekly trend and the debt it points to for the next report."""
-    return models.debt_trend_forecast(_debts(spark, data_dir), DEBT_REPORT_DATE)
+    return models.debt_trend_forecast(_debts(spark, data_dir), report_date)
 
 
-def debt_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth probabilities for the last quarter, learned from the Fridays before it."""
-    return models.debt_growth_scores(_debts(spark, data_dir), FIRST_SCORED_FRIDAY)
+def debt_growth_model(
+    spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_FRIDAY
+) -> DataFrame:
+    """Growth probabilities from a Friday on, learned from the Fridays before it."""
+    return models.debt_growth_scores(_debts(spark, data_dir), score_from)

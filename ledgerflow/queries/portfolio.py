@@ -47,9 +47,11 @@ def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "emp_data_client")
 
 
-def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balances that the year-end top ten is drawn from."""
-    return portfolio.kpi_snapshot(_balances(spark, data_dir), YEAR_END, MAIN_KPI)
+def kpi_snapshot(
+    spark: SparkSession, data_dir: str, report_date: date = YEAR_END, kpi: str = MAIN_KPI
+) -> DataFrame:
+    """The balances that the top ten of one date and KPI is drawn from."""
+    return portfolio.kpi_snapshot(_balances(spark, data_dir), report_date, kpi)
 
 
 def active_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +70,12 @@ def top_n_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.top_n_by_share(portfolio.reportable_balances(_balances(spark, data_dir)))
 
 
-def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the named year-end top ten of every active branch and return the stored table."""
+def top_clients(
+    spark: SparkSession, data_dir: str, report_date: date = YEAR_END, kpi: str = MAIN_KPI
+) -> DataFrame:
+    """Load the named top ten of every active branch and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
-    load_top_clients(warehouse, YEAR_END, MAIN_KPI)
+    load_top_clients(warehouse, report_date, kpi)
     return warehouse.table(TOP_CLIENTS_TABLE).read()
 
 
@@ -106,9 +110,11 @@ def top_clients_bank_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_analysis.bank_wide_top_clients(*tables)
 
 
-def top_clients_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-to-month moves in every branch's top ten over the year."""
-    return portfolio_analysis.rank_moves(_balances(spark, data_dir), YEAR_START, YEAR_END)
+def top_clients_rank_moves(
+    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+) -> DataFrame:
+    """Month-to-month moves in every branch's top ten."""
+    return portfolio_analysis.rank_moves(_balances(spark, data_dir), start, end)
 
 
 def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +122,11 @@ def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_analysis.concentration(_balances(spark, data_dir))
 
 
-def portfolio_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's year-end balances against the previous month, quarter and year."""
-    return portfolio_analysis.client_dynamics(_balances(spark, data_dir), YEAR_END)
+def portfolio_dynamics(
+    spark: SparkSession, data_dir: str, report_date: date = YEAR_END
+) -> DataFrame:
+    """Each client's balances against the previous month, quarter and year end."""
+    return portfolio_analysis.client_dynamics(_balances(spark, data_dir), report_date)
 
 
 def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +135,11 @@ def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_analysis.branch_totals(*tables)
 
 
-def portfolio_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clients ranked by year-end balance, with the running share they cover."""
-    return portfolio_analysis.cumulative_share(_balances(spark, data_dir), YEAR_END)
+def portfolio_cumulative_share(
+    spark: SparkSession, data_dir: str, report_date: date = YEAR_END
+) -> DataFrame:
+    """All clients ranked by balance, with the running share they cover."""
+    return portfolio_analysis.cumulative_share(_balances(spark, data_dir), report_date)
 
 
 def portfolio_unmatched_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +158,6 @@ def balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.balance_quantiles(_balances(spark, data_dir))
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five client segments by the size and mix of year-end balances."""
-    return models.client_segments(_balances(spark, data_dir), YEAR_END)
+def client_segments(spark: SparkSession, data_dir: str, report_date: date = YEAR_END) -> DataFrame:
+    """Five client segments by the size and mix of their balances."""
+    return models.client_segments(_balances(spark, data_dir), report_date)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import hierarchy, history, history_analysis, payroll
+from ledgerflow.operators.payroll import FLOOR_DIVISOR, KEY_JOB
 from ledgerflow.plans import staff as jobs
 from ledgerflow.queries.closing import fresh_warehouse
 from ledgerflow.sources.tables import read_table, read_tables
@@ -25,34 +26,40 @@ def benchmark_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.benchmark_salaries(_staff(spark, data_dir))
 
 
-def below_salary_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_salary_floor(
+    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+) -> DataFrame:
     """Who would be raised by indexation, without changing anything."""
-    return payroll.below_salary_floor(payroll.with_raises(_staff(spark, data_dir)))
+    return payroll.below_salary_floor(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
-def index_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index salaries against the president's and return the stored staff table."""
+def index_salaries(spark: SparkSession, data_dir: str, job: str = KEY_JOB) -> DataFrame:
+    """Index salaries against the key job's and return the stored staff table."""
     warehouse = fresh_warehouse(spark, data_dir)
-    jobs.index_salaries(warehouse, payroll.KEY_JOB)
+    jobs.index_salaries(warehouse, job)
     return warehouse.versioned(jobs.STAFF_TABLE).read()
 
 
 def salary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index twice and return the report of raises, to which the second run adds nothing."""
     warehouse = fresh_warehouse(spark, data_dir)
-    jobs.index_salaries(warehouse, payroll.KEY_JOB)
-    jobs.index_salaries(warehouse, payroll.KEY_JOB)
+    jobs.index_salaries(warehouse, KEY_JOB)
+    jobs.index_salaries(warehouse, KEY_JOB)
     return warehouse.table(jobs.SALARY_REPORT_TABLE).read()
 
 
-def indexation_cost_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexation_cost_by_dept(
+    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+) -> DataFrame:
     """What indexation would cost each department."""
-    return payroll.cost_by_department(payroll.with_raises(_staff(spark, data_dir)))
+    return payroll.cost_by_department(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
-def indexation_cost_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexation_cost_by_manager(
+    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+) -> DataFrame:
     """What indexation would cost under each manager, at any depth."""
-    return hierarchy.cost_by_manager(payroll.with_raises(_staff(spark, data_dir)))
+    return hierarchy.cost_by_manager(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
 def indexation_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +84,16 @@ def job_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.versioned(jobs.STAFF_TABLE).read()
 
 
-def rename_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn clerks into associates from the new year and return the stored staff table."""
+def rename_job(
+    spark: SparkSession,
+    data_dir: str,
+    old_job: str = "CLERK",
+    new_job: str = "ASSOCIATE",
+    effective_date: date = date(2026, 1, 1),
+) -> DataFrame:
+    """Rename a job for its current holders and return the stored staff table."""
     warehouse = fresh_warehouse(spark, data_dir)
-    jobs.rename_job(warehouse, "CLERK", "ASSOCIATE", date(2026, 1, 1))
+    jobs.rename_job(warehouse, old_job, new_job, effective_date)
     return warehouse.versioned(jobs.STAFF_TABLE).read()
 
 
@@ -97,15 +110,19 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
 
 
-def staff_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff list at the end of 2023."""
-    return history_analysis.staff_as_of(_staff(spark, data_dir), date(2023, 12, 31))
+def staff_as_of(spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)) -> DataFrame:
+    """The staff list of a past day."""
+    return history_analysis.staff_as_of(_staff(spark, data_dir), day)
 
 
-def headcount_payroll_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount and payroll per department at every month end from 2020 to 2024."""
-    staff = _staff(spark, data_dir)
-    return history_analysis.headcount_by_month(staff, date(2020, 1, 1), date(2024, 12, 1))
+def headcount_payroll_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2020, 1, 1),
+    last_month: date = date(2024, 12, 1),
+) -> DataFrame:
+    """Headcount and payroll per department at the end of every month of a range."""
+    return history_analysis.headcount_by_month(_staff(spark, data_dir), first_month, last_month)
 
 
 def job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and streaming jobs run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketches per branch are small, and past this many groups Spark sorts all input rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Row counts of writes arrive through this queue, which drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Streaming state grows with the number of debtors and must not be limited by the heap.
