@@ -15,8 +15,8 @@ from ledgerflow.scaling.hot_keys import find_hot_keys
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.scratch import materialize
 
-# Names up to this length are examined in one piece.
-MIN_PIECE_LENGTH = 48
+PIECE_WIDTHS = (2048, 48, 1)
+PATTERN_HALVES = ("pattern_high", "pattern_low")
 
 
 def name_variants(debts: DataFrame) -> DataFrame:
@@ -84,42 +84,33 @@ def typo_links(names: DataFrame) -> DataFrame:
     character. Everyone who fits a pattern is linked to its first name only, not to each other. The
     names of a pattern differ in that one character, so the alphabet limits how many there can be.
     """
-    first = F.min("node").over(Window.partitionBy("pattern_high", "pattern_low"))
+    first = F.min("node").over(Window.partitionBy(*PATTERN_HALVES))
     return _hole_patterns(names).select(F.col("node").alias("a"), first.alias("b"))
 
 
 def _hole_patterns(names: DataFrame) -> DataFrame:
     """A 128-bit hash of every pattern a name fits: a hole over each character and in each gap.
 
-    Hashing the whole name once per position would take quadratic time. A long name is therefore
-    cut into pieces of about the square root of its length, and the text on either side of a piece
-    is hashed once for all holes within the piece.
+    Hashing the whole name once per position would take quadratic time. The name is cut into ever
+    shorter pieces instead, and the text on either side of a piece is hashed once for all the holes
+    within it. ``covered`` is the number of characters that the hole stands for.
     """
-    name, piece, text = F.col("match_key"), F.col("piece"), F.col("text")
-    covered, hole = F.col("covered"), F.col("hole")
-    size = F.length(name) + 1 - covered
-    width = F.greatest(F.ceil(F.sqrt(size)).cast("int"), F.lit(MIN_PIECE_LENGTH))
-    text_length = width - 1 + covered
-
-    def both_hashes(*parts: Column) -> list[Column]:
-        halves = ("pattern_high", "pattern_low")
-        return [F.xxhash64(half, *parts).alias(half) for half in halves]
-
-    pieces = (
-        names.select("node", name, F.explode(F.lit([0, 1])).alias("covered"))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), size - 1, width)))
-        .withColumns({"pattern_high": F.lit(1), "pattern_low": F.lit(2)})
-        .select(
+    text, start, covered = F.col("text"), F.col("start"), F.col("covered")
+    seeds = [F.lit(seed).alias(half) for seed, half in enumerate(PATTERN_HALVES)]
+    pieces = names.select(
+        "node", F.col("match_key").alias("text"), F.explode(F.lit([0, 1])).alias("covered"), *seeds
+    )
+    for width in PIECE_WIDTHS:
+        starts = F.explode(F.sequence(F.lit(0), F.length(text) - covered, F.lit(width)))
+        length = covered + (width - 1)
+        sides = (F.left(text, start), F.substr(text, start + length + 1))
+        pieces = pieces.withColumn("start", starts).select(
             "node",
+            F.substr(text, start + 1, length).alias("text"),
             covered,
-            F.substr(name, piece + 1, text_length).alias("text"),
-            *both_hashes(F.left(name, piece), F.substr(name, piece + text_length + 1)),
+            *(F.xxhash64(half, *sides).alias(half) for half in PATTERN_HALVES),
         )
-    )
-    holes = F.explode(F.sequence(F.lit(0), F.length(text) - covered))
-    return pieces.withColumn("hole", holes).select(
-        "node", *both_hashes(F.left(text, hole), F.substr(text, hole + covered + 1))
-    )
+    return pieces.select("node", *PATTERN_HALVES)
 
 
 def _spellings(debts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Walks over graphs of any depth, in a number of passes that grows with its logarithm.
 
-Every pass is stored in the shared folder, and no pass lists the pairs of connected nodes.
+Every pass stores the nodes that are still at work in the shared folder, and no pass lists the pairs
+of connected nodes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.logic import one_row_each, record
-from ledgerflow.scaling.joins import lookup_join
+from ledgerflow.scaling.joins import broadcast_if_small, fits_broadcast, lookup_join
 from ledgerflow.scaling.scratch import materialize
 from ledgerflow.sources.folders import Written
 
@@ -38,25 +39,22 @@ def chain_ends(links: DataFrame) -> DataFrame:
         "mark",
     )
     state = materialize(start, "chains", unfinished=unfinished)
-    while waiting := state.metrics["unfinished"]:
-        ahead = state.rows.select(
+    done = state.rows.where(finished)
+    while 0 < state.metrics["unfinished"] < state.count:
+        waiting = state.rows.where(~finished)
+        ahead = done.unionByName(waiting).select(
             F.col("node").alias("top"), F.struct("top", "depth", "finished", "mark").alias("ahead")
         )
-        moved = lookup_join(
-            state.rows.where(~finished), ahead, ["top"], "inner", dimension_rows=state.count
-        ).select(
-            *passed_on,
-            "ahead.top",
-            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-            "ahead.finished",
-            "ahead.mark",
-        )
-        following = state.rows.where(finished).unionByName(moved)
-        state = materialize(following, "chains", unfinished=unfinished)
-        if state.metrics["unfinished"] == waiting:
-            break
-    ends = [F.when(finished, F.col(name)).alias(name) for name in ("top", "depth", "mark")]
-    return state.rows.select(*passed_on, *ends)
+        if fits_broadcast(waiting, state.metrics["unfinished"]):
+            joined = ahead.join(F.broadcast(waiting), "top")
+        else:
+            joined = lookup_join(waiting, ahead, ["top"], "inner")
+        depth = (F.col("depth") + F.col("ahead.depth")).alias("depth")
+        moved = joined.select(*passed_on, "ahead.top", depth, "ahead.finished", "ahead.mark")
+        state = materialize(moved, "chains", unfinished=unfinished)
+        done = done.unionByName(state.rows.where(finished))
+    looping = state.rows.where(~finished).select(*passed_on)
+    return done.drop("finished").unionByName(looping, allowMissingColumns=True)
 
 
 def descendant_sums(links: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -68,7 +66,7 @@ def descendant_sums(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     After k passes a node holds the sums of the nodes fewer than 2**k steps below it, points to its
     ancestor 2**k steps above, and knows the lowest node on the way there. The walk ends when the
     set of nodes still pointed at stops shrinking, which leaves just the loops, and the nodes of
-    every loop agree on its lowest node.
+    every loop agree on its lowest node. A node that neither points nor is pointed at drops out.
     """
     start = links.select(
         "node",
@@ -78,35 +76,47 @@ def descendant_sums(links: DataFrame, weights: Sequence[str]) -> DataFrame:
         F.struct(*weights).alias("own"),
         *weights,
     )
-    state = materialize(start, "subtrees", pointing=F.count("ancestor"))
-    reached = state.count
+    state = materialize(start, "subtrees", pointing=F.count("ancestor"), reached=F.count("*"))
+    in_play = F.col("reached") | F.col("ancestor").isNotNull()
+    done = []
     while state.metrics["pointing"]:
-        state = _double_reach(state, weights)
-        if state.metrics["reached"] == reached and not state.metrics["unsettled"]:
+        reached_before = state.metrics["reached"]
+        done.append(state.rows.where(~in_play))
+        state = _double_reach(state.rows.where(in_play), reached_before, weights)
+        if state.metrics["reached"] == reached_before and not state.metrics["unsettled"]:
             break
-        reached = state.metrics["reached"]
 
-    totals = _with_loop_totals(state, weights) if state.metrics["pointing"] else state.rows
-    return totals.select(
-        "node", *((F.col(name) - F.col("own")[name]).alias(name) for name in weights)
-    )
+    if state.metrics["pointing"]:
+        done.append(state.rows.where(~F.col("reached")))
+        done.append(_loop_nodes(state.rows, state.metrics["reached"], weights))
+    else:
+        done.append(state.rows)
+    others = [(F.col(name) - F.col("own")[name]).alias(name) for name in weights]
+    return reduce(DataFrame.unionByName, (part.select("node", *others) for part in done))
 
 
-def _double_reach(state: Written, weights: Sequence[str]) -> Written:
+def _double_reach(nodes: DataFrame, reached_count: int, weights: Sequence[str]) -> Written:
+    """One pass: every node hands its sums to its ancestor and takes over that one's ancestor."""
+    pointing = F.col("ancestor").isNotNull()
     handed_up = (
-        state.rows.where(F.col("ancestor").isNotNull())
+        nodes.where(pointing)
         .groupBy(F.col("ancestor").alias("node"))
         .agg(F.struct(*(F.sum(name).alias(name) for name in weights)).alias("below"))
     )
     reached = F.col("below").isNotNull()
-    doubled = _with_ancestor_state(state).join(handed_up, "node", "left").select(
-        "node",
-        "ahead.ancestor",
-        F.least("lowest", "ahead.lowest").alias("lowest"),
-        reached.alias("reached"),
-        (reached & (F.col("ahead.lowest") < F.col("lowest"))).alias("unsettled"),
-        "own",
-        *(F.coalesce(F.col(name) + F.col("below")[name], name).alias(name) for name in weights),
+    doubled = (
+        _look_ahead(nodes, reached_count)
+        .unionByName(nodes.where(~pointing), allowMissingColumns=True)
+        .join(broadcast_if_small(handed_up, reached_count), "node", "left")
+        .select(
+            "node",
+            "ahead.ancestor",
+            F.least("lowest", "ahead.lowest").alias("lowest"),
+            reached.alias("reached"),
+            (reached & (F.col("ahead.lowest") < F.col("lowest"))).alias("unsettled"),
+            "own",
+            *(F.coalesce(F.col(name) + F.col("below")[name], name).alias(name) for name in weights),
+        )
     )
     return materialize(
         doubled,
@@ -117,34 +127,24 @@ def _double_reach(state: Written, weights: Sequence[str]) -> Written:
     )
 
 
-def _with_ancestor_state(state: Written) -> DataFrame:
-    """Add ``ahead``, what each node's ancestor knows. Nodes without one skip the join."""
-    ahead = state.rows.select(
+def _look_ahead(nodes: DataFrame, reached_count: int) -> DataFrame:
+    """The nodes that have an ancestor, with what that ancestor knows as ``ahead``."""
+    ahead = nodes.where("reached").select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "lowest").alias("ahead")
     )
-    pointing = F.col("ancestor").isNotNull()
-    joined = lookup_join(
-        state.rows.where(pointing), ahead, ["ancestor"], "inner", dimension_rows=state.count
-    )
-    return joined.unionByName(state.rows.where(~pointing), allowMissingColumns=True)
+    pointing = nodes.where(F.col("ancestor").isNotNull())
+    return lookup_join(pointing, ahead, ["ancestor"], "inner", dimension_rows=reached_count)
 
 
-def _with_loop_totals(state: Written, weights: Sequence[str]) -> DataFrame:
-    """Replace the sums of loop nodes, which went around more than once, by their loop's totals."""
-    loop_totals = (
-        _with_ancestor_state(state)
-        .where(F.col("ancestor").isNotNull())
+def _loop_nodes(nodes: DataFrame, reached_count: int, weights: Sequence[str]) -> DataFrame:
+    """The nodes on loops. Their sums went around more than once and give way to loop totals."""
+    totals = (
+        _look_ahead(nodes, reached_count)
         .groupBy(F.col("ahead.lowest").alias("lowest"))
         .agg(*(F.sum(F.col("own")[name]).alias(name) for name in weights))
     )
-    on_loops = lookup_join(
-        state.rows.where("reached").drop(*weights),
-        loop_totals,
-        ["lowest"],
-        "inner",
-        dimension_rows=state.metrics["reached"],
-    )
-    return state.rows.where(~F.col("reached")).unionByName(on_loops)
+    on_loops = nodes.where("reached").drop(*weights)
+    return lookup_join(on_loops, totals, ["lowest"], "inner", dimension_rows=reached_count)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
