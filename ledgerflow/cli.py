@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.errors import LedgerflowError
-from ledgerflow.plans import all_jobs, debt_report, orders, staff, top_clients
+from ledgerflow.plans import all_jobs, audit_log, debt_report, orders, staff, top_clients
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.session import build_session
 from ledgerflow.sources.warehouse import Warehouse
@@ -38,6 +38,7 @@ JOBS = {
     "line-changes": orders.maintain_orders,
     "audit-line-changes": orders.audit_line_changes,
     "all": all_jobs.run_all_jobs,
+    "show-log": audit_log.show_log,
 }
 STREAMS = {
     "debt-report": DebtReportStream,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import CURRENT_PERIOD
@@ -15,6 +15,8 @@ from ledgerflow.scaling.hot_keys import find_hot_keys
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.scratch import materialize
 
+# A name turns into dozens of patterns, so a task gets far fewer names than their size suggests.
+NAMES_PER_TASK = 50_000
 PIECE_WIDTHS = (2048, 48, 1)
 PATTERN_HALVES = ("pattern_high", "pattern_low")
 
@@ -62,9 +64,10 @@ def name_clusters(debts: DataFrame) -> DataFrame:
     """Group names linked by chains of single typos, and total each group's current debt."""
     # The numbering is stored before anything refers to it, which makes it stable.
     numbered = _debt_per_key(debts).withColumn("node", F.monotonically_increasing_id())
-    names = materialize(numbered, "names").rows
-    components = connected_components(typo_links(names))
-    members = names.join(components, "node", "left").select(
+    names = materialize(numbered, "names")
+    spread = names.rows.repartition(names.count // NAMES_PER_TASK + 1, "node")
+    components = connected_components(typo_links(spread))
+    members = names.rows.join(components, "node", "left").select(
         "match_key", "debt", F.coalesce("component", "node").alias("component")
     )
     clusters = members.groupBy("component").agg(

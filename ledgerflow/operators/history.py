@@ -16,6 +16,7 @@ from ledgerflow.operators.quality import MAX_JOB_LENGTH
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.running import OrderedGroups, running_last, running_max
 from ledgerflow.scaling.scratch import materialize
+from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import ASSESSED_JOB_CHANGE, COPIED, JOB_CHANGE, STAFF
 
 APPLIED = "applied"
@@ -113,13 +114,13 @@ def rejected_job_changes(assessed: DataFrame) -> DataFrame:
     return rejected.select(*JOB_CHANGE.names, F.col("outcome").alias("reason"))
 
 
-def apply_assessed_changes(staff: DataFrame, assessed: DataFrame) -> DataFrame:
-    """The next state of the staff table. ``assessed`` is read twice, so store it if it is costly.
+def apply_assessed_changes(staff: DataFrame, assessed: Written) -> DataFrame:
+    """The next state of the staff table, given the stored assessment of some changes.
 
     Every applied change adds the version that it closes, and the open row of a changed employee
     takes the job and date of their last change. Changes on one day leave zero-length versions.
     """
-    applied = assessed.where(F.col("outcome") == APPLIED)
+    applied = assessed.rows.where(F.col("outcome") == APPLIED)
     closed_now = applied.select(
         "empno",
         *COPIED.names,
@@ -131,7 +132,9 @@ def apply_assessed_changes(staff: DataFrame, assessed: DataFrame) -> DataFrame:
         F.max_by("job", "seq").alias("new_job"), F.max("effective_date").alias("new_start")
     )
     changed = F.col("new_start").isNotNull()
-    still_open = lookup_join(staff.where(is_open()), last_changes, ["empno"]).withColumns(
+    open_rows = staff.where(is_open())
+    matched = lookup_join(open_rows, last_changes, ["empno"], dimension_rows=assessed.count)
+    still_open = matched.withColumns(
         {
             "job": F.when(changed, F.col("new_job")).otherwise(F.col("job")),
             "date_start": F.coalesce("new_start", "date_start"),
@@ -144,7 +147,7 @@ def apply_assessed_changes(staff: DataFrame, assessed: DataFrame) -> DataFrame:
 def merge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """The staff table after a batch of job changes."""
     assessed = materialize(assess_job_changes(staff, changes), "job-changes")
-    return apply_assessed_changes(staff, assessed.rows)
+    return apply_assessed_changes(staff, assessed)
 
 
 def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date: date) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+from ledgerflow.errors import LedgerflowError
 from ledgerflow.operators.payroll import KEY_JOB
 from ledgerflow.plans.debt_report import load_debt_report
 from ledgerflow.plans.orders import maintain_orders
@@ -21,11 +22,12 @@ def run_all_jobs(
     portfolio_date: date,
     kpi: str,
     key_job: str = KEY_JOB,
+    stop_after: str | None = None,
 ) -> list[str]:
     """Run job changes, indexation, line changes and both reports, with one audit log.
 
-    A failing job is logged and stops the run. Calling again with the same ``run_id`` resumes at
-    that job. Returns the names of the jobs that this call ran.
+    The run stops at a failing job, which is logged, or after the job named by ``stop_after``.
+    Calling again with the same ``run_id`` resumes there. Returns the jobs that this call ran.
     """
     jobs = {
         "job_changes": partial(merge_job_changes, load_id=f"{run_id}-job-changes"),
@@ -34,8 +36,14 @@ def run_all_jobs(
         "debt_report": partial(load_debt_report, report_date=debt_date),
         "top_clients": partial(load_top_clients, report_date=portfolio_date, kpi=kpi),
     }
+    names = list(jobs)
+    if stop_after is not None:
+        if stop_after not in jobs:
+            raise LedgerflowError(f"the job to stop after is one of {names}, not {stop_after!r}")
+        names = names[: names.index(stop_after) + 1]
+
     progress = Progress(warehouse, run_id)
-    due = progress.unfinished(list(jobs))
+    due = progress.unfinished(names)
     for name in due:
         jobs[name](warehouse)
         progress.record([name])

@@ -52,6 +52,11 @@ def log_entries(
     log_rows(warehouse, constant_rows(warehouse.spark, schema, rows), load_id)
 
 
+def show_log(warehouse: Warehouse, rows: int = 20) -> None:
+    """Print the newest rows of the audit log."""
+    warehouse.table(LOG_TABLE).read().orderBy(F.desc("logged_at")).show(rows, truncate=80)
+
+
 @contextmanager
 def failures_logged(warehouse: Warehouse, message: str) -> Iterator[None]:
     """Log an error raised in the block, then let it propagate."""

@@ -45,9 +45,9 @@ def maintain_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
         lines_after = _merge(warehouse, lines, entry)
     with audited(warehouse, "order totals refresh") as entry:
         headers, changes = warehouse.source(ORDERS_TABLE), warehouse.source("line_changes")
-        touched = materialize(orders.touched_orders(lines.before, changes), "touched")
-        totals.store(orders.refresh_order_totals(headers, totals.before, lines_after, touched.rows))
-        entry.upd_row = touched.count
+        touched = materialize(orders.touched_orders(lines.before, changes), "touched").rows
+        refreshed = orders.refresh_order_totals(headers, totals.before, lines_after, touched)
+        entry.upd_row = totals.store(refreshed, touched=F.count_if("touched")).metrics["touched"]
 
 
 def audit_line_changes(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:

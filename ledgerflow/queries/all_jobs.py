@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,10 @@ from ledgerflow.queries.closing import DEBT_REPORT_DATE, MAIN_KPI, YEAR_END, fre
 
 
 def all_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all maintenance jobs and both reports, and return their audit log in order."""
+    """Run the staff jobs, stop, resume with orders and reports, and return the audit log."""
     warehouse = replace(fresh_warehouse(spark, data_dir), today=YEAR_END)
-    run_all_jobs(warehouse, f"close-{YEAR_END}", DEBT_REPORT_DATE, YEAR_END, MAIN_KPI)
+    run = partial(run_all_jobs, warehouse, "year-end", DEBT_REPORT_DATE, YEAR_END, MAIN_KPI)
+    run(stop_after="indexation")
+    run()
     log = warehouse.table(LOG_TABLE).read().orderBy("logged_at")
     return log.select("act_date", "oper_msg", "er_code", "ins_row", "upd_row", "del_row")

@@ -22,8 +22,11 @@ def test_a_job_takes_its_parameters_as_options(warehouse_of):
 
 def test_a_refused_job_ends_with_its_reason(warehouse_of, capsys):
     options = ["--report-date", "2025-12-31", "--kpi", "act_ost"]
-    assert main(["job", "top-clients", *locations(warehouse_of()), *options]) == 1
+    where = locations(warehouse_of())
+    assert main(["job", "top-clients", *where, *options]) == 1
     assert "UNKNOWN_KPI" in capsys.readouterr().err
+    assert main(["job", "show-log", *where]) == 0
+    assert "UNKNOWN_KPI" in capsys.readouterr().out
 
 
 def test_a_stream_catches_up_and_stops(warehouse_of, tmp_path):

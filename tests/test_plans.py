@@ -80,11 +80,11 @@ def stopped_before_storing(folder):
     """Stop the job just as it is about to write a version whose path contains ``folder``."""
     store = Revision.store
 
-    def store_or_stop(revision, rows):
+    def store_or_stop(revision, rows, **metrics):
         if folder in revision.path:
             Path(revision.path).mkdir(parents=True)
             raise Stop
-        return store(revision, rows)
+        return store(revision, rows, **metrics)
 
     with patch.object(Revision, "store", store_or_stop), pytest.raises(Stop):
         yield

@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.queries import catalog_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.sources.tables import read_table
-from tests.helpers import assert_matches_sql, write_sources
+from tests.helpers import assert_matches_sql, run_sql, write_sources
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -46,6 +46,21 @@ def test_matches_sql_on_awkward_rows_as_at_scale(spark, awkward_dir, as_at_scale
     assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
 
+def test_the_whole_close_logs_the_counts_of_its_parts(spark, small_dir):
+    def count(sql: str) -> int:
+        return run_sql(small_dir, sql).num_rows
+
+    log = REPORTS["all_jobs_run"](spark, small_dir).collect()
+    job_changes, indexation, lines, amounts, debts, top_clients = log
+    assert job_changes.ins_row == count(staff_sql.JOB_HISTORY_SCD2) - count("FROM emp")
+    assert indexation.ins_row == indexation.upd_row > 0
+    growth = count(orders_sql.APPLY_LINE_CHANGES) - count("FROM emp_orders_detail")
+    assert lines.ins_row - lines.del_row == growth
+    assert amounts.upd_row == count(f"FROM ({orders_sql.REFRESH_ORDER_TOTALS}) WHERE touched")
+    assert debts.ins_row == count(debt_sql.DEBT_DYNAMICS)
+    assert top_clients.ins_row == count(portfolio_sql.TOP_CLIENTS)
+
+
 @pytest.mark.parametrize(
     ("name", "table", "columns"),
     [
