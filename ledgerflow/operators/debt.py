@@ -78,13 +78,18 @@ def debt_dynamics(debts: DataFrame, report_date: date) -> DataFrame:
 
 
 def dated_debt_dynamics(
-    debts: DataFrame, report_dates: Sequence[date], *, as_first_seen: bool = False
+    debts: DataFrame,
+    report_dates: Sequence[date],
+    *,
+    as_first_seen: bool = False,
+    grouped_by_date: bool = False,
 ) -> DataFrame:
     """The reports of any number of dates from dated balances, in one pass.
 
     Labels belong to a single report date, so here a row counts for a slice when its
     ``balance_date`` is exactly the slice's day. With ``as_first_seen`` each report uses only the
-    rows that had been loaded when its 01:00 run was due.
+    rows that had been loaded when its 01:00 run was due. ``grouped_by_date`` gives each task few
+    dates, so that a write partitioned by date makes few, large files.
     """
     calendar = report_calendar(debts.sparkSession, report_dates)
     keys = [F.col("namee"), F.col("balance_date")]
@@ -103,7 +108,9 @@ def dated_debt_dynamics(
         balances = sums.repartition("namee")
     # The calendar has five rows per requested date and does not grow with the data.
     labelled = balances.join(F.broadcast(calendar), counts_for_slice)
-    return _report_rows(_sums_per_slice(labelled, ["namee", "actual_date"]))
+    sums = _sums_per_slice(labelled, ["namee", "actual_date"])
+    # Unlike a repartition, a rebalance splits a large date over as many tasks as it needs.
+    return _report_rows(sums.hint("rebalance", "actual_date") if grouped_by_date else sums)
 
 
 def carried_debt_dynamics(debts: DataFrame, report_date: date) -> DataFrame:

@@ -42,7 +42,8 @@ def backfill_debt_reports(warehouse: Warehouse, start: date, end: date) -> None:
     """Replace the report of every Friday from start to end, reading the balances once."""
     with audited(warehouse, f"debt report backfill from {start} to {end}") as entry:
         if days := fridays(start, end):
-            reports = dated_debt_dynamics(warehouse.source("emp_debitor"), days)
+            debts = warehouse.source("emp_debitor")
+            reports = dated_debt_dynamics(debts, days, grouped_by_date=True)
             entry.del_row, entry.ins_row = _replace(warehouse, reports, days)
 
 
@@ -62,7 +63,8 @@ def catch_up_debt_reports(
         days = [date.fromisoformat(step) for step in steps]
         with failures_logged(warehouse, f"{WEEKLY_RUN} from {days[0]} to {days[-1]}"):
             debts = warehouse.source("emp_debitor")
-            _replace(warehouse, dated_debt_dynamics(debts, days, as_first_seen=True), days)
+            reports = dated_debt_dynamics(debts, days, as_first_seen=True, grouped_by_date=True)
+            _replace(warehouse, reports, days)
             _log_per_friday(warehouse, days)
             progress.record(steps)
 

@@ -45,7 +45,7 @@ def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFr
         raise ShapeMismatchError(f"{expected}, but {folder} has {first[0]}")
 
     checked = records.where(F.assert_true(F.size("fields") == width, expected).isNull())
-    texts = [F.nullif(_unescape(F.col("fields")[index]), F.lit("")) for index in range(width)]
+    texts = [_field_text(F.col("fields")[index], field) for index, field in enumerate(schema)]
     return conform_rows(checked.select(*texts), schema)
 
 
@@ -60,8 +60,11 @@ def _as_text(field: StructField) -> Column:
     return value
 
 
-def _unescape(text: Column) -> Column:
-    """Escaped backslashes are set aside first, so that none is read as the start of an escape."""
+def _field_text(raw: Column, field: StructField) -> Column:
+    text = F.nullif(raw, F.lit(""))
+    if field.dataType != StringType():
+        return text
+    # Escaped backslashes are set aside first, so that none is read as the start of an escape.
     set_aside = r"\b"
     text = F.replace(text, F.lit(BACKSLASH * 2), F.lit(set_aside))
     for character, escaped in {**ESCAPES, BACKSLASH: set_aside}.items():
