@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from ledgerflow.operators.orders import (
 from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
 from ledgerflow.scaling.running import OrderedGroups, running_last, running_sum
 from ledgerflow.scaling.scratch import materialize
-from ledgerflow.sources.schemas import PERCENT
 
 
 def line_change_images(lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -136,25 +134,19 @@ def net_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def discount_drift(
-    orders: DataFrame, lines: DataFrame, changes: DataFrame, new_rates: Mapping[Decimal, Decimal]
-) -> DataFrame:
-    """What happens to order amounts if discounts move to ``new_rates`` before ``changes`` apply.
+def discount_drift(orders: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """What happens to amounts if ``orders`` move to their ``new_discount`` before the changes.
 
     A new discount reaches only the lines changed afterwards. ``amount`` is what maintenance would
     then store, and ``repriced_amount`` what pricing every line afresh would give.
     """
-    old_rate = F.col("discount")
-    moves = (F.when(old_rate == old, new) for old, new in new_rates.items())
-    new_rate = F.coalesce(*moves, old_rate)
-    rates = orders.select("id", old_rate, new_rate.cast(PERCENT).alias("new_discount"))
     last = last_changes(changes)
     final_lines = last.where(~F.col("deleted")).unionByName(
         lines.join(last, "line_id", "left_anti"), allowMissingColumns=True
     )
-    rate_applied = F.when(F.col("seq").isNull(), old_rate).otherwise(F.col("new_discount"))
+    rate_applied = F.when(F.col("seq").isNull(), F.col("discount")).otherwise(F.col("new_discount"))
     amounts = (
-        with_headers(final_lines, rates, "inner", hot=_hot_orders(lines, changes))
+        with_headers(final_lines, orders, "inner", hot=_hot_orders(lines, changes))
         .withColumn("rate_applied", rate_applied)
         .groupBy(F.col("id_order").alias("id"))
         .agg(

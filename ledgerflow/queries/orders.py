@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,6 @@ from ledgerflow.streaming.replay import replay_source
 
 ORDERS, LINES, CHANGES = "emp_orders", "emp_orders_detail", "line_changes"
 LAST_QUARTER_MONTH_ENDS = (date(2025, 10, 31), PREVIOUS_MONTH_END, YEAR_END)
-PLANNED_DISCOUNTS = {Decimal("5"): Decimal("7.5")}
 
 
 def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +86,6 @@ def order_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_analysis.order_totals_as_of(*tables, LAST_QUARTER_MONTH_ENDS)
 
 
-def discount_change_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintained against fully repriced amounts if the 5% discount became 7.5%."""
-    tables = read_tables(spark, data_dir, ORDERS, LINES, CHANGES)
-    return order_analysis.discount_drift(*tables, PLANNED_DISCOUNTS)
-
-
 def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount rate gives away."""
     return order_analysis.discount_cost(*read_tables(spark, data_dir, ORDERS, LINES))

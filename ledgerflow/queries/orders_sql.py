@@ -7,7 +7,7 @@ FROM line_changes
 _VALID = f"SELECT * FROM ({_CHANGES}) WHERE valid"
 
 
-def _value(discount: str = "discount") -> str:
+def line_value(discount: str = "discount") -> str:
     return f"round(price::DECIMAL(28, 2) * qty * (100 - {discount}) * 0.01, 2)::DECIMAL(38, 2)"
 
 
@@ -15,7 +15,7 @@ def _deciding(known: str = "true") -> str:
     return f"{_VALID} AND {known} QUALIFY seq = max(seq) OVER (PARTITION BY line_id)"
 
 
-def _final_lines(known: str = "true") -> str:
+def final_lines(known: str = "true") -> str:
     return f"""
     SELECT line_id, id_order, price, qty, true AS changed FROM ({_deciding(known)}) WHERE op <> 'D'
     UNION ALL
@@ -25,24 +25,24 @@ def _final_lines(known: str = "true") -> str:
 
 def _amounts(lines: str) -> str:
     return f"""
-    SELECT id, discount, count(line_id) AS n_lines, sum({_value()}) AS amount
+    SELECT id, discount, count(line_id) AS n_lines, sum({line_value()}) AS amount
     FROM emp_orders LEFT JOIN ({lines}) ON id_order = id GROUP BY id, discount
     """
 
 
 PRICE_ORDER_LINES = f"""
-SELECT l.*, discount, {_value()} AS sum_order
+SELECT l.*, discount, {line_value()} AS sum_order
 FROM emp_orders_detail l LEFT JOIN emp_orders ON id_order = id
 """
 
 ORDER_TOTALS = _amounts("FROM emp_orders_detail")
 
 APPLY_LINE_CHANGES = f"""
-SELECT line_id, id_order, price, qty, {_value()} AS sum_order
-FROM ({_final_lines()}) LEFT JOIN emp_orders ON id_order = id
+SELECT line_id, id_order, price, qty, {line_value()} AS sum_order
+FROM ({final_lines()}) LEFT JOIN emp_orders ON id_order = id
 """
 
-ORDER_TOTALS_STREAM = f"SELECT id, discount, amount FROM ({_amounts(_final_lines())})"
+ORDER_TOTALS_STREAM = f"SELECT id, discount, amount FROM ({_amounts(final_lines())})"
 
 REFRESH_ORDER_TOTALS = f"""
 SELECT id, b.discount, b.amount AS amount_before, a.amount,
@@ -75,7 +75,7 @@ FROM ({_CHANGES}) GROUP BY ALL
 """
 
 PRICE_LINES_STREAM = f"""
-SELECT seq, line_id, id_order, price, qty, discount, {_value()} AS sum_order
+SELECT seq, line_id, id_order, price, qty, discount, {line_value()} AS sum_order
 FROM ({_VALID}) LEFT JOIN emp_orders ON id_order = id WHERE op <> 'D'
 """
 
@@ -108,8 +108,8 @@ WITH touches AS (
     SELECT DISTINCT seq, unnest([old_order, new_order]) AS id FROM ({LINE_CHANGE_IMAGES})
 )
 SELECT id, t.seq,
-       sum({_value()}) FILTER (coalesce(s.seq <= t.seq, true) AND coalesce(next_seq > t.seq, true))
-       AS amount
+       sum({line_value()})
+       FILTER (coalesce(s.seq <= t.seq, true) AND coalesce(next_seq > t.seq, true)) AS amount
 FROM touches t JOIN emp_orders USING (id) JOIN ({_STATES}) s ON id_order = id
 GROUP BY ALL
 """
@@ -126,7 +126,7 @@ FROM ({_deciding()}) SEMI JOIN emp_orders_detail USING (line_id) WHERE op = 'D'
 
 
 def _amounts_as_of(day: str) -> str:
-    lines = _final_lines(f"changed_at::DATE <= DATE '{day}'")
+    lines = final_lines(f"changed_at::DATE <= DATE '{day}'")
     return f"SELECT DATE '{day}' AS as_of, id, amount FROM ({_amounts(lines)})"
 
 
@@ -134,16 +134,10 @@ ORDER_TOTALS_AS_OF = " UNION ALL ".join(
     _amounts_as_of(day) for day in ("2025-10-31", "2025-11-30", "2025-12-31")
 )
 
-DISCOUNT_CHANGE_DRIFT = f"""
-SELECT id, sum({_value("if(changed, new_discount, discount)")}) AS amount,
-       sum({_value("new_discount")}) AS repriced_amount
-FROM (SELECT *, if(discount = 5, 7.5, discount) AS new_discount FROM emp_orders)
-LEFT JOIN ({_final_lines()}) ON id_order = id GROUP BY id
-"""
-
 DISCOUNT_COST = f"""
 SELECT discount, count(DISTINCT id) AS n_orders, count(price::DECIMAL(28, 2) * qty) AS n_lines,
-       sum(price::DECIMAL(28, 2) * qty) AS gross, sum({_value()}) AS net, gross - net AS given_away
+       sum(price::DECIMAL(28, 2) * qty) AS gross, sum({line_value()}) AS net,
+       gross - net AS given_away
 FROM emp_orders LEFT JOIN emp_orders_detail ON id_order = id
 WHERE discount IS NOT NULL GROUP BY discount
 """

@@ -19,7 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
-    application = spark.conf.get("spark.app.id")
+    application = spark.sparkContext.applicationId
     return f"{_shared_folder(spark).rstrip('/')}/ledgerflow-{application}/{label}-{uuid4().hex}"
 
 
@@ -33,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.conf.get("spark.master").split("[")[0] != "local":
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     return _single_machine_folder()
 

@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, SNAPSHOT_BATCHES, build_session
+from ledgerflow.session import build_session
 from ledgerflow.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_sources
+from tests.helpers import AS_AT_SCALE, settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -51,14 +51,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for huge tables: no broadcasts, and even tiny keys count as hot."""
-    tuned = {
-        HOT_KEY_ROWS.key: 3,
-        BROADCAST_ROWS.key: 0,
-        SNAPSHOT_BATCHES.key: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, tuned):
+    with settings(spark, AS_AT_SCALE):
         yield
 
 

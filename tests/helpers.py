@@ -18,10 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
 
+from ledgerflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, SNAPSHOT_BATCHES
 from ledgerflow.sources.schemas import SOURCES
 
 Row = Mapping[str, Any] | Sequence[Any]
 
+# Take the paths meant for huge tables: no broadcasts, and even tiny keys count as hot.
+AS_AT_SCALE = {
+    HOT_KEY_ROWS.key: 3,
+    BROADCAST_ROWS.key: 0,
+    SNAPSHOT_BATCHES.key: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def typed(value: Any, data_type: DataType) -> Any:
     """Let tests write dates as text and money as plain numbers."""

@@ -62,6 +62,14 @@ def test_a_new_discount_reaches_only_changed_lines(headers, lines, changes):
     assert_rows(after.select("line_id", "sum_order"), [(12, 0), (21, 60)])
 
 
+def test_drift_is_the_part_of_a_new_discount_that_unchanged_lines_miss(headers, lines, changes):
+    planned = headers.withColumn("new_discount", F.lit(20).cast("decimal(5,2)"))
+    assert_rows(
+        order_analysis.discount_drift(planned, lines, changes),
+        [(1, 180, 160), (2, 100, 88), (3, None, None), (4, 16, 16), (5, 10, 8)],
+    )
+
+
 def test_applying_changes_again_changes_nothing(headers, lines, changes):
     once = orders.apply_line_changes(orders.price_order_lines(lines, headers), headers, changes)
     assert_rows(orders.apply_line_changes(once, headers, changes), once.collect())

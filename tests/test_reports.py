@@ -1,13 +1,15 @@
-"""Every ready-made report against its statement in SQL, on ordinary and on awkward tables."""
+"""Every ready-made report against its statement in SQL, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerflow.queries import catalog_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.sources.tables import read_table
-from tests.helpers import assert_matches_sql, run_sql, write_sources
+from tests.helpers import AS_AT_SCALE, assert_matches_sql, run_sql, write_sources
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -24,6 +26,31 @@ def almost_empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"), {"emp": [president]})
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, almost_empty_dir):
+    """Run the selected comparisons side by side; on tables this small each one mostly waits."""
+    at_scale = spark.newSession()
+    for key, value in AS_AT_SCALE.items():
+        at_scale.conf.set(key, value)
+    setups = {
+        "ordinary": (spark, small_dir),
+        "awkward as at scale": (at_scale, awkward_dir),
+        "empty": (spark, almost_empty_dir),
+    }
+
+    def compare(tables: str, name: str) -> None:
+        session, data_dir = setups[tables]
+        assert_matches_sql(REPORTS[name](session, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [
+        (test.callspec.params["tables"], test.callspec.params["name"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
+
+
 def test_only_estimates_models_and_whole_runs_lack_sql():
     assert set(REPORTS) - set(STATEMENTS) == {
         "all_jobs_run",
@@ -37,13 +64,9 @@ def test_only_estimates_models_and_whole_runs_lack_sql():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql(spark, small_dir, name):
-    assert_matches_sql(REPORTS[name](spark, small_dir), small_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows_as_at_scale(spark, awkward_dir, as_at_scale, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["ordinary", "awkward as at scale", "empty"])
+def test_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_the_whole_close_logs_the_counts_of_its_parts(spark, small_dir):
@@ -74,12 +97,10 @@ def test_sources_may_be_partitioned(spark, awkward_dir, tmp_path, name, table, c
     assert_matches_sql(REPORTS[name](spark, str(tmp_path)), awkward_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_copes_with_empty_tables(spark, almost_empty_dir, name):
-    result = REPORTS[name](spark, almost_empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, almost_empty_dir, STATEMENTS[name])
-    elif name == "all_jobs_run":
-        assert {row.er_code for row in result.collect()} == {None}
+@pytest.mark.parametrize("name", sorted(set(REPORTS) - set(STATEMENTS)))
+def test_reports_without_sql_cope_with_empty_tables(spark, almost_empty_dir, name):
+    rows = REPORTS[name](spark, almost_empty_dir).collect()
+    if name == "all_jobs_run":
+        assert {row.er_code for row in rows} == {None}
     else:
-        assert result.collect() == []
+        assert rows == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from tempfile import gettempdir
 from types import SimpleNamespace
 
 import pytest
@@ -171,10 +172,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert (stored.count, stored.metrics["total"], stored.rows.count()) == (5, 10, 5)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(
-        conf={"spark.master": "yarn", "spark.app.id": "application_1"},
-        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
-    )
+def without_shared_folder(master: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    assert scratch_path(without_shared_folder("local[4]"), "anything").startswith(gettempdir())
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_path(cluster, "anything")
+        scratch_path(without_shared_folder("yarn"), "anything")
