@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.errors import LedgerflowError
 from ledgerflow.functions.logic import differs, first_label
 from ledgerflow.operators.quality import MAX_JOB_LENGTH
 from ledgerflow.scaling.joins import lookup_join
@@ -152,6 +153,8 @@ def merge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
 
 def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date: date) -> DataFrame:
     """The applied changes that rename a job for everyone who holds it on ``effective_date``."""
+    if len(new_job) > MAX_JOB_LENGTH:
+        raise LedgerflowError(f"a job has at most {MAX_JOB_LENGTH} characters: {new_job!r}")
     started = F.col("open_start").isNull() | (F.col("open_start") <= effective_date)
     holds_job = (F.col("open_job") == old_job) & F.lit(old_job != new_job)
     return (

@@ -20,8 +20,9 @@ from ledgerflow.sources.schemas import PRICED_LINE
 INSERT, UPDATE, DELETE = "I", "U", "D"
 UPSERT_OPS = (INSERT, UPDATE)
 OPS = (INSERT, UPDATE, DELETE)
-
+# What a merge does with a row.
 KEPT, REPLACED, REMOVED, WRITTEN = "kept", "replaced", "removed", "written"
+# The values of a line that a change sets.
 IMAGE = ("id_order", "price", "qty")
 
 

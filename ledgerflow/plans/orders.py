@@ -26,7 +26,7 @@ def merge_line_changes(warehouse: Warehouse, load_id: str | None = None) -> None
     """Merge the pending line changes into the priced lines. Order amounts are left as they are."""
     with audited(warehouse, "line changes") as entry:
         _ensure_priced_lines(warehouse)
-        revision = warehouse.versioned(LINES_TABLE).revise(load_id)
+        revision = warehouse.versioned(LINES_TABLE).revise("line-merge", load_id)
         _merge(warehouse, revision, entry)
 
 
@@ -40,8 +40,8 @@ def maintain_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
         _ensure_priced_lines(warehouse)
         if not warehouse.versioned(ORDERS_TABLE).exists():
             _store_totals(warehouse)
-        totals = warehouse.versioned(ORDERS_TABLE).revise(load_id)
-        lines = warehouse.versioned(LINES_TABLE).revise(totals.load_id)
+        totals = warehouse.versioned(ORDERS_TABLE).revise("line-changes", load_id)
+        lines = warehouse.versioned(LINES_TABLE).revise("line-changes", totals.load_id)
         lines_after = _merge(warehouse, lines, entry)
     with audited(warehouse, "order totals refresh") as entry:
         headers, changes = warehouse.source(ORDERS_TABLE), warehouse.source("line_changes")
@@ -71,12 +71,12 @@ def _priced_lines(warehouse: Warehouse) -> DataFrame:
 def _ensure_priced_lines(warehouse: Warehouse) -> None:
     stored = warehouse.versioned(LINES_TABLE)
     if not stored.exists():
-        stored.revise().store(_priced_lines(warehouse))
+        stored.revise("pricing").store(_priced_lines(warehouse))
 
 
 def _store_totals(warehouse: Warehouse, load_id: str | None = None) -> int:
     totals = orders.order_totals(warehouse.source(ORDERS_TABLE), _priced_lines(warehouse))
-    revision = warehouse.versioned(ORDERS_TABLE).revise(load_id)
+    revision = warehouse.versioned(ORDERS_TABLE).revise("totals", load_id)
     afresh = {"amount_before": F.lit(None), "touched": F.lit(True)}
     return revision.store(totals.withColumns(afresh)).count
 

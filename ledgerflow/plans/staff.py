@@ -1,8 +1,7 @@
 """Jobs that update or validate the staff table, ``emp``.
 
 An update writes its side tables first and the next version of ``emp`` last, all under one load id.
-A job that is run again after a failure therefore overwrites what it left behind. Give a ``load_id``
-to make even a finished job safe to repeat.
+A job that is run again after a failure therefore overwrites what it left behind.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def index_salaries(
 ) -> None:
     """Raise salaries to a fraction of the key job's, and report old and new salaries."""
     with audited(warehouse, f"salary indexation against {job}") as entry:
-        revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
+        revision = warehouse.versioned(STAFF_TABLE).revise("indexation", load_id)
         raises = payroll.with_raises(revision.before, job, divisor)
         report = payroll.salary_change_report(raises)
         if report.isEmpty():
@@ -49,7 +48,7 @@ def merge_job_changes(warehouse: Warehouse, load_id: str | None = None) -> None:
     Every change is recorded with its outcome, and a later run skips what is recorded.
     """
     with audited(warehouse, "job changes") as entry:
-        revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
+        revision = warehouse.versioned(STAFF_TABLE).revise("job-changes", load_id)
         change_log = warehouse.table(JOB_CHANGE_LOG_TABLE)
         handled = change_log.read_loads(revision.earlier_loads)
         applied = F.col("outcome") == history.APPLIED
@@ -74,7 +73,7 @@ def rename_job(
 ) -> None:
     """Rename a job for all its current holders, keeping the old title as history."""
     with audited(warehouse, f"rename of job {old_job} to {new_job}") as entry:
-        revision = warehouse.versioned(STAFF_TABLE).revise(load_id)
+        revision = warehouse.versioned(STAFF_TABLE).revise("rename", load_id)
         renames = history.assess_rename(revision.before, old_job, new_job, effective_date)
         assessed = materialize(renames, "renames")
         if assessed.count:

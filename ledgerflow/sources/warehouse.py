@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,7 +103,6 @@ class VersionedTable:
     """
 
     spark: SparkSession
-    name: str
     path: str
     schema: StructType
     initial: Callable[[], DataFrame]
@@ -113,12 +113,17 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._state_after(self._versions())
 
-    def revise(self, load_id: str | None = None) -> Revision:
-        """Start the next version. A ``load_id`` used before repeats that step from its start."""
+    def revise(self, job: str, load_id: str | None = None) -> Revision:
+        """Start the next version. A ``load_id`` used before repeats that step from its start.
+
+        The default id numbers the finished runs of ``job``. Until a run finishes, every attempt at
+        it gets the same id, whatever other jobs do to the table in between.
+        """
         versions = self._versions()
-        number = versions[-1][0] + 1 if versions else 1
-        load_id = _checked(load_id or f"{self.name}-{number}")
-        number = next((known for known, load in versions if load == load_id), number)
+        numbers = {load: number for number, load in versions}
+        unused = (f"{job}-{run}" for run in count(1) if f"{job}-{run}" not in numbers)
+        load_id = _checked(load_id or next(unused))
+        number = numbers.get(load_id, max(numbers.values(), default=0) + 1)
         earlier = [version for version in versions if version[0] < number]
         return Revision(
             load_id,
@@ -166,9 +171,7 @@ class Warehouse:
 
     def versioned(self, name: str) -> VersionedTable:
         """The maintained copy of a source table, which starts out as that source."""
-        return VersionedTable(
-            self.spark, name, self.path(name), OUTPUTS[name], lambda: self.source(name)
-        )
+        return VersionedTable(self.spark, self.path(name), OUTPUTS[name], lambda: self.source(name))
 
 
 def _checked(load_id: str) -> str:

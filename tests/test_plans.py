@@ -220,6 +220,21 @@ def test_a_later_run_applies_only_the_job_changes_that_are_new(warehouse, wareho
     assert log_of(warehouse)[1:] == [(None, 2, 1, 0), (None, 1, 1, 0)]
 
 
+def test_interrupted_jobs_recover_even_if_another_job_ran_in_between(warehouse):
+    with stopped_before_storing("emp/version"):
+        staff.merge_job_changes(warehouse)
+    with stopped_before_storing("emp/version"):
+        staff.index_salaries(warehouse, "PRESIDENT")
+    staff.rename_job(warehouse, "CLERK", "ASSOCIATE", EARLIER)
+    staff.merge_job_changes(warehouse)
+    staff.index_salaries(warehouse, "PRESIDENT")
+
+    current = warehouse.versioned("emp").read().where("empno = 2 AND date_end IS NULL")
+    assert_rows(current.select("job", "sal"), [("ANALYST", 1000)])
+    assert_rows(warehouse.table("emp_report").read(), [("LEE", 800, 1000)])
+    assert warehouse.table("job_change_rejects").read().count() == 1
+
+
 def test_a_load_id_cannot_leave_its_table(warehouse):
     with pytest.raises(ValueError, match="load id"):
         staff.merge_job_changes(warehouse, load_id="../../emp_log")

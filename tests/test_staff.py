@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from ledgerflow.errors import NoBenchmarkError
+from ledgerflow.errors import LedgerflowError, NoBenchmarkError
 from ledgerflow.operators import hierarchy, history, history_analysis, payroll
 from ledgerflow.sources.schemas import STAFF
 from tests.awkward import awkward_tables
@@ -102,6 +102,11 @@ def test_renaming_a_job_to_itself_changes_nothing(spark):
     assert history.assess_rename(staff, "CLERK", "CLERK", date(2026, 1, 1)).isEmpty()
 
 
+def test_a_new_title_must_fit_the_table(spark):
+    with pytest.raises(LedgerflowError, match="50 characters"):
+        history.assess_rename(frame(spark, "emp", []), "CLERK", "X" * 51, date(2026, 1, 1))
+
+
 def test_a_version_inside_another_is_an_overlap_and_opens_no_gap(spark):
     spans = [("2020-01-01", "2020-01-20"), ("2020-01-05", "2020-01-06"), ("2020-01-23", None)]
     staff = frame(spark, "emp", [employee(1, "A", None, *span) for span in spans])
