@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.logic import differs, record
+from ledgerflow.functions.logic import differs, one_row_each, record
 from ledgerflow.functions.money import money_sum
 from ledgerflow.operators.history import is_open, only_row
 from ledgerflow.scaling.joins import lookup_join
@@ -48,32 +48,63 @@ def staff_as_of(staff: DataFrame, day: date) -> DataFrame:
 def headcount_by_month(staff: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Headcount and payroll per department at the end of every month of a range.
 
-    Where versions overlap, an employee counts once per department, at their highest salary. Rows
-    are shuffled as spans of months and only unfolded into single months afterwards.
+    Where versions overlap, an employee counts once per department, at their highest salary. Staff
+    are not listed month by month: each adds to the month in which a stretch of pay starts and
+    subtracts from the one in which it stops, and the figures are running sums of that.
     """
-    first, last = F.col("first"), F.col("last")
-    spans = (
-        staff.where(covers_a_day())
-        .withColumns(
-            {
-                "first": F.greatest(_month(F.col("date_start")), _month(F.lit(first_month))),
-                "last": F.least(_month(F.col("date_end")) - 1, _month(F.lit(last_month))),
-            }
+    month, sign, sal = F.col("month"), F.col("sign"), F.col("sal")
+    in_and_out = one_row_each(
+        [record(month=F.col("start"), sign=1), record(month=F.col("stop"), sign=-1)]
+    )
+    moves = (
+        _pay_stretches(staff, first_month, last_month)
+        .select("deptno", sal, in_and_out)
+        .groupBy("deptno", month)
+        .agg(
+            F.sum(sign).alias("headcount"),
+            F.sum(F.when(sal.isNotNull(), sign)).alias("paid"),
+            money_sum(sign * sal).alias("payroll"),
         )
-        .where(first <= last)
-        .groupBy("empno", "deptno", first, last)
-        .agg(F.max("sal").alias("sal"))
     )
-    month = F.col("month")
+    in_time = Window.partitionBy("deptno").orderBy(month)
+    levels = moves.select(
+        "deptno",
+        F.sequence(month, F.lead(month).over(in_time) - 1).alias("months"),
+        *(F.sum(name).over(in_time).alias(name) for name in ("headcount", "paid", "payroll")),
+    )
     month_end = F.last_day(F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)))
+    payroll = F.when(F.col("paid") > 0, F.col("payroll"))
+    return (
+        levels.where(F.col("headcount") > 0)
+        .withColumn("month", F.explode("months"))
+        .select(month_end.alias("month_end"), "deptno", "headcount", payroll.alias("payroll"))
+    )
+
+
+def _pay_stretches(staff: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Each employee's highest ``sal`` per department, in stretches of months that do not overlap.
+
+    A stretch runs from month ``start`` up to but excluding ``stop``. Versions are cut wherever
+    another starts or stops, and the range has only so many months to cut at.
+    """
+    keys = ["empno", "deptno"]
+    start, stop, cuts, n = F.col("start"), F.col("stop"), F.col("cuts"), F.col("n")
+    in_range = {
+        "start": F.greatest(_month(F.col("date_start")), _month(F.lit(first_month))),
+        "stop": F.least(_month(F.col("date_end")), _month(F.lit(last_month)) + 1),
+    }
+    starts, stops = (F.collect_set(end).over(Window.partitionBy(*keys)) for end in (start, stop))
+    pieces = F.sequence(F.array_position(cuts, start), F.array_position(cuts, stop) - 1)
     return (
-        spans.repartition("empno", "deptno")
-        .withColumn("month", F.explode(F.sequence(first, last)))
-        .groupBy("empno", "deptno", month)
+        staff.where(covers_a_day())
+        .withColumns(in_range)
+        .where(start < stop)
+        .groupBy(*keys, start, stop)
+        .agg(F.max("sal").alias("sal"))
+        .withColumn("cuts", F.sort_array(F.array_union(starts, stops)))
+        .withColumn("n", F.explode(pieces))
+        .groupBy(*keys, cuts[n - 1].alias("start"), cuts[n].alias("stop"))
         .agg(F.max("sal").alias("sal"))
-        .groupBy(month, "deptno")
-        .agg(F.count("*").alias("headcount"), money_sum("sal").alias("payroll"))
-        .select(month_end.alias("month_end"), "deptno", "headcount", "payroll")
     )
 
 

@@ -35,7 +35,7 @@ def plan_of(spark, small_dir):
         (portfolio.top_n_by_share, 2, 1),
         (staff.below_salary_floor, 1, 0),
         (staff.job_change_outcomes, 2, 3),
-        (staff.headcount_payroll_by_month, 1, 3),
+        (staff.headcount_payroll_by_month, 1, 4),
         (orders.order_lines_net_changes, 2, 2),
     ],
 )
