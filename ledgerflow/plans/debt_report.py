@@ -52,8 +52,8 @@ def catch_up_debt_reports(
 ) -> None:
     """Run every Friday report from start to end that has not finished yet, as due at 01:00.
 
-    Each report sees only the balances loaded before its run was due. Call this from any scheduler,
-    as often as convenient: finished Fridays are skipped and a half-written one is replaced.
+    Each report sees only the balances loaded before its run was due, so end must not reach a Friday
+    whose 01:00 is still ahead. Finished Fridays are skipped and a half-written one is replaced.
     Progress is recorded after every ``weeks_per_step`` Fridays, which share one pass over the data.
     """
     progress = Progress(warehouse, WEEKLY_RUN)

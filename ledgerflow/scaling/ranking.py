@@ -21,8 +21,8 @@ def descending(amount: Column) -> list[Column]:
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """Keep the first ``n`` rows of each group, numbered from 1 in ``rnk``.
 
-    Spark turns the filter into a group limit on both sides of the shuffle, so every task hands on
-    at most ``n`` rows per group and a hot group never meets in one place.
+    For ``n`` up to 1000 Spark turns the filter into a group limit on both sides of the shuffle, so
+    every task hands on at most ``n`` rows per group and a hot group never meets in one place.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rnk", rank).where(F.col("rnk") <= n)
