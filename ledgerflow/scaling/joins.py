@@ -40,13 +40,17 @@ def lookup_join(
     null_safe: bool = False,
     dimension_rows: int | None = None,
     hot: HotKeys | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join every fact row to its one ``dimension`` row without piling a hot key on one task.
 
     A dimension whose counted size, ``dimension_rows``, is small is broadcast. Otherwise the rows of
-    each hot key are salted and only those keys' dimension rows are repeated, once per salt. The
-    salt is a hash of the row and its partition: that spreads even exact copies of one row, and
-    unlike a random salt it sends every row to the same place again when a task is retried.
+    each hot key are salted and only those keys' dimension rows are repeated, once per salt.
+
+    Name the columns that identify a fact in ``salt_by`` where there are any: later filters and
+    projections then still reach the scan. Without them the salt is a hash of the whole row and its
+    partition, which spreads even exact copies of one row. Unlike a random salt, both send every
+    row to the same place again when a task is retried.
 
     Adaptive execution alone would not do: it leaves a skewed join whole when a side is aggregated
     on the join key just before or after. Pass ``hot`` when the hot keys are known already or can
@@ -68,6 +72,7 @@ def lookup_join(
     # Hashes depend on the type, so both sides are tested in the types of the fact keys.
     is_hot = hot.holds([F.col(key).try_cast(facts.schema[key].dataType) for key in on])
     salts = F.when(is_hot, hot.blocks_of_largest).otherwise(1)
-    salted = facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    identity = salt_by or [F.spark_partition_id(), *facts.columns]
+    salted = facts.withColumn(SALT, F.pmod(F.xxhash64(*identity), salts).cast("int"))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, repeated, [*on, SALT]).drop(SALT)

@@ -35,10 +35,6 @@ SESSION_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Row counts of writes arrive through this queue, which drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
-    # Streaming state grows with the number of debtors and must not be limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

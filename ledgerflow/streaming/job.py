@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.plans.audit_log import failures_logged
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.streaming.query import start_query
 from ledgerflow.streaming.tables import BatchLog, UpsertTable
 
 
@@ -63,14 +64,12 @@ class StreamJob(ABC):
         with failures_logged(self.warehouse, f"{self.name} stream"):
             self.seed()
             stream = read_stream(self.spark, landing, self.source, max_files_per_batch)
-            trigger = {"processingTime": every} if every else {"availableNow": True}
-            return (
-                self.transform(stream)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", self.path("checkpoint"))
-                .foreachBatch(self._apply_logged)
-                .trigger(**trigger)
-                .start()
+            return start_query(
+                self.transform(stream),
+                self._apply_logged,
+                self.path("checkpoint"),
+                self.output_mode,
+                every,
             )
 
     def _apply_logged(self, batch: DataFrame, batch_id: int) -> None:
