@@ -154,3 +154,21 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
     return binary_array(gather(data, starts, ends - starts), offsets_of(ends - starts))
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers in a form that compresses well.
+
+    The first row becomes differences, which suits ids. Bytes of equal significance are put
+    together, where the many zeros cost next to nothing.
+    """
+    numbers = numbers.copy()
+    numbers[0, 1:] = np.diff(numbers[0])
+    return numbers.view(np.uint8).reshape(len(numbers), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def from_planes(planes: bytes, rows: int) -> np.ndarray:
+    by_number = np.frombuffer(planes, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
+    numbers = by_number.copy().view(np.int64)[:, :, 0]
+    np.cumsum(numbers[0], out=numbers[0])
+    return numbers

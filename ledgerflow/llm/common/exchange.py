@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import bytes_of, changes, runs
+from ledgerflow.llm.common.arrays import bytes_of, changes, from_planes, runs, to_planes
 from ledgerflow.llm.common.columns import shuffle_partitions
 from ledgerflow.llm.common.texts import TextChunk, map_chunks
 from ledgerflow.scaling.hot_keys import SAMPLE_SEED, sample_fraction
@@ -39,21 +39,14 @@ def bucket_count(spark: SparkSession, total_bytes: float) -> int:
 def pack(
     buckets: np.ndarray, columns: Sequence[np.ndarray], strings: pa.Array | None = None
 ) -> pa.RecordBatch:
-    """One block per bucket, of records made of 64-bit ``columns`` and optionally a string.
-
-    The first column is stored as differences, which suits document ids.
-    """
+    """One block per bucket, of records made of 64-bit ``columns`` and optionally a string."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, lengths = runs(changes(buckets[order]))
     numbers = np.stack([column[order].astype(np.int64, copy=False) for column in columns])
     compress = zstandard.ZstdCompressor().compress
     packed, texts = [], []
     for start, stop in zip(starts, starts + lengths):
-        block = numbers[:, start:stop].copy()
-        block[0, 1:] = np.diff(block[0])
-        # Bytes of equal significance lie together, where the many zeros cost next to nothing.
-        planes = block.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-        packed.append(compress(np.ascontiguousarray(planes).reshape(-1)))
+        packed.append(compress(to_planes(numbers[:, start:stop])))
         members = order[start:stop]
         texts.append(None if strings is None else compress(bytes_of(strings.take(members))[0]))
     return pa.record_batch(
@@ -68,13 +61,8 @@ def pack(
 def unpack_numbers(blocks: pa.Table, columns: int) -> np.ndarray:
     """The records of all blocks, as one array row per column given to :func:`pack`."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = [np.zeros((columns, 0), np.int64)]
-    for packed in blocks["numbers"].to_pylist():
-        planes = np.frombuffer(decompress(packed), np.uint8).reshape(columns, 8, -1)
-        block = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-        np.cumsum(block[0], out=block[0])
-        parts.append(block)
-    return np.concatenate(parts, axis=1)
+    parts = [from_planes(decompress(packed), columns) for packed in blocks["numbers"].to_pylist()]
+    return np.hstack([np.zeros((columns, 0), np.int64), *parts])
 
 
 def unpack_text(blocks: pa.Table) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import bytes_of, slices
+from ledgerflow.llm.common.arrays import binary_array, bytes_of, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 8 << 20
@@ -33,6 +33,11 @@ def ids_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
+def ids_and_valid_bytes(docs: DataFrame) -> DataFrame:
+    """Like :func:`ids_and_bytes`, with U+FFFD in place of whatever is not UTF-8."""
+    return ids_and_bytes(docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")))
+
+
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """The number of rows and the bytes of all their texts."""
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -47,6 +52,9 @@ class TextChunk:
     data: np.ndarray
     offsets: np.ndarray
 
+    def strings(self) -> list[str]:
+        return binary_array(self.data, self.offsets).cast(pa.large_string()).to_pylist()
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and end of every word in ``data``, and each text's offset among the words."""
         in_word = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
@@ -68,12 +76,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
 
 
 def map_chunks(
-    texts: DataFrame, function: Callable[[TextChunk], Iterable[pa.RecordBatch]], schema: str
+    texts: DataFrame,
+    function: Callable[[TextChunk], Iterable[pa.RecordBatch]],
+    schema: str,
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to all of :func:`ids_and_bytes`, one chunk at a time."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit):
             yield from function(chunk)
 
     return texts.mapInArrow(apply, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common.arrays import binary_array, offsets_of, owners, ranges
 from ledgerflow.llm.common.columns import shuffle_partitions, unpack_row, whole_row
-from ledgerflow.llm.common.texts import TextChunk, ids_and_bytes, map_chunks, text_or_empty
+from ledgerflow.llm.common.texts import TextChunk, ids_and_valid_bytes, map_chunks
 from ledgerflow.llm.training.byte_bpe import ByteBpe
 from ledgerflow.llm.training.packing_plan import Placement, plan_packing
 from ledgerflow.scaling.scratch import materialize
@@ -53,8 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) -
             }
         )
 
-    valid = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return map_chunks(ids_and_bytes(valid), cut, PIECES)
+    return map_chunks(ids_and_valid_bytes(docs), cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
