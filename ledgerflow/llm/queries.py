@@ -9,20 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.cleaning.page_differencing import extract_main_text
+from ledgerflow.llm.cleaning.pii import replace_personal_data
 from ledgerflow.llm.cleaning.quality import QualityModel, assess_quality, fit_quality_model
 from ledgerflow.llm.common.texts import text_or_empty, words_of
 from ledgerflow.llm.dedup.exact import DedupStream
+from ledgerflow.llm.dedup.near import near_duplicate_classes
 from ledgerflow.llm.dedup.passages import remove_repeated_passages
 from ledgerflow.llm.dedup.repeated_bytes import remove_repeated_bytes
 from ledgerflow.llm.training.packing import pack_pieces, token_pieces
 from ledgerflow.llm.training.sharding import write_shards
+from ledgerflow.llm.training.subwords import sample_segmentations
 from ledgerflow.llm.training.tokenizer_files import tokenizer_file
 from ledgerflow.scaling.scratch import scratch_path
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 BYTE_BPE = "byte_bpe_50k.json"
+SENTENCEPIECE = "piece_bpe_32k.model"
+SEGMENTATIONS = 3
 SHARDS = 24
+# Set this for any corpus that leaves the house: surrogates drawn with the default can be traced.
+SURROGATE_SECRET = "spark.ledgerflow.llm.surrogateSecret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,12 +44,21 @@ def labelled_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality_model(docs, trusted)
 
 
+def surrogate_secret(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_SECRET, "not secret")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The place of every piece in sequences of 1024 tokens, with a checksum instead of its ids."""
     pieces = token_pieces(docs, tokenizer_file(BYTE_BPE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, of which one is kept."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and score, and whether it is good enough to train on."""
     docs = read_corpus_table(spark, data_dir)
@@ -57,6 +74,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.decisions().select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with made-up personal data in place of the real."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_secret(spark))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier documents."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir))
@@ -64,6 +87,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of every document go in the training sequences."""
     return packing_layout(read_corpus_table(spark, data_dir))
@@ -96,3 +124,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece segmentations of every document, each decoded again as a check."""
+    docs = read_corpus_table(spark, data_dir)
+    return sample_segmentations(docs, tokenizer_file(SENTENCEPIECE), SEGMENTATIONS)
