@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ PERIODS = (CURRENT_PERIOD, *EARLIER_PERIODS)
 # The weekly debt report is due on Fridays (Monday is 0) at 01:00 wall-clock time.
 REPORT_WEEKDAY = 4
 REPORT_HOUR = 1
+# The bank's clocks show Moscow time.
+BANK_ZONE = timezone(timedelta(hours=3))
 
 
 def slice_dates(report_date: Column) -> dict[str, Column]:
@@ -48,3 +50,19 @@ def date_array(days: Iterable[date]) -> Column:
     """A constant array of dates."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"array({literals})").cast("array<date>")
+
+
+def wall_clock(moment: datetime) -> Column:
+    """A constant timestamp without a zone, which the session's time zone cannot shift."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def due_at(report_date: date) -> datetime:
+    """When the report of a Friday is due, by the bank's clock."""
+    return datetime.combine(report_date, time(REPORT_HOUR))
+
+
+def bank_time(moment: datetime | None = None) -> datetime:
+    """What the bank's clock shows at ``moment``, by default now. One without a zone is its own."""
+    moment = moment or datetime.now(BANK_ZONE)
+    return moment.astimezone(BANK_ZONE).replace(tzinfo=None) if moment.tzinfo else moment

@@ -7,32 +7,39 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import wall_clock
 from ledgerflow.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
 def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Divide the rows among ``parts`` consecutive, equally long spans of ``loaded_at``."""
-    arrival, epoch = F.col("loaded_at"), F.lit("1970-01-01").cast("timestamp_ntz")
-    extremes = (F.timestamp_diff("microsecond", epoch, pick(arrival)) for pick in (F.min, F.max))
-    first, last = rows.agg(*extremes).first()
+    """Divide the rows among ``parts`` consecutive, equally long spans of ``loaded_at``.
+
+    The first span has no start and takes the rows without a time too, and the last has no end. So
+    every row is in exactly one, wherever the cuts fall.
+    """
+    arrival = F.col("loaded_at")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows]
-    offsets = (first + (last + 1 - first) * n // parts for n in range(parts + 1))
-    bounds = [F.timestamp_add("microsecond", F.lit(offset), epoch) for offset in offsets]
-    return [rows.where((arrival >= start) & (arrival < end)) for start, end in pairwise(bounds)]
+    cuts = (wall_clock(first + (last - first) * n / parts) for n in range(1, parts))
+    reached = [F.lit(True), *(arrival.isNotNull() & (arrival >= cut) for cut in cuts), F.lit(False)]
+    return [rows.where(started & ~ended) for started, ended in pairwise(reached)]
 
 
-def replay_source(job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
-    """Land the job's source table in order of arrival and return the job's table afterwards.
+def replay_source(
+    job: StreamJob, deliveries: int = DELIVERIES, rows: DataFrame | None = None
+) -> DataFrame:
+    """Land ``rows``, by default the job's source table, in order of arrival; return the job's table.
 
     The job catches up after each delivery and stops, then resumes from its checkpoint for the next.
     Later files can be landed in the same folder, ``job.path("landing")``.
     """
     landing = job.path("landing")
+    rows = job.warehouse.source(job.source) if rows is None else rows
     mode = "errorifexists"
-    for delivery in split_by_arrival(job.warehouse.source(job.source), deliveries):
+    for delivery in split_by_arrival(rows, deliveries):
         delivery.write.parquet(landing, mode=mode)
         mode = "append"
         job.start(landing).awaitTermination()
