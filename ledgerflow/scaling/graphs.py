@@ -48,7 +48,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         if fits_broadcast(waiting, state.metrics["unfinished"]):
             joined = ahead.join(F.broadcast(waiting), "top")
         else:
-            joined = lookup_join(waiting, ahead, ["top"], "inner")
+            joined = lookup_join(waiting, ahead, ["top"], "inner", salt_by=["node"])
         depth = (F.col("depth") + F.col("ahead.depth")).alias("depth")
         moved = joined.select(*passed_on, "ahead.top", depth, "ahead.finished", "ahead.mark")
         state = materialize(moved, "chains", unfinished=unfinished)

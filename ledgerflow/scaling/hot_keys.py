@@ -44,10 +44,15 @@ class HotKeys:
         return ceil(max(self.sizes.values()) / self.block_rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which values of ``keys``, null included, fill at least one block."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> HotKeys:
+    """Estimate which values of ``keys``, null included, fill at least one block.
+
+    No job is run if the ``count`` of the rows is known and would not fill one.
+    """
     spark = rows.sparkSession
     smallest = HOT_KEY_ROWS.get(spark)
+    if count is not None and count < smallest:
+        return HotKeys({}, smallest)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * partitions)
     fraction = sample_fraction(smallest)

@@ -2,7 +2,8 @@
 
 A window sends each group to one task. Here a hot group is cut into consecutive blocks instead.
 Each block runs its own window, and then takes over the combined value of the blocks before it.
-Groups of ordinary size are not cut and cost one plain window.
+Groups of ordinary size are not cut and cost one plain window. The rows of hot groups are stored, so
+that what leads up to them is not computed again for the values of the blocks.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql.types import ArrayType
 
 from ledgerflow.scaling.hot_keys import SAMPLE_SEED, HotKeys, find_hot_keys, sample_fraction
 from ledgerflow.scaling.joins import join_null_safe
+from ledgerflow.scaling.scratch import materialize
 
 BLOCK = "_block"
+IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,8 @@ class OrderedGroups:
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each aggregate over the earlier rows of the group; null for the first row.
 
-        The result may carry a block column, which lets a further call reuse the same shuffle.
-        Callers finish by selecting the columns they need.
+        The result may carry working columns, by which a further call finds the stored hot rows
+        without reading the others. Callers finish by selecting the columns they need.
         """
         return self._accumulate(rows, aggregates, last_row=-1)
 
@@ -96,18 +99,20 @@ class OrderedGroups:
         if self._block is None:
             return within(rows, self.keys)
 
-        if BLOCK not in rows.columns:
-            rows = rows.withColumn(BLOCK, self._block)
+        # As a constant of each side of the union, the flag lets the optimizer drop the other side.
+        is_hot = F.col(IS_HOT) if IS_HOT in rows.columns else self.hot.holds(self.keys)
+        ordinary = within(rows.where(~is_hot), self.keys).withColumn(IS_HOT, F.lit(False))
+        hot = materialize(rows.where(is_hot).withColumn(BLOCK, self._block), "hot-groups").rows
         blocks = [*self.keys, BLOCK]
-        local = within(rows, blocks)
+        local = within(hot, blocks)
         combined = {
             name: agg.combine(F.col(_carried(name)), F.col(name)).cast(local.schema[name].dataType)
             for name, agg in aggregates.items()
         }
         # One row per block of a hot key, and both are limited by MAX_BLOCKS.
-        carries = F.broadcast(self._carries(rows, aggregates))
-        joined = join_null_safe(local, carries, blocks, "left")
-        return joined.withColumns(combined).drop(*map(_carried, aggregates))
+        carries = F.broadcast(self._carries(hot, aggregates))
+        joined = join_null_safe(local, carries, blocks, "left").withColumns(combined)
+        return ordinary.union(joined.withColumn(IS_HOT, F.lit(True)).select(*ordinary.columns))
 
     def _carries(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For every block of a hot key, the aggregates over all of that key's earlier blocks."""
@@ -121,15 +126,10 @@ class OrderedGroups:
             agg.over_window(F.col(name)).over(earlier).alias(_carried(name))
             for name, agg in aggregates.items()
         ]
-        return (
-            rows.where(self.hot.holds(self.keys))
-            .groupBy(*self.keys, BLOCK)
-            .agg(*per_block)
-            .select(*self.keys, BLOCK, *carried)
-        )
+        return rows.groupBy(*self.keys, BLOCK).agg(*per_block).select(*self.keys, BLOCK, *carried)
 
     def _block_number(self, layout: DataFrame, hot: HotKeys) -> Column:
-        """A number that never falls along a hot group's order; zero for all other groups.
+        """A number that never falls along a hot group's order.
 
         The cut points become constants of the plan, so a recomputed row lands in the same block.
         """
@@ -145,7 +145,7 @@ class OrderedGroups:
             .first()
         )
         cuts = F.from_json(F.lit(as_json), ArrayType(positions.schema["position"].dataType))
-        return F.when(hot.holds(self.keys), _count_up_to(cuts, count, position)).otherwise(0)
+        return _count_up_to(cuts, count, position)
 
 
 def _carried(name: str) -> str:
