@@ -32,16 +32,19 @@ def kpi_sums() -> list[Column]:
 def bank_wide_top_clients(balances: DataFrame, clients: DataFrame, n: int = TOP_N) -> DataFrame:
     """The clients with the largest share of the whole bank, per report date and KPI.
 
-    Branches are counted and names fetched after the cut, for the few clients who made it.
+    The ranking and the totals share one scan and its shuffle. A second scan counts branches, and
+    names are fetched, for just the few clients who made the cut.
     """
     keys = ["date_report", "kpi"]
     client_keys = [*keys, "client_id"]
     used = reportable_balances(balances)
     per_client = used.groupBy(*client_keys).agg(money_sum("c_summ").alias("sum_rev"))
-    order = [*descending(F.col("sum_rev")), F.asc("client_id")]
-    ranked = top_n(per_client.where(F.col("client_id").isNotNull()), keys, order, n)
-    totals = used.groupBy(*keys).agg(money_sum("c_summ").alias("total"))
-    leaders = materialize(ranked, "ranking")
+    # Balances without a client rank last, as filtering them out first would split the shared scan.
+    unnamed = F.col("client_id").isNull()
+    order = [unnamed, *descending(F.col("sum_rev")), F.asc("client_id")]
+    ranked = top_n(per_client, keys, order, n).where(~unnamed)
+    totals = per_client.groupBy(*keys).agg(money_sum("sum_rev").alias("total"))
+    leaders = materialize(ranked.join(totals, keys), "ranking")
 
     wanted = leaders.rows.select("client_id").distinct()
     names = clients.join(broadcast_if_small(wanted, leaders.count), "client_id", "left_semi")
@@ -52,8 +55,7 @@ def bank_wide_top_clients(balances: DataFrame, clients: DataFrame, n: int = TOP_
     )
     share = percent_of(F.col("sum_rev"), F.col("total")).alias("pers")
     return (
-        leaders.rows.join(totals, keys)
-        .join(branches, client_keys)
+        leaders.rows.join(branches, client_keys)
         .join(names, "client_id", "left")
         .select(*keys, "rnk", "client_id", "client_name", "branches", "sum_rev", share)
     )
