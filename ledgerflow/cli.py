@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from inspect import Parameter, getdoc, signature
 from typing import Any
@@ -13,12 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.errors import LedgerflowError
-from ledgerflow.plans import all_jobs, audit_log, debt_report, orders, staff, top_clients
+from ledgerflow.plans import all_jobs, audit_log, debt_report, inquiries, orders, staff, top_clients
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.session import build_session
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.debt_report import DebtReportStream
-from ledgerflow.streaming.job import StreamJob
+from ledgerflow.streaming.job import MaintenanceStream, StreamJob
 from ledgerflow.streaming.job_history import JobHistoryStream
 from ledgerflow.streaming.orders import ChangeAuditStream, OrderTotalsStream, PricedChangesStream
 from ledgerflow.streaming.top_clients import TopClientsStream
@@ -31,12 +31,15 @@ JOBS = {
     "debt-extract": debt_report.load_debt_extract,
     "top-clients": top_clients.load_top_clients,
     "index-salaries": staff.index_salaries,
+    "index-valid-salaries": staff.index_valid_salaries,
     "job-changes": staff.merge_job_changes,
     "rename-job": staff.rename_job,
     "validate-staff": staff.validate_staff,
     "order-totals": orders.total_orders,
     "line-changes": orders.maintain_orders,
     "audit-line-changes": orders.audit_line_changes,
+    "staff-lookups": inquiries.look_up_staff,
+    "schema-reports": inquiries.report_schemas,
     "all": all_jobs.run_all_jobs,
     "show-log": audit_log.show_log,
 }
@@ -49,7 +52,13 @@ STREAMS = {
     "change-audit": ChangeAuditStream,
 }
 # Parameters of these types become options of their command: report_date is --report-date.
-OPTION_TYPES = {"str": str, "str | None": str, "int": int, "date": date.fromisoformat}
+OPTION_TYPES = {
+    "str": str,
+    "str | None": str,
+    "int": int,
+    "date": date.fromisoformat,
+    "datetime | None": datetime.fromisoformat,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,9 +86,15 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="poll interval, e.g. '5 minutes'; default: run once")
     stream.add_argument("--max-files-per-batch", type=int)
+    stream.add_argument(
+        "--publish",
+        action="store_true",
+        help="job-history and order-totals: when caught up, hand the table back to the batch jobs",
+    )
 
     report = ArgumentParser(add_help=False, parents=[session])
     report.add_argument("--output", help="new folder for the result; default: print a preview")
+    report.add_argument("--warehouse", help="read staff and order lines as last updated there")
 
     parser = ArgumentParser(prog="ledgerflow", description="Back-office jobs and reports on Spark.")
     kinds = parser.add_subparsers(required=True)
@@ -133,12 +148,18 @@ def _run_job(job: Callable, args: Namespace) -> None:
 
 
 def _run_stream(stream: type[StreamJob], args: Namespace) -> None:
+    if args.publish and (args.every or not issubclass(stream, MaintenanceStream)):
+        raise LedgerflowError("only a single run of job-history or order-totals can be published")
     job = stream(_warehouse(args), **_chosen(stream, args))
     job.start(args.landing, args.every, args.max_files_per_batch).awaitTermination()
+    if args.publish:
+        job.publish()
 
 
 def _run_report(report: Callable[..., DataFrame], args: Namespace) -> None:
-    result = report(_session(args), args.data, **_chosen(report, args))
+    spark = _session(args)
+    data = Warehouse(spark, args.data, args.warehouse).as_sources() if args.warehouse else args.data
+    result = report(spark, data, **_chosen(report, args))
     if args.output:
         result.write.parquet(args.output)
     else:

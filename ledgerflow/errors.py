@@ -29,3 +29,9 @@ class ShapeMismatchError(LedgerflowError):
     """A dataset does not have the fields of the row shape it is loaded into."""
 
     code = "SHAPE_MISMATCH"
+
+
+class TableMovedOnError(LedgerflowError):
+    """Another job has updated a table since a stream started from it."""
+
+    code = "TABLE_MOVED_ON"

@@ -13,6 +13,7 @@ from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.running import OrderedGroups, running_sum
 
 MAIN_OWNER = "EMP_SH"
+CATALOG_TABLES = ("all_objects", "all_tab_columns", "all_ind_columns")
 
 # The wording of the schema report. Per section: its heading, its kind of line and the line itself.
 STATUS_SECTION = (1, "Основная информация", "TABLE", "Статус объекта: %s.Время последнего DDL: %s")
@@ -36,7 +37,19 @@ def schema_report(
     owner: str = MAIN_OWNER,
     table: str | None = None,
 ) -> DataFrame:
-    """Status, columns and non-constraint indexes of every table of ``owner``, in reading order.
+    """The :func:`schema_lines` in reading order."""
+    lines = schema_lines(objects, columns, index_columns, owner, table)
+    return lines.orderBy("table_name", "section", F.asc_nulls_last("position"), "info")
+
+
+def schema_lines(
+    objects: DataFrame,
+    columns: DataFrame,
+    index_columns: DataFrame,
+    owner: str = MAIN_OWNER,
+    table: str | None = None,
+) -> DataFrame:
+    """Status, columns and non-constraint indexes of every table of ``owner``.
 
     With ``table``, which is upper-cased first, only that table is described.
     """
@@ -60,8 +73,7 @@ def schema_report(
         _lines(columns.where(wanted), COLUMN_SECTION, F.col("column_id"), name, type_text()),
         _lines(numbered, INDEX_SECTION, F.col("place"), name, F.col("index_name")),
     ]
-    report = reduce(DataFrame.unionByName, sections)
-    return report.orderBy("table_name", "section", F.asc_nulls_last("position"), "info")
+    return reduce(DataFrame.unionByName, sections)
 
 
 def index_coverage(objects: DataFrame, columns: DataFrame, index_columns: DataFrame) -> DataFrame:

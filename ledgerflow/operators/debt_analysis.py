@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import (
     CURRENT_PERIOD,
+    EARLIER_PERIODS,
     PERIODS,
     is_friday,
     last_missed_report_day,
     slice_dates,
 )
 from ledgerflow.functions.logic import first_label
-from ledgerflow.functions.money import money_sum, percent_of
+from ledgerflow.functions.money import WIDE_MONEY, money_sum, or_zero, percent_of
 from ledgerflow.operators.debt import daily_debts
 from ledgerflow.scaling.ranking import TOP_N, descending, top_n
 
@@ -100,6 +101,33 @@ def growth_streaks(debts: DataFrame, min_weeks: int = MIN_STREAK_WEEKS) -> DataF
     )
 
 
+def aging(debts: DataFrame, report_date: date) -> DataFrame:
+    """For each debtor who owes on ``report_date``, the part unpaid since each earlier slice day.
+
+    Only the regular balances count, those of Fridays and month ends, and each holds until the next.
+    Every fall of a debt repays its oldest part first. A debtor has one row per day by the time of
+    the window, however many contracts they have.
+    """
+    day, owed = F.col("balance_date"), F.greatest("deb_dolg", F.lit(0))
+    regular = is_friday(day) | (day == F.last_day(day))
+    daily = daily_debts(debts.where(F.col("deb_dolg").isNotNull() & regular & (day <= report_date)))
+    before = F.lag(owed).over(Window.partitionBy("namee").orderBy(day))
+    slices = slice_dates(F.lit(report_date))
+
+    def unpaid_since(label: str) -> Column:
+        then = or_zero(F.max_by(owed, F.when(day <= slices[label], day)))
+        repaid = or_zero(money_sum("fall", where=day > slices[label]))
+        return F.greatest(then - repaid, F.lit(0)).cast(WIDE_MONEY).alias(f"since_{label.lower()}")
+
+    current = money_sum("deb_dolg", where=day == report_date).alias("c_sum")
+    return (
+        daily.withColumn("fall", F.greatest(before - owed, F.lit(0)))
+        .groupBy(F.col("namee").alias("company_name"))
+        .agg(current, *map(unpaid_since, EARLIER_PERIODS))
+        .where(F.col("c_sum") > 0)
+    )
+
+
 def restatements(debts: DataFrame) -> DataFrame:
     """Friday debts for which balances arrived after the 01:00 run, as reported and as final."""
     friday = F.col("actual_date")

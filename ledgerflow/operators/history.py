@@ -17,7 +17,7 @@ from ledgerflow.operators.quality import MAX_JOB_LENGTH
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.scaling.running import OrderedGroups, running_last, running_max
 from ledgerflow.scaling.scratch import materialize
-from ledgerflow.sources.folders import Written
+from ledgerflow.sources.folders import no_rows
 from ledgerflow.sources.schemas import ASSESSED_JOB_CHANGE, COPIED, JOB_CHANGE, STAFF
 
 APPLIED = "applied"
@@ -52,6 +52,34 @@ def only_row(*columns: str) -> list[Column]:
     return [F.when(F.count("*") == 1, F.max(name)).alias(name) for name in columns]
 
 
+def standings(staff: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+    """What each employee's next change meets: the open version, and the changes accepted so far.
+
+    Of those, which are looked for in ``handled``, ``settled_seq`` is the last and ``latest_day`` the
+    latest date.
+    """
+    if handled is None:
+        handled = no_rows(staff.sparkSession, ASSESSED_JOB_CHANGE)
+    marks = (F.max("seq").alias("settled_seq"), F.max("effective_date").alias("latest_day"))
+    accepted = handled.where(_is_accepted()).groupBy("empno").agg(*marks)
+    return _open_versions(staff).join(accepted, "empno", "left")
+
+
+def standings_after(assessed: DataFrame) -> DataFrame:
+    """The :func:`standings` in which the changes of :func:`assess_from` leave their employees."""
+    day, applied = F.col("effective_date"), F.col("outcome") == APPLIED
+    after = F.struct(
+        "open_rows",
+        "settled_seq",
+        *COPIED.names,
+        F.when(applied, F.col("job")).otherwise(F.col("old_job")).alias("open_job"),
+        F.when(applied, day).otherwise(F.col("old_start")).alias("open_start"),
+        F.when(_is_accepted(), day).otherwise(F.col("latest_day")).alias("latest_day"),
+    )
+    known = assessed.where(F.col("open_rows").isNotNull())
+    return known.groupBy("empno").agg(F.max_by(after, "seq").alias("at")).select("empno", "at.*")
+
+
 def assess_job_changes(
     staff: DataFrame, changes: DataFrame, handled: DataFrame | None = None
 ) -> DataFrame:
@@ -60,16 +88,25 @@ def assess_job_changes(
     Besides the change and its outcome, a row describes the version it would close: ``old_job``,
     ``old_start``, the copied columns, and ``is_first`` if that is the employee's stored open row.
     A change delivered twice is assessed once, and one whose ``seq`` is in ``handled`` not at all.
-
-    The changes are not replayed one by one. Three running aggregates over a single shuffle give the
-    latest date so far, the job held so far and the day on which that job began.
+    One that should have come before a change accepted there is ``out_of_order``.
     """
-    day, outcome = F.col("effective_date"), F.col("outcome")
-    employees = OrderedGroups(changes, ["empno"], ["seq"])
     distinct = changes.select(*JOB_CHANGE.names).distinct()
     if handled is not None:
         distinct = distinct.join(handled, "seq", "left_anti")
-    rows = lookup_join(distinct, _open_versions(staff), ["empno"], hot=employees.hot)
+    assessed = assess_from(standings(staff, handled), distinct, layout=changes)
+    return assessed.select(*ASSESSED_JOB_CHANGE.names)
+
+
+def assess_from(starts: DataFrame, changes: DataFrame, layout: DataFrame) -> DataFrame:
+    """Assess distinct ``changes``, with the employees starting from the :func:`standings` given.
+
+    The changes are not replayed one by one. Three running aggregates give the latest date so far,
+    the job held so far and the day on which that job began. They share one shuffle, except for the
+    employees whom ``layout`` shows to have too many changes for one task.
+    """
+    day, outcome = F.col("effective_date"), F.col("outcome")
+    employees = OrderedGroups(layout, ["empno"], ["seq"])
+    rows = lookup_join(changes, starts, ["empno"], hot=employees.hot, salt_by=["seq"])
 
     unusable = first_label(
         {
@@ -78,13 +115,15 @@ def assess_job_changes(
             "ambiguous": F.col("open_rows") > 1,
             "no_date": day.isNull(),
             "job_too_long": F.length("job") > MAX_JOB_LENGTH,
+            "out_of_order": F.col("seq") <= F.col("settled_seq"),
         }
     )
     undecided = outcome.isNull()
     rows = rows.withColumn("outcome", unusable)
 
-    rows = employees.before(rows, latest_day=running_max(F.when(undecided, day)))
-    backdated = F.when(day < F.greatest("open_start", "latest_day"), "backdated")
+    rows = employees.before(rows, earlier_day=running_max(F.when(undecided, day)))
+    rows = rows.withColumn("latest_day", F.greatest("open_start", "latest_day", "earlier_day"))
+    backdated = F.when(day < F.col("latest_day"), "backdated")
     rows = rows.withColumn("outcome", F.coalesce(outcome, backdated))
 
     # A change that changes nothing names the current job too, so any accepted change will do.
@@ -92,36 +131,37 @@ def assess_job_changes(
     current_job = F.when(F.col("previous").isNull(), F.col("open_job"))
     current_job = current_job.otherwise(F.col("previous.job"))
     effect = first_label({APPLIED: differs(F.col("job"), current_job)}, otherwise=UNCHANGED)
-    rows = rows.withColumns(
-        {"old_job": F.when(undecided, current_job), "outcome": F.coalesce(outcome, effect)}
-    )
+    rows = rows.withColumns({"old_job": current_job, "outcome": F.coalesce(outcome, effect)})
 
     rows = employees.before(rows, last_applied=running_max(F.when(outcome == APPLIED, day)))
     closes = {
         "old_start": F.coalesce("last_applied", "open_start"),
         "is_first": F.col("last_applied").isNull(),
     }
-    return rows.withColumns(closes).select(*ASSESSED_JOB_CHANGE.names)
+    return rows.withColumns(closes)
 
 
 def job_change_outcomes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether each change opens a version, changes nothing or is rejected, and why."""
-    return assess_job_changes(staff, changes).select(*JOB_CHANGE.names, "outcome", "old_job")
+    old_job = F.when(_is_accepted(), F.col("old_job")).alias("old_job")
+    return assess_job_changes(staff, changes).select(*JOB_CHANGE.names, "outcome", old_job)
 
 
 def rejected_job_changes(assessed: DataFrame) -> DataFrame:
     """The changes of :func:`assess_job_changes` that could not be used, with the ``reason``."""
-    rejected = assessed.where(~F.col("outcome").isin(APPLIED, UNCHANGED))
+    rejected = assessed.where(~_is_accepted())
     return rejected.select(*JOB_CHANGE.names, F.col("outcome").alias("reason"))
 
 
-def apply_assessed_changes(staff: DataFrame, assessed: Written) -> DataFrame:
-    """The next state of the staff table, given the stored assessment of some changes.
+def apply_assessed_changes(
+    staff: DataFrame, assessed: DataFrame, count: int | None = None
+) -> DataFrame:
+    """The next state of the staff table, given the stored assessment of ``count`` changes.
 
     Every applied change adds the version that it closes, and the open row of a changed employee
     takes the job and date of their last change. Changes on one day leave zero-length versions.
     """
-    applied = assessed.rows.where(F.col("outcome") == APPLIED)
+    applied = assessed.where(F.col("outcome") == APPLIED)
     closed_now = applied.select(
         "empno",
         *COPIED.names,
@@ -134,7 +174,7 @@ def apply_assessed_changes(staff: DataFrame, assessed: Written) -> DataFrame:
     )
     changed = F.col("new_start").isNotNull()
     open_rows = staff.where(is_open())
-    matched = lookup_join(open_rows, last_changes, ["empno"], dimension_rows=assessed.count)
+    matched = lookup_join(open_rows, last_changes, ["empno"], dimension_rows=count)
     still_open = matched.withColumns(
         {
             "job": F.when(changed, F.col("new_job")).otherwise(F.col("job")),
@@ -148,7 +188,7 @@ def apply_assessed_changes(staff: DataFrame, assessed: Written) -> DataFrame:
 def merge_job_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     """The staff table after a batch of job changes."""
     assessed = materialize(assess_job_changes(staff, changes), "job-changes")
-    return apply_assessed_changes(staff, assessed)
+    return apply_assessed_changes(staff, assessed.rows, assessed.count)
 
 
 def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date: date) -> DataFrame:
@@ -174,6 +214,10 @@ def assess_rename(staff: DataFrame, old_job: str, new_job: str, effective_date:
     )
 
 
+def _is_accepted() -> Column:
+    return F.col("outcome").isin(APPLIED, UNCHANGED)
+
+
 def _open_versions(staff: DataFrame) -> DataFrame:
     """Per employee, the number of open rows and, if there is just one, its values."""
     names = {"job": "open_job", "date_start": "open_start"} | {name: name for name in COPIED.names}

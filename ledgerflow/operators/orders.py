@@ -34,9 +34,10 @@ def charged(discount: str = "discount") -> Column:
 def with_headers(
     lines: DataFrame, orders: DataFrame, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Give each row with an ``id_order`` the columns of its order."""
+    """Give each line or change the columns of its order."""
     headers = orders.withColumnRenamed("id", "id_order")
-    return lookup_join(lines, headers, ["id_order"], how, hot=hot)
+    identity = [name for name in ("line_id", "seq") if name in lines.columns]
+    return lookup_join(lines, headers, ["id_order"], how, hot=hot, salt_by=identity)
 
 
 def price_order_lines(lines: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -88,6 +89,14 @@ def last_changes(changes: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The valid changes with a higher ``seq`` than the one that ``applied`` holds for their line."""
+    marks = applied.select("line_id", F.col("seq").alias("applied_seq"))
+    marked = lookup_join(valid_changes(changes), marks, ["line_id"], salt_by=["seq"])
+    is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
+    return marked.where(is_newer).select(*changes.columns)
+
+
 def match_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored lines and the new images of changed ones, each with its ``fate``.
 
@@ -135,6 +144,7 @@ def refresh_order_totals(
         touched.toDF("id_order"),
         ["id_order"],
         "left_semi",
+        salt_by=["line_id"],
     )
     figures = F.struct("n_lines", "amount")
     stored = stored_totals.select("id", figures.alias("stored"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.errors import NoBenchmarkError
 from ledgerflow.functions.money import MONEY, WIDE_MONEY, fraction_in_cents, money_sum, or_zero
 from ledgerflow.operators.history import is_open
+from ledgerflow.operators.quality import Rule, first_error
 from ledgerflow.scaling.running import OrderedGroups, running_sum
 from ledgerflow.scaling.scratch import materialize
 
@@ -63,6 +64,23 @@ def with_raises(staff: DataFrame, job: str = KEY_JOB, divisor: int = FLOOR_DIVIS
     return staff.withColumns({"raised": raised, "new_sal": new_sal})
 
 
+def refuse_raises(raises: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Take back each raise of :func:`with_raises` that would leave a row breaking a rule.
+
+    Such a row gets the ``er_code`` and ``er_msg`` of the first rule, and its ``refused_sal``.
+    """
+    as_raised = raises.withColumns({"old_sal": F.col("sal"), "sal": F.col("new_sal")})
+    checked = as_raised.withColumn("error", F.when(F.col("raised"), first_error(rules)))
+    refused = F.col("error").isNotNull()
+    outcome = {
+        "sal": F.col("old_sal"),
+        "raised": F.col("raised") & ~refused,
+        "new_sal": F.when(refused, F.col("old_sal")).otherwise(F.col("new_sal")),
+        "refused_sal": F.when(refused, F.col("new_sal")),
+    }
+    return checked.withColumns(outcome).select(*raises.columns, "refused_sal", "error.*")
+
+
 def below_salary_floor(raises: DataFrame) -> DataFrame:
     """The rows of :func:`with_raises` that indexation changes."""
     return raises.where("raised").select("empno", "ename", "job", "deptno", "sal", "new_sal")
@@ -98,6 +116,20 @@ def cost_by_department(raises: DataFrame) -> DataFrame:
     )
 
 
+def staff_by_job(staff: DataFrame, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR) -> DataFrame:
+    """Per job its versions, open rows and payroll, and how many rows indexation would raise."""
+    try:
+        raises = with_raises(staff, job, divisor)
+    except NoBenchmarkError:
+        raises = staff.withColumn("raised", F.lit(False))
+    return raises.groupBy("job").agg(
+        F.count("*").alias("versions"),
+        F.count_if(is_open()).alias("open_rows"),
+        money_sum("sal", where=is_open()).alias("payroll"),
+        F.count_if("raised").alias("below_floor"),
+    )
+
+
 def indexation_scenarios(staff: DataFrame, divisors: Sequence[int]) -> DataFrame:
     """Reach and cost of indexation for every possible key job and each of ``divisors``.
 

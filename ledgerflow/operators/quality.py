@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from ledgerflow.errors import ShapeMismatchError
 from ledgerflow.functions.logic import record
+from ledgerflow.sources.schemas import ERROR
 
 DATE_FORMAT = "dd.MM.yyyy"
 # What the staff table's columns can hold.
@@ -73,7 +74,7 @@ def staff_rules() -> list[Rule]:
 
 def first_error(rules: Sequence[Rule]) -> Column:
     """``(er_code, er_msg)`` of the first broken rule; null for a good row."""
-    return F.coalesce(*(rule.error for rule in rules))
+    return F.coalesce(*(rule.error for rule in rules), F.lit(None).cast(ERROR))
 
 
 def split_rejects(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:

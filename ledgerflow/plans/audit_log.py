@@ -33,6 +33,15 @@ class LogEntry:
 
 def log_rows(warehouse: Warehouse, rows: DataFrame, load_id: str | None = None) -> Written:
     """Append any number of rows to the log. Columns that they lack get their defaults."""
+    return warehouse.table(LOG_TABLE).append(_with_defaults(warehouse, rows), load_id)
+
+
+def log_loads(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Like :func:`log_rows`, for rows that each name their ``load``."""
+    warehouse.table(LOG_TABLE).append_loads(_with_defaults(warehouse, rows))
+
+
+def _with_defaults(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     defaults = {
         "user_namee": F.lit(warehouse.user) if warehouse.user else F.current_user(),
         "act_date": F.lit(warehouse.today) if warehouse.today else F.current_date(),
@@ -41,7 +50,7 @@ def log_rows(warehouse: Warehouse, rows: DataFrame, load_id: str | None = None)
         **dict.fromkeys(["ins_row", "upd_row", "del_row"], F.lit(0)),
     }
     missing = {name: value for name, value in defaults.items() if name not in rows.columns}
-    return warehouse.table(LOG_TABLE).append(rows.withColumns(missing), load_id)
+    return rows.withColumns(missing)
 
 
 def log_entries(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import fridays
+from ledgerflow.functions.dates import bank_time, due_at, fridays
 from ledgerflow.operators.debt import dated_debt_dynamics, debt_dynamics, report_summary
-from ledgerflow.plans.audit_log import audited, failures_logged, log_rows
+from ledgerflow.plans.audit_log import audited, failures_logged, log_loads
 from ledgerflow.plans.progress import Progress
 from ledgerflow.sources.extract import read_extract
 from ledgerflow.sources.warehouse import Warehouse
@@ -48,16 +48,20 @@ def backfill_debt_reports(warehouse: Warehouse, start: date, end: date) -> None:
 
 
 def catch_up_debt_reports(
-    warehouse: Warehouse, start: date, end: date, weeks_per_step: int = WEEKS_PER_STEP
+    warehouse: Warehouse,
+    start: date,
+    end: date,
+    weeks_per_step: int = WEEKS_PER_STEP,
+    now: datetime | None = None,
 ) -> None:
-    """Run every Friday report from start to end that has not finished yet, as due at 01:00.
+    """Run every Friday report from start to end that is due and has not finished yet.
 
-    Each report sees only the balances loaded before its run was due, so end must not reach a Friday
-    whose 01:00 is still ahead. Finished Fridays are skipped and a half-written one is replaced.
+    A report is due at 01:00 on its Friday and sees only the balances loaded before then. Fridays
+    after ``now``, by default the present, wait for a later call. A half-written Friday is replaced.
     Progress is recorded after every ``weeks_per_step`` Fridays, which share one pass over the data.
     """
-    progress = Progress(warehouse, WEEKLY_RUN)
-    due = progress.unfinished([day.isoformat() for day in fridays(start, end)])
+    progress, now = Progress(warehouse, WEEKLY_RUN), bank_time(now)
+    due = progress.unfinished([str(day) for day in fridays(start, end) if due_at(day) <= now])
     for first in range(0, len(due), weeks_per_step):
         steps = due[first : first + weeks_per_step]
         days = [date.fromisoformat(step) for step in steps]
@@ -82,6 +86,8 @@ def _replace(warehouse: Warehouse, report: DataFrame, days: Sequence[date]) -> t
 
 
 def _log_per_friday(warehouse: Warehouse, days: Sequence[date]) -> None:
+    """Each Friday's row is a load of its own, which a retry replaces."""
     message = F.concat_ws(" for ", F.lit(WEEKLY_RUN), "actual_date").alias("oper_msg")
+    load = F.concat_ws("-", F.lit("weekly"), "actual_date").alias("load")
     slices = report_summary(warehouse.table(REPORT_TABLE).read(), days)
-    log_rows(warehouse, slices.groupBy(message).agg(F.sum("ins_row").alias("ins_row")))
+    log_loads(warehouse, slices.groupBy(message, load).agg(F.sum("ins_row").alias("ins_row")))

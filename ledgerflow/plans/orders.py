@@ -1,4 +1,9 @@
-"""Jobs that maintain the priced lines, ``emp_orders_detail``, and the amounts in ``emp_orders``."""
+"""Jobs that maintain the priced lines, ``emp_orders_detail``, and the amounts in ``emp_orders``.
+
+Every version of the lines comes with the last change applied to each line that it changes, and with
+the orders that it touches. Both are written first, under the version's load id, and count only once
+the version is complete. The amounts in turn note which version of the lines they reflect.
+"""
 
 from __future__ import annotations
 
@@ -9,45 +14,76 @@ from ledgerflow.operators import orders
 from ledgerflow.operators.change_audit import change_audit
 from ledgerflow.plans.audit_log import LogEntry, audited, failures_logged, log_rows
 from ledgerflow.scaling.scratch import materialize
+from ledgerflow.sources.folders import Written
 from ledgerflow.sources.warehouse import Revision, Warehouse
 
 LINES_TABLE = "emp_orders_detail"
 ORDERS_TABLE = "emp_orders"
 LINE_REJECTS_TABLE = "line_change_rejects"
+APPLIED_TABLE = "applied_line_changes"
+TOUCHED_TABLE = "touched_orders"
 
 
 def total_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
     """Compute every order's amount in full from its lines."""
     with audited(warehouse, "order totals") as entry:
-        entry.upd_row = _store_totals(warehouse, load_id)
-
-
-def merge_line_changes(warehouse: Warehouse, load_id: str | None = None) -> None:
-    """Merge the pending line changes into the priced lines. Order amounts are left as they are."""
-    with audited(warehouse, "line changes") as entry:
-        _ensure_priced_lines(warehouse)
-        revision = warehouse.versioned(LINES_TABLE).revise("line-merge", load_id)
-        _merge(warehouse, revision, entry)
+        entry.upd_row = _total_in_full(warehouse, load_id)
 
 
-def maintain_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
-    """Merge the pending line changes, then recompute the amount of every order they touched.
+def merge_line_changes(
+    warehouse: Warehouse, load_id: str | None = None, changes: DataFrame | None = None
+) -> None:
+    """Merge line changes into the priced lines. Order amounts are left as they are.
 
-    Both tables move under the load id of the one written last, so a run that stopped between the
-    two starts again from the same lines.
+    ``changes`` defaults to the source table and may overlap those of earlier runs. A change counts
+    only if it is newer than the last one applied to its line, so none is applied or priced twice.
     """
     with audited(warehouse, "line changes") as entry:
+        changes = warehouse.source("line_changes") if changes is None else changes
         _ensure_priced_lines(warehouse)
-        if not warehouse.versioned(ORDERS_TABLE).exists():
-            _store_totals(warehouse)
-        totals = warehouse.versioned(ORDERS_TABLE).revise("line-changes", load_id)
-        lines = warehouse.versioned(LINES_TABLE).revise("line-changes", totals.load_id)
-        lines_after = _merge(warehouse, lines, entry)
+        keep_rejects(warehouse, orders.rejected_changes(changes))
+        revision = warehouse.versioned(LINES_TABLE).revise("line-changes", load_id)
+        if warehouse.table(APPLIED_TABLE).exists():
+            applied = applied_changes(warehouse, revision)
+            newer = materialize(orders.newer_changes(changes, applied), "newer-changes")
+            if not newer.count:
+                return
+            changes = newer.rows
+        _merge(warehouse, revision, changes, entry)
+
+
+def refresh_orders(warehouse: Warehouse, load_id: str | None = None) -> None:
+    """Recompute the amount of every order that a merge has touched since its last computation."""
     with audited(warehouse, "order totals refresh") as entry:
-        headers, changes = warehouse.source(ORDERS_TABLE), warehouse.source("line_changes")
-        touched = materialize(orders.touched_orders(lines.before, changes), "touched").rows
-        refreshed = orders.refresh_order_totals(headers, totals.before, lines_after, touched)
-        entry.upd_row = totals.store(refreshed, touched=F.count_if("touched")).metrics["touched"]
+        revision = warehouse.versioned(ORDERS_TABLE).revise("refresh", load_id)
+        if not revision.earlier_loads:
+            entry.upd_row = _total_in_full(warehouse, load_id)
+            return
+        (reflected,) = revision.before.select("lines_version").first() or [0]
+        pending = warehouse.versioned(LINES_TABLE).loads()[reflected:]
+        touched = warehouse.table(TOUCHED_TABLE).read_loads(pending)
+        refreshed = orders.refresh_order_totals(
+            warehouse.source(ORDERS_TABLE),
+            revision.before,
+            priced_lines(warehouse),
+            touched.distinct() if len(pending) > 1 else touched,
+        )
+        entry.upd_row = _store_amounts(warehouse, revision, refreshed).metrics["touched"]
+
+
+def maintain_orders(
+    warehouse: Warehouse, load_id: str | None = None, changes: DataFrame | None = None
+) -> None:
+    """Merge line changes, then recompute the amount of every order that is out of date.
+
+    That includes the orders touched by earlier merges, so a run that stopped halfway is made good.
+    """
+    with failures_logged(warehouse, "line changes"):
+        _ensure_priced_lines(warehouse)
+        if not warehouse.versioned(ORDERS_TABLE).exists():
+            _total_in_full(warehouse)
+    merge_line_changes(warehouse, load_id, changes)
+    refresh_orders(warehouse, load_id)
 
 
 def audit_line_changes(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
@@ -61,34 +97,67 @@ def audit_line_changes(warehouse: Warehouse, load_id: str | None = None) -> Data
         return log_rows(warehouse, rows, load_id).rows.select(*rows.columns)
 
 
-def _priced_lines(warehouse: Warehouse) -> DataFrame:
+def priced_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines as last updated, with their values."""
     stored = warehouse.versioned(LINES_TABLE)
     if stored.exists():
         return stored.read()
     return orders.price_order_lines(stored.initial(), warehouse.source(ORDERS_TABLE))
 
 
+def applied_changes(warehouse: Warehouse, revision: Revision) -> DataFrame:
+    """The ``seq`` of the last change to each line before ``revision``, deleted lines included."""
+    applied = warehouse.table(APPLIED_TABLE).read_loads(revision.earlier_loads)
+    return applied.groupBy("line_id").agg(F.max("seq").alias("seq"))
+
+
+def keep_rejects(warehouse: Warehouse, rejects: DataFrame) -> None:
+    """Add to the reject table those of the distinct ``rejects`` that it does not have yet."""
+    table = warehouse.table(LINE_REJECTS_TABLE)
+    table.append(rejects.join(table.read().select("seq"), "seq", "left_anti"))
+
+
+def store_lines(
+    warehouse: Warehouse,
+    revision: Revision,
+    lines: DataFrame,
+    applied: DataFrame,
+    touched: DataFrame,
+) -> None:
+    """Write the next version of the lines, with the changes and orders that it accounts for."""
+    warehouse.table(APPLIED_TABLE).append(applied, revision.load_id)
+    warehouse.table(TOUCHED_TABLE).append(touched, revision.load_id)
+    revision.store(lines)
+
+
 def _ensure_priced_lines(warehouse: Warehouse) -> None:
     stored = warehouse.versioned(LINES_TABLE)
     if not stored.exists():
-        stored.revise("pricing").store(_priced_lines(warehouse))
+        stored.revise("pricing").store(priced_lines(warehouse))
 
 
-def _store_totals(warehouse: Warehouse, load_id: str | None = None) -> int:
-    totals = orders.order_totals(warehouse.source(ORDERS_TABLE), _priced_lines(warehouse))
+def _total_in_full(warehouse: Warehouse, load_id: str | None = None) -> int:
+    totals = orders.order_totals(warehouse.source(ORDERS_TABLE), priced_lines(warehouse))
     revision = warehouse.versioned(ORDERS_TABLE).revise("totals", load_id)
     afresh = {"amount_before": F.lit(None), "touched": F.lit(True)}
-    return revision.store(totals.withColumns(afresh)).count
+    return _store_amounts(warehouse, revision, totals.withColumns(afresh)).count
+
 
+def _store_amounts(warehouse: Warehouse, revision: Revision, amounts: DataFrame) -> Written:
+    version = F.lit(len(warehouse.versioned(LINES_TABLE).loads()))
+    return revision.store(amounts.withColumn("lines_version", version), touched=F.count_if("touched"))
 
-def _merge(warehouse: Warehouse, lines: Revision, entry: LogEntry) -> DataFrame:
-    changes = warehouse.source("line_changes")
-    warehouse.table(LINE_REJECTS_TABLE).append(orders.rejected_changes(changes), lines.load_id)
 
-    matched = orders.match_line_changes(lines.before, warehouse.source(ORDERS_TABLE), changes)
+def _merge(warehouse: Warehouse, revision: Revision, changes: DataFrame, entry: LogEntry) -> None:
+    matched = orders.match_line_changes(revision.before, warehouse.source(ORDERS_TABLE), changes)
     fates, observed = (orders.WRITTEN, orders.REPLACED, orders.REMOVED), Observation()
     counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
-    stored = lines.store(orders.remaining_lines(matched.observe(observed, *counts)))
+    store_lines(
+        warehouse,
+        revision,
+        orders.remaining_lines(matched.observe(observed, *counts)),
+        orders.last_changes(changes),
+        orders.touched_orders(revision.before, changes),
+    )
     written, replaced, removed = (observed.get[fate] for fate in fates)
     entry.ins_row, entry.upd_row, entry.del_row = written - replaced, replaced, removed
-    return stored.rows

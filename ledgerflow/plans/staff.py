@@ -6,17 +6,21 @@ A job that is run again after a failure therefore overwrites what it left behind
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import history, payroll, quality
 from ledgerflow.plans.audit_log import audited, log_rows
 from ledgerflow.scaling.scratch import materialize
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.folders import Written
+from ledgerflow.sources.warehouse import Revision, Warehouse
 
 STAFF_TABLE = "emp"
 SALARY_REPORT_TABLE = "emp_report"
+SALARY_REJECTS_TABLE = "salary_rejects"
 JOB_CHANGE_LOG_TABLE = "job_change_log"
 JOB_REJECTS_TABLE = "job_change_rejects"
 ACCEPTED_TABLE = "emp_accepted"
@@ -28,40 +32,70 @@ def index_salaries(
     job: str,
     divisor: int = payroll.FLOOR_DIVISOR,
     load_id: str | None = None,
-) -> None:
-    """Raise salaries to a fraction of the key job's, and report old and new salaries."""
-    with audited(warehouse, f"salary indexation against {job}") as entry:
+    rules: Sequence[quality.Rule] = (),
+) -> DataFrame:
+    """Raise salaries to a fraction of the key job's, and report old and new salaries.
+
+    A row that would break one of ``rules`` once raised keeps its salary, and is logged and kept as
+    a reject while the others go on. Returns the outcome for every row that was due.
+    """
+    message = f"salary indexation against {job}"
+    with audited(warehouse, message) as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise("indexation", load_id)
-        raises = payroll.with_raises(revision.before, job, divisor)
+        raises = payroll.refuse_raises(payroll.with_raises(revision.before, job, divisor), rules)
+        is_refused = F.col("er_code").isNotNull()
+        if rules:
+            _keep_refusals(warehouse, raises.where(is_refused), message, revision.load_id)
         report = payroll.salary_change_report(raises)
         if report.isEmpty():
-            entry.oper_msg += ": nobody is below the floor"
-            return
-        raised = warehouse.table(SALARY_REPORT_TABLE).append(report, revision.load_id).count
-        revision.store(payroll.index_salaries(raises))
-        entry.upd_row = entry.ins_row = raised
+            entry.oper_msg += ": nobody is raised"
+        else:
+            raised = warehouse.table(SALARY_REPORT_TABLE).append(report, revision.load_id).count
+            revision.store(payroll.index_salaries(raises))
+            entry.upd_row = entry.ins_row = raised
+    due = raises.where(F.col("raised") | is_refused).withColumnRenamed("sal", "old_sal")
+    return due.select("empno", "ename", "old_sal", "new_sal", "er_code", "er_msg")
+
+
+def index_valid_salaries(
+    warehouse: Warehouse, job: str, divisor: int = payroll.FLOOR_DIVISOR, load_id: str | None = None
+) -> DataFrame:
+    """Index salaries, refusing each raise whose row would break a rule of the staff table."""
+    return index_salaries(warehouse, job, divisor, load_id, quality.staff_rules())
 
 
 def merge_job_changes(warehouse: Warehouse, load_id: str | None = None) -> None:
     """Apply the pending job changes to the staff history, setting unusable ones aside.
 
-    Every change is recorded with its outcome, and a later run skips what is recorded.
+    Every change is recorded with its outcome, and a later run skips what is recorded. A change that
+    arrives after a newer one of its employee was accepted is rejected as ``out_of_order``.
     """
     with audited(warehouse, "job changes") as entry:
         revision = warehouse.versioned(STAFF_TABLE).revise("job-changes", load_id)
-        change_log = warehouse.table(JOB_CHANGE_LOG_TABLE)
-        handled = change_log.read_loads(revision.earlier_loads)
-        applied = F.col("outcome") == history.APPLIED
-        assessed = change_log.append(
-            history.assess_job_changes(revision.before, warehouse.source("job_changes"), handled),
-            revision.load_id,
-            versions=F.count_if(applied),
-            employees=F.count_if(applied & F.col("is_first")),
-        )
-        rejects = history.rejected_job_changes(assessed.rows)
-        warehouse.table(JOB_REJECTS_TABLE).append(rejects, revision.load_id)
-        revision.store(history.apply_assessed_changes(revision.before, assessed))
-        entry.ins_row, entry.upd_row = assessed.metrics["versions"], assessed.metrics["employees"]
+        changes, handled = warehouse.source("job_changes"), handled_job_changes(warehouse, revision)
+        outcomes = history.assess_job_changes(revision.before, changes, handled)
+        logged = record_job_changes(warehouse, revision, outcomes)
+        revision.store(history.apply_assessed_changes(revision.before, logged.rows, logged.count))
+        entry.ins_row, entry.upd_row = logged.metrics["versions"], logged.metrics["employees"]
+
+
+def handled_job_changes(warehouse: Warehouse, revision: Revision) -> DataFrame:
+    """The changes, with their outcomes, that the staff table reflects before ``revision``."""
+    return warehouse.table(JOB_CHANGE_LOG_TABLE).read_loads(revision.earlier_loads)
+
+
+def record_job_changes(warehouse: Warehouse, revision: Revision, assessed: DataFrame) -> Written:
+    """Store the outcomes that ``revision`` is going to reflect, and the rejects among them."""
+    applied = F.col("outcome") == history.APPLIED
+    logged = warehouse.table(JOB_CHANGE_LOG_TABLE).append(
+        assessed,
+        revision.load_id,
+        versions=F.count_if(applied),
+        employees=F.count_if(applied & F.col("is_first")),
+    )
+    rejects = history.rejected_job_changes(logged.rows)
+    warehouse.table(JOB_REJECTS_TABLE).append(rejects, revision.load_id)
+    return logged
 
 
 def rename_job(
@@ -77,7 +111,8 @@ def rename_job(
         renames = history.assess_rename(revision.before, old_job, new_job, effective_date)
         assessed = materialize(renames, "renames")
         if assessed.count:
-            revision.store(history.apply_assessed_changes(revision.before, assessed))
+            staff = history.apply_assessed_changes(revision.before, assessed.rows, assessed.count)
+            revision.store(staff)
         entry.ins_row = entry.upd_row = assessed.count
 
 
@@ -91,3 +126,10 @@ def validate_staff(warehouse: Warehouse) -> None:
         rejects = warehouse.table(REJECTS_TABLE).replace(rejected).rows
         about = F.format_string(f"{message}: employee %d rejected", "empno").alias("oper_msg")
         log_rows(warehouse, rejects.select("er_code", "er_msg", about))
+
+
+def _keep_refusals(warehouse: Warehouse, refused: DataFrame, message: str, load_id: str) -> None:
+    rejects = warehouse.table(SALARY_REJECTS_TABLE).append(refused, load_id).rows
+    about = F.format_string("%s: raise of employee %d refused", F.lit(message), "empno")
+    entries = rejects.select("er_code", "er_msg", about.alias("oper_msg"))
+    log_rows(warehouse, entries, f"{load_id}-refusals")

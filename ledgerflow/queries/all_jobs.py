@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.plans.all_jobs import run_all_jobs
 from ledgerflow.plans.audit_log import LOG_TABLE
 from ledgerflow.queries.closing import DEBT_REPORT_DATE, MAIN_KPI, YEAR_END, fresh_warehouse
+from ledgerflow.sources.tables import Sources
 
 
-def all_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_jobs_run(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Run the staff jobs, stop, resume with orders and reports, and return the audit log."""
     warehouse = replace(fresh_warehouse(spark, data_dir), today=YEAR_END)
     run = partial(run_all_jobs, warehouse, "year-end", DEBT_REPORT_DATE, YEAR_END, MAIN_KPI)

@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import catalog
-from ledgerflow.sources.tables import read_table, read_tables
+from ledgerflow.operators.catalog import CATALOG_TABLES
+from ledgerflow.plans import inquiries
+from ledgerflow.queries.closing import fresh_warehouse
+from ledgerflow.sources.tables import Sources, read_table, read_tables
 
-CATALOG_TABLES = ("all_objects", "all_tab_columns", "all_ind_columns")
 COPY_OWNER = "EMP_QA"
 
 
 def schema_report(
-    spark: SparkSession, data_dir: str, owner: str = catalog.MAIN_OWNER, table: str | None = None
+    spark: SparkSession, data_dir: Sources, owner: str = catalog.MAIN_OWNER, table: str | None = None
 ) -> DataFrame:
     """Status, columns and non-constraint indexes of an owner's tables, or of just one."""
     return catalog.schema_report(*read_tables(spark, data_dir, *CATALOG_TABLES), owner, table)
 
 
-def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_coverage(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Column and index counts of every table."""
     return catalog.index_coverage(*read_tables(spark, data_dir, *CATALOG_TABLES))
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Where the test copy of the main schema differs from it."""
     columns = read_table(spark, data_dir, "all_tab_columns")
     return catalog.schema_drift(columns, catalog.MAIN_OWNER, COPY_OWNER)
 
 
-def packages_to_recompile(spark: SparkSession, data_dir: str) -> DataFrame:
+def packages_to_recompile(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Invalid packages with their owners."""
     return catalog.packages_to_recompile(read_table(spark, data_dir, "all_objects"))
+
+
+def failed_calls_log(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Run all staff lookups and schema reports, and return the failed calls from the audit log."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    inquiries.look_up_staff(warehouse)
+    inquiries.report_schemas(warehouse)
+    return inquiries.failed_calls(warehouse)

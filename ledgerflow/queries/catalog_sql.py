@@ -1,5 +1,7 @@
 """The catalog reports stated in DuckDB SQL, written for plainness rather than speed."""
 
+from ledgerflow.queries.staff_sql import LOOKUP_VERSIONS
+
 _TYPE_TEXT = "if(data_type = 'VARCHAR2', concat(data_type, '(', data_length, ')'), data_type)"
 
 SCHEMA_REPORT = f"""
@@ -74,3 +76,15 @@ SELECT owner, object_name AS package_name,
 FROM all_objects p WHERE object_type IN ('PACKAGE', 'PACKAGE BODY') AND status = 'INVALID'
 GROUP BY owner, object_name
 """
+
+FAILED_CALLS_LOG = f"""
+SELECT 'lookup' AS operation, empno, job, NULL::TEXT AS table_name,
+       if(matches = 0, 'NO_DATA', 'TOO_MANY_ROWS') AS er_code,
+       if(matches = 0, 'no staff row has', 'several staff rows have') || ' this employee and job'
+       AS er_msg
+FROM ({LOOKUP_VERSIONS}) WHERE matches <> 1
+UNION ALL
+SELECT DISTINCT 'schema_report', NULL, NULL, table_name, 'INFO_LENGTH',
+       'a line of the description is longer than 100 characters'
+FROM ({SCHEMA_REPORT}) WHERE length(info) > 100
+"""

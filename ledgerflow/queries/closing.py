@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgerflow.scaling.scratch import scratch_path
+from ledgerflow.sources.tables import Sources
 from ledgerflow.sources.warehouse import Warehouse
 
 YEAR_START = date(2025, 1, 1)
@@ -17,6 +18,6 @@ DEBT_REPORT_DATE = date(2025, 12, 26)
 MAIN_KPI = "ACT_OST"
 
 
-def fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, data_dir: Sources) -> Warehouse:
     """An empty warehouse over the sources in ``data_dir``."""
     return Warehouse(spark, data_dir, scratch_path(spark, "warehouse"))

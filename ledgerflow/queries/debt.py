@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import fridays, last_missed_report_day
+from ledgerflow.functions.dates import due_at, fridays, wall_clock
 from ledgerflow.operators import debt, debt_analysis, debtor_names, models
 from ledgerflow.plans.debt_report import (
     REPORT_TABLE,
@@ -24,7 +24,7 @@ from ledgerflow.queries.closing import (
     fresh_warehouse,
 )
 from ledgerflow.sources.folders import no_rows
-from ledgerflow.sources.tables import read_table, read_tables
+from ledgerflow.sources.tables import Sources, read_table, read_tables
 from ledgerflow.streaming.debt_report import DebtReportStream
 from ledgerflow.streaming.replay import replay_source
 
@@ -33,35 +33,35 @@ FIRST_SCORED_FRIDAY = date(2025, 10, 3)
 MID_DECEMBER = date(2025, 12, 17)
 
 
-def _debts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _debts(spark: SparkSession, data_dir: Sources) -> DataFrame:
     return read_table(spark, data_dir, "emp_debitor")
 
 
-def period_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_slices(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The five slices that a report would have on each day for which there are balances."""
     days = _debts(spark, data_dir).select(F.col("balance_date").alias("actual_date"))
     return debt.period_slices(days.dropna().distinct())
 
 
-def debt_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_by_period(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Debt per debtor and label."""
     return debt.debt_by_period(_debts(spark, data_dir))
 
 
-def period_compare(spark: SparkSession, data_dir: str, period: str = "M") -> DataFrame:
+def period_compare(spark: SparkSession, data_dir: Sources, period: str = "M") -> DataFrame:
     """Each debtor's current debt against one earlier period, by default the end of last month."""
     return debt.period_compare(_debts(spark, data_dir), period)
 
 
 def debt_dynamics(
-    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+    spark: SparkSession, data_dir: Sources, report_date: date = DEBT_REPORT_DATE
 ) -> DataFrame:
     """The five-slice debt report, without storing it."""
     return debt.debt_dynamics(_debts(spark, data_dir), report_date)
 
 
 def debt_report_load(
-    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+    spark: SparkSession, data_dir: Sources, report_date: date = DEBT_REPORT_DATE
 ) -> DataFrame:
     """Load the five-slice debt report and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
@@ -69,11 +69,11 @@ def debt_report_load(
     return warehouse.table(REPORT_TABLE).read()
 
 
-def debt_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_report_refresh(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Load three Fridays as known at the last run, redo the last in full and withdraw the first."""
     warehouse = fresh_warehouse(spark, data_dir)
     debts = warehouse.source("emp_debitor")
-    in_time = debts.where(last_missed_report_day(F.col("loaded_at")) < DEBT_REPORT_DATE)
+    in_time = debts.where(F.col("loaded_at") < wall_clock(due_at(DEBT_REPORT_DATE)))
     days = fridays(DEBT_REPORT_DATE - timedelta(weeks=2), DEBT_REPORT_DATE)
     for day in days:
         reload_debt_report(warehouse, day, in_time)
@@ -83,7 +83,7 @@ def debt_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debt_weekly_backfill(
-    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+    spark: SparkSession, data_dir: Sources, start: date = YEAR_START, end: date = YEAR_END
 ) -> DataFrame:
     """Load the report of every Friday of a range and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
@@ -91,7 +91,7 @@ def debt_weekly_backfill(
     return warehouse.table(REPORT_TABLE).read()
 
 
-def debt_weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_weekly_catch_up(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Catch up on the Friday runs at mid-year and again at year end; return each slice's totals."""
     warehouse = fresh_warehouse(spark, data_dir)
     for today in (HALF_YEAR_END, YEAR_END):
@@ -99,65 +99,72 @@ def debt_weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt.report_summary(warehouse.table(REPORT_TABLE).read(), fridays(YEAR_START, YEAR_END))
 
 
-def debt_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_report_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The debt report after all balances have arrived as a stream."""
     return replay_source(DebtReportStream(fresh_warehouse(spark, data_dir), DEBT_REPORT_DATE))
 
 
 def debt_dynamics_carry_forward(
-    spark: SparkSession, data_dir: str, report_date: date = MID_DECEMBER
+    spark: SparkSession, data_dir: Sources, report_date: date = MID_DECEMBER
 ) -> DataFrame:
     """The debt report for a day without balances of its own, from the last known ones."""
     return debt.carried_debt_dynamics(_debts(spark, data_dir), report_date)
 
 
 def debt_movement_summary(
-    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+    spark: SparkSession, data_dir: Sources, start: date = YEAR_START, end: date = YEAR_END
 ) -> DataFrame:
     """Growing, repaying, unchanged, new and gone debtors of every weekly report of a range."""
     reports = debt.dated_debt_dynamics(_debts(spark, data_dir), fridays(start, end))
     return debt_analysis.movement_summary(reports)
 
 
-def debt_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_top_movers(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The ten largest increases and repayments in each slice of the current report."""
     return debt_analysis.top_movers(debt_dynamics(spark, data_dir))
 
 
-def debt_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_growth_streaks(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Debts that rose for at least four weeks in a row."""
     return debt_analysis.growth_streaks(_debts(spark, data_dir))
 
 
-def debt_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_aging(
+    spark: SparkSession, data_dir: Sources, report_date: date = DEBT_REPORT_DATE
+) -> DataFrame:
+    """How much of each current debt has been unpaid since last week, month, quarter and year."""
+    return debt_analysis.aging(_debts(spark, data_dir), report_date)
+
+
+def debt_restatements(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Friday figures that late balances have overtaken."""
     return debt_analysis.restatements(_debts(spark, data_dir))
 
 
 def debt_label_check(
-    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+    spark: SparkSession, data_dir: Sources, report_date: date = DEBT_REPORT_DATE
 ) -> DataFrame:
     """The period labels against the days they should stand for."""
     return debt_analysis.label_check(_debts(spark, data_dir), report_date)
 
 
-def top_debtors_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_debtors_by_share(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The ten largest debtors of every Friday."""
     return debt_analysis.top_debtors_by_share(_debts(spark, data_dir))
 
 
-def debtor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def debtor_name_variants(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every spelling of a debtor's name with its main spelling."""
     return debtor_names.name_variants(_debts(spark, data_dir))
 
 
-def debtor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def debtor_name_clusters(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Debtor names grouped by chains of single typos."""
     return debtor_names.name_clusters(_debts(spark, data_dir))
 
 
 def debtor_client_exposure(
-    spark: SparkSession, data_dir: str, balance_date: date = PREVIOUS_MONTH_END
+    spark: SparkSession, data_dir: Sources, balance_date: date = PREVIOUS_MONTH_END
 ) -> DataFrame:
     """Current debts beside the same client's balances at a month end."""
     tables = read_tables(spark, data_dir, "emp_debitor", "emp_clients", "emp_data_client")
@@ -165,14 +172,14 @@ def debtor_client_exposure(
 
 
 def debt_trend_forecast(
-    spark: SparkSession, data_dir: str, report_date: date = DEBT_REPORT_DATE
+    spark: SparkSession, data_dir: Sources, report_date: date = DEBT_REPORT_DATE
 ) -> DataFrame:
     """Each debtor's weekly trend and the debt it points to for the next report."""
     return models.debt_trend_forecast(_debts(spark, data_dir), report_date)
 
 
 def debt_growth_model(
-    spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_FRIDAY
+    spark: SparkSession, data_dir: Sources, score_from: date = FIRST_SCORED_FRIDAY
 ) -> DataFrame:
     """Growth probabilities from a Friday on, learned from the Fridays before it."""
     return models.debt_growth_scores(_debts(spark, data_dir), score_from)

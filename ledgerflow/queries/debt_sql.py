@@ -221,3 +221,24 @@ SELECT company_name, n AS n_weeks, (n * sxy - sx * sy)::DOUBLE / (n * sxx - sx *
        (sxx * sy - sx * sxy)::DOUBLE / (n * sxx - sx * sx) AS forecast
 FROM sums
 """
+
+
+def _unpaid_since(day: str) -> str:
+    then = f"last(debt ORDER BY balance_date) FILTER (balance_date <= DATE '{day}')"
+    repaid = f"sum(before - debt) FILTER (balance_date > DATE '{day}' AND before > debt)"
+    return f"greatest(coalesce({then}, 0) - coalesce({repaid}, 0), 0)"
+
+
+DEBT_AGING = f"""
+WITH daily AS (
+    SELECT namee, balance_date, greatest(sum(deb_dolg), 0) AS debt FROM emp_debitor
+    WHERE deb_dolg IS NOT NULL AND balance_date <= DATE '2025-12-26'
+      AND (dayname(balance_date) = 'Friday' OR balance_date = last_day(balance_date))
+    GROUP BY namee, balance_date
+)
+SELECT namee AS company_name, sum(debt) FILTER (balance_date = DATE '2025-12-26') AS c_sum,
+       {_unpaid_since("2025-12-19")} AS since_w, {_unpaid_since("2025-11-30")} AS since_m,
+       {_unpaid_since("2025-09-30")} AS since_q, {_unpaid_since("2024-12-31")} AS since_y
+FROM (SELECT *, lag(debt) OVER (PARTITION BY namee ORDER BY balance_date) AS before FROM daily)
+GROUP BY namee HAVING c_sum > 0
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import estimates, order_analysis, orders
 from ledgerflow.plans import orders as jobs
 from ledgerflow.queries.closing import PREVIOUS_MONTH_END, YEAR_END, fresh_warehouse
-from ledgerflow.sources.tables import read_table, read_tables
+from ledgerflow.sources.tables import Sources, read_table, read_tables
 from ledgerflow.streaming.orders import ChangeAuditStream, OrderTotalsStream, PricedChangesStream
 from ledgerflow.streaming.replay import replay_source
 
@@ -17,26 +17,26 @@ ORDERS, LINES, CHANGES = "emp_orders", "emp_orders_detail", "line_changes"
 LAST_QUARTER_MONTH_ENDS = (date(2025, 10, 31), PREVIOUS_MONTH_END, YEAR_END)
 
 
-def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_order_lines(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every line priced with its order's discount."""
     return orders.price_order_lines(*read_tables(spark, data_dir, LINES, ORDERS))
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Compute all order amounts and return the stored orders."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.total_orders(warehouse)
     return warehouse.versioned(ORDERS).read().select("id", "discount", "n_lines", "amount")
 
 
-def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_line_changes(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Merge the pending line changes and return the stored lines."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.merge_line_changes(warehouse)
     return warehouse.versioned(LINES).read()
 
 
-def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_order_totals(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Merge the pending line changes and return every order's stored amount before and after."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.maintain_orders(warehouse)
@@ -44,58 +44,58 @@ def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("id", "discount", "amount_before", "amount", "touched")
 
 
-def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_audit(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Audit the pending line changes and return the rows added to the log."""
     return jobs.audit_line_changes(fresh_warehouse(spark, data_dir))
 
 
-def order_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Order amounts after all line changes have arrived as a stream."""
     return replay_source(OrderTotalsStream(fresh_warehouse(spark, data_dir)))
 
 
-def price_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_lines_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every insert and update, priced as it arrived."""
     return replay_source(PricedChangesStream(fresh_warehouse(spark, data_dir)))
 
 
-def change_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_audit_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Hourly counts per user after all line changes have arrived as a stream."""
     return replay_source(ChangeAuditStream(fresh_warehouse(spark, data_dir)))
 
 
-def line_change_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_change_images(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The line before and after every change."""
     return order_analysis.line_change_images(*read_tables(spark, data_dir, LINES, CHANGES))
 
 
-def order_lines_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_net_changes(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The change log compacted to at most one change per line."""
     return order_analysis.net_changes(*read_tables(spark, data_dir, LINES, CHANGES))
 
 
-def order_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_amount_history(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Each order's amount after every change that touched it."""
     tables = read_tables(spark, data_dir, ORDERS, LINES, CHANGES)
     return order_analysis.order_amount_history(*tables)
 
 
-def order_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_as_of(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Order amounts at the last three month ends."""
     tables = read_tables(spark, data_dir, ORDERS, LINES, CHANGES)
     return order_analysis.order_totals_as_of(*tables, LAST_QUARTER_MONTH_ENDS)
 
 
-def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_cost(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """What each discount rate gives away."""
     return order_analysis.discount_cost(*read_tables(spark, data_dir, ORDERS, LINES))
 
 
-def order_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_integrity_check(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Orders whose amount would be missing, incomplete or suspect."""
     return order_analysis.order_faults(*read_tables(spark, data_dir, ORDERS, LINES))
 
 
-def busy_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def busy_orders_approx(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Orders that take at least a thousandth of all inserts and updates."""
     return estimates.busy_orders(read_table(spark, data_dir, CHANGES))

@@ -20,7 +20,7 @@ from ledgerflow.queries.closing import (
     fresh_warehouse,
 )
 from ledgerflow.sources.schemas import DATE, FLAG, INT, LONG, TEXT, shape
-from ledgerflow.sources.tables import constant_rows, read_table, read_tables
+from ledgerflow.sources.tables import Sources, constant_rows, read_table, read_tables
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.replay import replay_source
 from ledgerflow.streaming.top_clients import TopClientsStream
@@ -43,35 +43,35 @@ RELOAD_OUTCOME = shape(
 )
 
 
-def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def _balances(spark: SparkSession, data_dir: Sources) -> DataFrame:
     return read_table(spark, data_dir, "emp_data_client")
 
 
 def kpi_snapshot(
-    spark: SparkSession, data_dir: str, report_date: date = YEAR_END, kpi: str = MAIN_KPI
+    spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END, kpi: str = MAIN_KPI
 ) -> DataFrame:
     """The balances that the top ten of one date and KPI is drawn from."""
     return portfolio.kpi_snapshot(_balances(spark, data_dir), report_date, kpi)
 
 
-def active_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_branches(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The branch directory entries that reports use, and how many balances each has."""
     tables = read_tables(spark, data_dir, "emp_data_client", "emp_spr_tb")
     return portfolio_analysis.branch_activity(*tables)
 
 
-def portfolio_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_share(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every balance as a percentage of its branch's portfolio, for all dates and KPIs."""
     return portfolio.portfolio_share(portfolio.reportable_balances(_balances(spark, data_dir)))
 
 
-def top_n_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_n_by_share(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The ten largest shares of every branch, for all dates and KPIs."""
     return portfolio.top_n_by_share(portfolio.reportable_balances(_balances(spark, data_dir)))
 
 
 def top_clients(
-    spark: SparkSession, data_dir: str, report_date: date = YEAR_END, kpi: str = MAIN_KPI
+    spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END, kpi: str = MAIN_KPI
 ) -> DataFrame:
     """Load the named top ten of every active branch and return the stored table."""
     warehouse = fresh_warehouse(spark, data_dir)
@@ -79,7 +79,7 @@ def top_clients(
     return warehouse.table(TOP_CLIENTS_TABLE).read()
 
 
-def top_clients_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_reload(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Load the top-ten table several times and tell what it held after each call."""
     warehouse = fresh_warehouse(spark, data_dir)
     outcomes = [
@@ -99,65 +99,65 @@ def _try_load(warehouse: Warehouse, report_date: date, kpi: str) -> dict[str, An
     return {"date_report": report_date, "kpi": kpi, **outcome, **held.first().asDict()}
 
 
-def top_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every branch's top ten on every date, after all balances have arrived as a stream."""
     return replay_source(TopClientsStream(fresh_warehouse(spark, data_dir), MAIN_KPI))
 
 
-def top_clients_bank_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_bank_wide(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The ten largest clients of the whole bank, for all dates and KPIs."""
     tables = read_tables(spark, data_dir, "emp_data_client", "emp_clients")
     return portfolio_analysis.bank_wide_top_clients(*tables)
 
 
 def top_clients_rank_moves(
-    spark: SparkSession, data_dir: str, start: date = YEAR_START, end: date = YEAR_END
+    spark: SparkSession, data_dir: Sources, start: date = YEAR_START, end: date = YEAR_END
 ) -> DataFrame:
     """Month-to-month moves in every branch's top ten."""
     return portfolio_analysis.rank_moves(_balances(spark, data_dir), start, end)
 
 
-def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_concentration(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """How much every portfolio depends on its largest clients."""
     return portfolio_analysis.concentration(_balances(spark, data_dir))
 
 
 def portfolio_dynamics(
-    spark: SparkSession, data_dir: str, report_date: date = YEAR_END
+    spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END
 ) -> DataFrame:
     """Each client's balances against the previous month, quarter and year end."""
     return portfolio_analysis.client_dynamics(_balances(spark, data_dir), report_date)
 
 
-def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_totals(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The four KPIs per active branch and for the bank, on every date."""
     tables = read_tables(spark, data_dir, "emp_data_client", "emp_spr_tb")
     return portfolio_analysis.branch_totals(*tables)
 
 
 def portfolio_cumulative_share(
-    spark: SparkSession, data_dir: str, report_date: date = YEAR_END
+    spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END
 ) -> DataFrame:
     """All clients ranked by balance, with the running share they cover."""
     return portfolio_analysis.cumulative_share(_balances(spark, data_dir), report_date)
 
 
-def portfolio_unmatched_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_unmatched_balances(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """All balances by the reason the top-ten report would drop or double them."""
     tables = read_tables(spark, data_dir, "emp_data_client", "emp_spr_tb", "emp_clients")
     return portfolio_analysis.unmatched_balances(*tables)
 
 
-def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_clients_approx(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Estimated numbers of clients per KPI, by branch and for the bank."""
     return estimates.distinct_clients(_balances(spark, data_dir))
 
 
-def balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_quantiles_approx(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Estimated median and upper percentiles of the balances."""
     return estimates.balance_quantiles(_balances(spark, data_dir))
 
 
-def client_segments(spark: SparkSession, data_dir: str, report_date: date = YEAR_END) -> DataFrame:
+def client_segments(spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END) -> DataFrame:
     """Five client segments by the size and mix of their balances."""
     return models.client_segments(_balances(spark, data_dir), report_date)

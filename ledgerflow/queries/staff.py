@@ -10,37 +10,37 @@ from ledgerflow.operators import hierarchy, history, history_analysis, payroll
 from ledgerflow.operators.payroll import FLOOR_DIVISOR, KEY_JOB
 from ledgerflow.plans import staff as jobs
 from ledgerflow.queries.closing import fresh_warehouse
-from ledgerflow.sources.tables import read_table, read_tables
+from ledgerflow.sources.tables import Sources, read_table, read_tables
 from ledgerflow.streaming.job_history import JobHistoryStream
 from ledgerflow.streaming.replay import replay_source
 
 SCENARIO_DIVISORS = (2, 3, 4, 5, 6)
 
 
-def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staff(spark: SparkSession, data_dir: Sources) -> DataFrame:
     return read_table(spark, data_dir, "emp")
 
 
-def benchmark_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_salary(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """For every job, the salary that indexation would take as its benchmark."""
     return payroll.benchmark_salaries(_staff(spark, data_dir))
 
 
 def below_salary_floor(
-    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+    spark: SparkSession, data_dir: Sources, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
 ) -> DataFrame:
     """Who would be raised by indexation, without changing anything."""
     return payroll.below_salary_floor(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
-def index_salaries(spark: SparkSession, data_dir: str, job: str = KEY_JOB) -> DataFrame:
+def index_salaries(spark: SparkSession, data_dir: Sources, job: str = KEY_JOB) -> DataFrame:
     """Index salaries against the key job's and return the stored staff table."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.index_salaries(warehouse, job)
     return warehouse.versioned(jobs.STAFF_TABLE).read()
 
 
-def salary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_change_report(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Index twice and return the report of raises, to which the second run adds nothing."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.index_salaries(warehouse, KEY_JOB)
@@ -48,36 +48,41 @@ def salary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(jobs.SALARY_REPORT_TABLE).read()
 
 
+def indexation_row_errors(spark: SparkSession, data_dir: Sources, job: str = KEY_JOB) -> DataFrame:
+    """Index salaries under the staff table's rules: every due row, raised or refused."""
+    return jobs.index_valid_salaries(fresh_warehouse(spark, data_dir), job)
+
+
 def indexation_cost_by_dept(
-    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+    spark: SparkSession, data_dir: Sources, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
 ) -> DataFrame:
     """What indexation would cost each department."""
     return payroll.cost_by_department(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
 def indexation_cost_by_manager(
-    spark: SparkSession, data_dir: str, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
+    spark: SparkSession, data_dir: Sources, job: str = KEY_JOB, divisor: int = FLOOR_DIVISOR
 ) -> DataFrame:
     """What indexation would cost under each manager, at any depth."""
     return hierarchy.cost_by_manager(payroll.with_raises(_staff(spark, data_dir), job, divisor))
 
 
-def indexation_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexation_scenarios(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Reach and cost of indexation for every key job, with floors from a half to a sixth."""
     return payroll.indexation_scenarios(_staff(spark, data_dir), SCENARIO_DIVISORS)
 
 
-def lookup_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_versions(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The staff row for every employee and job that the pending changes name."""
     return history.lookup_versions(*read_tables(spark, data_dir, "emp", "job_changes"))
 
 
-def job_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_change_outcomes(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """What each pending job change would do, without changing anything."""
     return history.job_change_outcomes(*read_tables(spark, data_dir, "emp", "job_changes"))
 
 
-def job_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_history_scd2(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Merge the pending job changes and return the stored staff table."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.merge_job_changes(warehouse)
@@ -86,7 +91,7 @@ def job_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     old_job: str = "CLERK",
     new_job: str = "ASSOCIATE",
     effective_date: date = date(2026, 1, 1),
@@ -97,12 +102,12 @@ def rename_job(
     return warehouse.versioned(jobs.STAFF_TABLE).read()
 
 
-def job_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_history_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The staff table after all job changes have arrived as a stream."""
     return replay_source(JobHistoryStream(fresh_warehouse(spark, data_dir)))
 
 
-def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rejects(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Validate the staff rows and return the stored accepted and rejected rows together."""
     warehouse = fresh_warehouse(spark, data_dir)
     jobs.validate_staff(warehouse)
@@ -110,14 +115,14 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
 
 
-def staff_as_of(spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)) -> DataFrame:
+def staff_as_of(spark: SparkSession, data_dir: Sources, day: date = date(2023, 12, 31)) -> DataFrame:
     """The staff list of a past day."""
     return history_analysis.staff_as_of(_staff(spark, data_dir), day)
 
 
 def headcount_payroll_by_month(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     first_month: date = date(2020, 1, 1),
     last_month: date = date(2024, 12, 1),
 ) -> DataFrame:
@@ -125,21 +130,21 @@ def headcount_payroll_by_month(
     return history_analysis.headcount_by_month(_staff(spark, data_dir), first_month, last_month)
 
 
-def job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_transitions(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Moves between jobs and the time spent before them."""
     return history_analysis.job_transitions(_staff(spark, data_dir))
 
 
-def job_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_history_check(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Employees with faults in their history."""
     return history_analysis.history_faults(_staff(spark, data_dir))
 
 
-def job_history_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_history_spells(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Unbroken spells in one job."""
     return history_analysis.job_spells(_staff(spark, data_dir))
 
 
-def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_lines(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The top of every current employee's chain of managers."""
     return hierarchy.reporting_lines(_staff(spark, data_dir))

@@ -49,6 +49,23 @@ FROM ({_RAISES})
 
 SALARY_CHANGE_REPORT = f"SELECT ename, sal AS old_sal, new_sal FROM ({_RAISES}) WHERE raised"
 
+INDEXATION_ROW_ERRORS = f"""
+SELECT empno, ename, sal AS old_sal, if(error IS NULL, new_sal, sal) AS new_sal,
+       error[1] AS er_code, error[2] AS er_msg
+FROM (
+    SELECT *, CASE WHEN abs(new_sal) >= 1000000 THEN ['SAL_RANGE', 'sal does not fit decimal(8,2)']
+                   WHEN length(job) > 50 THEN ['JOB_LENGTH', 'job is longer than 50 characters']
+                   WHEN mgr IS NULL THEN ['NO_MGR', 'mgr is missing'] END AS error
+    FROM ({_RAISES}) WHERE raised
+)
+"""
+
+STAFF_BY_JOB = f"""
+SELECT job, count(*) AS versions, count(*) FILTER (date_end IS NULL) AS open_rows,
+       sum(sal) FILTER (date_end IS NULL) AS payroll, count(*) FILTER (raised) AS below_floor
+FROM ({_RAISES}) GROUP BY job
+"""
+
 INDEXATION_COST_BY_DEPT = f"""
 SELECT deptno, count(*) AS staff_rows, count(*) FILTER (raised) AS raised_rows,
        sum(sal) AS payroll_before, sum(new_sal) AS payroll_after,

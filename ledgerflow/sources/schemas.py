@@ -137,14 +137,26 @@ OUTPUTS = {
     "emp_pers_box": TOP_CLIENTS,
     "emp": STAFF,
     "emp_report": shape(ename=TEXT, old_sal=MONEY, new_sal=MONEY),
+    "salary_rejects": shape(STAFF, ERROR, refused_sal=MONEY),
+    "emp_lookups": STAFF,
+    "schema_report": shape(
+        table_name=TEXT, section=INT, position=INT, msg=TEXT, ttype=TEXT, info=TEXT
+    ),
     "emp_accepted": STAFF,
     "emp_rejects": shape(STAFF, ERROR),
     "job_change_log": ASSESSED_JOB_CHANGE,
     "job_change_rejects": shape(JOB_CHANGE, reason=TEXT),
     "emp_orders": shape(
-        ORDER, n_lines=LONG, amount=WIDE_MONEY, amount_before=WIDE_MONEY, touched=FLAG
+        ORDER,
+        n_lines=LONG,
+        amount=WIDE_MONEY,
+        amount_before=WIDE_MONEY,
+        touched=FLAG,
+        lines_version=INT,
     ),
     "emp_orders_detail": PRICED_LINE,
+    "applied_line_changes": shape(line_id=LONG, seq=LONG),
+    "touched_orders": shape(id=LONG),
     "line_change_rejects": shape(LINE_CHANGE, ERROR),
     "emp_log": shape(LOG_ENTRY, logged_at=INSTANT),
     "finished_steps": shape(run=TEXT, step=TEXT),

@@ -12,13 +12,20 @@ from ledgerflow.functions.logic import one_row_each, record
 from ledgerflow.sources.folders import no_rows
 from ledgerflow.sources.schemas import SOURCES
 
+# The folder that holds the source tables, or else the path of each.
+Sources = str | Mapping[str, str]
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def table_path(data_dir: Sources, name: str) -> str:
+    return data_dir[name] if isinstance(data_dir, Mapping) else f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: Sources, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SOURCES[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: Sources, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 

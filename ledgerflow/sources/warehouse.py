@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.sources import folders
 from ledgerflow.sources.folders import Written, read_folders, write_folder
-from ledgerflow.sources.schemas import OUTPUTS
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.schemas import OUTPUTS, SOURCES, TEXT, shape
+from ledgerflow.sources.tables import Sources, read_table, table_path
 
 LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+UPDATED_SOURCES = ("emp", "emp_orders_detail")
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,11 @@ class Table:
         folder = f"{self.path}/load={load_id}"
         return write_folder(rows.to(self.schema), folder, mode=mode, metrics=metrics)
 
+    def append_loads(self, rows: DataFrame) -> None:
+        """Like :meth:`append`, with each row's load id in its column ``load``."""
+        loads = rows.to(shape(self.schema, load=TEXT))
+        write_folder(loads, self.path, partition_by=["load"], partition_overwrite="dynamic")
+
     def replace_dates(self, rows: DataFrame, column: str, days: Sequence[date]) -> tuple[int, int]:
         """Replace the partitions of ``days`` and return the deleted and inserted row counts.
 
@@ -113,6 +119,14 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._state_after(self._versions())
 
+    def loads(self) -> list[str]:
+        """The load id of every complete version, oldest first."""
+        return [load for _, load in self._versions()]
+
+    def current_folder(self) -> str | None:
+        versions = self._versions()
+        return self._folder(*versions[-1]) if versions else None
+
     def revise(self, job: str, load_id: str | None = None) -> Revision:
         """Start the next version. A ``load_id`` used before repeats that step from its start.
 
@@ -155,7 +169,7 @@ class Warehouse:
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: Sources
     root: str
     user: str | None = None
     today: date | None = None
@@ -173,6 +187,11 @@ class Warehouse:
         """The maintained copy of a source table, which starts out as that source."""
         return VersionedTable(self.spark, self.path(name), OUTPUTS[name], lambda: self.source(name))
 
+    def as_sources(self) -> Sources:
+        """The sources, with staff and order lines as the jobs last left them. Any report reads it."""
+        updated = {name: self.versioned(name).current_folder() for name in UPDATED_SOURCES}
+        return {name: updated.get(name) or table_path(self.data_dir, name) for name in SOURCES}
+
 
 def _checked(load_id: str) -> str:
     if not LOAD_ID.fullmatch(load_id):

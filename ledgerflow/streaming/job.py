@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerflow.plans.audit_log import failures_logged
+from ledgerflow.errors import TableMovedOnError
+from ledgerflow.plans.audit_log import LogEntry, failures_logged, log_entries
+from ledgerflow.sources.folders import Written
 from ledgerflow.sources.tables import read_stream
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.warehouse import Revision, Warehouse
 from ledgerflow.streaming.query import start_query
-from ledgerflow.streaming.tables import BatchLog, UpsertTable
+from ledgerflow.streaming.tables import BatchFolders, BatchLog, UpsertTable, key_range
 
 
 class StreamJob(ABC):
@@ -31,14 +33,19 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return self.warehouse.path(f"streams/{self.name}/{name}")
 
-    def batch_log(self, name: str, schema: StructType) -> BatchLog:
-        return BatchLog(self.spark, self.path(name), schema)
+    def batch_log(self, name: str, schema: StructType, order: Sequence[str]) -> BatchLog:
+        return BatchLog(self.spark, self.path(name), schema, order)
 
     def upsert_table(
         self, name: str, schema: StructType, keys: Sequence[str], *, null_keys: bool = False
     ) -> UpsertTable:
         return UpsertTable(self.spark, self.path(name), schema, keys, null_keys=null_keys)
 
+    def receive(self, batch: DataFrame, batch_id: int, *keys: str) -> Written:
+        """Store a batch, so that its files are read once, and measure its range of ``keys``."""
+        received = BatchFolders(self.spark, self.path("received"), batch.schema)
+        return received.write(batch_id, batch, **key_range(*keys))
+
     def seed(self) -> None:
         """Store the state that the first batch starts from, if there is any."""
 
@@ -75,3 +82,40 @@ class StreamJob(ABC):
     def _apply_logged(self, batch: DataFrame, batch_id: int) -> None:
         with failures_logged(self.warehouse, f"{self.name} stream, batch {batch_id}"):
             self.apply_batch(batch, batch_id)
+
+
+class MaintenanceStream(StreamJob):
+    """A stream that takes over one of the tables that batch jobs update, and can hand it back.
+
+    Its state and checkpoint belong to the version of the table that it started from. Once the table
+    has a newer one, by :meth:`publish` or by a batch job, the next stream starts from that and reads
+    its landing folder again, skipping the changes that the table reflects already.
+    """
+
+    table: ClassVar[str]
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        with failures_logged(warehouse, f"{self.name} stream"):
+            self.base = warehouse.versioned(self.table).revise("stream")
+        self.epoch = f"from-version-{len(self.base.earlier_loads)}"
+
+    def path(self, name: str) -> str:
+        return super().path(f"{self.epoch}/{name}")
+
+    @abstractmethod
+    def store(self, revision: Revision) -> None:
+        """Write what the stream has done as the next version of its table."""
+
+    def publish(self) -> None:
+        """Make the stopped stream's state the current version, for batch jobs and reports."""
+        with failures_logged(self.warehouse, f"{self.name} stream, publishing"):
+            if self.warehouse.versioned(self.table).loads() != self.base.earlier_loads:
+                raise TableMovedOnError(f"{self.table} has changed; start the stream again first")
+            self.store(self.base)
+
+    def log_batch(self, batch_id: int, written: Written) -> None:
+        """Log the ``ins_row``, ``upd_row`` and ``del_row`` that were measured on a write."""
+        counts = {name: written.metrics[name] for name in ("ins_row", "upd_row", "del_row")}
+        entry = LogEntry(f"{self.name} stream, batch {batch_id}", **counts)
+        log_entries(self.warehouse, [entry], f"{self.name}-{self.epoch}-{batch_id}")

@@ -3,53 +3,111 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerflow.operators.history import merge_job_changes
-from ledgerflow.plans.audit_log import LogEntry, log_entries
+from ledgerflow.operators import history
+from ledgerflow.plans import staff
 from ledgerflow.scaling.joins import lookup_join
-from ledgerflow.sources.schemas import JOB_CHANGE, STAFF
-from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.streaming.job import StreamJob
-from ledgerflow.streaming.tables import GroupUpsertTable
+from ledgerflow.sources.folders import Written
+from ledgerflow.sources.schemas import (
+    ASSESSED_JOB_CHANGE,
+    COPIED,
+    DATE,
+    FLAG,
+    JOB_CHANGE,
+    LONG,
+    STAFF,
+    TEXT,
+    shape,
+)
+from ledgerflow.sources.warehouse import Revision, Warehouse
+from ledgerflow.streaming.job import MaintenanceStream
+from ledgerflow.streaming.tables import in_key_range
 
+STANDING = shape(
+    shape(empno=LONG, open_rows=LONG, settled_seq=LONG),
+    COPIED,
+    open_job=TEXT,
+    open_start=DATE,
+    latest_day=DATE,
+)
+TRACKED_CHANGE = shape(
+    ASSESSED_JOB_CHANGE, open_rows=LONG, settled_seq=LONG, latest_day=DATE, was_applied=FLAG
+)
 
-class JobHistoryStream(StreamJob):
-    """Keep the job history current, starting from the source table ``emp``.
 
-    A late change takes its place by ``seq`` and can alter the outcome of all that followed it. So
-    the changes are kept, and a batch rebuilds the history of just the employees it names. The log
-    row of a batch counts the changes it brought as inserted and the rebuilt versions as updated.
+class JobHistoryStream(MaintenanceStream):
+    """Keep the job history current, starting from the staff table as last updated.
+
+    Each employee's standing is kept, so changes that follow on are simply appended. A late change
+    takes its place by ``seq`` and can alter the outcome of those after it. Every change therefore
+    remembers the standing that it met, and only the changes from the late one on are assessed again.
+    A batch logs the versions that it adds and withdraws, and the employees whose job it changes.
     """
 
     name = "job_history"
     source = "job_changes"
+    table = staff.STAFF_TABLE
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.changes = self.batch_log("changes", JOB_CHANGE)
-        self.history = GroupUpsertTable(self.spark, self.path("emp"), STAFF, ["empno"])
+        self._initial = self.upsert_table("initial", STAFF, ["empno"])
+        self._standings = self.upsert_table("standings", STANDING, ["empno"])
+        self._assessed = self.upsert_table("assessed", TRACKED_CHANGE, ["seq"])
 
     def seed(self) -> None:
-        self.history.seed(lambda: self.warehouse.source("emp"))
+        handled = staff.handled_job_changes(self.warehouse, self.base)
+        self._initial.seed(lambda: self.base.before)
+        self._standings.seed(lambda: history.standings(self._initial.read(), handled))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*JOB_CHANGE.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.changes.write(batch_id, self.changes.unseen(batch, "seq", batch_id))
-        named = arrived.rows.select("empno").distinct()
+        applied, was_applied = F.col("outcome") == history.APPLIED, F.col("was_applied")
+        assessed = self._assessed.upsert(
+            batch_id,
+            self._assess(self.receive(batch, batch_id, "seq", "empno"), batch_id),
+            ins_row=F.count_if(applied & ~was_applied),
+            upd_row=F.count_if(applied & F.col("is_first") & ~was_applied),
+            del_row=F.count_if(~applied & was_applied),
+        )
+        self._standings.upsert(batch_id, history.standings_after(assessed.rows))
+        self.log_batch(batch_id, assessed)
+
+    def result(self) -> DataFrame:
+        return history.apply_assessed_changes(self._initial.read(), self._assessed.read())
 
-        def of_named(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, named, ["empno"], "left_semi", dimension_rows=arrived.count)
+    def store(self, revision: Revision) -> None:
+        handled = staff.handled_job_changes(self.warehouse, revision)
+        unrecorded = self._assessed.read().join(handled, "seq", "left_anti")
+        staff.record_job_changes(self.warehouse, revision, unrecorded)
+        revision.store(self.result())
 
-        rebuilt = merge_job_changes(
-            of_named(self.history.initial()), of_named(self.changes.read(before=batch_id + 1))
+    def _assess(self, arrived: Written, batch_id: int) -> DataFrame:
+        """The arrived changes, and the known ones that they precede or repeat, with outcomes."""
+        named = arrived.rows.groupBy("empno").agg(F.min("seq").alias("since"))
+        recent = self._assessed.read(batch_id, where=F.col("seq") >= arrived.metrics["seq"][0])
+        overtaken = lookup_join(
+            recent, named, ["empno"], "inner", dimension_rows=arrived.count, salt_by=["seq"]
+        ).where(F.col("seq") >= F.col("since"))
+
+        current = self._standings.read(
+            batch_id, matching=named.select("empno"), where=in_key_range(arrived, "empno")
         )
-        written = self.history.upsert(batch_id, rebuilt)
-        entry = LogEntry(
-            f"{self.name} stream, batch {batch_id}", ins_row=arrived.count, upd_row=written.count
+        earlier = overtaken.withColumnsRenamed({"old_job": "open_job", "old_start": "open_start"})
+        earliest = F.min_by(F.struct(*STANDING.names), F.struct(F.isnull("seq"), "seq"))
+        standings = (
+            current.unionByName(earlier.select(*STANDING.names, "seq"), allowMissingColumns=True)
+            .groupBy("empno")
+            .agg(earliest.alias("standing"))
+            .select("standing.*")
         )
-        log_entries(self.warehouse, [entry], load_id=f"{self.name}-{batch_id}")
 
-    def result(self) -> DataFrame:
-        return self.history.read()
+        def with_known(known: DataFrame) -> DataFrame:
+            outcomes = known.select(*JOB_CHANGE.names, "outcome")
+            return arrived.rows.unionByName(outcomes, allowMissingColumns=True)
+
+        was_applied = F.bool_or(F.col("outcome").eqNullSafe(history.APPLIED)).alias("was_applied")
+        changes = with_known(overtaken).groupBy(*JOB_CHANGE.names).agg(was_applied)
+        return history.assess_from(standings, changes, layout=with_known(recent))

@@ -15,7 +15,9 @@ from ledgerflow.operators.orders import (
     rejected_changes,
     valid_changes,
 )
+from ledgerflow.plans import orders as jobs
 from ledgerflow.scaling.hot_keys import find_hot_keys
+from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import (
     ERROR,
     FLAG,
@@ -29,10 +31,13 @@ from ledgerflow.sources.schemas import (
     pick,
     shape,
 )
-from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.streaming.job import StreamJob
+from ledgerflow.sources.warehouse import Revision, Warehouse
+from ledgerflow.streaming.job import MaintenanceStream, StreamJob
+from ledgerflow.streaming.tables import in_key_range
 
-TRACKED_LINE = shape(PRICED_LINE, seq=LONG, deleted=FLAG, old_order=LONG, old_value=WIDE_MONEY)
+TRACKED_LINE = shape(
+    PRICED_LINE, seq=LONG, deleted=FLAG, existed=FLAG, old_order=LONG, old_value=WIDE_MONEY
+)
 ORDER_SUMS = shape(id=LONG, amount=WIDE_MONEY, valued_lines=LONG)
 PRICED_CHANGE = shape(shape(seq=LONG), LINE, discount=PERCENT, sum_order=WIDE_MONEY)
 AUDITED_CHANGE = pick(LINE_CHANGE, *AUDITED, "loaded_at")
@@ -40,8 +45,8 @@ HOUR = shape(hour_start=WALL_CLOCK, user_namee=TEXT)
 COUNTS = shape(ins_row=LONG, upd_row=LONG, del_row=LONG, bad_row=LONG, late_row=LONG)
 
 
-class OrderTotalsStream(StreamJob):
-    """Keep order lines and order amounts current.
+class OrderTotalsStream(MaintenanceStream):
+    """Keep order lines and order amounts current, starting from the lines as last updated.
 
     Every line remembers the ``seq`` of its last change, deleted lines too, so a late or repeated
     change never wins. Amounts move by the difference a batch makes, which costs the same for an
@@ -50,24 +55,34 @@ class OrderTotalsStream(StreamJob):
 
     name = "order_totals"
     source = "line_changes"
+    table = jobs.LINES_TABLE
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._lines = self.upsert_table("lines", TRACKED_LINE, ["line_id"])
         self._sums = self.upsert_table("amounts", ORDER_SUMS, ["id"])
-        self._rejects = self.batch_log("rejects", shape(LINE_CHANGE, ERROR))
+        self._rejects = self.batch_log("rejects", shape(LINE_CHANGE, ERROR), ["seq"])
 
     def seed(self) -> None:
         self._lines.seed(self._initial_lines)
-        self._sums.seed(lambda: _amount_changes(self._lines.initial()))
+        self._sums.seed(lambda: _amount_changes(self._lines.read(before=0)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rejects.write(batch_id, rejected_changes(batch))
-        changed = self._lines.upsert(batch_id, self._changed_lines(batch, batch_id)).rows
-        self._sums.add(batch_id, _amount_changes(changed))
+        arrived = self.receive(batch, batch_id, "line_id")
+        self._rejects.write(batch_id, rejected_changes(arrived.rows))
+        deleted, existed = F.col("deleted"), F.col("existed")
+        changed = self._lines.upsert(
+            batch_id,
+            self._changed_lines(arrived, batch_id),
+            ins_row=F.count_if(~deleted & ~existed),
+            upd_row=F.count_if(~deleted & existed),
+            del_row=F.count_if(deleted & existed),
+        )
+        self._sums.add(batch_id, _amount_changes(changed.rows))
+        self.log_batch(batch_id, changed)
 
     def result(self) -> DataFrame:
         amounts = self._sums.read().where(F.col("valued_lines") > 0).select("id", "amount")
@@ -81,16 +96,29 @@ class OrderTotalsStream(StreamJob):
         """Every unusable change so far, once."""
         return self._rejects.read().distinct()
 
+    def store(self, revision: Revision) -> None:
+        changed = self._lines.read().where(F.col("existed").isNotNull())
+        formerly = self._lines.read(before=0, matching=changed.select("line_id"))
+        touched = changed.union(formerly).select(F.col("id_order").alias("id")).dropna().distinct()
+        jobs.keep_rejects(self.warehouse, self.rejects())
+        jobs.store_lines(self.warehouse, revision, self.lines(), changed, touched)
+        jobs.refresh_orders(self.warehouse)
+
     def _initial_lines(self) -> DataFrame:
-        lines, orders = map(self.warehouse.source, ("emp_orders_detail", "emp_orders"))
-        untouched = dict.fromkeys(["seq", "old_order", "old_value"], F.lit(None))
-        return price_order_lines(lines, orders).withColumns({"deleted": F.lit(False), **untouched})
+        """A line that has an applied change but no row was deleted by that change."""
+        lines = jobs.priced_lines(self.warehouse).withColumn("deleted", F.lit(False))
+        tracked = lines.join(jobs.applied_changes(self.warehouse, self.base), "line_id", "full")
+        untouched = dict.fromkeys(["existed", "old_order", "old_value"], F.lit(None))
+        return tracked.fillna({"deleted": True}).withColumns(untouched)
 
-    def _changed_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _changed_lines(self, arrived: Written, batch_id: int) -> DataFrame:
         """The lines whose last change in this batch is newer than what is stored, priced."""
-        last = last_changes(batch)
-        stored = self._lines.read(batch_id, matching=last.select("line_id")).select(
+        last = last_changes(arrived.rows)
+        stored = self._lines.read(
+            batch_id, matching=last.select("line_id"), where=in_key_range(arrived, "line_id")
+        ).select(
             "line_id",
+            (~F.col("deleted")).alias("existed"),
             F.col("seq").alias("old_seq"),
             F.col("id_order").alias("old_order"),
             F.col("sum_order").alias("old_value"),
@@ -98,8 +126,12 @@ class OrderTotalsStream(StreamJob):
         newer = last.join(stored, "line_id", "left").where(
             F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
         )
-        hot = find_hot_keys(batch, ["id_order"])
-        return price_order_lines(newer, self.warehouse.source("emp_orders"), hot)
+        return _priced(newer.fillna({"existed": False}), arrived, self.warehouse)
+
+
+def _priced(lines: DataFrame, arrived: Written, warehouse: Warehouse) -> DataFrame:
+    hot = find_hot_keys(arrived.rows, ["id_order"], arrived.count)
+    return price_order_lines(lines, warehouse.source("emp_orders"), hot)
 
 
 def _amount_changes(lines: DataFrame) -> DataFrame:
@@ -132,16 +164,16 @@ class PricedChangesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.priced = self.batch_log("priced", PRICED_CHANGE)
+        self.priced = self.batch_log("priced", PRICED_CHANGE, ["seq"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upserts = valid_changes(stream).where(F.col("op").isin(*UPSERT_OPS))
         return upserts.select("seq", *LINE.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.priced.unseen(batch, "seq", batch_id)
-        orders, hot = self.warehouse.source("emp_orders"), find_hot_keys(batch, ["id_order"])
-        self.priced.write(batch_id, price_order_lines(unseen, orders, hot))
+        arrived = self.receive(batch.distinct(), batch_id, "seq")
+        unseen = self.priced.unseen(arrived, "seq", batch_id)
+        self.priced.write(batch_id, _priced(unseen, arrived, self.warehouse))
 
     def result(self) -> DataFrame:
         return self.priced.read()
@@ -155,14 +187,15 @@ class ChangeAuditStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.counted = self.batch_log("counted", AUDITED_CHANGE)
+        self.counted = self.batch_log("counted", AUDITED_CHANGE, ["seq"])
         self.counts = self.upsert_table("counts", shape(HOUR, COUNTS), HOUR.names, null_keys=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*AUDITED_CHANGE.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.counted.write(batch_id, self.counted.unseen(batch, "seq", batch_id)).rows
+        arrived = self.receive(batch.distinct(), batch_id, "seq")
+        unseen = self.counted.write(batch_id, self.counted.unseen(arrived, "seq", batch_id)).rows
         self.counts.add(batch_id, hourly_change_counts(unseen))
 
     def result(self) -> DataFrame:

@@ -1,19 +1,21 @@
 """Tables written one micro-batch at a time.
 
 ``foreachBatch`` may run a batch again after a failure. Here batch n reads only what earlier batches
-wrote and overwrites only folders named for n, so a replay changes nothing.
+wrote and overwrites only folders named for n, so a replay changes nothing. Every batch writes to
+every table of its job, so the ids have no gaps and old folders need not be listed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.scaling.joins import join_null_safe, lookup_join
+from ledgerflow.scaling.joins import join_null_safe
 from ledgerflow.session import SNAPSHOT_BATCHES
 from ledgerflow.sources import folders
 from ledgerflow.sources.folders import Written
@@ -24,59 +26,115 @@ INITIAL_BATCH = -1
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one ``batch=<id>`` folder per micro-batch."""
+class BatchFolders:
+    """One ``batch=<id>`` folder per micro-batch."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def write(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Written:
-        return folders.write_folder(rows.to(self.schema), self._folder(batch_id), metrics=metrics)
-
-    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
-        """The ids of the finished batches between two ids. Half-written ones are at the end."""
-        found = sorted(map(int, folders.partition_values(self.spark, self.path, BATCH)))
-        ids = [n for n in found if (after is None or n > after) and (before is None or n < before)]
-        while ids and not folders.is_complete(self.spark, self._folder(ids[-1])):
-            ids.pop()
-        return ids
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batches(before=before)).drop(BATCH)
+    def write(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Written:
+        return folders.write_folder(rows.to(self.schema), self.folder(batch_id), metrics=metrics)
 
-    def read_batches(self, ids: Sequence[int]) -> DataFrame:
+    def read(self, ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its batch id."""
         schema = shape(self.schema, **{BATCH: LONG})
         if not ids:
             return folders.no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, ids))
+        return reader.parquet(*map(self.folder, ids))
+
+    def finished_from(self, first: int, before: int | None) -> list[int]:
+        """The ids of the finished batches that follow one another from ``first`` on."""
+        return list(takewhile(lambda n: n != before and self._is_finished(n), count(first)))
+
+    def last(self, before: int | None = None) -> list[int]:
+        """The id of the last finished batch, if there is one."""
+        found = sorted(map(int, folders.partition_values(self.spark, self.path, BATCH)))
+        ids = [n for n in found if before is None or n < before]
+        while ids and not self._is_finished(ids[-1]):
+            ids.pop()
+        return ids[-1:]
+
+    def _is_finished(self, batch_id: int) -> bool:
+        return folders.is_complete(self.spark, self.folder(batch_id))
+
+
+class BatchLog:
+    """An append-only table.
+
+    Every few batches the newest folders are folded into one that is sorted by ``order``, together
+    with the earlier folds that are no larger. A reader thus opens a few recent batches and at most
+    one fold per doubling of the stream's age.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str]
+    ) -> None:
+        self.spark = spark
+        self.schema = schema
+        self.order = list(order)
+        self._batches = BatchFolders(spark, f"{path}/batches", schema)
+        self._folds = f"{path}/folds"
+
+    def write(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Written:
+        written = self._batches.write(batch_id, rows, **metrics)
+        folds = self._folded(before=batch_id)
+        span = range(folds[-1].stop if folds else 0, batch_id + 1)
+        if len(span) >= SNAPSHOT_BATCHES.get(self.spark):
+            paths = list(map(self._batches.folder, span))
+            while folds and len(folds[-1]) <= len(span):
+                paths.append(self._fold_folder(folds[-1]))
+                span = range(folds.pop().start, span.stop)
+            merged = folders.read_folders(self.spark, self.schema, paths)
+            folders.write_folder(merged.orderBy(*self.order), self._fold_folder(span))
+        return written
 
-    def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """The distinct ``rows`` whose ``key`` no earlier batch has stored.
+    def read(self, before: int | None = None) -> DataFrame:
+        folds, recent = self._parts(before)
+        paths = [*map(self._fold_folder, folds), *map(self._batches.folder, recent)]
+        return folders.read_folders(self.spark, self.schema, paths)
+
+    def finished_batches(self) -> int:
+        folds, recent = self._parts(None)
+        return sum(map(len, folds)) + len(recent)
+
+    def unseen(self, arrived: Written, key: str, batch_id: int) -> DataFrame:
+        """The rows of ``arrived``, measured with :func:`key_range`, that no earlier batch has.
 
         Only the key column is read, and only within the batch's range of keys. For a sequence
         number that lets Parquet statistics skip all history older than the latest straggler.
         """
-        distinct = rows.distinct()
-        earlier = self.batches(before=batch_id)
-        if not earlier:
-            return distinct
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        seen = self.read_batches(earlier).where(F.col(key).between(lowest, highest)).select(key)
-        return distinct.join(seen, key, "left_anti")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={batch_id}"
+        seen = self.read(before=batch_id).where(in_key_range(arrived, key)).select(key)
+        return arrived.rows.join(seen, key, "left_anti")
+
+    def _parts(self, before: int | None) -> tuple[list[range], list[int]]:
+        folds = self._folded(before)
+        return folds, self._batches.finished_from(folds[-1].stop if folds else 0, before)
+
+    def _folded(self, before: int | None) -> list[range]:
+        """The widest finished folds that follow one another from batch 0 on."""
+        names = folders.partition_values(self.spark, self._folds, "span")
+        spans = [range(*map(int, name.split("_"))) for name in names]
+        chosen = [range(0)]
+        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+            usable = span.start == chosen[-1].stop and (before is None or span.stop <= before)
+            if usable and folders.is_complete(self.spark, self._fold_folder(span)):
+                chosen.append(span)
+        return chosen[1:]
+
+    def _fold_folder(self, span: range) -> str:
+        return f"{self._folds}/span={span.start}_{span.stop}"
 
 
 class UpsertTable:
     """A table with one row per key, of which a batch writes only the keys that it changes.
 
-    Readers take the newest row of each key. Every few batches the changes are folded into a full
-    snapshot, which keeps that work small; older folders are then no longer read. Set
-    ``null_keys`` if null is a key value like any other.
+    Every few batches the changes are folded into a full snapshot, sorted by key; older folders are
+    then no longer read. Set ``null_keys`` if null is a key value like any other.
     """
 
     def __init__(
@@ -89,69 +147,75 @@ class UpsertTable:
         null_keys: bool = False,
     ) -> None:
         self.spark = spark
+        self.schema = schema
         self.keys = list(keys)
         self.null_keys = null_keys
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._changes = BatchFolders(spark, f"{path}/changes", schema)
+        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
 
     def seed(self, initial: Callable[[], DataFrame]) -> None:
         """Store the content that the first batch starts from, unless that was done before."""
-        if not self._snapshots.batches():
-            self._snapshots.write(INITIAL_BATCH, initial())
-
-    def initial(self) -> DataFrame:
-        """The content given to :meth:`seed`."""
-        return self._snapshots.read_batches([INITIAL_BATCH]).drop(BATCH)
+        if not self._snapshots.last():
+            self._snapshots.write(INITIAL_BATCH, initial().sortWithinPartitions(*self.keys))
 
     def upsert(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Written:
         """Replace whatever is stored under the keys of ``rows``."""
         written = self._changes.write(batch_id, rows, **metrics)
-        last_snapshot = max(self._snapshots.batches(before=batch_id), default=INITIAL_BATCH)
-        if batch_id - last_snapshot >= SNAPSHOT_BATCHES.get(self.spark):
-            self._snapshots.write(batch_id, self._read(batch_id, batch_id + 1, None))
+        snapshot = self._snapshots.last(before=batch_id)
+        if batch_id - max(snapshot, default=INITIAL_BATCH) >= SNAPSHOT_BATCHES.get(self.spark):
+            whole = self._read(snapshot, batch_id + 1, lambda rows: rows)
+            self._snapshots.write(batch_id, whole.sortWithinPartitions(*self.keys))
         return written
 
     def add(self, batch_id: int, increments: DataFrame) -> Written:
-        """Add ``increments``, one row per key, to a table whose other columns are all sums."""
+        """Add ``increments``, one row per key, to a table whose other columns are all sums.
+
+        They are used twice, so they should be cheap to compute, such as sums over a stored batch.
+        """
         stored = self.read(batch_id, matching=increments.select(*self.keys))
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
         return self.upsert(batch_id, stored.unionByName(increments).groupBy(*self.keys).agg(*sums))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table as it stood before a batch, by default as it stands now.
 
-        ``matching`` holds distinct values of some key columns and narrows the table to them before
-        old and new rows are told apart.
+        ``matching`` holds distinct values of some key columns, and ``where`` is a condition on the
+        key that reaches the scans. Both narrow the table before old and new rows are told apart.
         """
-        return self._read(before, before, matching)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if matching is None else self._join(rows, matching, "left_semi")
+
+        return self._read(self._snapshots.last(before), before, narrow)
 
     def _read(
-        self, snapshot_before: int | None, changes_before: int | None, matching: DataFrame | None
+        self, snapshot: list[int], before: int | None, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        snapshot = self._snapshots.batches(before=snapshot_before)[-1:]
-        changes = self._changes.batches(after=max(snapshot, default=None), before=changes_before)
-        rows = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
-        if matching is not None:
-            rows = self._narrow(rows, matching)
-        if len(snapshot) + len(changes) > 1:
-            rows = self._newest(rows)
-        return rows.select(*self._changes.schema.names)
-
-    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        join = join_null_safe if self.null_keys else DataFrame.join
-        return join(rows, matching, matching.columns, "left_semi")
+        """The newest change of each changed key, and the snapshot's rows of all other keys."""
+        ids = self._changes.finished_from(max(snapshot, default=INITIAL_BATCH) + 1, before)
+        stored, changes = narrow(self._snapshots.read(snapshot)), narrow(self._changes.read(ids))
+        unchanged = self._join(stored, changes.select(*self.keys), "left_anti")
+        if len(ids) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return unchanged.select(*self.schema.names).union(changes.select(*self.schema.names))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1)
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self.null_keys:
+            return join_null_safe(rows, keys, keys.columns, how)
+        return rows.join(keys, keys.columns, how)
 
 
-class GroupUpsertTable(UpsertTable):
-    """An :class:`UpsertTable` whose non-null keys each stand for any number of rows."""
+def key_range(*keys: str) -> dict[str, Column]:
+    """Metrics for a write: the lowest and the highest value of each key."""
+    return {key: F.array(F.min(key), F.max(key)) for key in keys}
 
-    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        return lookup_join(rows, matching, matching.columns, "left_semi")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        return self._narrow(rows, newest)
+def in_key_range(written: Written, key: str) -> Column:
+    return F.col(key).between(*written.metrics[key])

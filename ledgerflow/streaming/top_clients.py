@@ -42,7 +42,7 @@ class TopClientsStream(StreamJob):
         self.kpi = check_kpi(kpi)
         keys = [*PORTFOLIO, "rnk"]
         leader, ranked = shape(PLACE, branch_total=WIDE_MONEY), shape(PLACE, pers=WIDE_MONEY)
-        self.balances = self.batch_log("balances", BALANCE)
+        self.balances = self.batch_log("balances", BALANCE, PORTFOLIO)
         self.leaders = self.upsert_table("leaders", leader, keys, null_keys=True)
         self.ranking = self.upsert_table("ranking", ranked, keys, null_keys=True)
 
