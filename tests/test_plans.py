@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerflow.errors import NoBenchmarkError, ShapeMismatchError, UnknownKpiError
-from ledgerflow.plans import debt_report, orders, staff
+from ledgerflow.plans import debt_report, inquiries, orders, staff
 from ledgerflow.plans.all_jobs import run_all_jobs
 from ledgerflow.plans.progress import Progress
 from ledgerflow.plans.top_clients import load_top_clients
+from ledgerflow.queries.staff import below_salary_floor
 from ledgerflow.sources.warehouse import Revision
 from tests.helpers import assert_rows, frame
 
@@ -133,12 +134,28 @@ def test_catching_up_skips_finished_fridays_and_redoes_an_unrecorded_one(warehou
     assert log_of(warehouse, "oper_msg", "ins_row") == [
         ("weekly debt report for 2025-12-12", 0),
         ("weekly debt report for 2025-12-19", 5),
-        ("weekly debt report for 2025-12-26", 5),
         ("weekly debt report from 2025-12-26 to 2025-12-26: failed", 0),
         ("weekly debt report for 2025-12-26", 5),
     ]
 
 
+def test_a_friday_waits_until_it_is_due(warehouse_of):
+    def catch_up(debts, now):
+        warehouse = warehouse_of(emp_debitor=debts)
+        debt_report.catch_up_debt_reports(warehouse, EARLIER, MONTH_END, now=now)
+        current = warehouse.table("emp_debitor_report").read().where("period_type = 'R'")
+        return dict(current.select("actual_date", "c_sum").collect())
+
+    assert catch_up(TABLES["emp_debitor"][:1], datetime(2025, 12, 26, 0, 59)) == {EARLIER: 10}
+    one_o_clock_at_the_bank = datetime(2025, 12, 25, 22, tzinfo=UTC)
+    assert catch_up(TABLES["emp_debitor"], one_o_clock_at_the_bank) == {EARLIER: 10, FRIDAY: 15}
+
+
+def test_by_default_no_friday_of_the_future_is_run(warehouse):
+    debt_report.catch_up_debt_reports(warehouse, date(9000, 1, 1), date(9000, 12, 31))
+    assert not Path(warehouse.root).exists()
+
+
 def test_an_extract_is_loaded_once_and_one_of_another_shape_not_at_all(warehouse, tmp_path):
     extract = tmp_path / "debts.txt"
     extract.write_text("A\t26.12.2025\tR\t15\n")
@@ -185,6 +202,49 @@ def test_a_second_indexation_writes_only_a_log_row(warehouse):
     assert log_of(warehouse) == [(None, 1, 1, 0), (None, 0, 0, 0)]
 
 
+def test_reports_can_read_the_staff_as_last_updated(spark, warehouse):
+    assert below_salary_floor(spark, warehouse.as_sources()).count() == 1
+    staff.index_salaries(warehouse, "PRESIDENT")
+    assert below_salary_floor(spark, warehouse.as_sources()).isEmpty()
+    assert below_salary_floor(spark, warehouse.data_dir).count() == 1
+
+
+def test_a_refused_raise_keeps_its_salary_while_the_others_go_on(warehouse_of):
+    unmanaged = {"empno": 3, "ename": "KIM", "job": "X" * 51, "sal": 700}
+    warehouse = warehouse_of(emp=[*TABLES["emp"], unmanaged])
+    outcomes = staff.index_valid_salaries(warehouse, "PRESIDENT").drop("er_msg")
+    assert_rows(outcomes, [(2, "LEE", 800, 1000), (3, "KIM", 700, 700, "JOB_LENGTH")])
+    assert_rows(warehouse.versioned("emp").read().select("sal"), zip([5000, 1000, 700]))
+    assert_rows(warehouse.table("emp_report").read(), [("LEE", 800, 1000)])
+    rejects = warehouse.table("salary_rejects").read().select("empno", "sal", "refused_sal")
+    assert_rows(rejects, [(3, 700, 1000)])
+    assert log_of(warehouse) == [("JOB_LENGTH", 0, 0, 0), (None, 1, 1, 0)]
+
+
+def test_failed_calls_are_logged_while_the_others_are_delivered(warehouse_of):
+    warehouse = warehouse_of(
+        emp=[{"empno": 1, "job": "A"}, *[{"empno": 2, "job": 'B "x"\n'}] * 2],
+        job_changes=[(1, 1, "A"), (2, 2, 'B "x"\n'), (3, None, "A"), (4, None, "A")],
+        all_tab_columns=[("EMP_SH", "T", "C", "DATE", 7, 1), ("EMP_SH", "wide", "C" * 96, "DATE", 7)],
+    )
+    inquiries.look_up_staff(warehouse)
+    inquiries.report_schemas(warehouse)
+    with pytest.raises(AnalysisException):
+        inquiries.report_schemas(replace(warehouse, data_dir=warehouse.path("absent")))
+
+    assert_rows(warehouse.table("emp_lookups").read(), [{"empno": 1, "job": "A"}])
+    assert_rows(warehouse.table("schema_report").read().select("info"), [("C DATE",)])
+    assert log_of(warehouse)[-1] == ("PATH_NOT_FOUND", 0, 0, 0)
+    assert_rows(
+        inquiries.failed_calls(warehouse).drop("er_msg"),
+        [
+            ("lookup", 2, 'B "x"\n', None, "TOO_MANY_ROWS"),
+            ("lookup", None, "A", None, "NO_DATA"),
+            ("schema_report", None, None, "wide", "INFO_LENGTH"),
+        ],
+    )
+
+
 def test_an_unknown_key_job_fails_before_any_write(warehouse):
     with pytest.raises(NoBenchmarkError):
         staff.index_salaries(warehouse, "KING")
@@ -220,6 +280,19 @@ def test_a_later_run_applies_only_the_job_changes_that_are_new(warehouse, wareho
     assert log_of(warehouse)[1:] == [(None, 2, 1, 0), (None, 1, 1, 0)]
 
 
+def test_a_later_run_rejects_what_an_earlier_one_has_overtaken(warehouse_of):
+    def merge(*changes):
+        warehouse = warehouse_of(emp=[{"empno": 1, "job": "A"}], job_changes=changes)
+        staff.merge_job_changes(warehouse)
+        return warehouse
+
+    merge((2, 1, "C", EARLIER), (3, 1, "C", MONTH_END))
+    warehouse = merge((1, 1, "B", EARLIER), (4, 1, "D", FRIDAY))
+    assert_rows(warehouse.versioned("emp").read().select("job", "date_end"), [("A", EARLIER), ("C",)])
+    rejects = warehouse.table("job_change_rejects").read().select("seq", "reason")
+    assert_rows(rejects, [(1, "out_of_order"), (4, "backdated")])
+
+
 def test_interrupted_jobs_recover_even_if_another_job_ran_in_between(warehouse):
     with stopped_before_storing("emp/version"):
         staff.merge_job_changes(warehouse)
@@ -266,6 +339,44 @@ def test_line_changes_are_counted_by_their_effect_and_rejects_kept_once(warehous
     assert_rows(rejects.select("seq", "er_code"), [(5, "BAD_OP")])
 
 
+def amounts_of(warehouse):
+    return dict(warehouse.versioned("emp_orders").read().select("id", "amount").collect())
+
+
+def test_merging_the_same_line_changes_again_changes_nothing(warehouse):
+    orders.merge_line_changes(warehouse)
+    files = files_under(warehouse, "emp_orders_detail")
+    orders.merge_line_changes(warehouse)
+    assert files_under(warehouse, "emp_orders_detail") == files
+    assert warehouse.table("line_change_rejects").read().count() == 1
+    assert log_of(warehouse) == [(None, 1, 1, 1), (None, 0, 0, 0)]
+
+
+def test_neither_a_new_discount_nor_an_older_change_undoes_a_merge(warehouse, warehouse_of):
+    orders.maintain_orders(warehouse)
+    assert amounts_of(warehouse) == {1: 5, 2: 6}
+    late = [*TABLES["line_changes"], (0, "U", 2, 1, 99, 1)]
+    warehouse_of(**TABLES | {"emp_orders": [(1, 0), (2, 90)], "line_changes": late})
+    orders.maintain_orders(warehouse)
+    assert amounts_of(warehouse) == {1: 5, 2: 6}
+    assert log_of(warehouse)[2:] == [(None, 0, 0, 0)] * 2
+
+
+def test_a_later_refresh_reaches_the_order_that_a_merged_line_left(warehouse):
+    orders.total_orders(warehouse)
+    orders.merge_line_changes(warehouse)
+    assert amounts_of(warehouse) == {1: 35, 2: None}
+    orders.maintain_orders(warehouse)
+    assert amounts_of(warehouse) == {1: 5, 2: 6}
+
+
+def test_a_merge_that_stopped_halfway_has_applied_nothing(warehouse):
+    with stopped_before_storing("emp_orders_detail/version=000002"):
+        orders.maintain_orders(warehouse, load_id="abandoned")
+    orders.maintain_orders(warehouse)
+    assert amounts_of(warehouse) == {1: 5, 2: 6}
+
+
 def test_a_stop_between_lines_and_amounts_still_refreshes_the_order_left(warehouse):
     with stopped_before_storing("emp_orders/version=000002"):
         orders.maintain_orders(warehouse)

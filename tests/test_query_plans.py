@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 
+from ledgerflow.operators import portfolio_analysis
 from ledgerflow.queries import debt, orders, portfolio, staff
+from ledgerflow.scaling.scratch import materialize
 from tests.helpers import settings
 
 
@@ -71,3 +74,40 @@ def test_orders_are_never_forced_into_a_broadcast(plan_of):
 
 def test_totals_beyond_the_limit_are_not_broadcast(plan_of, as_at_scale):
     assert "Broadcast" not in plan_of(portfolio.portfolio_share)
+
+
+@pytest.mark.parametrize(
+    ("report", "source_scans", "stored_scans", "shuffles"),
+    [
+        (staff.job_change_outcomes, 2, 2, 6),
+        (orders.line_change_images, 2, 2, 5),
+        (orders.order_amount_history, 2, 3, 7),
+    ],
+)
+def test_hot_keys_add_no_scan_of_a_source(
+    plan_of, as_at_scale, small_dir, report, source_scans, stored_scans, shuffles
+):
+    """Three of the shuffles are over the stored hot rows, and two of those over their blocks."""
+    plan = plan_of(report)
+    scans = [small_dir in line for line in plan.splitlines() if "FileScan" in line]
+    assert (scans.count(True), scans.count(False)) == (source_scans, stored_scans)
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_a_filter_after_a_salted_lookup_reaches_the_scan(plan_of, as_at_scale):
+    def discount_of_one_line(spark, data_dir):
+        return orders.price_order_lines(spark, data_dir).where("line_id = 5").select("discount")
+
+    plan = plan_of(discount_of_one_line)
+    assert "_salt" in plan and "EqualTo(line_id,5)" in plan and "price" not in plan
+
+
+def test_bank_wide_ranking_and_totals_share_one_scan(spark, small_dir):
+    with patch.object(portfolio_analysis, "materialize", wraps=materialize) as stored:
+        report = portfolio.top_clients_bank_wide(spark, small_dir)
+    for step in (stored.call_args.args[0], report):
+        step.collect()
+        with redirect_stdout(StringIO()) as printed:
+            step.explain()
+        executed = printed.getvalue().split("== Initial Plan ==")[0]
+        assert len(re.findall("FileScan .*c_summ", executed)) == 1

@@ -1,4 +1,4 @@
-"""Every ready-made report against its statement in SQL, on ordinary, awkward and empty tables."""
+"""Every report against its column types and its SQL, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -6,19 +6,24 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ledgerflow.queries import catalog_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
+from ledgerflow.queries import catalog_sql, cycles_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.sources.tables import read_table
 from tests.helpers import AS_AT_SCALE, assert_matches_sql, run_sql, write_sources
+from tests.report_columns import COLUMNS
 
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (debt_sql, portfolio_sql, staff_sql, orders_sql, catalog_sql)
+    for module in (debt_sql, portfolio_sql, staff_sql, orders_sql, catalog_sql, cycles_sql)
     for name in REPORTS
     if hasattr(module, name.upper())
 }
 
 
+def columns_of(report) -> str:
+    return ", ".join(map(" ".join, report.dtypes))
+
+
 @pytest.fixture(scope="module")
 def almost_empty_dir(tmp_path_factory):
     """No rows anywhere, but for the one employee without whom indexation refuses to run."""
@@ -40,7 +45,9 @@ def comparisons(request, spark, small_dir, awkward_dir, almost_empty_dir):
 
     def compare(tables: str, name: str) -> None:
         session, data_dir = setups[tables]
-        assert_matches_sql(REPORTS[name](session, data_dir), data_dir, STATEMENTS[name])
+        report = REPORTS[name](session, data_dir)
+        assert columns_of(report) == COLUMNS[name]
+        assert_matches_sql(report, data_dir, STATEMENTS[name])
 
     selected = [
         (test.callspec.params["tables"], test.callspec.params["name"])
@@ -99,7 +106,9 @@ def test_sources_may_be_partitioned(spark, awkward_dir, tmp_path, name, table, c
 
 @pytest.mark.parametrize("name", sorted(set(REPORTS) - set(STATEMENTS)))
 def test_reports_without_sql_cope_with_empty_tables(spark, almost_empty_dir, name):
-    rows = REPORTS[name](spark, almost_empty_dir).collect()
+    report = REPORTS[name](spark, almost_empty_dir)
+    assert columns_of(report) == COLUMNS[name]
+    rows = report.collect()
     if name == "all_jobs_run":
         assert {row.er_code for row in rows} == {None}
     else:

@@ -11,14 +11,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerflow.errors import TableMovedOnError
+from ledgerflow.plans import orders, staff
 from ledgerflow.queries import debt_sql, orders_sql, portfolio_sql, staff_sql
 from ledgerflow.session import SNAPSHOT_BATCHES
 from ledgerflow.sources.schemas import LONG, TEXT, shape
 from ledgerflow.streaming.debt_report import DebtReportStream
 from ledgerflow.streaming.job_history import JobHistoryStream
 from ledgerflow.streaming.orders import ChangeAuditStream, OrderTotalsStream, PricedChangesStream
-from ledgerflow.streaming.replay import split_by_arrival
-from ledgerflow.streaming.tables import UpsertTable
+from ledgerflow.streaming.query import STATE_STORE
+from ledgerflow.streaming.replay import replay_source, split_by_arrival
+from ledgerflow.streaming.tables import BatchLog, UpsertTable
 from ledgerflow.streaming.top_clients import TopClientsStream
 from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, assert_rows, frame, settings, write_file
@@ -39,7 +42,9 @@ def deliver(job, *files):
     landing = Path(job.path("landing"))
     for rows in files:
         write_file(landing / f"{len(list(landing.glob('*')))}.parquet", job.source, rows)
-    job.start(str(landing), max_files_per_batch=1).awaitTermination()
+    query = job.start(str(landing), max_files_per_batch=1)
+    query.awaitTermination()
+    return query
 
 
 @pytest.mark.parametrize(("make_job", "sql"), STREAMS.values(), ids=STREAMS)
@@ -60,8 +65,9 @@ def test_shuffled_arrival_and_a_replayed_batch(spark, warehouse_of, make_job, sq
             with pytest.raises(StreamingQueryException, match="stopped"):
                 deliver(job, rows[0::3], rows[1::3])
         restarted = make_job(warehouse)
-        deliver(restarted, rows[2::3])
+        last_batch = deliver(restarted, rows[2::3]).lastProgress
 
+    assert 0 < last_batch.numInputRows <= len(rows[2::3]), "a batch is read only once"
     assert_matches_sql(restarted.result(), warehouse.data_dir, sql)
     failures = warehouse.table("emp_log").read().where("er_code IS NOT NULL")
     assert_rows(failures.select("oper_msg"), [(f"{job.name} stream, batch 1: failed",)])
@@ -88,11 +94,63 @@ def test_a_late_job_change_can_undo_an_applied_one(warehouse_of):
         [("A", None, "2025-06-01"), ("C", "2025-06-01", None), ("Z", None, None)],
     )
     assert_rows(
-        warehouse.table("emp_log").read().select("oper_msg", "ins_row", "upd_row"),
-        [("job_history stream, batch 0", 1, 2), ("job_history stream, batch 1", 1, 2)],
+        warehouse.table("emp_log").read().select("oper_msg", "ins_row", "upd_row", "del_row"),
+        [("job_history stream, batch 0", 1, 1, 0), ("job_history stream, batch 1", 1, 1, 1)],
     )
 
 
+def test_only_the_job_changes_from_a_late_one_on_are_assessed_again(spark, warehouse_of):
+    job = JobHistoryStream(warehouse_of(emp=[{"empno": 1, "job": "A"}]))
+    batches = [[(1, "B"), (2, "C")], [(4, "E"), (5, "F")], [(3, "D")], [(6, "G")]]
+    for batch in batches:
+        deliver(job, [(seq, 1, title, date(2025, seq, 1)) for seq, title in batch])
+
+    assessed = spark.read.parquet(job.path("assessed/changes")).select("batch", "seq")
+    assert_rows(assessed, [(0, 1), (0, 2), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5), (3, 6)])
+    days = [None, *(date(2025, month, 1) for month in range(1, 7)), None]
+    assert_rows(job.result().select("job", "date_start", "date_end"), zip("ABCDEFG", days, days[1:]))
+
+
+def test_batch_runs_and_the_stream_take_turns_on_the_staff(warehouse_of):
+    merged, streamed = [(2, 1, "B", "2025-01-01")], [(1, 1, "X", DAY), (3, 1, "C", "2025-02-01")]
+    warehouse = warehouse_of(emp=[{"empno": 1, "job": "A"}], job_changes=merged)
+    staff.merge_job_changes(warehouse)
+    job = JobHistoryStream(warehouse)
+    deliver(job, merged + streamed)
+    job.publish()
+    staff.merge_job_changes(warehouse_of(job_changes=merged + streamed))
+
+    jobs = warehouse.versioned("emp").read().select("job", "date_end")
+    assert_rows(jobs, [("A", "2025-01-01"), ("B", "2025-02-01"), ("C", None)])
+    rejects = warehouse.table("job_change_rejects").read().select("seq", "reason")
+    assert_rows(rejects, [(1, "out_of_order")])
+
+
+def test_a_stream_that_a_batch_run_has_overtaken_starts_over_and_loses_nothing(warehouse_of):
+    lines, deletion = [(1, 1, 10, 1), (2, 1, 20, 1)], [(5, "D", 1), (7, "?", 2)]
+    warehouse = warehouse_of(
+        emp_orders=[(1, 0), (2, 50)], emp_orders_detail=lines, line_changes=deletion
+    )
+    overtaken = OrderTotalsStream(warehouse)
+    deliver(overtaken, [(3, "U", 1, 1, 99, 1), (6, "U", 2, 2, 20, 1), (7, "?", 2)])
+    orders.maintain_orders(warehouse)
+    with pytest.raises(TableMovedOnError):
+        overtaken.publish()
+
+    job = OrderTotalsStream(warehouse)
+    job.start(overtaken.path("landing")).awaitTermination()
+    job.publish()
+    assert_rows(warehouse.versioned("emp_orders_detail").read(), [(2, 2, 20, 1, 10)])
+    assert_rows(warehouse.versioned("emp_orders").read().select("id", "amount"), [(1,), (2, 10)])
+    assert warehouse.table("line_change_rejects").read().count() == 1
+
+
+def test_state_is_kept_off_the_heap_in_a_session_that_names_no_store(spark, warehouse_of):
+    query = deliver(DebtReportStream(warehouse_of(), DAY), [("A", "R", 1)])
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_a_total_that_changes_sign_brings_back_balances_outside_the_top(warehouse_of):
     job = TopClientsStream(warehouse_of(), "ACT_OST")
 
@@ -119,6 +177,25 @@ def test_a_batch_writes_only_its_keys_and_readers_start_at_the_last_snapshot(spa
     assert folders == {("snapshots", "batch=2"), ("changes", "batch=3")}
 
 
+def test_the_folders_that_a_log_reads_do_not_pile_up(spark, tmp_path):
+    log, opened = BatchLog(spark, str(tmp_path), shape(id=LONG), ["id"]), []
+    with settings(spark, {SNAPSHOT_BATCHES.key: 2}):
+        for batch_id in [*range(8), 7, *range(8, 16)]:
+            log.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+            opened.append(len({Path(file).parent for file in log.read().inputFiles()}))
+    assert opened == [1, 1, 2, 1, 2, 2, 3, 1, 1, 2, 2, 3, 2, 3, 3, 4, 1]
+    assert log.finished_batches() == 16
+    assert_rows(log.read(), zip(range(16)))
+    assert_rows(log.read(before=11), zip(range(11)))
+
+
+def test_replay_keeps_a_row_loaded_in_an_hour_that_the_session_s_zone_skips(warehouse_of):
+    arrivals = {1: "2025-03-09T02:30", 10: "2025-03-09T03:10", 100: "2025-06-01T00:00", 1000: None}
+    debts = [("A", "R", amount, DAY, loaded_at) for amount, loaded_at in arrivals.items()]
+    report = replay_source(DebtReportStream(warehouse_of(emp_debitor=debts), DAY))
+    assert_rows(report.select("c_sum").distinct(), [(1111,)])
+
+
 def test_replay_delivers_every_row_once_in_order_of_arrival(spark):
     times = ["2025-01-01T00:00", "2025-01-02T12:00", "2025-01-03T23:59:59.999999"]
     parts = split_by_arrival(frame(spark, "loaded_at timestamp_ntz", zip(times)), 3)
