@@ -55,7 +55,7 @@ class DedupStream:
     ) -> None:
         def log(name: str, columns: str) -> BatchLog:
             schema = StructType.fromDDL(f"file string, row_index long, {columns}")
-            return BatchLog(spark, f"{state_dir}/{name}", schema)
+            return BatchLog(spark, f"{state_dir}/{name}", schema, LOCATOR)
 
         self.spark = spark
         self.landing = landing
@@ -99,7 +99,7 @@ class DedupStream:
         Of equal texts the row with the smallest id stays, whenever it arrived. Null ids come last,
         and of repeated rows the first in file order stays. ``file`` and ``row_index`` locate the row.
         """
-        checked = max(self._collisions.batches(), default=-1) + 1
+        checked = self._collisions.finished_batches()
         arrivals = self._events.read(before=checked).where(F.col("sightings").isNull())
         members = arrivals.join(self._collisions.read(before=checked), LOCATOR, "left")
         members = members.withColumn("group", F.struct("digest", "variant"))
