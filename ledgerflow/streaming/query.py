@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_DEFAULTS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise the store of every partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 _starting = Lock()
 
@@ -24,7 +28,7 @@ def start_query(
     """Hand every micro-batch to ``apply_batch``, until caught up or else at interval ``every``.
 
     State grows with the number of keys and must not be limited by the heap, so it is kept in
-    RocksDB unless the session names a store. A query copies the session's settings as it starts,
+    RocksDB unless the session says otherwise. A query copies the session's settings as it starts,
     and the session is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -36,10 +40,11 @@ def start_query(
     )
     conf = stream.sparkSession.conf
     with _starting:
-        if conf.get(STATE_STORE, None):
-            return writer.start()
-        conf.set(STATE_STORE, ROCKSDB)
+        unset = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
+        for key in unset:
+            conf.set(key, STATE_DEFAULTS[key])
         try:
             return writer.start()
         finally:
-            conf.unset(STATE_STORE)
+            for key in unset:
+                conf.unset(key)
