@@ -63,9 +63,10 @@ def _order_figures(warehouse: Warehouse, earlier_loads: Sequence[str]) -> DataFr
     """The stored tables as they stand, and the lines changed since ``earlier_loads``."""
     lines = warehouse.versioned(orders.LINES_TABLE)
     applied = warehouse.table(orders.APPLIED_TABLE).read_loads(lines.loads()[len(earlier_loads) :])
+    rejects = warehouse.table(orders.LINE_REJECTS_TABLE)
     counted = {
         "changed_lines": applied,
-        "rejects": warehouse.table(orders.LINE_REJECTS_TABLE).read(),
+        "rejects": rejects.read_loads(rejects.loads()),
         "n_lines": lines.read(),
     }
     counts = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items()]

@@ -42,9 +42,16 @@ class Table:
         """The stored rows; none if nothing was written yet."""
         return read_folders(self.spark, self.schema, [self.path] if self.exists() else [])
 
+    def loads(self) -> list[str]:
+        return folders.partition_values(self.spark, self.path, "load")
+
     def read_loads(self, load_ids: Sequence[str]) -> DataFrame:
-        """The rows appended under any of ``load_ids``."""
-        stored = set(folders.partition_values(self.spark, self.path, "load"))
+        """The rows appended under any of ``load_ids``.
+
+        Use this to set two states of a table side by side. Within one query Spark takes all reads
+        of the same folder for the same rows.
+        """
+        stored = set(self.loads())
         paths = [f"{self.path}/load={load_id}" for load_id in load_ids if load_id in stored]
         return read_folders(self.spark, self.schema, paths)
 
