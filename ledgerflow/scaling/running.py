@@ -101,7 +101,8 @@ class OrderedGroups:
 
         # As a constant of each side of the union, the flag lets the optimizer drop the other side.
         is_hot = F.col(IS_HOT) if IS_HOT in rows.columns else self.hot.holds(self.keys)
-        ordinary = within(rows.where(~is_hot), self.keys).withColumn(IS_HOT, F.lit(False))
+        ordinary = within(rows.where(~is_hot), self.keys)
+        ordinary = ordinary.withColumns({IS_HOT: F.lit(False), BLOCK: F.lit(0)})
         hot = materialize(rows.where(is_hot).withColumn(BLOCK, self._block), "hot-groups").rows
         blocks = [*self.keys, BLOCK]
         local = within(hot, blocks)

@@ -57,7 +57,8 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str])
     """The rows of all ``paths`` in the given shape; no rows if there are no paths."""
     if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    quoted = ("`{}`".format(name.replace("`", "``")) for name in schema.names)
+    return spark.read.schema(schema).parquet(*paths).select(*quoted)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
