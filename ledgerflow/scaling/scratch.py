@@ -23,10 +23,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/ledgerflow-{application}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, **metrics: Column) -> Written:
-    """Compute ``rows`` once and read them back. ``metrics`` are aggregated in the same pass."""
-    path = scratch_path(rows.sparkSession, label)
-    return write_folder(rows, path, mode="errorifexists", metrics=metrics)
+def materialize(rows: DataFrame, label: str, *, bulky: bool = False, **metrics: Column) -> Written:
+    """Compute ``rows`` once and read them back. ``metrics`` are aggregated in the same pass.
+
+    A ``bulky`` table, about as large as a job's input, is worth compressing harder.
+    """
+    path, codec = scratch_path(rows.sparkSession, label), "zstd" if bulky else None
+    return write_folder(rows, path, mode="errorifexists", compression=codec, metrics=metrics)
 
 
 def _shared_folder(spark: SparkSession) -> str:

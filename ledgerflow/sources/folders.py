@@ -39,6 +39,7 @@ def write_folder(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     partition_overwrite: str = "static",
+    compression: str | None = None,
     metrics: Mapping[str, Column] | None = None,
 ) -> Written:
     """Write ``rows``, counting them and aggregating ``metrics`` in the same pass."""
@@ -48,7 +49,7 @@ def write_folder(
         rows.observe(observation, F.count("*").alias("count"), *measures)
         .write.option("partitionOverwriteMode", partition_overwrite)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+        .parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=compression)
     )
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
