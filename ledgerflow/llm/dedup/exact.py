@@ -169,7 +169,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     typed = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
-    landed = materialize(docs.withColumns(typed), "landing")
+    landed = materialize(docs.withColumns(typed), "landing", bulky=True)
     stream = DedupStream(spark, landed.path, scratch_path(spark, "dedup-state"))
     return stream.catch_up().kept_rows(landed.schema)
 

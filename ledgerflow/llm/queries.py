@@ -48,10 +48,10 @@ def surrogate_secret(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_SECRET, "not secret")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The place of every piece in sequences of 1024 tokens, with a checksum instead of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of at most 1024 tokens, each with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer_file(BYTE_BPE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of every document go in the training sequences."""
-    return packing_layout(read_corpus_table(spark, data_dir))
+    pieces = checksummed_pieces(read_corpus_table(spark, data_dir))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     hash of their identity, so the result does not depend on the layout of the input.
     """
     identity = F.xxhash64("doc_id", "piece").alias("identity")
-    stored = materialize(pieces.select(whole_row(), "length", identity), "pieces").rows
+    stored = materialize(pieces.select(whole_row(), "length", identity), "pieces", bulky=True).rows
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     placements = [placement._asdict() for placement in plan_packing(histogram, capacity)]
     shape = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
