@@ -15,11 +15,13 @@ from ledgerflow.llm.common.columns import ROW, unpack_row, whole_row
 from ledgerflow.llm.dedup.exact import drop_exact_copies
 from ledgerflow.llm.dedup.near import drop_near_copies
 from ledgerflow.llm.queries import (
+    SEQUENCE_TOKENS,
+    checksummed_pieces,
     labelled_quality_model,
-    packing_layout,
     read_corpus_table,
     surrogate_secret,
 )
+from ledgerflow.llm.training.packing import pack_pieces
 from ledgerflow.scaling.scratch import materialize
 
 
@@ -49,8 +51,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
-    return packing_layout(docs)
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
