@@ -46,6 +46,10 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The part of a class that describes a layout, as in "has-sidebar".
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A heading with which readers' comments begin, where no element marks them.
+_COMMENTS = re.compile(
+    r"(?i)(\d+ )?(reader )?(comments|responses|replies)( \(\d+\))?|leave a (comment|reply)"
+)
 # A numeric reference too long for the standard library to convert. It stands for U+FFFD.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -57,7 +61,7 @@ def page_lines(html: str) -> tuple[list[str], bytes]:
     Markup may be broken in any way.
     """
     reader = _Reader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.finish()
     return reader.lines, _roles(reader.lines, reader.regions)
 
@@ -104,7 +108,7 @@ class _Reader(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._marks["unseen"]:
+        if not (self._marks["unseen"] or self._marks["hidden"]):
             self._parts.append(data)
             if self._only_links and not self._tags["a"]:
                 self._only_links = not any(map(str.isalnum, data))
@@ -122,8 +126,10 @@ class _Reader(HTMLParser):
             self._close()
 
     def _mark(self, tag: str, attrs: dict[str, str | None]) -> str | None:
-        if tag in UNSEEN or "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or ""):
+        if tag in UNSEEN:
             return "unseen"
+        if "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or ""):
+            return "hidden"
         if tag not in BLOCKS or tag in ("html", "body"):
             return None
         if tag == "main" or attrs.get("role") == "main":
@@ -185,6 +191,9 @@ def _roles(lines: list[str], regions: dict[str, list[range]]) -> bytes:
         role, main = UNMARKED, inside("main")
         content = main if any(main) else [not out for out in furniture]
         content = [kept and not link for kept, link in zip(content, covered(regions["links"]))]
+        headings = (at for at, line in enumerate(lines) if content[at] and _COMMENTS.fullmatch(line))
+        end = next((at for at in headings if 3 * chars[at] > chars[-1]), len(lines))
+        content[end:] = [False] * (len(lines) - end)
     roles = bytearray(role if kept else FURNITURE for kept in content)
     # Some sites put the headline just above the article's element.
     above = content.index(True) - 1 if any(content) else -1
