@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common.arrays import binary_array, find_sorted, offsets_of
 from ledgerflow.llm.common.exchange import (
     BLOCKS,
+    BUCKET_BYTES,
     bucket_count,
     by_bucket,
     heavy_keys,
@@ -33,7 +34,8 @@ SPANS = "doc_id long, start long, end long"
 CUT_TEXTS = "doc_id long, n_tokens long, starts array<long>, ends array<long>, kept binary"
 # A rough length of a word with its space. It only serves to size buckets.
 WORD_BYTES = 6
-MIN_HEAVY_COUNT = 64
+# A group below this share of a full bucket is not worth splitting, however small the buckets are.
+MIN_HEAVY_SHARE = 1 / 16
 
 
 def map_buckets(
@@ -43,10 +45,11 @@ def map_buckets(
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to every bucket's super-k-mers, and to spans that are settled already."""
-    texts = ids_and_bytes(docs).where(F.col("doc_id").isNotNull())
-    _, size = corpus_size(texts)
-    buckets = bucket_count(docs.sparkSession, size * windowing.mean_tokens / windowing.mean_windows)
-    per_bucket = size / (WORD_BYTES if windowing.of_words else 1) / windowing.mean_windows / buckets
+    spark, texts = docs.sparkSession, ids_and_bytes(docs).where(F.col("doc_id").isNotNull())
+    total_bytes = corpus_size(texts)[1] * windowing.mean_tokens / windowing.mean_windows
+    buckets = bucket_count(spark, total_bytes)
+    heavy_bytes = max(total_bytes / buckets / 2, BUCKET_BYTES.get(spark) * MIN_HEAVY_SHARE)
+    row_bytes = windowing.mean_tokens * (WORD_BYTES if windowing.of_words else 1)
 
     def keys_of_all_levels(chunk: TextChunk) -> Iterator[np.ndarray]:
         whole = SuperKmers.of_texts(chunk, windowing)
@@ -56,7 +59,7 @@ def map_buckets(
                 yield rows.keys()
                 rows = rows.halved(rows.divisible())
 
-    heavy = heavy_keys(texts, keys_of_all_levels, max(MIN_HEAVY_COUNT, ceil(per_bucket / 2)))
+    heavy = heavy_keys(texts, keys_of_all_levels, ceil(heavy_bytes / row_bytes))
 
     def scatter(chunk: TextChunk) -> Iterator[pa.RecordBatch]:
         rows = SuperKmers.of_texts(chunk, windowing)
