@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -152,17 +153,36 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.concatenate([values[:0], *parts])
 
 
+class Strings(NamedTuple):
+    """Spans of one buffer, which may overlap."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def joined(self, chosen: np.ndarray) -> np.ndarray:
+        return gather(self.data, self.starts[chosen], self.ends[chosen] - self.starts[chosen])
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
     return binary_array(gather(data, starts, ends - starts), offsets_of(ends - starts))
 
 
-def to_planes(numbers: np.ndarray) -> bytes:
+def factorize_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number spans with equal bytes alike, from 0. Only those with equal hashes are copied out."""
+    codes, _ = factorize(span_hashes(data, starts, ends))
+    suspects = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    codes[suspects] = len(codes) + factorize(substrings(data, starts[suspects], ends[suspects]))[0]
+    return (np.cumsum(np.bincount(codes) > 0) - 1)[codes]
+
+
+def to_planes(rows: Sequence[np.ndarray]) -> bytes:
     """Rows of 64-bit numbers in a form that compresses well.
 
     The first row becomes differences, which suits ids. Bytes of equal significance are put
     together, where the many zeros cost next to nothing.
     """
-    numbers = numbers.copy()
+    numbers = np.stack(rows, dtype=np.int64, casting="unsafe")
     numbers[0, 1:] = np.diff(numbers[0])
     return numbers.view(np.uint8).reshape(len(numbers), -1, 8).transpose(0, 2, 1).tobytes()
 

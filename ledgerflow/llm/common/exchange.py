@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import bytes_of, changes, from_planes, runs, to_planes
+from ledgerflow.llm.common.arrays import Strings, changes, from_planes, runs, to_planes
 from ledgerflow.llm.common.columns import shuffle_partitions
 from ledgerflow.llm.common.texts import TextChunk, map_chunks
 from ledgerflow.scaling.hot_keys import SAMPLE_SEED, sample_fraction
@@ -37,18 +37,17 @@ def bucket_count(spark: SparkSession, total_bytes: float) -> int:
 
 
 def pack(
-    buckets: np.ndarray, columns: Sequence[np.ndarray], strings: pa.Array | None = None
+    buckets: np.ndarray, columns: Sequence[np.ndarray], strings: Strings | None = None
 ) -> pa.RecordBatch:
     """One block per bucket, of records made of 64-bit ``columns`` and optionally a string."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, lengths = runs(changes(buckets[order]))
-    numbers = np.stack([column[order].astype(np.int64, copy=False) for column in columns])
     compress = zstandard.ZstdCompressor().compress
     packed, texts = [], []
     for start, stop in zip(starts, starts + lengths):
-        packed.append(compress(to_planes(numbers[:, start:stop])))
         members = order[start:stop]
-        texts.append(None if strings is None else compress(bytes_of(strings.take(members))[0]))
+        packed.append(compress(to_planes([column[members] for column in columns])))
+        texts.append(None if strings is None else compress(strings.joined(members)))
     return pa.record_batch(
         {
             "bucket": pa.array(buckets[order[starts]], pa.int32()),

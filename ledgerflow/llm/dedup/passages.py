@@ -101,13 +101,14 @@ def _count_windows(rows: SuperKmers, at_least: int = 2) -> _Counted:
     """Sort and count a bucket's windows, except where even their minimiser is too rare."""
     groups, _ = factorize(rows.keys())
     frequent = np.bincount(groups, rows.copies)[groups] >= at_least
-    rows, strings, copies = rows[frequent].without_copies()
+    rows, string, copies = rows[frequent].without_copies()
 
-    data, offsets = bytes_of(strings.dictionary)
+    distinct = rows[group_minimum(string, np.arange(len(rows)))]
+    data, offsets = bytes_of(substrings(*distinct.strings()))
     bounds = Tokens.read(data, rows.windowing).bounds
     word_numbers, _ = factorize(binary_array(data, bounds))
     order = sliding(word_numbers, rows.windowing.size, _sort_pairs)
-    first_words = np.searchsorted(bounds, offsets)[strings.indices.to_numpy()]
+    first_words = np.searchsorted(bounds, offsets)[string]
     _, ranks = np.unique(order[ranges(first_words, rows.windows)], return_inverse=True)
     occurrences = np.bincount(ranks, np.repeat(rows.copies, rows.windows)).astype(np.int64)
     first_doc_id = group_minimum(ranks, np.repeat(rows.doc_id, rows.windows))

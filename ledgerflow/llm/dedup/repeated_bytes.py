@@ -25,6 +25,7 @@ from ledgerflow.llm.common.arrays import (
     ranges,
     runs,
     slices,
+    substrings,
 )
 from ledgerflow.llm.dedup.suffix_array import suffix_arrays
 from ledgerflow.llm.dedup.superkmers import Spans, SuperKmers, Windowing
@@ -67,10 +68,9 @@ def _search(rows: SuperKmers) -> Iterator[Spans]:
     while len(rows):
         groups, _ = factorize(rows.keys())
         shared = np.bincount(groups, rows.doc_id > group_minimum(groups, rows.doc_id)[groups]) > 0
-        rows, strings, copies = rows[shared[groups]].without_copies()
+        rows, string, copies = rows[shared[groups]].without_copies()
         yield copies
 
-        string = strings.indices.to_numpy()
         distinct = rows[group_minimum(string, np.arange(len(rows)))]
         groups, _ = factorize(distinct.keys())
         group_size = np.bincount(groups)[groups]
@@ -96,7 +96,7 @@ def _first_documents(rows: SuperKmers, groups: np.ndarray) -> np.ndarray:
     for part in slices(np.diff(offsets_of(rows.lengths)[first_row]), SORTED_AT_ONCE):
         bounds = first_row[part.start : part.stop + 1]
         some = rows[bounds[0] : bounds[-1]]
-        data, offsets = bytes_of(some.strings())
+        data, offsets = bytes_of(substrings(*some.strings()))
         suffixes = suffix_arrays(data, offsets[bounds - bounds[0]])
 
         window_at = np.full(len(data), -1)

@@ -15,12 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 
 from ledgerflow.llm.common.arrays import (
     CACHE_ITEMS,
+    Strings,
     changes,
-    factorize,
+    factorize_spans,
     gather,
     gram_hashes,
     group_minimum,
@@ -29,7 +29,6 @@ from ledgerflow.llm.common.arrays import (
     runs,
     sliding,
     span_hashes,
-    substrings,
 )
 from ledgerflow.llm.common.texts import TextChunk
 
@@ -178,9 +177,9 @@ class SuperKmers:
     def columns(self) -> list[np.ndarray]:
         return [self.doc_id, self.start, self.windows, self.anchor, self.level, self.copies]
 
-    def strings(self) -> pa.Array:
+    def strings(self) -> Strings:
         position = self.tokens.byte_position
-        return substrings(self.tokens.data, position(self.at), position(self.at + self.lengths))
+        return Strings(self.tokens.data, position(self.at), position(self.at + self.lengths))
 
     def keys(self) -> np.ndarray:
         """The hash of each row's seed. Rows that hold equal windows have equal keys."""
@@ -212,22 +211,19 @@ class SuperKmers:
             level=rows.level + chosen[source],
         )
 
-    def without_copies(self) -> tuple[SuperKmers, pa.DictionaryArray, Spans]:
+    def without_copies(self) -> tuple[SuperKmers, np.ndarray, Spans]:
         """Settle the rows whose whole text also stands in a document with a smaller id.
 
-        Returns the other rows, their strings, and the spans of the settled rows. The first
-        remaining row of each text takes over the ``copies`` of all of them.
+        Returns the other rows, a number for each one's text, and the spans of the settled rows. The
+        first remaining row of each text takes over the ``copies`` of all of them.
         """
-        codes, distinct = factorize(self.strings())
+        codes = factorize_spans(*self.strings())
         stays = self.doc_id == group_minimum(codes, self.doc_id)[codes]
         rest, copied = self[stays], self[~stays]
         copies = np.zeros(len(rest), np.int64)
         copies[group_minimum(codes[stays], np.arange(len(rest)))] = np.bincount(codes, self.copies)
-        return (
-            replace(rest, copies=copies),
-            pa.DictionaryArray.from_arrays(codes[stays], distinct),
-            Spans(copied.doc_id, copied.start, copied.start + copied.lengths),
-        )
+        settled = Spans(copied.doc_id, copied.start, copied.start + copied.lengths)
+        return replace(rest, copies=copies), codes[stays], settled
 
     def later_windows(self, first_doc_id: np.ndarray) -> Spans:
         """The spans of the windows that an earlier document has too.

@@ -25,7 +25,7 @@ class WeightedSet(NamedTuple):
     weights: np.ndarray
 
     def packed(self) -> bytes:
-        return zstandard.compress(to_planes(np.stack(self)))
+        return zstandard.compress(to_planes(self))
 
     @staticmethod
     def unpacked(packed: bytes) -> WeightedSet:

@@ -64,16 +64,15 @@ def map_buckets(
     def scatter(chunk: TextChunk) -> Iterator[pa.RecordBatch]:
         rows = SuperKmers.of_texts(chunk, windowing)
         while len(rows):
-            rows, strings, copies = rows.without_copies()
+            rows, _, copies = rows.without_copies()
             copies = copies.merged()
             anywhere = np.full(len(copies.doc_id), rows.doc_id[0] % buckets)
             yield pack(anywhere, copies.columns())
 
             keys = rows.keys()
             crowded = (find_sorted(heavy.value, keys) >= 0) & rows.divisible()
-            leaving = strings.filter(~crowded).dictionary_decode()
-            yield pack(keys[~crowded] % buckets, rows[~crowded].columns(), leaving)
-            rows = rows[crowded].halved(crowded[crowded])
+            leaving, rows = rows[~crowded], rows[crowded].halved(crowded[crowded])
+            yield pack(keys[~crowded] % buckets, leaving.columns(), leaving.strings())
 
     def process(blocks: pa.Table) -> pa.Table:
         packed = blocks.filter(blocks["text"].is_valid())
