@@ -4,12 +4,17 @@ A corpus has about as many shingles or fragments as words, and as Spark rows the
 several times the text. So a task packs all records that it has for one bucket into one row, Spark
 shuffles those rows, and each bucket is unpacked and processed in memory. The number of buckets
 grows with the input; their size does not.
+
+With very many buckets a task would have only a record or two for each. The buckets are then laid out
+as a square and records make two hops, first to the right row and then along it, so that every task
+writes to only the square root of their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from math import ceil
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import Strings, changes, from_planes, runs, to_planes
+from ledgerflow.llm.common.arrays import Strings, changes, from_planes, mix, runs, to_planes
 from ledgerflow.llm.common.columns import shuffle_partitions
 from ledgerflow.llm.common.texts import TextChunk, map_chunks
 from ledgerflow.scaling.hot_keys import SAMPLE_SEED, sample_fraction
@@ -26,39 +31,63 @@ from ledgerflow.session import Setting
 
 # The unpacked size that a bucket should have. A task needs about eight times as much memory.
 BUCKET_BYTES = Setting("spark.ledgerflow.llm.bucketBytes", 24 << 20)
+# Records go straight to their bucket as long as there are no more buckets than this.
+DIRECT_BUCKETS = Setting("spark.ledgerflow.llm.directBuckets", 1 << 16)
 MAX_HEAVY_KEYS = 1 << 20
-BLOCKS = "bucket int, numbers binary, text binary"
+BLOCKS = "bucket int, width int, numbers binary, text binary"
 
 
-def bucket_count(spark: SparkSession, total_bytes: float) -> int:
-    """Enough buckets for records of this unpacked size, and equally many for every partition."""
-    partitions = shuffle_partitions(spark)
-    return partitions * max(1, ceil(total_bytes / BUCKET_BYTES.get(spark) / partitions))
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle into ``buckets`` buckets, which lie in rows of ``row_length``."""
 
+    buckets: int
+    row_length: int
 
-def pack(
-    buckets: np.ndarray, columns: Sequence[np.ndarray], strings: Strings | None = None
-) -> pa.RecordBatch:
-    """One block per bucket, of records made of 64-bit ``columns`` and optionally a string."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts, lengths = runs(changes(buckets[order]))
-    compress = zstandard.ZstdCompressor().compress
-    packed, texts = [], []
-    for start, stop in zip(starts, starts + lengths):
-        members = order[start:stop]
-        packed.append(compress(to_planes([column[members] for column in columns])))
-        texts.append(None if strings is None else compress(strings.joined(members)))
-    return pa.record_batch(
-        {
-            "bucket": pa.array(buckets[order[starts]], pa.int32()),
-            "numbers": pa.array(packed, pa.binary()),
-            "text": pa.array(texts, pa.binary()),
-        }
-    )
+    @staticmethod
+    def for_size(spark: SparkSession, total_bytes: float) -> Exchange:
+        """Enough buckets for records of this unpacked size, equally many for every partition."""
+        partitions = shuffle_partitions(spark)
+        buckets = partitions * max(1, ceil(total_bytes / BUCKET_BYTES.get(spark) / partitions))
+        return Exchange(buckets, isqrt(buckets) if buckets > DIRECT_BUCKETS.get(spark) else 1)
+
+    def pack(
+        self, keys: np.ndarray, columns: Sequence[np.ndarray], strings: Strings | None = None
+    ) -> pa.RecordBatch:
+        """Blocks of records made of 64-bit ``columns`` and optionally a string.
+
+        A record is bound for the bucket of its non-negative key, which should be a hash.
+        """
+        buckets = (keys % self.buckets).astype(np.int64)
+        if self.row_length == 1:
+            return _pack(buckets, columns, strings)
+        column = int(mix(np.array([columns[0].sum() + buckets.sum()]))[0]) % self.row_length
+        return _pack(buckets - buckets % self.row_length + column, [*columns, buckets], strings)
+
+    def deliver(self, blocks: DataFrame, repack: Repack | None = None) -> GroupedData:
+        """Group the rows made by :meth:`pack` by the buckets that their records are bound for.
+
+        Between two hops, the columns and text of the records with strings go to ``repack``, which
+        can combine those that have met there before it packs them for the exchange given.
+        """
+        last_hop = Exchange(self.buckets, 1)
+
+        def pass_on(arrived: pa.Table) -> pa.Table:
+            *columns, buckets = unpack_numbers(arrived, arrived["width"][0].as_py())
+            if arrived["text"].null_count:
+                return pa.table(last_hop.pack(buckets, columns))
+            return pa.Table.from_batches(repack(columns, unpack_text(arrived), last_hop))
+
+        if self.row_length > 1:
+            blocks = by_bucket(blocks, "width").applyInArrow(pass_on, BLOCKS)
+        return by_bucket(blocks)
+
+
+Repack = Callable[[Sequence[np.ndarray], np.ndarray, Exchange], Iterable[pa.RecordBatch]]
 
 
 def unpack_numbers(blocks: pa.Table, columns: int) -> np.ndarray:
-    """The records of all blocks, as one array row per column given to :func:`pack`."""
+    """The records of all blocks, as one array row per column that was packed."""
     decompress = zstandard.ZstdDecompressor().decompress
     parts = [from_planes(decompress(packed), columns) for packed in blocks["numbers"].to_pylist()]
     return np.hstack([np.zeros((columns, 0), np.int64), *parts])
@@ -70,10 +99,10 @@ def unpack_text(blocks: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(map(decompress, blocks["text"].to_pylist())), np.uint8)
 
 
-def by_bucket(rows: DataFrame) -> GroupedData:
+def by_bucket(rows: DataFrame, *also_by: str) -> GroupedData:
     """Group by ``bucket``, dealing buckets to partitions in turn, which is evener than a hash."""
     partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionById(partitions, "bucket").groupBy("bucket")
+    return rows.repartitionById(partitions, "bucket").groupBy("bucket", *also_by)
 
 
 def heavy_keys(
@@ -102,3 +131,24 @@ def heavy_keys(
     )
     keys = heaviest.toArrow()["key"].to_numpy().view(np.uint64)
     return texts.sparkSession.sparkContext.broadcast(np.sort(keys))
+
+
+def _pack(
+    buckets: np.ndarray, columns: Sequence[np.ndarray], strings: Strings | None
+) -> pa.RecordBatch:
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts, lengths = runs(changes(buckets[order]))
+    compress = zstandard.ZstdCompressor().compress
+    packed, texts = [], []
+    for start, stop in zip(starts, starts + lengths):
+        members = order[start:stop]
+        packed.append(compress(to_planes([column[members] for column in columns])))
+        texts.append(None if strings is None else compress(strings.joined(members)))
+    return pa.record_batch(
+        {
+            "bucket": pa.array(buckets[order[starts]], pa.int32()),
+            "width": pa.array([len(columns)] * len(starts), pa.int32()),
+            "numbers": pa.array(packed, pa.binary()),
+            "text": pa.array(texts, pa.binary()),
+        }
+    )

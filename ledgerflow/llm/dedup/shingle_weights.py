@@ -35,14 +35,7 @@ from ledgerflow.llm.common.arrays import (
     runs,
     span_hashes,
 )
-from ledgerflow.llm.common.exchange import (
-    BLOCKS,
-    bucket_count,
-    by_bucket,
-    heavy_keys,
-    pack,
-    unpack_numbers,
-)
+from ledgerflow.llm.common.exchange import BLOCKS, Exchange, by_bucket, heavy_keys, unpack_numbers
 from ledgerflow.llm.common.texts import TextChunk, map_chunks
 from ledgerflow.llm.dedup.weighted_minhash import WEIGHT_UNIT, BandedSampler, WeightedSet
 from ledgerflow.scaling.scratch import materialize
@@ -146,13 +139,13 @@ def signatures(census: Census, threshold: float, sampler: BandedSampler) -> Data
     A document is left out if the shingles that it shares with any other make up less than
     ``threshold`` of its weight, as it cannot be that similar to one. ``rarity`` is its mean IDF.
     """
-    buckets = bucket_count(census.texts.sparkSession, census.postings * POSTING_BYTES)
+    exchange = Exchange.for_size(census.texts.sparkSession, census.postings * POSTING_BYTES)
     corpus_rows = census.rows
     distinct = (
         census.documents.groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("home", "doc_id"), F.max("mass"))
         .toDF("digest", "doc_id", "home", "mass")
-        .select((F.col("home") % buckets).cast("int").alias("bucket"), "doc_id", "mass")
+        .select((F.col("home") % exchange.buckets).cast("int").alias("bucket"), "doc_id", "mass")
     )
 
     def sign(blocks: pa.Table, documents: pa.Table) -> pa.Table:
@@ -168,11 +161,11 @@ def signatures(census: Census, threshold: float, sampler: BandedSampler) -> Data
             }
         )
 
-    shared = _shared_shingles(census, buckets)
-    return by_bucket(shared).cogroup(by_bucket(distinct)).applyInArrow(sign, SIGNATURES)
+    shared = exchange.deliver(_shared_shingles(census, exchange))
+    return shared.cogroup(by_bucket(distinct)).applyInArrow(sign, SIGNATURES)
 
 
-def _shared_shingles(census: Census, buckets: int) -> DataFrame:
+def _shared_shingles(census: Census, exchange: Exchange) -> DataFrame:
     """Blocks of (doc_id, fingerprint, tf, df) with ``df > 1``, by the home of the document."""
     width, heavy, heavy_frequencies = census.width, census.heavy, census.heavy_frequencies
 
@@ -180,11 +173,11 @@ def _shared_shingles(census: Census, buckets: int) -> DataFrame:
         shingles = Shingles.of(chunk, width)
         doc_id = chunk.ids.to_numpy()[shingles.text]
         known = heavy_frequencies.value[find_sorted(heavy.value, shingles.hashes)]
-        bucket = (shingles.hashes >> FINGERPRINT_BITS).view(np.int64)
+        keys = (shingles.hashes >> FINGERPRINT_BITS).view(np.int64)
         # A heavy shingle needs no counting, so any bucket can pass it on.
-        bucket[known > 0] += _home(doc_id[known > 0])
+        keys[known > 0] += _home(doc_id[known > 0])
         fingerprint = shingles.hashes & (1 << FINGERPRINT_BITS) - 1
-        yield pack(bucket % buckets, [doc_id, fingerprint, shingles.counts, known])
+        yield exchange.pack(keys, [doc_id, fingerprint, shingles.counts, known])
 
     def answer(blocks: pa.Table) -> pa.Table:
         postings = unpack_numbers(blocks, 4)
@@ -192,9 +185,9 @@ def _shared_shingles(census: Census, buckets: int) -> DataFrame:
         codes, _ = factorize(fingerprint[frequency == 0])
         frequency[frequency == 0] = np.bincount(codes)[codes]
         shared = postings[:, frequency > 1]
-        return pa.table(pack(_home(shared[0]) % buckets, shared))
+        return pa.table(exchange.pack(_home(shared[0]), shared))
 
-    return by_bucket(map_chunks(census.texts, post, BLOCKS)).applyInArrow(answer, BLOCKS)
+    return exchange.deliver(map_chunks(census.texts, post, BLOCKS)).applyInArrow(answer, BLOCKS)
 
 
 def _weigh(

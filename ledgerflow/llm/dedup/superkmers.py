@@ -12,6 +12,7 @@ halvings the seed is the whole window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -158,7 +159,7 @@ class SuperKmers:
         return SuperKmers(windowing, tokens, at, *columns)
 
     @staticmethod
-    def restore(windowing: Windowing, columns: np.ndarray, text: np.ndarray) -> SuperKmers:
+    def restore(windowing: Windowing, columns: Sequence, text: np.ndarray) -> SuperKmers:
         """Rebuild a table from its :meth:`columns` and its :meth:`strings` laid end to end."""
         table = SuperKmers(windowing, Tokens.read(text, windowing), columns[0], *columns)
         return replace(table, at=offsets_of(table.lengths)[:-1])

@@ -7,7 +7,7 @@ the task that reads them, and a minimiser that is too frequent is replaced by lo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
@@ -16,18 +16,22 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import binary_array, find_sorted, offsets_of
+from ledgerflow.llm.common.arrays import binary_array, find_sorted, mix, offsets_of, owners, slices
 from ledgerflow.llm.common.exchange import (
     BLOCKS,
     BUCKET_BYTES,
-    bucket_count,
-    by_bucket,
+    Exchange,
     heavy_keys,
-    pack,
     unpack_numbers,
     unpack_text,
 )
-from ledgerflow.llm.common.texts import TextChunk, corpus_size, ids_and_bytes, map_chunks
+from ledgerflow.llm.common.texts import (
+    CHUNK_BYTES,
+    TextChunk,
+    corpus_size,
+    ids_and_bytes,
+    map_chunks,
+)
 from ledgerflow.llm.dedup.superkmers import Spans, SuperKmers, Windowing
 
 SPANS = "doc_id long, start long, end long"
@@ -47,8 +51,8 @@ def map_buckets(
     """Apply ``function`` to every bucket's super-k-mers, and to spans that are settled already."""
     spark, texts = docs.sparkSession, ids_and_bytes(docs).where(F.col("doc_id").isNotNull())
     total_bytes = corpus_size(texts)[1] * windowing.mean_tokens / windowing.mean_windows
-    buckets = bucket_count(spark, total_bytes)
-    heavy_bytes = max(total_bytes / buckets / 2, BUCKET_BYTES.get(spark) * MIN_HEAVY_SHARE)
+    exchange, bucket_bytes = Exchange.for_size(spark, total_bytes), BUCKET_BYTES.get(spark)
+    heavy_bytes = max(total_bytes / exchange.buckets / 2, bucket_bytes * MIN_HEAVY_SHARE)
     row_bytes = windowing.mean_tokens * (WORD_BYTES if windowing.of_words else 1)
 
     def keys_of_all_levels(chunk: TextChunk) -> Iterator[np.ndarray]:
@@ -62,17 +66,22 @@ def map_buckets(
     heavy = heavy_keys(texts, keys_of_all_levels, ceil(heavy_bytes / row_bytes))
 
     def scatter(chunk: TextChunk) -> Iterator[pa.RecordBatch]:
-        rows = SuperKmers.of_texts(chunk, windowing)
+        return send(SuperKmers.of_texts(chunk, windowing), exchange)
+
+    def resend(columns: Sequence, text: np.ndarray, hop: Exchange) -> Iterator[pa.RecordBatch]:
+        return send(SuperKmers.restore(windowing, columns, text), hop)
+
+    def send(rows: SuperKmers, hop: Exchange) -> Iterator[pa.RecordBatch]:
         while len(rows):
             rows, _, copies = rows.without_copies()
-            copies = copies.merged()
-            anywhere = np.full(len(copies.doc_id), rows.doc_id[0] % buckets)
-            yield pack(anywhere, copies.columns())
+            keys, copies = rows.keys(), copies.merged()
+            # Settled spans only pass through a bucket, and any will do.
+            anywhere = np.full(len(copies.doc_id), mix(rows.doc_id[:1]))
+            yield hop.pack(anywhere, copies.columns())
 
-            keys = rows.keys()
             crowded = (find_sorted(heavy.value, keys) >= 0) & rows.divisible()
             leaving, rows = rows[~crowded], rows[crowded].halved(crowded[crowded])
-            yield pack(keys[~crowded] % buckets, leaving.columns(), leaving.strings())
+            yield hop.pack(keys[~crowded], leaving.columns(), leaving.strings())
 
     def process(blocks: pa.Table) -> pa.Table:
         packed = blocks.filter(blocks["text"].is_valid())
@@ -80,7 +89,8 @@ def map_buckets(
         rows = SuperKmers.restore(windowing, unpack_numbers(packed, 6), unpack_text(packed))
         return function(rows, Spans(*unpack_numbers(settled, 3)))
 
-    return by_bucket(map_chunks(texts, scatter, BLOCKS)).applyInArrow(process, schema)
+    blocks = map_chunks(texts, scatter, BLOCKS, limit=bucket_bytes // 3)
+    return exchange.deliver(blocks, resend).applyInArrow(process, schema)
 
 
 def cut_repeats(
@@ -102,12 +112,12 @@ def cut_repeats(
         .groupBy("doc_id")
         .agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
     )
-    texts = map_chunks(ids_and_bytes(docs), _compress, "doc_id long, text binary")
+    texts = map_chunks(ids_and_bytes(docs), _compress, "doc_id long, size long, text binary")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                yield _cut_batch(batch.slice(start, 1024), windowing)
+            for part in slices(batch["size"].to_numpy(), CHUNK_BYTES // 2):
+                yield _cut_batch(batch[part], windowing)
 
     removed = F.zip_with("starts", "ends", lambda start, end: end - start)
     return (
@@ -127,16 +137,15 @@ def _compress(chunk: TextChunk) -> Iterator[pa.RecordBatch]:
     """Texts travel to their spans compressed, at well under the size that the shuffle reaches."""
     compress = zstandard.ZstdCompressor(level=1).compress
     texts = [compress(text) for text in binary_array(chunk.data, chunk.offsets).to_pylist()]
-    yield pa.record_batch({"doc_id": chunk.ids, "text": pa.array(texts, pa.binary())})
+    yield pa.record_batch({"doc_id": chunk.ids, "size": np.diff(chunk.offsets), "text": texts})
 
 
 def _cut_batch(batch: pa.RecordBatch, windowing: Windowing) -> pa.RecordBatch:
-    texts = list(map(zstandard.ZstdDecompressor().decompress, batch["text"].to_pylist()))
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    chunk = TextChunk(batch["doc_id"], data, offsets_of(np.array(list(map(len, texts)))))
+    data = unpack_text(batch)
+    chunk = TextChunk(batch["doc_id"], data, offsets_of(batch["size"].to_numpy()))
     packed = batch["spans"].flatten().to_numpy()
     counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
-    spans = Spans(np.repeat(np.arange(len(batch)), counts), packed >> 32, packed & 0xFFFFFFFF)
+    spans = Spans(owners(counts), packed >> 32, packed & 0xFFFFFFFF)
     row, start, end = spans.merged().columns()
 
     if windowing.of_words:
