@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
 
-# What the markup says about a line: it is outside the article, nothing, or it is inside.
+# What the markup says about a line: it is outside the article, nothing, or it is running text.
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
 # HTML elements that start a new block of text.
@@ -17,6 +17,8 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# The blocks that running text is written in.
+PROSE = frozenset("article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # HTML elements that have no content and no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # HTML elements whose content is not part of the running text.
@@ -159,8 +161,11 @@ class _Reader(HTMLParser):
 
     def _end_line(self) -> None:
         if line := " ".join("".join(self._parts).split()):
+            this_line = range(len(self.lines), len(self.lines) + 1)
             if self._only_links and any(map(str.isalnum, line)) and not self._marks["h1"]:
-                self.regions["links"].append(range(len(self.lines), len(self.lines) + 1))
+                self.regions["links"].append(this_line)
+            if self._blocks and self._blocks[-1] in PROSE:
+                self.regions["prose"].append(this_line)
             self.lines.append(line)
         self._parts, self._only_links = [], True
 
@@ -186,15 +191,18 @@ def _roles(lines: list[str], regions: dict[str, list[range]]) -> bytes:
         return [bool(depth and not out) for depth, out in zip(covered(regions[mark]), furniture)]
 
     if any(content := inside("article")):
-        role = ARTICLE
+        is_prose = covered(regions["prose"])
     else:
-        role, main = UNMARKED, inside("main")
+        is_prose, main = [0] * len(lines), inside("main")
         content = main if any(main) else [not out for out in furniture]
         content = [kept and not link for kept, link in zip(content, covered(regions["links"]))]
         headings = (at for at, line in enumerate(lines) if content[at] and _COMMENTS.fullmatch(line))
         end = next((at for at in headings if 3 * chars[at] > chars[-1]), len(lines))
         content[end:] = [False] * (len(lines) - end)
-    roles = bytearray(role if kept else FURNITURE for kept in content)
+    roles = bytearray(
+        (ARTICLE if prose else UNMARKED) if kept else FURNITURE
+        for kept, prose in zip(content, is_prose)
+    )
     # Some sites put the headline just above the article's element.
     above = content.index(True) - 1 if any(content) else -1
     if above >= 0 and inside("h1")[above] and not any(map(min, content, headline)):

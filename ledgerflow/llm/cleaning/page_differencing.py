@@ -11,10 +11,10 @@ handful of pages at a time, and the result does not depend on the cuts.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice, repeat
+from itertools import chain, compress, groupby, islice, repeat, starmap
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -28,10 +28,8 @@ from ledgerflow.llm.cleaning.line_alignment import aligned_lines
 from ledgerflow.llm.common.columns import shuffle_partitions
 from ledgerflow.scaling.ranking import top_n
 
-# A page is compared with this many others, chosen from as many on either side of it.
+# A page is compared with this many pages on either side of it, and as many nearest ones vote.
 NEIGHBOURS = 4
-# A line inside a marked article goes only if at least this many neighbours were asked, and all have it.
-ARTICLE_WITNESSES = 3
 # A neighbour that has this share of a page's text is another version of it, not a sign of a template.
 VERSION_SHARE = {ARTICLE: 0.5, UNMARKED: 0.9}
 # Pages are sorted by this many characters of host and path, which bounds the size of the cuts.
@@ -57,9 +55,10 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` and its length ``n_chars``.
 
     A line goes if most of the page's nearest neighbours have it in the same order. Differencing
-    cannot see what changes from page to page, such as adverts and comments, so the lines that the
-    markup places outside the article go as well, unless ``use_markup`` is off. Blocks are joined by
-    an empty line.
+    cannot see what changes from page to page, such as adverts and comments, and may hit a paragraph
+    that two articles share. So unless ``use_markup`` is off, the lines that the markup places outside
+    the article go as well, and its running text goes only if all eight neighbours have it. Blocks are
+    joined by an empty line.
 
     A null or empty page has an empty text. A page without a URL, or alone on its host, is cleaned by
     its markup only. Repeated rows and other versions of one article never delete each other's text.
@@ -174,19 +173,17 @@ def _nearest_first(page: _Page, near: list[_Page]) -> list[_Page]:
 
 
 def _own_text(page: _Page, near: Sequence[_Page]) -> str:
-    different = (other for other in near if other.lines and not _is_version(page, other))
-    witnesses = list(islice(different, NEIGHBOURS))
-    votes = [0] * len(page.lines)
-    for other in witnesses:
-        for index in aligned_lines(page.lines, other.lines):
-            votes[index] += 1
-    fatal = {
-        FURNITURE: 0,
-        UNMARKED: len(witnesses) // 2 + 1,
-        ARTICLE: max(len(witnesses), ARTICLE_WITNESSES),
-    }
-    judged = zip(page.lines, page.roles, votes)
-    return "\n\n".join(line for line, role, shared in judged if shared < fatal[role])
+    witnesses = (other for other in near if other.lines and not _is_version(page, other))
+    alignments = [aligned_lines(page.lines, other.lines) for other in witnesses]
+    nearest = alignments[:NEIGHBOURS]
+    votes, all_votes = Counter(chain(*nearest)), Counter(chain(*alignments))
+
+    def stays(index: int, role: int) -> bool:
+        if role == ARTICLE:
+            return all_votes[index] < 2 * NEIGHBOURS
+        return role == UNMARKED and 2 * votes[index] <= len(nearest)
+
+    return "\n\n".join(compress(page.lines, starmap(stays, enumerate(page.roles))))
 
 
 def _is_version(page: _Page, other: _Page) -> bool:
