@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import orders
 from ledgerflow.operators.change_audit import change_audit
 from ledgerflow.plans.audit_log import LogEntry, audited, failures_logged, log_rows
+from ledgerflow.scaling.concurrency import side_by_side
 from ledgerflow.scaling.scratch import materialize
 from ledgerflow.sources.folders import Written
 from ledgerflow.sources.warehouse import Revision, Warehouse
@@ -40,8 +41,11 @@ def merge_line_changes(
     """
     with audited(warehouse, "line changes") as entry:
         changes = warehouse.source("line_changes") if changes is None else changes
-        _ensure_priced_lines(warehouse)
-        keep_rejects(warehouse, orders.rejected_changes(changes))
+        side_by_side(
+            warehouse.spark,
+            lambda: _ensure_priced_lines(warehouse),
+            lambda: keep_rejects(warehouse, orders.rejected_changes(changes)),
+        )
         revision = warehouse.versioned(LINES_TABLE).revise("line-changes", load_id)
         if warehouse.table(APPLIED_TABLE).exists():
             applied = applied_changes(warehouse, revision)
@@ -125,8 +129,11 @@ def store_lines(
     touched: DataFrame,
 ) -> None:
     """Write the next version of the lines, with the changes and orders that it accounts for."""
-    warehouse.table(APPLIED_TABLE).append(applied, revision.load_id)
-    warehouse.table(TOUCHED_TABLE).append(touched, revision.load_id)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(APPLIED_TABLE).append(applied, revision.load_id),
+        lambda: warehouse.table(TOUCHED_TABLE).append(touched, revision.load_id),
+    )
     revision.store(lines)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import history
 from ledgerflow.plans import staff
+from ledgerflow.scaling.concurrency import side_by_side
 from ledgerflow.scaling.joins import lookup_join
 from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import (
@@ -72,8 +73,11 @@ class JobHistoryStream(MaintenanceStream):
             upd_row=F.count_if(applied & F.col("is_first") & ~was_applied),
             del_row=F.count_if(~applied & was_applied),
         )
-        self._standings.upsert(batch_id, history.standings_after(assessed.rows))
-        self.log_batch(batch_id, assessed)
+        side_by_side(
+            self.spark,
+            lambda: self._standings.upsert(batch_id, history.standings_after(assessed.rows)),
+            lambda: self.log_batch(batch_id, assessed),
+        )
 
     def result(self) -> DataFrame:
         return history.apply_assessed_changes(self._initial.read(), self._assessed.read())

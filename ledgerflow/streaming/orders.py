@@ -16,6 +16,7 @@ from ledgerflow.operators.orders import (
     valid_changes,
 )
 from ledgerflow.plans import orders as jobs
+from ledgerflow.scaling.concurrency import side_by_side
 from ledgerflow.scaling.hot_keys import find_hot_keys
 from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import (
@@ -72,7 +73,6 @@ class OrderTotalsStream(MaintenanceStream):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.receive(batch, batch_id, "line_id")
-        self._rejects.write(batch_id, rejected_changes(arrived.rows))
         deleted, existed = F.col("deleted"), F.col("existed")
         changed = self._lines.upsert(
             batch_id,
@@ -81,8 +81,12 @@ class OrderTotalsStream(MaintenanceStream):
             upd_row=F.count_if(~deleted & existed),
             del_row=F.count_if(deleted & existed),
         )
-        self._sums.add(batch_id, _amount_changes(changed.rows))
-        self.log_batch(batch_id, changed)
+        side_by_side(
+            self.spark,
+            lambda: self._sums.add(batch_id, _amount_changes(changed.rows)),
+            lambda: self._rejects.write(batch_id, rejected_changes(arrived.rows)),
+            lambda: self.log_batch(batch_id, changed),
+        )
 
     def result(self) -> DataFrame:
         amounts = self._sums.read().where(F.col("valued_lines") > 0).select("id", "amount")
