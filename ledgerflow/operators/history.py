@@ -55,8 +55,8 @@ def only_row(*columns: str) -> list[Column]:
 def standings(staff: DataFrame, handled: DataFrame | None = None) -> DataFrame:
     """What each employee's next change meets: the open version, and the changes accepted so far.
 
-    Of those, which are looked for in ``handled``, ``settled_seq`` is the last and ``latest_day`` the
-    latest date.
+    Of those, which are looked for in ``handled``, ``settled_seq`` is the last and ``latest_day``
+    the latest date.
     """
     if handled is None:
         handled = no_rows(staff.sparkSession, ASSESSED_JOB_CHANGE)

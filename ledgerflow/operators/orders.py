@@ -90,7 +90,7 @@ def last_changes(changes: DataFrame, *also_by: str) -> DataFrame:
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The valid changes with a higher ``seq`` than the one that ``applied`` holds for their line."""
+    """The valid changes whose ``seq`` is above the one that ``applied`` holds for their line."""
     marks = applied.select("line_id", F.col("seq").alias("applied_seq"))
     marked = lookup_join(valid_changes(changes), marks, ["line_id"], salt_by=["seq"])
     is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))

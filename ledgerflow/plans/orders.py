@@ -152,7 +152,9 @@ def _total_in_full(warehouse: Warehouse, load_id: str | None = None) -> int:
 
 def _store_amounts(warehouse: Warehouse, revision: Revision, amounts: DataFrame) -> Written:
     version = F.lit(len(warehouse.versioned(LINES_TABLE).loads()))
-    return revision.store(amounts.withColumn("lines_version", version), touched=F.count_if("touched"))
+    return revision.store(
+        amounts.withColumn("lines_version", version), touched=F.count_if("touched")
+    )
 
 
 def _merge(warehouse: Warehouse, revision: Revision, changes: DataFrame, entry: LogEntry) -> None:

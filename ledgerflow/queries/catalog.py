@@ -14,7 +14,10 @@ COPY_OWNER = "EMP_QA"
 
 
 def schema_report(
-    spark: SparkSession, data_dir: Sources, owner: str = catalog.MAIN_OWNER, table: str | None = None
+    spark: SparkSession,
+    data_dir: Sources,
+    owner: str = catalog.MAIN_OWNER,
+    table: str | None = None,
 ) -> DataFrame:
     """Status, columns and non-constraint indexes of an owner's tables, or of just one."""
     return catalog.schema_report(*read_tables(spark, data_dir, *CATALOG_TABLES), owner, table)

@@ -1,4 +1,4 @@
-"""One stored table taken through batch jobs and a stream in turn, with a report after each stage."""
+"""One stored table taken through batch jobs and a stream, with a report after each stage."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def staff_maintenance_cycle(spark: SparkSession, data_dir: Sources) -> DataFrame
 
 
 def order_maintenance_cycle(spark: SparkSession, data_dir: Sources) -> DataFrame:
-    """Lines, amounts and rejects after three overlapping batch runs and after a stream of the rest."""
+    """Lines, amounts and rejects after three overlapping batch runs and a stream of the rest."""
     warehouse = fresh_warehouse(spark, data_dir)
     changes, lines = warehouse.source("line_changes"), warehouse.versioned(orders.LINES_TABLE)
     reports = []

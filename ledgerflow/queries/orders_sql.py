@@ -35,7 +35,8 @@ def figures(since: str, until: str) -> str:
     known = f"loaded_at < TIMESTAMP '{until}'"
     earlier = f"SELECT seq FROM line_changes WHERE loaded_at < TIMESTAMP '{since}'"
     return f"""
-    SELECT (SELECT count(*) FROM ({_deciding(known)}) WHERE seq NOT IN ({earlier})) AS changed_lines,
+    SELECT (SELECT count(*) FROM ({_deciding(known)}) WHERE seq NOT IN ({earlier}))
+           AS changed_lines,
            (SELECT count(*) FROM ({_CHANGES}) WHERE {known} AND NOT valid) AS rejects,
            (SELECT count(*) FROM ({final_lines(known)})) AS n_lines,
            (SELECT sum(amount) FROM ({_amounts(final_lines(known))})) AS total_amount

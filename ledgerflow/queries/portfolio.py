@@ -158,6 +158,8 @@ def balance_quantiles_approx(spark: SparkSession, data_dir: Sources) -> DataFram
     return estimates.balance_quantiles(_balances(spark, data_dir))
 
 
-def client_segments(spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END) -> DataFrame:
+def client_segments(
+    spark: SparkSession, data_dir: Sources, report_date: date = YEAR_END
+) -> DataFrame:
     """Five client segments by the size and mix of their balances."""
     return models.client_segments(_balances(spark, data_dir), report_date)

@@ -115,7 +115,9 @@ def split_rejects(spark: SparkSession, data_dir: Sources) -> DataFrame:
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
 
 
-def staff_as_of(spark: SparkSession, data_dir: Sources, day: date = date(2023, 12, 31)) -> DataFrame:
+def staff_as_of(
+    spark: SparkSession, data_dir: Sources, day: date = date(2023, 12, 31)
+) -> DataFrame:
     """The staff list of a past day."""
     return history_analysis.staff_as_of(_staff(spark, data_dir), day)
 

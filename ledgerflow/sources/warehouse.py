@@ -195,7 +195,7 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(name), OUTPUTS[name], lambda: self.source(name))
 
     def as_sources(self) -> Sources:
-        """The sources, with staff and order lines as the jobs last left them. Any report reads it."""
+        """Sources for any report, with the staff and order lines as the jobs last left them."""
         updated = {name: self.versioned(name).current_folder() for name in UPDATED_SOURCES}
         return {name: updated.get(name) or table_path(self.data_dir, name) for name in SOURCES}
 

@@ -88,8 +88,8 @@ class MaintenanceStream(StreamJob):
     """A stream that takes over one of the tables that batch jobs update, and can hand it back.
 
     Its state and checkpoint belong to the version of the table that it started from. Once the table
-    has a newer one, by :meth:`publish` or by a batch job, the next stream starts from that and reads
-    its landing folder again, skipping the changes that the table reflects already.
+    has a newer one, by :meth:`publish` or by a batch job, the next stream starts from that and
+    reads its landing folder again, skipping the changes that the table reflects already.
     """
 
     table: ClassVar[str]

@@ -42,8 +42,9 @@ class JobHistoryStream(MaintenanceStream):
 
     Each employee's standing is kept, so changes that follow on are simply appended. A late change
     takes its place by ``seq`` and can alter the outcome of those after it. Every change therefore
-    remembers the standing that it met, and only the changes from the late one on are assessed again.
-    A batch logs the versions that it adds and withdraws, and the employees whose job it changes.
+    remembers the standing that it met, and only the changes from the late one on are assessed
+    again. A batch logs the versions that it adds and withdraws, and the employees whose job it
+    changes.
     """
 
     name = "job_history"

@@ -31,7 +31,7 @@ def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
 def replay_source(
     job: StreamJob, deliveries: int = DELIVERIES, rows: DataFrame | None = None
 ) -> DataFrame:
-    """Land ``rows``, by default the job's source table, in order of arrival; return the job's table.
+    """Land ``rows``, by default the job's source, in order of arrival and return the job's table.
 
     The job catches up after each delivery and stops, then resumes from its checkpoint for the next.
     Later files can be landed in the same folder, ``job.path("landing")``.

@@ -37,6 +37,19 @@ def test_a_stream_catches_up_and_stops(warehouse_of, tmp_path):
     assert_rows(PricedChangesStream(warehouse).result(), [(7, 1, 1, 10, 3, 50, 15)])
 
 
+def test_a_report_sees_what_a_job_and_a_published_stream_have_done(spark, warehouse_of, tmp_path):
+    staff = [{"empno": 1, "job": "PRESIDENT", "sal": 5000}, {"empno": 2, "job": "A", "sal": 800}]
+    where, landing = locations(warehouse_of(emp=staff)), ["--landing", str(tmp_path / "landing")]
+    write_file(tmp_path / "landing" / "0.parquet", "job_changes", [(1, 2, "B", "2025-01-01")])
+    assert main(["job", "index-salaries", *where, "--job", "PRESIDENT"]) == 0
+    assert main(["stream", "job-history", *where, *landing, "--publish"]) == 0
+    assert main(["stream", "change-audit", *where, *landing, "--publish"]) == 1
+
+    assert main(["report", "benchmark_salary", *where, "--output", str(tmp_path / "out")]) == 0
+    salaries = spark.read.parquet(str(tmp_path / "out")).select("job", "sal")
+    assert_rows(salaries, [("PRESIDENT", 5000), ("B", 1000)])
+
+
 def test_a_report_is_previewed_or_written(spark, warehouse_of, tmp_path, capsys):
     warehouse = warehouse_of(all_objects=[("HR", "T", "TABLE"), ("HR", "U", "TABLE")])
     command = ["report", "schema_report", "--data", warehouse.data_dir, "--owner", "HR"]

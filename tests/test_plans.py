@@ -225,7 +225,9 @@ def test_failed_calls_are_logged_while_the_others_are_delivered(warehouse_of):
     warehouse = warehouse_of(
         emp=[{"empno": 1, "job": "A"}, *[{"empno": 2, "job": 'B "x"\n'}] * 2],
         job_changes=[(1, 1, "A"), (2, 2, 'B "x"\n'), (3, None, "A"), (4, None, "A")],
-        all_tab_columns=[("EMP_SH", "T", "C", "DATE", 7, 1), ("EMP_SH", "wide", "C" * 96, "DATE", 7)],
+        all_tab_columns=[
+            ("EMP_SH", "T", "C", "DATE", 7, 1), ("EMP_SH", "wide", "C" * 96, "DATE", 7)
+        ],
     )
     inquiries.look_up_staff(warehouse)
     inquiries.report_schemas(warehouse)
@@ -288,7 +290,9 @@ def test_a_later_run_rejects_what_an_earlier_one_has_overtaken(warehouse_of):
 
     merge((2, 1, "C", EARLIER), (3, 1, "C", MONTH_END))
     warehouse = merge((1, 1, "B", EARLIER), (4, 1, "D", FRIDAY))
-    assert_rows(warehouse.versioned("emp").read().select("job", "date_end"), [("A", EARLIER), ("C",)])
+    assert_rows(
+        warehouse.versioned("emp").read().select("job", "date_end"), [("A", EARLIER), ("C",)]
+    )
     rejects = warehouse.table("job_change_rejects").read().select("seq", "reason")
     assert_rows(rejects, [(1, "out_of_order"), (4, "backdated")])
 

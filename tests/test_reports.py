@@ -6,7 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ledgerflow.queries import catalog_sql, cycles_sql, debt_sql, orders_sql, portfolio_sql, staff_sql
+from ledgerflow.queries import (
+    catalog_sql,
+    cycles_sql,
+    debt_sql,
+    orders_sql,
+    portfolio_sql,
+    staff_sql,
+)
 from ledgerflow.queries.registry import REPORTS
 from ledgerflow.sources.tables import read_table
 from tests.helpers import AS_AT_SCALE, assert_matches_sql, run_sql, write_sources

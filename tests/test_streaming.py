@@ -108,7 +108,9 @@ def test_only_the_job_changes_from_a_late_one_on_are_assessed_again(spark, wareh
     assessed = spark.read.parquet(job.path("assessed/changes")).select("batch", "seq")
     assert_rows(assessed, [(0, 1), (0, 2), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5), (3, 6)])
     days = [None, *(date(2025, month, 1) for month in range(1, 7)), None]
-    assert_rows(job.result().select("job", "date_start", "date_end"), zip("ABCDEFG", days, days[1:]))
+    assert_rows(
+        job.result().select("job", "date_start", "date_end"), zip("ABCDEFG", days, days[1:])
+    )
 
 
 def test_batch_runs_and_the_stream_take_turns_on_the_staff(warehouse_of):

@@ -193,7 +193,7 @@ example(
     "debtor_name_variants",
     emp_debitor=[
         ("acme ltd", "R", 1),
-        (" ACME \tLtd", "R", 2),
+        (" ACME\u00a0\tLtd", "R", 2),
         ("Acme Ltd", "W", 4),
         ("Acme Ltd", "W", 4),
         ("b", "W", 1),
@@ -202,7 +202,7 @@ example(
     ],
     expected=[
         ("acme ltd", "acme ltd", "Acme Ltd", 3, 3),
-        (" ACME \tLtd", "acme ltd", "Acme Ltd", 3, 3),
+        (" ACME\u00a0\tLtd", "acme ltd", "Acme Ltd", 3, 3),
         ("Acme Ltd", "acme ltd", "Acme Ltd", 3, 3),
         ("b", "b", "B", 2, None),
         ("B", "b", "B", 2, None),
@@ -257,7 +257,10 @@ example(
     "top_clients_rank_moves",
     emp_data_client=[
         *((client, 1, NOVEMBER, ASSETS, 5) for client in (1, 2, 3, 4)),
-        *((client, 1, YEAR_END, ASSETS, c_summ) for client, c_summ in [(1, 8), (2, 9), (3, 7), (5, 7)]),
+        *(
+            (client, 1, YEAR_END, ASSETS, c_summ)
+            for client, c_summ in [(1, 8), (2, 9), (3, 7), (5, 7)]
+        ),
         (6, None, YEAR_END, ASSETS, 99),
     ],
     expected=[
@@ -499,7 +502,9 @@ example(
         (2, "U", None, None, None, None, None, "2025-11-01T10:59", "2025-11-02T10:59:00.000001"),
         (3, "D", 1, None, None, None, "kim", "2025-11-01T11:00", "2025-11-01T11:00"),
     ],
-    expected=[("2025-11-01T10:00", None, 1, 0, 0, 1, 1), ("2025-11-01T11:00", "kim", 0, 0, 1, 0, 0)],
+    expected=[
+        ("2025-11-01T10:00", None, 1, 0, 0, 1, 1), ("2025-11-01T11:00", "kim", 0, 0, 1, 0, 0)
+    ],
 )
 example(
     "index_coverage",
@@ -510,7 +515,9 @@ example(
         ("hr", "IX", "INDEX", None, None, "YES"),
     ],
     all_tab_columns=[("HR", "T", "A"), ("HR", "T", "B")],
-    all_ind_columns=[("HR", "T", "PK", "A", 1), ("HR", "T", "IX", "A", 1), ("HR", "T", "IX", None, 2)],
+    all_ind_columns=[
+        ("HR", "T", "PK", "A", 1), ("HR", "T", "IX", "A", 1), ("HR", "T", "IX", None, 2)
+    ],
     expected=[("HR", "T", 2, 2, 1, 1), ("hr", "T", 0, 0, 0, 0)],
 )
 example(
