@@ -14,6 +14,8 @@ STATE_DEFAULTS = {
     # Otherwise the store of every partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A query that stops once it has caught up should not hold on to memory that later jobs need.
+CATCH_UP_DEFAULTS = {**STATE_DEFAULTS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 _starting = Lock()
 
@@ -38,11 +40,11 @@ def start_query(
         .foreachBatch(apply_batch)
         .trigger(**trigger)
     )
-    conf = stream.sparkSession.conf
+    conf, defaults = stream.sparkSession.conf, STATE_DEFAULTS if every else CATCH_UP_DEFAULTS
     with _starting:
-        unset = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
+        unset = [key for key in defaults if conf.get(key, None) is None]
         for key in unset:
-            conf.set(key, STATE_DEFAULTS[key])
+            conf.set(key, defaults[key])
         try:
             return writer.start()
         finally:
