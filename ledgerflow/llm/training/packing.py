@@ -8,7 +8,8 @@ one pass per partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -73,7 +74,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     within = F.col("number") - F.col("first_number")
     # The plan has O(capacity * log(capacity)) rows.
     placed = (
-        _number_within_length(stored)
+        _number_within_length(stored, histogram)
         .join(F.broadcast(plan), "length")
         .where((within >= 0) & (within < F.col("pieces")))
     )
@@ -99,12 +100,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _number_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in blocks, as one length can hold most of them."""
-    bits = (4 * shuffle_partitions(pieces.sparkSession)).bit_length()
-    blocked = pieces.withColumn("block", F.shiftright("identity", 64 - bits))
+def _number_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A common length is cut into blocks for that."""
+    block_rows = sum(histogram.values()) // (4 * shuffle_partitions(pieces.sparkSession)) + 1
+    lengths = range(max(histogram, default=0) + 1)
+    bits = [(histogram.get(length, 0) // block_rows).bit_length() for length in lengths]
+    shift = 63 - F.from_json(F.lit(json.dumps(bits)), "array<int>")[F.col("length")]
+    blocked = pieces.withColumn("block", F.call_function("shiftright", F.col("identity"), shift))
+
     through = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
     blocks = blocked.groupBy("length", "block").count()
     blocks = blocks.select("length", "block", (through - F.col("count")).alias("earlier"))
     in_block = F.row_number().over(Window.partitionBy("length", "block").orderBy("identity")) - 1
-    return blocked.join(blocks, ["length", "block"]).withColumn("number", in_block + F.col("earlier"))
+    # There are at most two blocks per length and sixteen more per partition.
+    numbered = blocked.join(F.broadcast(blocks), ["length", "block"])
+    return numbered.withColumn("number", in_block + F.col("earlier"))
