@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.logic import record
 from ledgerflow.llm.common.columns import unpack_row, whole_row, with_value
-from ledgerflow.llm.common.texts import WORD, text_or_empty, words_of
+from ledgerflow.llm.common.texts import text_or_empty, words_of
 from ledgerflow.scaling.scratch import materialize
 
 MIN_WORDS = 20
@@ -47,12 +48,15 @@ class QualityModel:
         """Nats per n-gram; zero for a text without words."""
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<long>")
 
-        def mean(buckets: Column) -> Column:
-            zero = F.lit(0).cast("long")
-            total = F.aggregate(buckets, zero, lambda sum_, bucket: sum_ + weights[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1)) / WEIGHT_UNIT
+        def mean(terms: Column) -> Column:
+            def weigh(term: Column, index: Column) -> Column:
+                single, pair = ngram_buckets(term, F.get(terms, index + 1), len(self.weights))
+                return weights[single] + weights[pair]
 
-        return with_value(ngram_buckets(text, len(self.weights)), mean)
+            total = F.aggregate(F.transform(terms, weigh), F.lit(0).cast("long"), lambda a, b: a + b)
+            return total / F.greatest(2 * F.size(terms), F.lit(1)) / WEIGHT_UNIT
+
+        return with_value(terms_of(text), mean)
 
 
 def fit_quality_model(
@@ -77,11 +81,14 @@ def fit_quality_model(
         .limit(max_trusted)
         .withColumn("trusted", F.lit(True))
     )
-    ngrams = F.explode(ngram_buckets(text_or_empty(), buckets)).alias("bucket")
+    following = F.slice("terms", 2, F.size("terms")).alias("following")
+    ngrams = F.array(*ngram_buckets(F.col("terms"), F.col("following"), buckets))
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id", "left")
-        .select("trusted", ngrams)
+        .select("trusted", terms_of(text_or_empty()).alias("terms"))
+        .select("trusted", F.inline(F.arrays_zip("terms", following)))
+        .select("trusted", F.explode(ngrams).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
     )
@@ -111,15 +118,14 @@ def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unpack_row(docs.select(whole_row(), _verdict(model)).where("kept"))
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every term, then that of every pair of adjacent terms."""
+def terms_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
 
-    def of_hashes(hashes: Column) -> Column:
-        pairs = _adjacent(hashes, lambda first, second: F.pmod(F.hash(first, second), buckets))
-        return F.concat(F.transform(hashes, lambda term: F.pmod(term, buckets)), pairs)
 
-    terms = F.regexp_extract_all(text, F.lit(TERM), 0)
-    return with_value(F.transform(terms, lambda term: F.hash(term)), of_hashes)
+def ngram_buckets(term: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a term and of its pair with the next. The last one is paired with the end."""
+    pair = F.hash(term, F.coalesce(following, F.lit("")))
+    return F.pmod(F.hash(term), buckets), F.pmod(pair, buckets)
 
 
 def _verdict(model: QualityModel) -> Column:
@@ -156,7 +162,8 @@ def _count_symbols(text: Column) -> Column:
 
 
 def _repeated_lines(text: Column) -> Column:
-    return _count_repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+    blanks = F.lit(whitespace)
+    return _count_repeats(F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, blanks) != ""))
 
 
 def _count_repeats(values: Column) -> Column:
@@ -165,10 +172,11 @@ def _count_repeats(values: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Window hashes rule most texts out; in the others the windows themselves are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+        spelt = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return record(words=spelt, start=start)
 
     def starts_of_equal(windows: Column) -> Column:
         def both(one: Column, other: Column) -> Column:
@@ -182,15 +190,23 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(steps, last, lambda total, step: total + step)
 
     width = F.lit(REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    spelt = F.transform(starts, lambda at: record(words=F.concat_ws(" ", window(at)), start=at))
+    in_order = F.sort_array(F.transform(starts, window))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(_count_repeats(hashes) == 0, 0)
-        .otherwise(with_value(with_value(F.sort_array(spelt), starts_of_equal), covered))
+        .when(_count_repeats(_window_hashes(words)) == 0, 0)
+        .otherwise(with_value(with_value(in_order, starts_of_equal), covered))
     )
 
 
+def _window_hashes(parts: Column, covered: int = 1) -> Column:
+    """A hash of the window at every word, from ``parts`` that each cover its first few words."""
+    step = min(covered, REPEAT_WINDOW - covered)
+    if not step:
+        return parts
+    longer = F.transform(parts, lambda part, index: F.xxhash64(part, F.get(parts, index + step)))
+    return with_value(longer, lambda bound: _window_hashes(bound, covered + step))
+
+
 def _adjacent(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """``combine`` of every value and the next one."""
     count = F.greatest(F.size(values) - 1, F.lit(0))
