@@ -7,8 +7,8 @@ is an exact heuristic, and hands it on to one subset while the others draw value
 search takes the set with the highest value from its agenda and so emits the samples in order.
 
 The way down from a prefix always follows the subset that inherits the value, which is a random path.
-All that branches off that path stays one entry of the agenda, and is taken apart only as far as the
-search comes back to it.
+All that branches off that path stays one entry of the agenda. When the search comes back to it, it
+is split at the one place where its best member branches off.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from itertools import count
-from math import exp, expm1, inf, log, log1p
+from math import exp, expm1, inf, log, log1p, nextafter
 from random import Random
 from typing import NamedTuple
 
@@ -37,27 +37,26 @@ class _Prefix(NamedTuple):
 
     edges: np.ndarray
     position: int
-    log_probability: float
-
-    @property
-    def log_mass(self) -> float:
-        return self.log_probability
+    log_mass: float
 
 
 class _Detours(NamedTuple):
-    """All segmentations that leave an emitted ``path`` at edge ``depth`` or later."""
+    """All segmentations that leave an emitted ``path`` at one of its edges ``start`` to ``stop``."""
 
     path: np.ndarray
-    # For every depth, the log probability of following the path from there to its end.
-    to_end: np.ndarray
-    depth: int
-    position: int
-    log_probability: float
+    # For every depth, minus the log probability of following the path up to there.
+    cost: np.ndarray
+    start: int
+    stop: int
+
+    @property
+    def share(self) -> float:
+        """The probability of such a detour, given that the path was followed up to ``start``."""
+        return -expm1(self.cost[self.start] - self.cost[self.stop])
 
     @property
     def log_mass(self) -> float:
-        staying = self.to_end[self.depth]
-        return self.log_probability + log(-expm1(staying)) if staying < 0 else -inf
+        return log(self.share) - self.cost[self.start] if self.share else -inf
 
 
 def top_segmentations(
@@ -68,19 +67,18 @@ def top_segmentations(
     ``random_paths`` are independent results of :meth:`Lattice.random_paths`. Each way down uses one
     of them from the next word boundary on.
     """
-    agenda = _Agenda(Random(seed))
-    agenda.add_below(inf, _Prefix(np.zeros(0, np.int32), int(lattice.offsets[text]), 0.0))
-    end, found = lattice.offsets[text + 1], []
+    begin, end = lattice.offsets[text : text + 2].tolist()
+    agenda, found = _Agenda(Random(seed)), []
+    agenda.add_below(inf, _Prefix(np.zeros(0, np.int32), begin, 0.0))
     while agenda.entries and len(found) < len(random_paths):
         value, entry = agenda.pop()
         if isinstance(entry, _Detours):
-            agenda.add_sharing(value, _branch(lattice, entry))
-            continue
+            entry = _best_detour(lattice, begin, entry, value, agenda)
         path = _complete(lattice, entry, end, random_paths[len(found)], agenda.random)
-        to_end = np.zeros(len(path) + 1)
-        np.cumsum(lattice.log_probability[path[::-1]], out=to_end[:-1][::-1])
-        found.append((path, float(to_end[0])))
-        agenda.add_below(value, _Detours(path, to_end, len(entry.edges), *entry[1:]))
+        cost = np.zeros(len(path) + 1)
+        np.cumsum(-lattice.log_probability.take(path), out=cost[1:])
+        found.append((path, 0.0 - cost[-1]))
+        agenda.add_below(value, _Detours(path, cost, len(entry.edges), len(path)))
     first_left_out = agenda.pop()[0] if agenda.entries else -inf
     return [Sample(path, score, _log_exceeding(score, first_left_out)) for path, score in found]
 
@@ -99,25 +97,14 @@ class _Agenda:
 
     def add_below(self, bound: float, entry: _Prefix | _Detours) -> None:
         """Add a set, unless it is empty, with a Gumbel value truncated at ``bound``."""
-        if entry.log_mass > -inf:
-            value = self._perturbed(entry)
-            self._push(min(value, bound) - log1p(exp(-abs(value - bound))), entry)
-
-    def add_sharing(self, value: float, subsets: list[_Prefix | _Detours]) -> None:
-        """Add the parts of a set whose highest value is known."""
-        heir = max(subsets, key=self._perturbed)
-        self._push(value, heir)
-        for subset in subsets:
-            if subset is not heir:
-                self.add_below(value, subset)
-
-    def _perturbed(self, entry: _Prefix | _Detours) -> float:
+        if (value := self.perturbed(entry)) > -inf:
+            truncated = min(value, bound) - log1p(exp(-abs(value - bound)))
+            heapq.heappush(self.entries, (-truncated, next(self._order), entry))
+
+    def perturbed(self, entry: _Prefix | _Detours) -> float:
         uniform = (self.random.getrandbits(52) + 0.5) / 2**52
         return entry.log_mass - log(-log(uniform))
 
-    def _push(self, value: float, entry: _Prefix | _Detours) -> None:
-        heapq.heappush(self.entries, (-value, next(self._order), entry))
-
 
 def _complete(
     lattice: Lattice, prefix: _Prefix, end: int, path: tuple[np.ndarray, np.ndarray], random: Random
@@ -132,20 +119,27 @@ def _complete(
     return np.concatenate([prefix.edges, np.array(rest_of_word, np.int32), later_words])
 
 
-def _branch(lattice: Lattice, detours: _Detours) -> list[_Prefix | _Detours]:
-    """Those that leave the path right here, by the edge that they take, and those that leave later."""
-    path, depth = detours.path, detours.depth
-    subsets = []
-    for edge in lattice.edges_at(detours.position):
-        position = detours.position + int(lattice.length[edge])
-        log_probability = detours.log_probability + float(lattice.log_probability[edge])
-        if edge == path[depth]:
-            subsets.append(_Detours(path, detours.to_end, depth + 1, position, log_probability))
-        else:
-            edges = path[: depth + 1].copy()
-            edges[depth] = edge
-            subsets.append(_Prefix(edges, position, log_probability))
-    return subsets
+def _best_detour(
+    lattice: Lattice, begin: int, detours: _Detours, value: float, agenda: _Agenda
+) -> _Prefix:
+    """The prefix that inherits the ``value`` of ``detours``. The rest go back on the agenda."""
+    path, cost, start, stop = detours
+    drawn = cost[start] - log1p(-agenda.random.random() * detours.share)
+    depth = int(cost.searchsorted(min(drawn, nextafter(cost[stop], 0)), "right")) - 1
+    position = begin + int(lattice.length[path[:depth]].sum())
+    turns = [
+        _Prefix(
+            np.concatenate([path[:depth], [edge]], dtype=np.int32),
+            position + int(lattice.length[edge]),
+            lattice.log_probability[edge] - cost[depth],
+        )
+        for edge in lattice.edges_at(position)
+        if edge != path[depth]
+    ]
+    *others, heir = sorted(turns, key=agenda.perturbed)
+    for rest in (detours._replace(stop=depth), *others, detours._replace(start=depth + 1)):
+        agenda.add_below(value, rest)
+    return heir
 
 
 def _log_exceeding(location: float, threshold: float) -> float:

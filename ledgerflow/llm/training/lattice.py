@@ -16,12 +16,14 @@ from ledgerflow.llm.common.arrays import (
     factorize,
     mix,
     offsets_of,
+    owners,
     ranges,
     slices,
 )
 from ledgerflow.llm.training.piece_vocabulary import PieceVocabulary
 
-WALKED_AT_ONCE = 1 << 18
+# Words are handled in slices of this many bytes, whose arrays stay in the processor's cache.
+WALKED_AT_ONCE = 1 << 16
 
 
 class Lattice:
@@ -55,7 +57,14 @@ class Lattice:
             free[at] -= 1
         self.length = vocabulary.lengths.astype(np.int16)[self.piece]
         self.log_probability = (alpha * vocabulary.log_probabilities)[self.piece]
-        self._normalise(bounds, degree)
+        self._cumulative = np.empty_like(self.log_probability)
+        for part in slices(np.diff(bounds), WALKED_AT_ONCE):
+            nodes = slice(bounds[part.start], bounds[part.stop] + 1)
+            edges = slice(*self._first_edge[nodes][[0, -1]])
+            first_edge, scores = self._first_edge[nodes] - edges.start, self.log_probability[edges]
+            words = bounds[part.start : part.stop + 1] - nodes.start
+            _normalise(scores, self.length[edges], first_edge, words)
+            self._cumulative[edges] = _running_sums(np.exp(scores), first_edge)
 
     def edges_at(self, position: int) -> range:
         node = position + self._shift[self.word_starts.searchsorted(position, "right") - 1]
@@ -93,28 +102,33 @@ class Lattice:
         positions = np.flatnonzero(taken >= 0)
         return positions, taken[positions]
 
-    def _normalise(self, bounds: np.ndarray, degree: np.ndarray) -> None:
-        """Turn scores into probabilities of edges, going from the ends of the words backwards."""
-        to_end = np.zeros(len(degree) + 1)
-        nodes, starts = bounds[1:] - 1, bounds[:-1]
-        while len(nodes):
-            counts = degree[nodes]
-            first, edges = offsets_of(counts)[:-1], ranges(self._first_edge[nodes], counts)
-            through = self.log_probability[edges]
-            through += to_end[np.repeat(nodes, counts) + self.length[edges]]
-            best = np.maximum.reduceat(through, first)
-            through -= np.repeat(best, counts)
-            total = np.log(np.add.reduceat(np.exp(through), first))
-            self.log_probability[edges] = through - np.repeat(total, counts)
-            # The start of a word is also the end of the one before it, and so stays at zero.
-            inner = np.flatnonzero(nodes > starts)
-            to_end[nodes[inner]] = (best + total)[inner]
-            nodes, starts = nodes[inner] - 1, starts[inner]
-
-        self._cumulative = np.exp(self.log_probability)
-        edges, last = self._first_edge[:-1] + 1, self._first_edge[1:] - 1
-        while (inner := edges < last).any():
-            edges, last = edges[inner], last[inner]
-            self._cumulative[edges] += self._cumulative[edges - 1]
-            edges += 1
-        self._cumulative[self._first_edge[1:] - 1] = 1.0
+
+def _normalise(
+    scores: np.ndarray, lengths: np.ndarray, first_edge: np.ndarray, words: np.ndarray
+) -> None:
+    """Turn edge scores into log probabilities, in place, from the ends of the words backwards."""
+    degree, to_end = np.diff(first_edge), np.zeros(len(first_edge))
+    nodes, starts = words[1:] - 1, words[:-1]
+    while len(nodes):
+        node, edges = owners(degree[nodes]), ranges(first_edge[nodes], degree[nodes])
+        through = scores[edges] + to_end[nodes[node] + lengths[edges]]
+        best = np.full(len(nodes), -np.inf)
+        np.maximum.at(best, node, through)
+        through -= best[node]
+        total = np.log(np.bincount(node, np.exp(through)))
+        scores[edges] = through - total[node]
+        # The start of a word is also the end of the one before it, and so stays at zero.
+        inner = np.flatnonzero(nodes > starts)
+        to_end[nodes[inner]] = (best + total)[inner]
+        nodes, starts = nodes[inner] - 1, starts[inner]
+
+
+def _running_sums(probabilities: np.ndarray, first_edge: np.ndarray) -> np.ndarray:
+    """Add up the probabilities within each node, ending at exactly one."""
+    edges, last = first_edge[:-1] + 1, first_edge[1:] - 1
+    while len(inner := np.flatnonzero(edges < last)):
+        edges, last = edges[inner], last[inner]
+        probabilities[edges] += probabilities[edges - 1]
+        edges += 1
+    probabilities[first_edge[1:] - 1] = 1.0
+    return probabilities

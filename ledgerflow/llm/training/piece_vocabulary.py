@@ -7,10 +7,9 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ledgerflow.llm.common.arrays import binary_array, bytes_of
+from ledgerflow.llm.common.arrays import CACHE_ITEMS, binary_array, gather, offsets_of, slices
 
 # SentencePiece's mark for a space, and how it shows the unknown piece.
 SPACE_MARK = "▁"
@@ -53,8 +52,10 @@ class PieceVocabulary:
 
         shown = pieces | {number: bytes([n]) for n, number in enumerate(self.byte_pieces)}
         shown[processor.unk_id()] = UNKNOWN_TEXT.encode()
-        self.piece_bytes = pa.array([shown.get(number, b"") for number in numbers], pa.large_binary())
-        self.lengths = np.diff(bytes_of(self.piece_bytes)[1])
+        spellings = [shown.get(number, b"") for number in numbers]
+        self.lengths = np.array(list(map(len, spellings)))
+        self._spellings = np.frombuffer(b"".join(spellings), np.uint8)
+        self._starts = offsets_of(self.lengths)
         adds_space = self.normalised("a").startswith(b" ")
         self._has_added_space = np.zeros(len(numbers), bool)
         self._has_added_space[list(pieces)] = [adds_space and p[:1] == b" " for p in pieces.values()]
@@ -81,16 +82,22 @@ class PieceVocabulary:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.lengths):
             known = (ids >= 0) & (ids < len(self.lengths))
             ids = np.where(known, ids, self.processor.unk_id())
-        data, positions = bytes_of(self.piece_bytes.take(ids))
-        first_shown = np.searchsorted(positions, positions[offsets[:-1]], "right") - 1
         texts = []
+        for part in slices(np.diff(offsets), CACHE_ITEMS // 2):
+            bounds = offsets[part.start : part.stop + 1]
+            texts += self._spell(ids[bounds[0] : bounds[-1]], bounds - bounds[0])
+        return texts
+
+    def _spell(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
+        lengths = self.lengths.take(ids)
+        data, positions = gather(self._spellings, self._starts.take(ids), lengths), offsets_of(lengths)
+        first_shown = np.searchsorted(positions, positions[offsets[:-1]], "right") - 1
         for raw, first in zip(binary_array(data, positions[offsets]).to_pylist(), first_shown):
             raw = raw[1:] if raw and self._has_added_space[ids[first]] else raw
             try:
-                texts.append(raw.decode())
+                yield raw.decode()
             except UnicodeDecodeError:
-                texts.append(_ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape")))
-        return texts
+                yield _ESCAPED_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))
 
 
 class _Trie:
