@@ -26,7 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="report", required=True, metavar="NAME")
     for name, report in REPORTS.items():
         purpose = getdoc(report)
-        commands.add_parser(name, parents=[options], help=purpose.split("\n")[0], description=purpose)
+        commands.add_parser(
+            name, parents=[options], help=purpose.split("\n")[0], description=purpose
+        )
 
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, conf=dict(pair.split("=", 1) for pair in args.conf))

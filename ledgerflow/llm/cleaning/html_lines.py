@@ -40,8 +40,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies search share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    modal nav navbar navigation newsletter notice pagination popup promo related replies search
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,7 +57,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 def page_lines(html: str) -> tuple[list[str], bytes]:
-    """The text of every block in page order, and for each ``FURNITURE``, ``UNMARKED`` or ``ARTICLE``.
+    """The text of every block in order, and for each ``FURNITURE``, ``UNMARKED`` or ``ARTICLE``.
 
     Character references are decoded and white space, line breaks included, becomes one space.
     Markup may be broken in any way.
@@ -196,7 +196,9 @@ def _roles(lines: list[str], regions: dict[str, list[range]]) -> bytes:
         is_prose, main = [0] * len(lines), inside("main")
         content = main if any(main) else [not out for out in furniture]
         content = [kept and not link for kept, link in zip(content, covered(regions["links"]))]
-        headings = (at for at, line in enumerate(lines) if content[at] and _COMMENTS.fullmatch(line))
+        headings = (
+            at for at, line in enumerate(lines) if content[at] and _COMMENTS.fullmatch(line)
+        )
         end = next((at for at in headings if 3 * chars[at] > chars[-1]), len(lines))
         content[end:] = [False] * (len(lines) - end)
     roles = bytearray(

@@ -3,8 +3,8 @@
 Pages with close URLs on one host come from one template. So the pages are sorted by host and path,
 each is aligned line by line with the pages next to it, and the lines in common are deleted.
 
-The sorted order is cut into blocks wherever it suits, also within a large host, and the few pages at
-each cut are lent to the other side. Every page's lines are shuffled once, a task holds only a
+The sorted order is cut into blocks wherever it suits, also within a large host, and the few pages
+at each cut are lent to the other side. Every page's lines are shuffled once, a task holds only a
 handful of pages at a time, and the result does not depend on the cuts.
 """
 
@@ -15,6 +15,7 @@ from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, groupby, islice, repeat, starmap
+from operator import attrgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ from ledgerflow.scaling.ranking import top_n
 
 # A page is compared with this many pages on either side of it, and as many nearest ones vote.
 NEIGHBOURS = 4
-# A neighbour that has this share of a page's text is another version of it, not a sign of a template.
+# A neighbour that has this share of a page's text is another version of it, and has no vote.
 VERSION_SHARE = {ARTICLE: 0.5, UNMARKED: 0.9}
 # Pages are sorted by this many characters of host and path, which bounds the size of the cuts.
 SORTED_CHARS = 512
@@ -56,13 +57,13 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
 
     A line goes if most of the page's nearest neighbours have it in the same order. Differencing
     cannot see what changes from page to page, such as adverts and comments, and may hit a paragraph
-    that two articles share. So unless ``use_markup`` is off, the lines that the markup places outside
-    the article go as well, and its running text goes only if all eight neighbours have it. Blocks are
-    joined by an empty line.
+    that two articles share. So unless ``use_markup`` is off, the lines that the markup places
+    outside the article go as well, and its running text goes only if all eight neighbours have it.
+    Blocks are joined by an empty line.
 
-    A null or empty page has an empty text. A page without a URL, or alone on its host, is cleaned by
-    its markup only. Repeated rows and other versions of one article never delete each other's text.
-    Ties in the URL are ordered by ``page_id``, which may be null. Other columns are ignored.
+    A null or empty page has an empty text. A page without a URL, or alone on its host, is cleaned
+    by its markup only. Repeated rows and other versions of one article never delete each other's
+    text. Ties in the URL are ordered by ``page_id``, which may be null. Other columns are ignored.
     """
     keyed = pages.select(
         _sort_key().alias("key"),
@@ -77,11 +78,12 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         for row in rows:
             lines, roles = page_lines(row.pop("html"))
             roles = roles if use_markup else bytes([UNMARKED] * len(lines))
+            row |= {"lines": "\n".join(lines), "roles": roles}
             for block, lent in _blocks_of(row["key"], cuts.value):
-                yield row | {"block": block, "lent": lent, "lines": "\n".join(lines), "roles": roles}
+                yield row | {"block": block, "lent": lent}
 
     def subtract(rows: Iterable[dict]) -> Iterator[dict]:
-        for (_, host), on_host in groupby(map(_Page.of, rows), lambda page: (page.block, page.host)):
+        for (_, host), on_host in groupby(map(_Page.of, rows), attrgetter("block", "host")):
             for page, near in _with_neighbours(on_host):
                 if not page.lent:
                     text = _own_text(page, near if host else [])

@@ -49,10 +49,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     text = text_or_empty()
     suspect = text.rlike(r"[\d@]") | text.rlike(PERSON)
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = docs.where(suspect).select(whole_row(), number, _pattern(text).alias("pattern"))
     # Stored, so that the row numbers stay the same if a task has to be repeated.
-    numbered = docs.where(suspect).select(
-        whole_row(), F.monotonically_increasing_id().alias("number"), _pattern(text).alias("pattern")
-    )
     suspects = materialize(numbered, "suspects").rows
     original = F.col(f"{ROW}.text").cast("string")
 
@@ -92,7 +91,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         drawn = waiting.withColumn("surrogate", _draw(Dice(key, attempt)))
         hashed = F.xxhash64("kind", "surrogate").alias("hash")
         taken = real.union(assigned.select("kind", "surrogate")).select("*", hashed)
-        in_the_way = taken.join(broadcast_if_small(drawn.select(hashed), count), "hash", "left_semi")
+        wanted = broadcast_if_small(drawn.select(hashed), count)
+        in_the_way = taken.join(wanted, "hash", "left_semi")
         claims = (
             drawn.unionByName(in_the_way.drop("hash"), allowMissingColumns=True)
             .withColumn("won", first_claim)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.logic import first_label, record
 from ledgerflow.llm.cleaning import pii_names as names
-from ledgerflow.llm.common.columns import with_value
+from ledgerflow.llm.common.columns import array_sum, with_value
 
 START = r"(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
@@ -30,7 +30,8 @@ GIVEN = "|".join(name for group in names.GIVEN_NAMES.values() for name in group)
 TITLE = "|".join(names.TITLES)
 # A title or a known given name, and then one or two capitalised words. Group 1 holds the names.
 PERSON = (
-    rf"(?=\p{{Lu}}){START}(?:(?:{TITLE})\.? (?!(?:{TITLE}){END})|(?=(?:{GIVEN}|{GIVEN.upper()}) {NAME}))"
+    rf"(?=\p{{Lu}}){START}"
+    rf"(?:(?:{TITLE})\.? (?!(?:{TITLE}){END})|(?=(?:{GIVEN}|{GIVEN.upper()}) {NAME}))"
     rf"({NAME}(?: {NAME}){{0,2}}){END}"
 )
 
@@ -163,7 +164,9 @@ def _invent_iban(value: Column, dice: Dice) -> Column:
 
 
 def _invent_address(value: Column, dice: Dice) -> Column:
-    octets = (F.pmod(F.hash(dice.noise(value), F.lit(at)), 254 if at else 223) + 1 for at in range(4))
+    """A unicast address: its first octet is at most 223, and none is 0 or 255."""
+    noise, highest = dice.noise(value), (223, 254, 254, 254)
+    octets = (F.pmod(F.hash(noise, F.lit(at)), most) + 1 for at, most in enumerate(highest))
     return F.concat_ws(".", *octets)
 
 
@@ -175,8 +178,7 @@ def _invent_card(value: Column, dice: Dice) -> Column:
             doubled = digit.cast("int") * (index % 2 + 1)
             return doubled - F.when(doubled > 9, 9).otherwise(0)
 
-        terms = F.transform(F.reverse(F.split(number, "")), weighed)
-        return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+        return array_sum(F.transform(F.reverse(F.split(number, "")), weighed))
 
     def checked(body: Column) -> Column:
         check = F.pmod(luhn(value) - luhn(F.concat(body, F.lit("0"))), 10)
@@ -247,7 +249,9 @@ FORMATTED = (
         _invent_card,
         _in_layout_of,
     ),
-    Kind("ssn", WHOLE_NUMBER.format(r"\d{3}-\d{2}-\d{4}"), _digits_of, _invent_number, _in_layout_of),
+    Kind(
+        "ssn", WHOLE_NUMBER.format(r"\d{3}-\d{2}-\d{4}"), _digits_of, _invent_number, _in_layout_of
+    ),
     Kind(
         "phone",
         WHOLE_NUMBER.format(

@@ -11,8 +11,8 @@ GIVEN_NAMES = {
     """.split(),
     ("Latin", "male"): """
         Alexander Andrew Antonio Carlos Charles Christopher Daniel David Francisco François George
-        Hans Ivan Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael
-        Miguel Nicolas Pablo Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang
+        Hans Ivan Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew
+        Michael Miguel Nicolas Pablo Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang
     """.split(),
     ("Cyrillic", "female"): """
         Анастасия Анна Галина Дарья Екатерина Елена Ирина Ксения Людмила Марина Мария Наталья Ольга

@@ -1,9 +1,9 @@
 """Quality filtering by a likelihood ratio, in Spark's built-in functions alone.
 
-Terms and pairs of adjacent terms are hashed into buckets. One multinomial over the buckets is fitted
-on trusted documents and one on the whole corpus (Xie et al., 2023). A document's score is the log of
-how much likelier its n-grams are under the trusted one, divided by their number. No text is
-shuffled: one scan counts and another scores.
+Terms and pairs of adjacent terms are hashed into buckets. One multinomial over the buckets is
+fitted on trusted documents and one on the whole corpus (Xie et al., 2023). A document's score is
+the log of how much likelier its n-grams are under the trusted one, divided by their number. No text
+is shuffled: one scan counts and another scores.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.logic import record
-from ledgerflow.llm.common.columns import unpack_row, whole_row, with_value
+from ledgerflow.llm.common.columns import array_sum, unpack_row, whole_row, with_value
 from ledgerflow.llm.common.texts import text_or_empty, words_of
 from ledgerflow.scaling.scratch import materialize
 
@@ -53,7 +53,7 @@ class QualityModel:
                 single, pair = ngram_buckets(term, F.get(terms, index + 1), len(self.weights))
                 return weights[single] + weights[pair]
 
-            total = F.aggregate(F.transform(terms, weigh), F.lit(0).cast("long"), lambda a, b: a + b)
+            total = array_sum(F.transform(terms, weigh))
             return total / F.greatest(2 * F.size(terms), F.lit(1)) / WEIGHT_UNIT
 
         return with_value(terms_of(text), mean)
@@ -186,8 +186,7 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(repeated: Column) -> Column:
         steps = _adjacent(repeated, lambda one, other: F.least(other - one, width))
-        last = F.when(F.size(repeated) > 0, width).otherwise(0)
-        return F.aggregate(steps, last, lambda total, step: total + step)
+        return array_sum(steps) + F.when(F.size(repeated) > 0, width).otherwise(0)
 
     width = F.lit(REPEAT_WINDOW)
     in_order = F.sort_array(F.transform(starts, window))

@@ -19,6 +19,10 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def whole_row() -> Column:
     """All input columns as one struct, so that their names cannot clash with working columns."""
     return F.struct("*").alias(ROW)

@@ -5,9 +5,9 @@ several times the text. So a task packs all records that it has for one bucket i
 shuffles those rows, and each bucket is unpacked and processed in memory. The number of buckets
 grows with the input; their size does not.
 
-With very many buckets a task would have only a record or two for each. The buckets are then laid out
-as a square and records make two hops, first to the right row and then along it, so that every task
-writes to only the square root of their number.
+With very many buckets a task would have only a record or two for each. The buckets are then laid
+out as a square and records make two hops, first to the right row and then along it, so that every
+task writes to only the square root of their number.
 """
 
 from __future__ import annotations

@@ -97,14 +97,16 @@ class DedupStream:
         """One row per row seen: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
         Of equal texts the row with the smallest id stays, whenever it arrived. Null ids come last,
-        and of repeated rows the first in file order stays. ``file`` and ``row_index`` locate the row.
+        and of repeated rows the first in file order stays. ``file`` and ``row_index`` locate the
+        row.
         """
         checked = self._collisions.finished_batches()
         arrivals = self._events.read(before=checked).where(F.col("sightings").isNull())
         members = arrivals.join(self._collisions.read(before=checked), LOCATOR, "left")
         members = members.withColumn("group", F.struct("digest", "variant"))
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *LOCATOR)
-        groups = members.groupBy("group").agg(record(first=F.min(rank), size=F.count("*")).alias("of"))
+        summary = record(first=F.min(rank), size=F.count("*")).alias("of")
+        groups = members.groupBy("group").agg(summary)
         copied = materialize(groups.where(F.col("of.size") > 1), "copies")
         joined = lookup_join(
             members, copied.rows, ["group"], dimension_rows=copied.count, salt_by=LOCATOR
@@ -139,12 +141,11 @@ class DedupStream:
         hot = find_hot_keys(arrivals, ["digest"])
         held_at = holders.select("digest", F.struct(*LOCATOR).alias("held_at"))
         hits = lookup_join(arrivals, held_at, ["digest"], "inner", hot=hot, salt_by=LOCATOR)
-        hits = materialize(hits.where(F.struct(*LOCATOR) != F.col("held_at")).drop("held_at"), "hits")
+        hits = materialize(hits.where(F.struct(*LOCATOR) != F.col("held_at")), "hits")
 
         held = self._fetch(holders, events.metrics["held"], "held").drop(*LOCATOR)
-        compared = lookup_join(
-            self._fetch(hits.rows, hits.count, "variant"), held, ["digest"], hot=hot, salt_by=LOCATOR
-        )
+        arrived = self._fetch(hits.rows.drop("held_at"), hits.count, "variant")
+        compared = lookup_join(arrived, held, ["digest"], hot=hot, salt_by=LOCATOR)
         held_text = F.coalesce("held", F.raise_error(f"a file has vanished from {self.landing}"))
         self._collisions.write(batch_id, compared.where(F.col("variant") != held_text))
 

@@ -4,9 +4,9 @@ Two documents are linked if they agree in a band of their signatures and their w
 similarity, computed in full, reaches the threshold. A class is whatever chains of links connect.
 
 The pairs within a band's bucket are never listed. First every member is compared with the bucket's
-most typical one, which connects nearly all of a group of near copies, however large. Only the members
-that are then still outside the bucket's main class are compared with the rest, in tiles of bounded
-size. So no link is lost, and none is checked between documents known to be connected.
+most typical one, which connects nearly all of a group of near copies, however large. Only the
+members that are then still outside the bucket's main class are compared with the rest, in tiles of
+bounded size. So no link is lost, and none is checked between documents known to be connected.
 """
 
 from __future__ import annotations
@@ -173,7 +173,9 @@ def _blocks_of_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFram
 
 def _relabel(classes: DataFrame, components: DataFrame) -> DataFrame:
     merged = components.toDF("class", "merged")
-    joined = lookup_join(classes, merged, ["class"], dimension_rows=merged.count(), salt_by=["doc_id"])
+    joined = lookup_join(
+        classes, merged, ["class"], dimension_rows=merged.count(), salt_by=["doc_id"]
+    )
     return joined.withColumn("class", F.coalesce("merged", "class")).drop("merged")
 
 

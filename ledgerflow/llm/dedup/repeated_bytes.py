@@ -2,8 +2,9 @@
 
 One suffix array of a whole corpus fits no machine, and is not needed: suffixes that agree in their
 first 50 bytes also agree in their minimiser and seed. So the texts are cut into super-k-mers, those
-with the same seed are strung together, and each such string gets its own suffix array. Equal windows
-are neighbours there. Super-k-mers that are equal as a whole are settled without being sorted.
+with the same seed are strung together, and each such string gets its own suffix array. Equal
+windows are neighbours there. Super-k-mers that are equal as a whole are settled without being
+sorted.
 """
 
 from __future__ import annotations

@@ -5,9 +5,9 @@ A shingle that a text has ``tf`` times, and that ``df`` of ``n`` rows have, weig
 that a large group of near copies shares would count for so little against their edits that the
 largest groups would be the ones to escape.
 
-Document frequencies are counted over all rows. Each shingle goes to a bucket that counts it, and only
-those found in more than one row are sent back. A document's other shingles can match nothing, so one
-feature of their total weight stands in for them and leaves every similarity as it was.
+Document frequencies are counted over all rows. Each shingle goes to a bucket that counts it, and
+only those found in more than one row are sent back. A document's other shingles can match nothing,
+so one feature of their total weight stands in for them and leaves every similarity as it was.
 """
 
 from __future__ import annotations
@@ -106,10 +106,9 @@ def take_census(texts: DataFrame, width: int) -> Census:
             "count": np.bincount(shingles.text, minlength=rows),
         }
         index = find_sorted(heavy.value, shingles.hashes)
-        frequent = pa.table(list(np.unique(index[index >= 0], return_counts=True)), ["heavy", "count"])
-        yield from pa.concat_tables(
-            [pa.table(documents), frequent], promote_options="default"
-        ).to_batches()
+        found, counts = np.unique(index[index >= 0], return_counts=True)
+        both = [pa.table(documents), pa.table({"heavy": found, "count": counts})]
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
 
     is_document = F.col("heavy").isNull()
     counted = materialize(

@@ -3,9 +3,9 @@
 The Lyndon prefix of a suffix reaches up to the next smaller suffix. Phase one sorts the suffixes
 into groups of equal Lyndon prefix. It starts from groups of equal first byte and takes them in
 descending order: the prefix of the group at hand is complete, and is appended to that of each
-member's previous smaller suffix, which moves up into a group of its own. Phase two goes back through
-the groups in ascending order and sorts each one by the suffix that follows the prefix, which has
-its place by then.
+member's previous smaller suffix, which moves up into a group of its own. Phase two goes back
+through the groups in ascending order and sorts each one by the suffix that follows the prefix,
+which has its place by then.
 
 One text offers no parallelism to NumPy, as each group depends on the ones before it. So many texts
 are sorted side by side, each step handling the next group of every one of them.

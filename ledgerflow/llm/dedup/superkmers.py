@@ -1,9 +1,9 @@
 """Super-k-mers: runs of consecutive windows that share a minimiser.
 
 A window is ``k`` consecutive tokens of a document, and its minimiser is the ``m`` tokens in it with
-the smallest hash. Equal windows have the same minimiser at the same offset, so grouping by minimiser
-brings them together. Neighbouring windows mostly share theirs, and are kept as one string that holds
-each token once (Deorowicz et al., 2015).
+the smallest hash. Equal windows have the same minimiser at the same offset, so grouping by
+minimiser brings them together. Neighbouring windows mostly share theirs, and are kept as one string
+that holds each token once (Deorowicz et al., 2015).
 
 A group that is too large is halved by the offset of the minimiser. The windows of each half have
 more tokens in common than the minimiser, their *seed*, and are grouped by that instead. After a few
@@ -229,7 +229,8 @@ class SuperKmers:
     def later_windows(self, first_doc_id: np.ndarray) -> Spans:
         """The spans of the windows that an earlier document has too.
 
-        ``first_doc_id`` holds the smallest id with each window, for the windows of all rows in turn.
+        ``first_doc_id`` holds the smallest id with each window, for the windows of all rows in
+        turn.
         """
         offsets = offsets_of(self.windows)
         later = np.flatnonzero(first_doc_id < np.repeat(self.doc_id, self.windows))
@@ -254,7 +255,8 @@ def _minimisers(values: np.ndarray, windowing: Windowing) -> tuple[np.ndarray, n
         part = values[start : start + CACHE_ITEMS + windowing.size - 1]
         hashes = gram_hashes(part, windowing.minimiser)
         # With its place in the low bits, the smallest hash also tells where it is, leftmost first.
-        smallest = sliding(hashes & ~low_bits | places[: len(hashes)], windowing.offsets, np.minimum)
+        placed = hashes & ~low_bits | places[: len(hashes)]
+        smallest = sliding(placed, windowing.offsets, np.minimum)
         anchors[start : start + CACHE_ITEMS] = (smallest & low_bits) - places[: len(smallest)]
     begins = np.ones(len(anchors), bool)
     begins[1:] = anchors[1:] + 1 != anchors[:-1]

@@ -41,7 +41,9 @@ def similarity(one: WeightedSet, other: WeightedSet) -> float:
     return common / (one.weights.sum() + other.weights.sum() - common)
 
 
-def similarities(some: Sequence[WeightedSet], others: Sequence[WeightedSet]) -> Iterator[np.ndarray]:
+def similarities(
+    some: Sequence[WeightedSet], others: Sequence[WeightedSet]
+) -> Iterator[np.ndarray]:
     """For each of ``some``, its :func:`similarity` to every one of ``others``."""
     offsets = offsets_of(np.array([len(one.features) for one in (*others, *some)]))
     codes, distinct = factorize(np.concatenate([one.features for one in (*others, *some)]))
@@ -94,7 +96,7 @@ class BandedSampler:
 
     @cached_property
     def _draws(self) -> list[np.ndarray]:
-        """Tables of the method's three random variables, in which a feature's hash picks its rows."""
+        """Tables of the method's three random variables. A feature's hash picks a row in each."""
         random, shape = np.random.default_rng(self.seed), (1 << DRAW_BITS, self.bands * self.rows)
         r, c = random.gamma(2.0, size=(2, *shape))
         return [table.astype(np.float32) for table in (r, np.log(c), random.random(shape))]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common.arrays import binary_array, find_sorted, mix, offsets_of, owners, slices
+from ledgerflow.llm.common.columns import array_sum
 from ledgerflow.llm.common.exchange import (
     BLOCKS,
     BUCKET_BYTES,
@@ -127,7 +128,7 @@ def cut_repeats(
             "doc_id",
             "n_tokens",
             F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end")).alias("spans"),
-            F.aggregate(removed, F.lit(0).cast("long"), lambda n, more: n + more).alias("n_removed"),
+            array_sum(removed).alias("n_removed"),
             "kept",
         )
     )

@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet``, ``labels.parquet`` and ``pages.parquet``. Where an operator
-rewrites or stores texts, its report gives their digests, which are small enough to compare runs by.
+``data_dir`` holds ``documents.parquet``, ``labels.parquet`` and ``pages.parquet``. Where an
+operator rewrites or stores texts, its report gives their digests, which are small enough to compare
+runs by.
 """
 
 from __future__ import annotations
@@ -128,6 +129,6 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three distinct SentencePiece segmentations of every document, each decoded again as a check."""
+    """Three distinct SentencePiece segmentations of every document, each checked by decoding."""
     docs = read_corpus_table(spark, data_dir)
     return sample_segmentations(docs, tokenizer_file(SENTENCEPIECE), SEGMENTATIONS)

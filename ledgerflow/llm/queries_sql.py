@@ -53,7 +53,8 @@ WINDOW equal AS (PARTITION BY normalised)
 
 REPEATED_PASSAGES = f"""
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (covered) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT covered), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT covered), ''))
+       AS kept_sha256
 FROM documents
 LEFT JOIN ({_covered(50, "doc_id > min(doc_id) OVER (PARTITION BY passage)")}) USING (doc_id)
 GROUP BY doc_id

@@ -26,8 +26,8 @@ PLAIN_WORD = r"^ [\t\n\r\x20-\x7E\x{A1}-\x{4FF}]{0,200}[\x21-\x7E\x{A1}-\x{4FF}]
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_MAY_END_WHITE_SPACE = np.zeros(256, bool)
-_MAY_END_WHITE_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+_WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()]
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [char.encode()[-1] for char in _WHITE_SPACE])
 
 
 class ByteBpe:
@@ -72,7 +72,7 @@ class ByteBpe:
         return ids, offsets_of(counts[codes])[np.searchsorted(bounds, chunk.offsets)]
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word starts with a space and ends without one, so they can be encoded as one text."""
+        """These words start with a space and end without one, so they are encoded as one text."""
         data, offsets = bytes_of(words)
         ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         return ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))

@@ -1,14 +1,15 @@
 """Distinct random segmentations of a text, by A* search over Gumbel-perturbed scores.
 
-Adding Gumbel noise to the log probability of every segmentation and taking the ``k`` highest samples
-them without replacement (Kool et al., 2019). There are far too many to perturb, so the noise is drawn
-top-down (Maddison et al., 2014): a set of segmentations gets the maximum of its members' values, which
-is an exact heuristic, and hands it on to one subset while the others draw values below it. The
-search takes the set with the highest value from its agenda and so emits the samples in order.
-
-The way down from a prefix always follows the subset that inherits the value, which is a random path.
-All that branches off that path stays one entry of the agenda. When the search comes back to it, it
-is split at the one place where its best member branches off.
+Adding Gumbel noise to the log probability of every segmentation and taking the ``k`` highest
+samples them without replacement (Kool et al., 2019). There are far too many to perturb, so the
+noise is drawn top-down (Maddison et al., 2014): a set of segmentations gets the maximum of its
+members' values, which is an exact heuristic, and hands it on to one subset while the others draw
+values below it. The search takes the set with the highest value from its agenda and so emits the
+samples in order.
+
+The way down from a prefix always follows the subset that inherits the value, which is a random
+path. All that branches off that path stays one entry of the agenda. When the search comes back to
+it, it is split at the one place where its best member branches off.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class _Prefix(NamedTuple):
 
 
 class _Detours(NamedTuple):
-    """All segmentations that leave an emitted ``path`` at one of its edges ``start`` to ``stop``."""
+    """All segmentations that leave an emitted ``path`` at a depth from ``start`` to ``stop``."""
 
     path: np.ndarray
     # For every depth, minus the log probability of following the path up to there.
@@ -62,7 +63,7 @@ class _Detours(NamedTuple):
 def top_segmentations(
     lattice: Lattice, text: int, seed: int, random_paths: Sequence[tuple[np.ndarray, np.ndarray]]
 ) -> list[Sample]:
-    """One sample of the lattice's ``text`` per entry of ``random_paths``, or all if there are fewer.
+    """One sample of the lattice's ``text`` per entry of ``random_paths``, if it has so many.
 
     ``random_paths`` are independent results of :meth:`Lattice.random_paths`. Each way down uses one
     of them from the next word boundary on.

@@ -32,8 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) -
 
     The first piece takes the remainder and all later ones are full. ``start`` counts the document's
     ids before the piece, and ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty
-    text is the one id ``end_id``, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows and
-    null ids get their own pieces. Other columns are ignored.
+    text is the one id ``end_id``, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows
+    and null ids get their own pieces. Other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(ByteBpe(Path(tokenizer).read_text("utf-8")))
 
@@ -88,12 +88,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -54,7 +54,7 @@ class _Packer:
         self.placements: list[Placement] = []
 
     def match(self, large: list[int]) -> None:
-        """Pair up the pieces of the ascending lengths ``large``; those without a partner go alone."""
+        """Pair up the pieces of the ascending lengths ``large``. One that fits none goes alone."""
         while large:
             longest = large[-1]
             fitting = large[: bisect_right(large, self.capacity - longest)][-2:]

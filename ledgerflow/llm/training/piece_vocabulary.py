@@ -19,6 +19,9 @@ UNKNOWN_TEXT = " ⁇ "
 _CHAR_BYTES = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
+# Positions in a text, and the piece that matches at each.
+Matches = tuple[np.ndarray, np.ndarray]
+
 
 class PieceVocabulary:
     """The pieces of a model with byte fallback in which no piece spans two words.
@@ -33,7 +36,9 @@ class PieceVocabulary:
         self.byte_pieces = np.array([processor.piece_to_id(f"<0x{n:02X}>") for n in range(256)])
         if not all(map(processor.is_byte, self.byte_pieces.tolist())):
             raise ValueError("the model has no byte fallback")
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = (
+            processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
+        )
         pieces = {
             number: processor.id_to_piece(number).replace(SPACE_MARK, " ").encode()
             for number in numbers
@@ -57,15 +62,14 @@ class PieceVocabulary:
         self._spellings = np.frombuffer(b"".join(spellings), np.uint8)
         self._starts = offsets_of(self.lengths)
         adds_space = self.normalised("a").startswith(b" ")
-        self._has_added_space = np.zeros(len(numbers), bool)
-        self._has_added_space[list(pieces)] = [adds_space and p[:1] == b" " for p in pieces.values()]
+        self._has_added_space = [adds_space and pieces.get(n, b"")[:1] == b" " for n in numbers]
         self._trie = _Trie(pieces)
 
     def normalised(self, text: str) -> bytes:
         """The text as the model segments it, with plain spaces."""
         return self.processor.normalize(text).replace(SPACE_MARK, " ").encode()
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[Matches]:
         """Positions in ``data`` and pieces that match there within ``room`` bytes, shortest first.
 
         The bytes of a character that is no piece itself match as byte pieces.
@@ -90,7 +94,8 @@ class PieceVocabulary:
 
     def _spell(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
         lengths = self.lengths.take(ids)
-        data, positions = gather(self._spellings, self._starts.take(ids), lengths), offsets_of(lengths)
+        data = gather(self._spellings, self._starts.take(ids), lengths)
+        positions = offsets_of(lengths)
         first_shown = np.searchsorted(positions, positions[offsets[:-1]], "right") - 1
         for raw, first in zip(binary_array(data, positions[offsets]).to_pylist(), first_shown):
             raw = raw[1:] if raw and self._has_added_space[ids[first]] else raw
@@ -101,7 +106,7 @@ class PieceVocabulary:
 
 
 class _Trie:
-    """A double-array trie: the child of a node for a byte is ``base[node] + byte``, if it is its own."""
+    """A double-array trie: ``base[node] + byte`` is the node's child, if ``parent`` says so."""
 
     def __init__(self, pieces: Mapping[int, bytes]) -> None:
         following = defaultdict(set)
@@ -121,7 +126,7 @@ class _Trie:
             free = base + max(some) + 1
         self.piece[[nodes[piece] for piece in pieces.values()]] = list(pieces)
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[Matches]:
         """For each length from 1 on, the positions at which a piece matches, and the pieces."""
         at, node, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(at):

@@ -1,9 +1,9 @@
 """Shuffling a corpus into equal shards, in Spark's built-in functions alone.
 
 This is the two-pass external shuffle (Rao, 1961; Sandelius, 1962). The first pass scatters the rows
-over buckets that fit in memory, by a seeded hash. The second puts each bucket in Fisher-Yates order.
-The buckets, one after the other, are then a uniform permutation of the corpus, which is cut into
-shards. The rows cross the network once.
+over buckets that fit in memory, by a seeded hash. The second puts each bucket in Fisher-Yates
+order. The buckets, one after the other, are then a uniform permutation of the corpus, which is cut
+into shards. The rows cross the network once.
 """
 
 from __future__ import annotations

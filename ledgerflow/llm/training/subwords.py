@@ -37,7 +37,9 @@ def encode_pieces(docs: DataFrame, model: Path) -> DataFrame:
         ids = vocabulary.value.processor.encode(chunk.strings(), num_threads=1)
         yield pa.record_batch({"doc_id": chunk.ids, "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    return map_chunks(ids_and_valid_bytes(docs), encode, "doc_id long, ids array<int>", LATTICE_BYTES)
+    return map_chunks(
+        ids_and_valid_bytes(docs), encode, "doc_id long, ids array<int>", LATTICE_BYTES
+    )
 
 
 def sample_segmentations(
