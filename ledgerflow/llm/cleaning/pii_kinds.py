@@ -26,12 +26,12 @@ END = r"(?![\p{L}\p{N}])"
 WHOLE_NUMBER = r"(?<!\d[.-])(?:{})(?![.-]\d)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 NAME = r"(?=[\p{IsLatin}\p{IsCyrillic}])\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}+(?:-\p{Lu}\p{L}{1,30}+)?"
-GIVEN = "|".join(name for group in names.GIVEN_NAMES.values() for name in group)
+GIVEN = "|".join(f"{name}|{name.upper()}" for group in names.GIVEN_NAMES.values() for name in group)
 TITLE = "|".join(names.TITLES)
 # A title or a known given name, and then one or two capitalised words. Group 1 holds the names.
 PERSON = (
     rf"(?=\p{{Lu}}){START}"
-    rf"(?:(?:{TITLE})\.? (?!(?:{TITLE}){END})|(?=(?:{GIVEN}|{GIVEN.upper()}) {NAME}))"
+    rf"(?:(?:{TITLE})\.? (?!(?:{TITLE}){END})|(?=(?:{GIVEN}) {NAME}))"
     rf"({NAME}(?: {NAME}){{0,2}}){END}"
 )
 
@@ -273,5 +273,5 @@ FORMATTED = (
         context=r"""(?=[\w+/-]{16})(?<=(?i:key|password|secret|token)["']? ?[=:] ?["']?)""",
     ),
 )
-GIVEN_NAME = Kind("given_name", f"(?iu:{GIVEN})", F.lower, _invent_given_name, _as_name)
+GIVEN_NAME = Kind("given_name", GIVEN, F.lower, _invent_given_name, _as_name)
 KINDS = (*FORMATTED, GIVEN_NAME, Kind("name", NAME, F.lower, _invent_name, _as_name))

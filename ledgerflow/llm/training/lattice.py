@@ -1,8 +1,8 @@
 """The lattice of all ways to cut some texts into pieces.
 
 A path's probability is proportional to the product of its pieces' probabilities, each raised to
-``alpha``. No piece spans two words, so every path passes every word boundary, and the lattice of a
-word is built only once, however often it occurs.
+``alpha``. Every path passes between two bytes that no piece has side by side. Such places cut a text
+into *words*, even one without spaces, and the lattice of a word is built only once.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ class Lattice:
     ) -> None:
         self.offsets = offsets
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        begins[1:-1] = ~vocabulary.adjacent[data[:-1], data[1:]]
         begins[offsets] = True
         self.word_starts = np.flatnonzero(begins)
         codes, distinct = factorize(binary_array(data, self.word_starts))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -24,7 +25,7 @@ Matches = tuple[np.ndarray, np.ndarray]
 
 
 class PieceVocabulary:
-    """The pieces of a model with byte fallback in which no piece spans two words.
+    """The pieces of a model with byte fallback.
 
     A unigram model's scores are log probabilities. A BPE model has none, and numbers its pieces in
     the order of their merges, the most frequent first; they get Zipf's law over that order.
@@ -44,8 +45,10 @@ class PieceVocabulary:
             for number in numbers
             if not any(test(number) for test in special)
         }
-        if any(b" " in piece.lstrip(b" ") for piece in pieces.values()):
-            raise ValueError("the model has pieces that span words")
+        # For any two bytes, whether some piece has them side by side.
+        self.adjacent = np.zeros((256, 256), bool)
+        for pair in {pair for piece in pieces.values() for pair in pairwise(piece)}:
+            self.adjacent[pair] = True
 
         scores = np.array([processor.get_score(number) for number in numbers])
         if (scores == np.round(scores)).all():
