@@ -29,10 +29,10 @@ from ledgerflow.llm.common.texts import TextChunk, map_chunks
 from ledgerflow.scaling.hot_keys import SAMPLE_SEED, sample_fraction
 from ledgerflow.session import Setting
 
-# The unpacked size that a bucket should have. A task needs about eight times as much memory.
+# The unpacked size that a bucket should have. A task needs about ten times as much memory.
 BUCKET_BYTES = Setting("spark.ledgerflow.llm.bucketBytes", 24 << 20)
 # Records go straight to their bucket as long as there are no more buckets than this.
-DIRECT_BUCKETS = Setting("spark.ledgerflow.llm.directBuckets", 1 << 16)
+DIRECT_BUCKETS = Setting("spark.ledgerflow.llm.directBuckets", 1 << 14)
 MAX_HEAVY_KEYS = 1 << 20
 BLOCKS = "bucket int, width int, numbers binary, text binary"
 

@@ -6,7 +6,7 @@ similarity, computed in full, reaches the threshold. A class is whatever chains
 The pairs within a band's bucket are never listed. First every member is compared with the bucket's
 most typical one, which connects nearly all of a group of near copies, however large. Only the
 members that are then still outside the bucket's main class are compared with the rest, in tiles of
-bounded size. So no link is lost, and none is checked between documents known to be connected.
+bounded size. The classes are thus the same as if every pair in every bucket had been compared.
 """
 
 from __future__ import annotations

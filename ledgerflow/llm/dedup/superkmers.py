@@ -233,10 +233,14 @@ class SuperKmers:
         turn.
         """
         offsets = offsets_of(self.windows)
-        later = np.flatnonzero(first_doc_id < np.repeat(self.doc_id, self.windows))
-        row = np.searchsorted(offsets, later, "right") - 1
-        start = self.start[row] + later - offsets[row]
-        return Spans(self.doc_id[row], start, start + self.windowing.size)
+        later = first_doc_id < np.repeat(self.doc_id, self.windows)
+        begins = changes(later)
+        begins[offsets[:-1]] = True
+        first, count = runs(begins)
+        first, count = first[later[first]], count[later[first]]
+        row = np.searchsorted(offsets, first, "right") - 1
+        start = self.start[row] + first - offsets[row]
+        return Spans(self.doc_id[row], start, start + count + self.windowing.size - 1)
 
     def _part(self) -> np.ndarray:
         """Which of the ``2 ** level`` ranges of offsets the minimiser lies in."""
