@@ -257,7 +257,7 @@ def _minimisers(values: np.ndarray, windowing: Windowing) -> tuple[np.ndarray, n
     places = np.arange(2 * CACHE_ITEMS, dtype=np.uint64)
     for start in range(0, len(anchors), CACHE_ITEMS):
         part = values[start : start + CACHE_ITEMS + windowing.size - 1]
-        hashes = gram_hashes(part, windowing.minimiser)
+        hashes = _minimiser_hashes(part, windowing.minimiser)
         # With its place in the low bits, the smallest hash also tells where it is, leftmost first.
         placed = hashes & ~low_bits | places[: len(hashes)]
         smallest = sliding(placed, windowing.offsets, np.minimum)
@@ -265,3 +265,15 @@ def _minimisers(values: np.ndarray, windowing: Windowing) -> tuple[np.ndarray, n
     begins = np.ones(len(anchors), bool)
     begins[1:] = anchors[1:] + 1 != anchors[:-1]
     return anchors, begins
+
+
+def _minimiser_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` tokens that is smaller if their smallest pair is the middle one.
+
+    Such open syncmers (Edgar, 2021) keep their distance, so super-k-mers get longer and fewer.
+    """
+    pair = min(2, width)
+    hashes, pairs = gram_hashes(values, width), gram_hashes(values, pair).astype(np.uint16)
+    smallest = sliding(pairs, width - pair + 1, np.minimum)
+    off_centre = pairs[(width - pair) // 2 :][: len(hashes)] != smallest
+    return hashes >> 1 | off_centre.astype(np.uint64) << 63
