@@ -6,6 +6,8 @@ return. A null text counts as empty.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -86,5 +88,13 @@ def map_chunks(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, limit):
             yield from function(chunk)
+        _release_memory()
 
     return texts.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Idle Python workers would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
