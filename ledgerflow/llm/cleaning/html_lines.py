@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
+from math import inf
 
 # What the markup says about a line: it is outside the article, nothing, or it is running text.
 FURNITURE, UNMARKED, ARTICLE = range(3)
@@ -45,8 +47,10 @@ FURNITURE_WORDS = frozenset(
 )
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# The part of a class that describes a layout, as in "has-sidebar".
-_LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+# Classes that only mention furniture, such as "has-sidebar", "tag-social" and "post-header".
+_MENTIONS = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with|without)[-_]\S*|(?:article|entry|post)[-_]+header)"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A heading with which readers' comments begin, where no element marks them.
 _COMMENTS = re.compile(
@@ -65,7 +69,7 @@ def page_lines(html: str) -> tuple[list[str], bytes]:
     reader = _Reader()
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.finish()
-    return reader.lines, _roles(reader.lines, reader.regions)
+    return reader.lines, _Layout(reader.lines, reader.regions).roles()
 
 
 @dataclass(slots=True)
@@ -73,6 +77,8 @@ class _Element:
     tag: str
     mark: str | None
     first_line: int
+    # How many blocks are open around it.
+    depth: int
 
 
 class _Reader(HTMLParser):
@@ -83,7 +89,7 @@ class _Reader(HTMLParser):
         self.regions: dict[str, list[range]] = defaultdict(list)
         self._open: list[_Element] = []
         self._blocks: list[str] = []
-        self._tags: Counter[str] = Counter()
+        self._tags: dict[str, list[_Element]] = defaultdict(list)
         self._marks: Counter[str | None] = Counter()
         self._parts: list[str] = []
         self._only_links = True
@@ -96,9 +102,10 @@ class _Reader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
-            element = _Element(tag, self._mark(tag, dict(attrs)), len(self.lines))
+            mark = self._mark(tag, dict(attrs))
+            element = _Element(tag, mark, len(self.lines), len(self._blocks))
             self._open.append(element)
-            self._tags[tag] += 1
+            self._tags[tag].append(element)
             self._marks[element.mark] += 1
             if tag in BLOCKS:
                 self._blocks.append(tag)
@@ -106,8 +113,13 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._marks["unseen"]:
             self._end_line()
-        while self._tags[tag] and self._close() != tag:
-            pass
+        if not self._tags[tag]:
+            return
+        ended = self._tags[tag][-1]
+        # The end of mere formatting does not end the blocks that have begun inside it.
+        if tag in BLOCKS or tag == "a" or ended.mark or ended.depth == len(self._blocks):
+            while self._close() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not (self._marks["unseen"] or self._marks["hidden"]):
@@ -136,12 +148,13 @@ class _Reader(HTMLParser):
             return None
         if tag == "main" or attrs.get("role") == "main":
             return "main"
-        labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        cues = FURNITURE_WORDS.intersection(map(str.lower, _WORDS.findall(_LAYOUT.sub("", labels))))
-        cues |= FURNITURE_TAGS & {tag}
+        cues = FURNITURE_TAGS & {tag} | FURNITURE_WORDS & _words_in(attrs, "class", "role")
+        named = _words_in(attrs, "id")
         if self._marks["article"] or self._marks["main"]:
-            # This header is the article's own and holds its headline.
-            cues -= {"header"}
+            # Here a header is the article's own, and an id may be made from a section's heading.
+            cues = (cues | named if named <= FURNITURE_WORDS else cues) - {"header"}
+        else:
+            cues |= named & FURNITURE_WORDS
         is_comment = tag == "article" and self._tags["article"]
         if cues or is_comment:
             return "furniture"
@@ -151,7 +164,7 @@ class _Reader(HTMLParser):
 
     def _close(self) -> str:
         element = self._open.pop()
-        self._tags[element.tag] -= 1
+        self._tags[element.tag].pop()
         self._marks[element.mark] -= 1
         if element.tag in BLOCKS:
             self._blocks.pop()
@@ -170,43 +183,65 @@ class _Reader(HTMLParser):
         self._parts, self._only_links = [], True
 
 
-def _roles(lines: list[str], regions: dict[str, list[range]]) -> bytes:
-    def covered(ranges: list[range]) -> list[int]:
-        steps = [0] * (len(lines) + 1)
-        for lines_inside in ranges:
-            steps[lines_inside.start] += 1
-            steps[lines_inside.stop] -= 1
-        return list(accumulate(steps))[:-1]
+def _words_in(attrs: dict[str, str | None], *names: str) -> set[str]:
+    labels = " ".join(filter(None, map(attrs.get, names)))
+    return set(map(str.lower, _WORDS.findall(_MENTIONS.sub("", labels)))) if labels else set()
+
+
+class _Layout:
+    """Tells from the marked regions of a page which of its lines are the article."""
+
+    def __init__(self, lines: list[str], regions: dict[str, list[range]]) -> None:
+        self.lines = lines
+        self.regions = regions
+        self._chars = [0, *accumulate(map(len, lines))]
+        self._headline = self._covered(regions["h1"])
+        self._headlines = [0, *accumulate(at in self._headline for at in range(len(lines)))]
+        furniture = [region for region in regions["furniture"] if not self._wraps_page(region)]
+        self._unmarked = set(range(len(lines))) - self._covered(furniture)
+
+    def roles(self) -> bytes:
+        article = self._article()
+        content = article or self._rest_of_page()
+        prose = article & self._covered(self.regions["prose"])
+        # Some sites put the headline just above the article's element.
+        if content and not content & self._headline:
+            content |= {min(content) - 1} & self._headline & self._unmarked
+        return bytes(
+            ARTICLE if at in prose else UNMARKED if at in content else FURNITURE
+            for at in range(len(self.lines))
+        )
 
-    def wraps_page(region: range) -> bool:
+    def _article(self) -> set[int]:
+        """The article with the headline. Others count if they are too long to be mere teasers."""
+        articles = self.regions["article"]
+        if lines := self._covered(filter(self._has_headline, articles)) & self._unmarked:
+            return lines
+        lines = self._covered(articles) & self._unmarked
+        return lines if 4 * self._length(lines) > self._length(self._unmarked) else set()
+
+    def _rest_of_page(self) -> set[int]:
+        """The main part, or else everything, but for bare links and what follows the comments."""
+        lines = self._covered(self.regions["main"]) & self._unmarked or self._unmarked
+        headings = [at for at in lines if _COMMENTS.fullmatch(self.lines[at])]
+        end = min((at for at in headings if 3 * self._chars[at] > self._chars[-1]), default=inf)
+        return {at for at in lines - self._covered(self.regions["links"]) if at < end}
+
+    def _wraps_page(self, region: range) -> bool:
         """Whatever it is called, what holds the headline and most of the text is no furniture."""
-        has_headline = headlines[region.stop] > headlines[region.start]
-        return has_headline and 2 * (chars[region.stop] - chars[region.start]) > chars[-1]
-
-    headline = covered(regions["h1"])
-    headlines, chars = [0, *accumulate(headline)], [0, *accumulate(map(len, lines))]
-    furniture = covered([region for region in regions["furniture"] if not wraps_page(region)])
-
-    def inside(mark: str) -> list[bool]:
-        return [bool(depth and not out) for depth, out in zip(covered(regions[mark]), furniture)]
-
-    if any(content := inside("article")):
-        is_prose = covered(regions["prose"])
-    else:
-        is_prose, main = [0] * len(lines), inside("main")
-        content = main if any(main) else [not out for out in furniture]
-        content = [kept and not link for kept, link in zip(content, covered(regions["links"]))]
-        headings = (
-            at for at, line in enumerate(lines) if content[at] and _COMMENTS.fullmatch(line)
-        )
-        end = next((at for at in headings if 3 * chars[at] > chars[-1]), len(lines))
-        content[end:] = [False] * (len(lines) - end)
-    roles = bytearray(
-        (ARTICLE if prose else UNMARKED) if kept else FURNITURE
-        for kept, prose in zip(content, is_prose)
-    )
-    # Some sites put the headline just above the article's element.
-    above = content.index(True) - 1 if any(content) else -1
-    if above >= 0 and inside("h1")[above] and not any(map(min, content, headline)):
-        roles[above] = UNMARKED
-    return bytes(roles)
+        chars = self._chars[region.stop] - self._chars[region.start]
+        return self._has_headline(region) and 2 * chars > self._chars[-1]
+
+    def _has_headline(self, region: range) -> bool:
+        return self._headlines[region.stop] > self._headlines[region.start]
+
+    def _length(self, lines: set[int]) -> int:
+        return sum(len(self.lines[at]) for at in lines)
+
+    @staticmethod
+    def _covered(regions: Iterable[range]) -> set[int]:
+        lines, reached = set(), 0
+        for region in sorted(regions, key=lambda region: region.start):
+            lines.update(range(max(reached, region.start), region.stop))
+            reached = max(reached, region.stop)
+        return lines

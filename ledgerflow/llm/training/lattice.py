@@ -1,8 +1,8 @@
 """The lattice of all ways to cut some texts into pieces.
 
 A path's probability is proportional to the product of its pieces' probabilities, each raised to
-``alpha``. Every path passes between two bytes that no piece has side by side. Such places cut a text
-into *words*, even one without spaces, and the lattice of a word is built only once.
+``alpha``. Every path passes between two bytes that no piece has side by side. Such places cut a
+text into *words*, even one without spaces, and the lattice of a word is built only once.
 """
 
 from __future__ import annotations
