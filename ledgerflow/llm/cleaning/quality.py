@@ -3,7 +3,7 @@
 Terms and pairs of adjacent terms are hashed into buckets. One multinomial over the buckets is
 fitted on trusted documents and one on the whole corpus (Xie et al., 2023). A document's score is
 the log of how much likelier its n-grams are under the trusted one, divided by their number. No text
-is shuffled: one scan counts and another scores.
+is shuffled.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ TERM = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 # Weights are whole millionths of a nat, so that sums do not depend on the order of addition.
 WEIGHT_UNIT = 1_000_000
+# All copies of one text together count for at most one in this many rows.
+COPY_SHARE = 10_000
+# Counts are whole multiples of this fraction of an occurrence.
+COUNT_UNIT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -73,28 +77,32 @@ def fit_quality_model(
     which bounds the broadcast of the ids. The raw model covers every row. Both are mixed with the
     same share of a uniform distribution, worth ``prior_count`` trusted n-grams per bucket. Without
     any trusted n-gram all weights are zero and the model rejects nothing.
+
+    A text with very many copies is counted at a reduced weight. It would otherwise bend the raw
+    model towards itself and be rejected, however good it is.
     """
     chosen = (
         trusted_ids.select(F.col("doc_id").cast("long"))
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_trusted)
-        .withColumn("trusted", F.lit(True))
+        .withColumn("trusted", F.lit(1))
     )
     following = F.slice("terms", 2, F.size("terms")).alias("following")
     ngrams = F.array(*ngram_buckets(F.col("terms"), F.col("following"), buckets))
     counts = (
-        docs.select("doc_id", "text")
+        _with_weights(docs)
         .join(F.broadcast(chosen), "doc_id", "left")
-        .select("trusted", terms_of(text_or_empty()).alias("terms"))
-        .select("trusted", F.inline(F.arrays_zip("terms", following)))
-        .select("trusted", F.explode(ngrams).alias("bucket"))
+        .select("weight", "trusted", terms_of(text_or_empty()).alias("terms"))
+        .select("weight", "trusted", F.inline(F.arrays_zip("terms", following)))
+        .select("weight", "trusted", F.explode(ngrams).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
+        .agg(F.sum(F.zeroifnull("trusted") * F.col("weight")), F.sum("weight"))
+        .toDF("bucket", "trusted", "raw")
     )
     counted = materialize(counts, "ngram-counts", share=F.sum("trusted") / F.sum("raw"))
-    expected = F.col("raw") * (counted.metrics["share"] or 0.0)
-    ratio = F.ln((F.col("trusted") + prior_count) / (expected + prior_count))
+    expected, prior = F.col("raw") * (counted.metrics["share"] or 0.0), prior_count * COUNT_UNIT
+    ratio = F.ln((F.col("trusted") + prior) / (expected + prior))
     # At most one row per bucket.
     seen = dict(counted.rows.select("bucket", F.round(ratio * WEIGHT_UNIT).cast("long")).collect())
     return QualityModel([seen.get(bucket, 0) for bucket in range(buckets)])
@@ -128,6 +136,17 @@ def ngram_buckets(term: Column, following: Column, buckets: int) -> tuple[Column
     return F.pmod(F.hash(term), buckets), F.pmod(pair, buckets)
 
 
+def _with_weights(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``weight`` with which each row is counted."""
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    most = docs.count() // COPY_SHARE + 1
+    copied = hashed.groupBy("hash").count().where(F.col("count") > most)
+    reduced = F.ceil(F.lit(most * COUNT_UNIT) / F.col("count"))
+    # Fewer than COPY_SHARE texts can have so many copies.
+    weighed = hashed.join(F.broadcast(materialize(copied, "copied-texts").rows), "hash", "left")
+    return weighed.withColumn("weight", F.coalesce(reduced, F.lit(COUNT_UNIT)))
+
+
 def _verdict(model: QualityModel) -> Column:
     """The result columns. As a generator they are computed once, whatever filter follows."""
     text = text_or_empty()

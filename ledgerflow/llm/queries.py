@@ -39,10 +39,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def labelled_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit the quality model, trusting the documents labelled as good and not as toxic."""
+    """Fit the quality model, trusting the documents labelled as good."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return fit_quality_model(docs, trusted)
+    return fit_quality_model(docs, labels.where(F.col("quality") == 1))
 
 
 def surrogate_secret(spark: SparkSession) -> str:
