@@ -18,15 +18,17 @@ Document = tuple[int | None, str | None]
 AS_A_HUGE_CORPUS = AS_AT_SCALE | {BUCKET_BYTES.key: 20_000, DIRECT_BUCKETS.key: 4}
 # Names that the operators use for working columns and results.
 CLASHING = """
-    _metadata _salt band block bucket class count digest draw file found ids item kept key kind length
-    lines number pattern position row row_index score spans task terms trusted value
+    _metadata _salt band block bucket class count digest draw file found ids item kept key kind
+    length lines number pattern position row row_index score spans task terms trusted value
 """.split()
 
 
 def prose(seed: object, words: int) -> str:
     """Words of two or three syllables, so many different ones that texts share no passage."""
     random, syllables = Random(str(seed)), "ba de ki lo mu né ra si tö vu".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 3))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(2, 3))) for _ in range(words)
+    )
 
 
 def edited(text: str, edits: int, seed: object) -> str:
@@ -45,7 +47,7 @@ def odd_documents() -> list[Document]:
         (-3, " \t\r\n\x0b\x0c"),
         (-4, "one"),
         (-5, "x" * 3000),
-        (-6, "no break 日本語 😀 \x00 nul"),
+        (-6, "no\u00a0break 日本語 😀 \x00 nul"),
         twice,
         twice,
         (None, twice[1]),

@@ -21,7 +21,7 @@ from tests.llm.corpora import (
 DELIVERIES = [
     [(10, "a b"), (11, "a\tb"), (12, "a c"), (13, " a b"), *((n, "common") for n in range(20, 40))],
     [(5, "a \r\n b"), (14, "a d"), (15, "a  d"), (16, "A b"), *odd_documents()],
-    [(1, "a\x0bd"), (17, "a b"), (18, "a b "), (40, "common")],
+    [(1, "a\x0bd"), (17, "a\u00a0b"), (18, "a b "), (40, "common")],
 ]
 
 

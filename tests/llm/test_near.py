@@ -27,7 +27,7 @@ from tests.llm.corpora import (
 
 
 def corpus():
-    """A large group on both sides of the threshold, a chain of edits, and texts that only overlap."""
+    """A large group on both sides of the threshold, a chain of edits, and mere overlaps."""
     original, chain = prose("original", 150), [prose("chain", 150)]
     for step in range(8):
         chain.append(edited(chain[-1], 2, step))
@@ -39,11 +39,17 @@ def corpus():
 
 
 def brute_force(rows, threshold=0.8):
-    named = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in rows if doc_id is not None]
+    named = [
+        (doc_id, tuple((text or "").encode().split()))
+        for doc_id, text in rows
+        if doc_id is not None
+    ]
     counts = [Counter(zip(*(words[n:] for n in range(5)))) for _, words in named]
     frequency = Counter(shingle for some in counts for shingle in some)
     weights = [
-        Counter({s: (1 + log(n)) * (1 + log(1 + log(len(named) / frequency[s]))) for s, n in c.items()})
+        Counter(
+            {s: (1 + log(n)) * (1 + log(1 + log(len(named) / frequency[s]))) for s, n in c.items()}
+        )
         for c in counts
     ]
     label = {doc_id: doc_id for doc_id, _ in named}
@@ -91,4 +97,5 @@ def test_samples_agree_as_often_as_the_weighted_sets_are_similar(factor):
     assert similarity(one, other) == pytest.approx(expected)
     assert next(similarities([one], [other, one])) == pytest.approx([expected, 1])
     sampler = BandedSampler(bands=500, rows=4)
-    assert np.mean(sampler.samples(one) == sampler.samples(other)) == pytest.approx(expected, abs=0.04)
+    agreement = np.mean(sampler.samples(one) == sampler.samples(other))
+    assert agreement == pytest.approx(expected, abs=0.04)

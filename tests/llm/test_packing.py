@@ -20,8 +20,8 @@ from tests.helpers import frame, settings
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
 
 BYTE_BPE = "byte_bpe_50k.json"
-TRICKY = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "'s", "'", "<|endoftext|>"]
-TRICKY += ["the", "Unbelievable", "2024", "é", "ё", "²", "́", "日本", "😀", "...", "x" * 300]
+TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "'s", "'", "<|endoftext|>"]
+TRICKY += ["the", "Unbelievable", "2024", "é", "ё", "²", "\u0301", "日本", "😀", "...", "x" * 300]
 
 
 @pytest.fixture(scope="module")

@@ -36,10 +36,16 @@ def texts_of(extracted):
 def test_each_section_s_template_goes_wherever_the_host_is_cut(spark, partitions):
     sections = ["cats", "dogs", "fish"]
     rows = [
-        (n, f"https://www.Pets.example/{sections[n % 3]}/{n}", plain_page(sections[n % 3], article(n)))
+        (
+            n,
+            f"https://www.Pets.example/{sections[n % 3]}/{n}",
+            plain_page(sections[n % 3], article(n)),
+        )
         for n in range(120)
     ]
-    rows += [(n, f"http://{n // 2}.example/{n}", plain_page("", article(n))) for n in range(200, 280)]
+    rows += [
+        (n, f"http://{n // 2}.example/{n}", plain_page("", article(n))) for n in range(200, 280)
+    ]
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         extracted = extract_main_text(pages(spark, rows), use_markup=False)
         assert texts_of(extracted) == {n: "\n\n".join(article(n)) for n, _, _ in rows}
@@ -50,9 +56,12 @@ def test_a_marked_article_loses_its_widgets_but_no_paragraph_that_only_most_have
         return article(number) + ["A saying that most articles quote."] * (number % 7 > 0)
 
     def page(number):
-        return f"<article><div>Share this</div><p>{'<p>'.join(paragraphs(number))}</article>Ad {number}"
+        body = "<p>".join(paragraphs(number))
+        return f"<article><div>Share this</div><p>{body}</article>Advert {number}"
 
-    extracted = extract_main_text(pages(spark, [(n, f"//a.example/{n}", page(n)) for n in range(10, 40)]))
+    extracted = extract_main_text(
+        pages(spark, [(n, f"//a.example/{n}", page(n)) for n in range(10, 40)])
+    )
     assert texts_of(extracted) == {n: "\n\n".join(paragraphs(n)) for n in range(10, 40)}
 
 
@@ -84,19 +93,35 @@ def test_odd_rows_and_versions_of_one_article(spark):
     [
         ("<title>t</title><style>p{}</style><script>a='</p>'</script><!-- c -->x", ["x"]),
         ("<p> a\n<b>b</b>c<br>d &amp;amp; &#233;&#x41; <p>e", ["a bc d &amp; éA", "e"]),
-        ("<header><h1>Site</h1></header><nav>n</nav><p>a long story<aside>s</aside>", ["a long story"]),
+        (
+            "<header><h1>Site</h1></header><nav>n</nav><p>a long story<aside>s</aside>",
+            ["a long story"],
+        ),
         ("<div id=cookieNotice>c</div><div class='x ad-slot'>a</div><p class=lead>x", ["x"]),
         ("<ul><li class=menu>m<li>x</ul><form><label>l</label></form><p hidden>h<p>y", ["x", "y"]),
-        ("<p>out<article><header><h1>h</h1></header>x<article>reply</article></article>", ["h", "x"]),
+        (
+            "<p>out<article><header><h1>h</h1></header>x<article>reply</article></article>",
+            ["h", "x"],
+        ),
         ("<h1>h</h1><article>x</article><div id=comments><article>c</article></div>", ["h", "x"]),
-        ("<div class=has-sidebar><p><a href=/>Home</a> | <a>Up</a><p>see <a>this</a>", ["see this"]),
+        (
+            "<div class=has-sidebar><p><a href=/>Home</a> | <a>Up</a><p>see <a>this</a>",
+            ["see this"],
+        ),
         ("<form><h1>h</h1><p>the whole page is a form</form>", ["h", "the whole page is a form"]),
         ("<p>out<main><table><tr><td>a<td>b</table></main>", ["a", "b"]),
-        ("<![odd]>a < b &#" + "9" * 5000 + ";</div></p><a href='cut off", ["a < b �"]),
-        ("<p>Comments<p>are what this is about<h3>2 Comments</h3><p>Nice", ["Comments", "are what this is about"]),
+        ("<![odd]>a < b &#" + "9" * 5000 + ";</div></p><a href='cut off", ["a < b \ufffd"]),
+        (
+            "<p>Comments<p>are what this is about<h3>2 Comments</h3><p>Nice",
+            ["Comments", "are what this is about"],
+        ),
+        ("<b><article><p>one</b><p>two</article>out", ["one", "two"]),
+        ("<article><h2 id=related-work>h</h2><p>x<div id=related>r</div></article>", ["h", "x"]),
+        ("<div class=post-header>a headline</div><article>ad</article>", ["a headline", "ad"]),
+        ("<article>teaser</article><article><h1>h</h1></article>", ["h"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(13),
+    ids=range(17),
 )
 def test_what_the_markup_leaves(html, expected):
     assert [line for line, role in zip(*page_lines(html)) if role != FURNITURE] == expected

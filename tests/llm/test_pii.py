@@ -43,7 +43,7 @@ OTHERS = [
     "Anna Smith met Mr. Smith . Later Anna left SMITH",
     "ANNA SMITH",
     "Иван Петров и Ольга Петрова",
-    "Dr. Smith-O and Ms. Smith",
+    "Dr. İvan O'Neil-Day and Ms. İsabel",
     "+1 (415) 555-0123 192.0.2.17 4111111111111111",
 ]
 
@@ -107,6 +107,7 @@ def test_names_keep_gender_script_and_who_is_who(rewritten):
     husband, his, _, wife, hers = rewritten["Иван Петров и Ольга Петрова"].split()
     assert husband in GIVEN_NAMES["Cyrillic", "male"] and wife in GIVEN_NAMES["Cyrillic", "female"]
     assert re.fullmatch("[А-Я][а-я]+ов", his) and hers == his + "а" != "Петрова"
+    assert re.fullmatch(r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+ and Ms\. [A-Z][a-z]+", rewritten[OTHERS[4]])
 
 
 def test_the_secret_decides_the_surrogates_and_the_plan_does_not(spark, rewritten):

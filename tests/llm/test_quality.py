@@ -41,7 +41,9 @@ def measures(doc_id, text):
 
 def test_measures_equal_brute_force(spark):
     nine = prose("nine", 9)
-    texts = [prose(0, 19), prose(0, 20), "a " * 8, "a " * 9, "a b c " * 9, "#a* $%\n\n \n \n&|<>\n&|<>"]
+    texts = [
+        prose(0, 19), prose(0, 20), "a " * 8, "a " * 9, "a b c " * 9, "#a* $%\n\n \n \n&|<>\n&|<>"
+    ]
     texts += [f"{nine} {prose(1, filler)}\n{nine}" for filler in (41, 42)]
     texts += ["x\r\nx\nx\n x", prose("long", 150_000), f"{prose('long', 50_000)} " * 2]
     rows = [*enumerate(texts), *odd_documents()]
@@ -75,7 +77,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 2 == 1
     model = fit_quality_model(docs, labels.where(~held_out & (F.col("quality") == 1)))
-    judged = assess_quality(docs, model).join(labels.where(held_out), "doc_id").where("NOT base_failed")
+    judged = assess_quality(docs, model).where("NOT base_failed")
+    judged = judged.join(labels.where(held_out), "doc_id")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
 
@@ -90,6 +93,12 @@ def test_filtering_keeps_every_column(spark):
     assert has_clashing_columns_intact(kept)
 
 
+def test_a_good_text_is_kept_even_if_its_copies_are_most_of_the_corpus(spark):
+    rows = [(n, prose(n if n < 100 else "copied", 200)) for n in range(400)]
+    docs = documents(spark, rows)
+    assert_rows(keep_good_documents(docs, fit_quality_model(docs, docs.where("doc_id < 50"))), rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(0, 30))]])
 def test_without_trusted_documents_only_the_base_rules_apply(spark, rows):
     docs = documents(spark, rows)

@@ -61,7 +61,9 @@ def test_a_report_has_its_columns_covers_its_table_and_matches_its_sql(spark, sm
     result = query(spark, small_dir)
     assert result.dtypes == frame(spark, COLUMNS[query], []).dtypes
     key = result.columns[0]
-    table = queries.read_corpus_table(spark, small_dir, "pages" if key == "page_id" else "documents")
+    table = queries.read_corpus_table(
+        spark, small_dir, "pages" if key == "page_id" else "documents"
+    )
     assert_rows(result.select(key).distinct(), table.select(key).collect())
     if query in STATEMENTS:
         expected = run_corpus_sql(small_dir, STATEMENTS[query])

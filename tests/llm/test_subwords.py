@@ -67,7 +67,8 @@ def test_asking_for_more_than_exist_gives_each_segmentation_once(vocabulary, tex
     expected = distribution(vocabulary, text)
     rows = draw(vocabulary, [text], len(expected) + 2)
     assert len(rows) == len(expected)
-    assert {tuple(row["ids"]): exp(row["log_probability"]) for row in rows} == pytest.approx(expected)
+    found = {tuple(row["ids"]): exp(row["log_probability"]) for row in rows}
+    assert found == pytest.approx(expected)
     assert {row["log_inclusion"] for row in rows} == {0}
 
 
@@ -98,14 +99,15 @@ def test_samples_are_distinct_decode_to_their_text_and_follow_the_row_key(spark,
     docs = with_clashing_columns(documents(spark, rows))
 
     def samples(source, seed):
-        sampled = decode_pieces(sample_segmentations(source, model, 4, ALPHA, seed), model).collect()
+        encoded = sample_segmentations(source, model, 4, ALPHA, seed)
+        sampled = decode_pieces(encoded, model).collect()
         assert all(row.round_trip for row in sampled)
         return {(row.doc_id, row.text, row["sample"]): tuple(row.ids) for row in sampled}
 
     first = samples(docs, 0)
     assert {key[:2] for key in first} == {(doc_id, text or "") for doc_id, text in rows}
     assert len({(key[:2], ids) for key, ids in first.items()}) == len(first)
-    assert [first[2, "same text", n] for n in range(4)] != [first[3, "same text", n] for n in range(4)]
+    assert any(first[2, "same text", n] != first[3, "same text", n] for n in range(4))
     assert samples(docs.repartition(1), 0) == first != samples(docs, 1)
 
 
