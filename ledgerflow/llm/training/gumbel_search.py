@@ -68,7 +68,7 @@ def top_segmentations(
     ``random_paths`` are independent results of :meth:`Lattice.random_paths`. Each way down uses one
     of them from the next word boundary on.
     """
-    begin, end = lattice.offsets[text : text + 2].tolist()
+    begin, end = int(lattice.offsets[text]), lattice.first_word[text + 1]
     agenda, found = _Agenda(Random(seed)), []
     agenda.add_below(inf, _Prefix(np.zeros(0, np.int32), begin, 0.0))
     while agenda.entries and len(found) < len(random_paths):
@@ -110,13 +110,13 @@ class _Agenda:
 def _complete(
     lattice: Lattice, prefix: _Prefix, end: int, path: tuple[np.ndarray, np.ndarray], random: Random
 ) -> np.ndarray:
-    position, boundary = prefix.position, lattice.next_word_start(prefix.position)
-    rest_of_word = []
-    while position < boundary:
+    """Extend ``prefix`` at random to the end of its word, then along ``path`` up to word ``end``."""
+    position, word, rest_of_word = prefix.position, lattice.next_word(prefix.position), []
+    while position < lattice.word_starts[word]:
         rest_of_word.append(lattice.choose(lattice.edges_at(position), random.random()))
         position += int(lattice.length[rest_of_word[-1]])
-    positions, edges = path
-    later_words = edges[positions.searchsorted(position) : positions.searchsorted(end)]
+    edges, offsets = path
+    later_words = edges[offsets[word] : offsets[end]]
     return np.concatenate([prefix.edges, np.array(rest_of_word, np.int32), later_words])
 
 

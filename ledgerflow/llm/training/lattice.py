@@ -40,6 +40,7 @@ class Lattice:
         begins[1:-1] = ~vocabulary.adjacent[data[:-1], data[1:]]
         begins[offsets] = True
         self.word_starts = np.flatnonzero(begins)
+        self.first_word = np.searchsorted(self.word_starts, offsets)
         codes, distinct = factorize(binary_array(data, self.word_starts))
         letters, bounds = bytes_of(distinct)
         # A node is a position in the distinct words: that in the texts plus its word's shift.
@@ -70,37 +71,49 @@ class Lattice:
         node = position + self._shift[self.word_starts.searchsorted(position, "right") - 1]
         return range(self._first_edge[node], self._first_edge[node + 1])
 
-    def next_word_start(self, position: int) -> int:
-        """The first word boundary at or after ``position``."""
-        return int(self.word_starts[self.word_starts.searchsorted(position)])
+    def next_word(self, position: int) -> int:
+        """The number of the first word that starts at or after ``position``."""
+        return int(self.word_starts.searchsorted(position))
 
     def choose(self, edges: range, uniform: float) -> int:
         return next(edge for edge in edges if uniform < self._cumulative[edge])
 
     def random_paths(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One random path through every text: the positions of its edges, and the edges.
+        """One random path through every text: its edges, and each word's offset among them.
 
-        All words advance together. Each choice depends only on its text's seed and its place there.
+        Each choice depends only on its text's seed and on its place in that text.
         """
-        words_per_text = np.diff(np.searchsorted(self.word_starts, self.offsets))
-        streams = np.repeat(seeds - self.offsets[:-1].view(np.uint64) * GOLDEN, words_per_text)
-        taken = np.full(self.offsets[-1], -1, np.int32)
-        for part in slices(np.diff(self.word_starts), WALKED_AT_ONCE):
-            word, position = np.arange(part.start, part.stop), self.word_starts[part]
-            while len(word):
-                bits = mix(streams[word] + position.view(np.uint64) * GOLDEN) >> 11
-                uniform = bits.view(np.int64) * 2.0**-53
-                edge = self._first_edge[position + self._shift[word]]
-                beyond = np.flatnonzero(uniform >= self._cumulative[edge])
-                while len(beyond):
-                    edge[beyond] += 1
-                    beyond = beyond[uniform[beyond] >= self._cumulative[edge[beyond]]]
-                taken[position] = edge
-                position = position + self.length[edge]
-                going = np.flatnonzero(position < self.word_starts[word + 1])
-                word, position = word[going], position[going]
-        positions = np.flatnonzero(taken >= 0)
-        return positions, taken[positions]
+        origins = seeds - self.offsets[:-1].view(np.uint64) * GOLDEN
+        streams = np.repeat(origins, np.diff(self.first_word))
+        streams -= self._shift.view(np.uint64) * GOLDEN
+        parts = slices(np.diff(self.word_starts), WALKED_AT_ONCE)
+        nothing = (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        edges, counts = zip(nothing, *(self._walk(part, streams[part]) for part in parts))
+        return np.concatenate(edges), offsets_of(np.concatenate(counts))
+
+    def _walk(self, words: slice, streams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Advance through all ``words`` together. Returns their edges and how many each has."""
+        shift, bounds = self._shift[words], self.word_starts[words.start : words.stop + 1]
+        word, node, end = np.arange(len(shift)), bounds[:-1] + shift, bounds[1:] + shift
+        steps, counts = [], np.zeros(len(shift), np.int64)
+        while len(word):
+            bits = mix(streams.take(word) + node.view(np.uint64) * GOLDEN) >> 11
+            uniform, edge = bits.view(np.int64) * 2.0**-53, self._first_edge.take(node)
+            edge += uniform >= self._cumulative.take(edge)
+            (beyond,) = (uniform >= self._cumulative.take(edge)).nonzero()
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[uniform[beyond] >= self._cumulative[edge[beyond]]]
+            steps.append((word, edge))
+            counts[word] = len(steps)
+            node = node + self.length.take(edge)
+            (going,) = (node < end.take(word)).nonzero()
+            word, node = word.take(going), node.take(going)
+        offsets = offsets_of(counts)
+        edges = np.empty(offsets[-1], np.int64)
+        for step, (word, edge) in enumerate(steps):
+            edges[offsets.take(word) + step] = edge
+        return edges.astype(np.int32), counts
 
 
 def _normalise(

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from ledgerflow.llm.common.arrays import CACHE_ITEMS, binary_array, gather, offsets_of, slices
+from ledgerflow.llm.common.arrays import CACHE_ITEMS, binary_array, offsets_of, slices
 
 # SentencePiece's mark for a space, and how it shows the unknown piece.
 SPACE_MARK = "▁"
@@ -97,8 +97,12 @@ class PieceVocabulary:
 
     def _spell(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
         lengths = self.lengths.take(ids)
-        data = gather(self._spellings, self._starts.take(ids), lengths)
         positions = offsets_of(lengths)
+        # The index into the spellings rises by one, except where it jumps to the next piece.
+        jumps = np.ones(positions[-1] + 1, np.int64)
+        shifts = self._starts.take(ids) - positions[:-1]
+        np.add.at(jumps, positions[:-1], np.diff(shifts, prepend=1))
+        data = self._spellings.take(jumps[:-1].cumsum())
         first_shown = np.searchsorted(positions, positions[offsets[:-1]], "right") - 1
         for raw, first in zip(binary_array(data, positions[offsets]).to_pylist(), first_shown):
             raw = raw[1:] if raw and self._has_added_space[ids[first]] else raw

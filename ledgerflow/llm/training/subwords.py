@@ -25,8 +25,9 @@ SAMPLES = (
     "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, "
     "round_trip boolean"
 )
-# A lattice takes some fifty times the memory of its text.
-LATTICE_BYTES = 2 << 20
+# A lattice takes some fifty times the memory of its text. At this size the allocator reuses that
+# memory for the next one instead of asking the system for fresh pages.
+LATTICE_BYTES = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model: Path) -> DataFrame:
