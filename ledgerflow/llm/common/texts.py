@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common.arrays import binary_array, bytes_of, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def text_or_empty() -> Column:

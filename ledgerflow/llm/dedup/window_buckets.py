@@ -117,7 +117,7 @@ def cut_repeats(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["size"].to_numpy(), CHUNK_BYTES // 2):
+            for part in slices(batch["size"].to_numpy(), CHUNK_BYTES):
                 yield _cut_batch(batch[part], windowing)
 
     removed = F.zip_with("starts", "ends", lambda start, end: end - start)
