@@ -88,7 +88,9 @@ def map_chunks(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, limit):
             yield from function(chunk)
-        _release_memory()
+        # Smaller chunks leave too little behind to be worth taking from the system again.
+        if limit >= CHUNK_BYTES:
+            _release_memory()
 
     return texts.mapInArrow(apply, schema)
 
