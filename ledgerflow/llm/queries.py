@@ -128,6 +128,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three distinct SentencePiece segmentations of every document, each checked by decoding."""
+    """Three distinct SentencePiece segmentations of every document, each checked by decoding.
+
+    ``ids`` holds all the ids of a sample, as little-endian unsigned 16-bit numbers.
+    """
     docs = read_corpus_table(spark, data_dir)
-    return sample_segmentations(docs, tokenizer_file(SENTENCEPIECE), SEGMENTATIONS)
+    return sample_segmentations(docs, tokenizer_file(SENTENCEPIECE), SEGMENTATIONS, packed=True)

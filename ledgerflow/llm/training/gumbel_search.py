@@ -110,7 +110,7 @@ class _Agenda:
 def _complete(
     lattice: Lattice, prefix: _Prefix, end: int, path: tuple[np.ndarray, np.ndarray], random: Random
 ) -> np.ndarray:
-    """Extend ``prefix`` at random to the end of its word, then along ``path`` up to word ``end``."""
+    """Extend ``prefix`` at random to the end of its word, then along ``path`` to word ``end``."""
     position, word, rest_of_word = prefix.position, lattice.next_word(prefix.position), []
     while position < lattice.word_starts[word]:
         rest_of_word.append(lattice.choose(lattice.edges_at(position), random.random()))

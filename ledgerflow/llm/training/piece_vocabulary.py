@@ -34,6 +34,7 @@ class PieceVocabulary:
     def __init__(self, model: bytes) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         numbers = range(processor.vocab_size())
+        self.id_type = np.dtype("<u2" if len(numbers) <= 1 << 16 else "<u4")
         self.byte_pieces = np.array([processor.piece_to_id(f"<0x{n:02X}>") for n in range(256)])
         if not all(map(processor.is_byte, self.byte_pieces.tolist())):
             raise ValueError("the model has no byte fallback")

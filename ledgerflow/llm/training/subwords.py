@@ -15,14 +15,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common.arrays import GOLDEN, bytes_of, mix, offsets_of, owners, ranges
+from ledgerflow.llm.common.arrays import (
+    GOLDEN,
+    binary_array,
+    bytes_of,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+)
 from ledgerflow.llm.common.texts import TextChunk, ids_and_valid_bytes, map_chunks
 from ledgerflow.llm.training.gumbel_search import top_segmentations
 from ledgerflow.llm.training.lattice import Lattice
 from ledgerflow.llm.training.piece_vocabulary import PieceVocabulary
 
 SAMPLES = (
-    "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, "
+    "doc_id long, sample int, ids {}, log_probability double, log_inclusion double, "
     "round_trip boolean"
 )
 # A lattice takes some fifty times the memory of its text. At this size the allocator reuses that
@@ -44,7 +52,12 @@ def encode_pieces(docs: DataFrame, model: Path) -> DataFrame:
 
 
 def sample_segmentations(
-    docs: DataFrame, model: Path, samples: int, alpha: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    model: Path,
+    samples: int,
+    alpha: float = 0.5,
+    seed: int = 0,
+    packed: bool = False,
 ) -> DataFrame:
     """Distinct random segmentations of each whole text, drawn without replacement.
 
@@ -56,19 +69,23 @@ def sample_segmentations(
 
     The samples depend on the text, ``doc_id`` and ``seed`` alone, so a repeated task or row gives
     the same ones. A null id counts as 0.
+
+    ``ids`` is an array, or if ``packed`` the little-endian bytes of 16-bit numbers (32-bit for over
+    65536 pieces), which Spark stores several times faster.
     """
     if samples < 1:
         raise ValueError(f"there must be at least one sample, not {samples}")
     vocabulary = _broadcast(docs, model)
 
     def sample(chunk: TextChunk) -> Iterator[pa.RecordBatch]:
-        yield sample_chunk(vocabulary.value, chunk, samples, alpha, seed)
+        yield sample_chunk(vocabulary.value, chunk, samples, alpha, seed, packed)
 
-    return map_chunks(ids_and_valid_bytes(docs), sample, SAMPLES, LATTICE_BYTES)
+    schema = SAMPLES.format("binary" if packed else "array<int>")
+    return map_chunks(ids_and_valid_bytes(docs), sample, schema, LATTICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: Path) -> DataFrame:
-    """Add or replace ``text``, the decoding of ``ids``, which is null where they are.
+    """Add or replace ``text``, the decoding of ``ids``, packed or not; null where they are.
 
     Control pieces are skipped. Null ids and ids outside the vocabulary count as the unknown piece.
     """
@@ -76,15 +93,26 @@ def decode_pieces(encoded: DataFrame, model: Path) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        texts = vocabulary.value.decode(ids.flatten().fill_null(-1).to_numpy(), offsets)
+        if pa.types.is_binary(ids.type):
+            data, offsets = bytes_of(ids.fill_null(b""))
+            id_type = vocabulary.value.id_type
+            numbers, offsets = data.view(id_type), offsets // id_type.itemsize
+        else:
+            numbers = ids.flatten().fill_null(-1).to_numpy()
+            offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        texts = vocabulary.value.decode(numbers, offsets)
         return pa.array(texts, pa.string(), mask=ids.is_null())
 
     return encoded.withColumn("text", decode("ids"))
 
 
 def sample_chunk(
-    vocabulary: PieceVocabulary, chunk: TextChunk, samples: int, alpha: float, seed: int
+    vocabulary: PieceVocabulary,
+    chunk: TextChunk,
+    samples: int,
+    alpha: float,
+    seed: int,
+    packed: bool = False,
 ) -> pa.RecordBatch:
     """The rows of :func:`sample_segmentations` for one chunk."""
     texts = chunk.strings()
@@ -99,11 +127,16 @@ def sample_chunk(
     edges, log_probability, log_inclusion = zip(*(one for some in drawn for one in some))
     ids, offsets = lattice.piece[np.concatenate(edges)], offsets_of(np.array(list(map(len, edges))))
     decoded = vocabulary.decode(ids, offsets)
+    if packed:
+        data = ids.astype(vocabulary.id_type)
+        lists = binary_array(data.view(np.uint8), offsets * data.itemsize).cast(pa.binary())
+    else:
+        lists = pa.ListArray.from_arrays(offsets, ids)
     return pa.record_batch(
         {
             "doc_id": chunk.ids.take(owners(counts)),
             "sample": ranges(0, counts).astype(np.int32),
-            "ids": pa.ListArray.from_arrays(offsets, ids),
+            "ids": lists,
             "log_probability": pa.array(log_probability, pa.float64()),
             "log_inclusion": pa.array(log_inclusion, pa.float64()),
             "round_trip": [text == texts[row] for text, row in zip(decoded, owners(counts))],

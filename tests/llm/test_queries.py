@@ -45,7 +45,7 @@ COLUMNS = {
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     ),
     queries.sampled_segmentations: (
-        "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, "
+        "doc_id long, sample int, ids binary, log_probability double, log_inclusion double, "
         "round_trip boolean"
     ),
 }

@@ -111,6 +111,15 @@ def test_samples_are_distinct_decode_to_their_text_and_follow_the_row_key(spark,
     assert samples(docs.repartition(1), 0) == first != samples(docs, 1)
 
 
+def test_packed_ids_are_the_same_numbers_and_decode_alike(spark, model):
+    def samples(packed):
+        sampled = sample_segmentations(documents(spark, odd_documents()), model, 2, packed=packed)
+        rows = decode_pieces(sampled, model).select("text", "ids").collect()
+        return {(text, *(np.frombuffer(ids, "<u2") if packed else ids)) for text, ids in rows}
+
+    assert samples(packed=True) == samples(packed=False)
+
+
 def test_plain_encoding_makes_a_round_trip(spark, model, vocabulary):
     decoded = decode_pieces(encode_pieces(documents(spark, odd_documents()), model), model)
     assert all(row.ids == vocabulary.processor.encode(row.text) for row in decoded.collect())
