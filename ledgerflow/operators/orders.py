@@ -13,7 +13,7 @@ from ledgerflow.functions.logic import first_label
 from ledgerflow.functions.money import line_value, money_sum
 from ledgerflow.operators.quality import Rule, first_error
 from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
-from ledgerflow.scaling.joins import lookup_join
+from ledgerflow.scaling.joins import lookup_join, sparse_join, split_by_keys
 from ledgerflow.sources.schemas import PRICED_LINE
 
 # The kinds of change: insert, update and delete.
@@ -101,10 +101,11 @@ def match_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: Data
     """The stored lines and the new images of changed ones, each with its ``fate``.
 
     A stored line is kept, replaced or removed; a new image is written, and only those are priced.
-    While the changes are few enough to broadcast, the stored lines are not shuffled.
+    Only the stored lines that a change may name are shuffled.
     """
     last, deleted = last_changes(changes), F.col("deleted")
-    stored = priced_lines.join(last.select("line_id", deleted), "line_id", "left").withColumn(
+    marked = sparse_join(priced_lines, last.select("line_id", deleted), ["line_id"], "left")
+    stored = marked.withColumn(
         "fate", first_label({REMOVED: deleted, REPLACED: ~deleted}, otherwise=KEPT)
     )
     hot = find_hot_keys(changes.where(F.col("op").isin(*UPSERT_OPS)), ["id_order"])
@@ -127,7 +128,7 @@ def touched_orders(lines_before: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``id`` of every order that a change names, or that held a changed line beforehand."""
     valid = valid_changes(changes)
     named = valid.where(F.col("op").isin(*UPSERT_OPS))
-    left_behind = lines_before.join(valid.select("line_id").distinct(), "line_id", "left_semi")
+    left_behind = sparse_join(lines_before, valid, ["line_id"], "left_semi")
     ids = named.select("id_order").unionByName(left_behind.select("id_order"))
     return ids.toDF("id").dropna().distinct()
 
@@ -139,11 +140,14 @@ def refresh_order_totals(
 
     The other orders keep what is stored. ``amount_before`` and ``touched`` tell what happened.
     """
+    wanted = touched.toDF("id_order")
+    candidates, _ = split_by_keys(lines.select("line_id", "id_order", "sum_order"), wanted)
     their_lines = lookup_join(
-        lines.select("line_id", "id_order", "sum_order"),
-        touched.toDF("id_order"),
+        candidates,
+        wanted,
         ["id_order"],
         "left_semi",
+        hot=find_hot_keys(lines, ["id_order"]),
         salt_by=["line_id"],
     )
     figures = F.struct("n_lines", "amount")

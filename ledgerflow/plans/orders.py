@@ -49,7 +49,8 @@ def merge_line_changes(
         revision = warehouse.versioned(LINES_TABLE).revise("line-changes", load_id)
         if warehouse.table(APPLIED_TABLE).exists():
             applied = applied_changes(warehouse, revision)
-            newer = materialize(orders.newer_changes(changes, applied), "newer-changes")
+            images = changes.select("seq", "op", "line_id", *orders.IMAGE)
+            newer = materialize(orders.newer_changes(images, applied), "newer-changes")
             if not newer.count:
                 return
             changes = newer.rows

@@ -1,4 +1,4 @@
-"""Many-to-one joins in which a single key may hold a large share of the rows."""
+"""Joins in which a single key may hold a large share of the rows, or most rows find no match."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
-from ledgerflow.session import BROADCAST_ROWS
+from ledgerflow.session import BROADCAST_ROWS, KEY_FILTER_WORDS
 
 SALT = "_salt"
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
+SPARSE_KINDS = ("left", "full", "left_semi", "left_anti")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -76,3 +77,50 @@ def lookup_join(
     salted = facts.withColumn(SALT, F.pmod(F.xxhash64(*identity), salts).cast("int"))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, repeated, [*on, SALT]).drop(SALT)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those that may have one of ``keys``, and those that cannot.
+
+    The keys set two bits each in a Bloom filter, which is broadcast as a table of at most
+    ``KEY_FILTER_WORDS`` words. Too many keys for its size only put more rows in the first part.
+    """
+    # Hashes depend on the type, so both sides are hashed in the types of ``rows``.
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+
+    def bit(source: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(source, 64).cast("int"))
+
+    word = F.pmod(F.shiftright(hashed, 12), KEY_FILTER_WORDS.get(rows.sparkSession))
+    mask = bit(hashed).bitwiseOR(bit(F.shiftright(hashed, 6)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    hit = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    return probed.where(hit).select(*rows.columns), probed.where(~hit).select(*rows.columns)
+
+
+def sparse_join(
+    rows: DataFrame, few: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
+) -> DataFrame:
+    """Join a table to one that names a small share of its keys, yet may be too large to broadcast.
+
+    Only the rows that may find a match are shuffled. Both tables are read twice, so they should be
+    stored or cheap to compute.
+    """
+    if how not in SPARSE_KINDS:
+        raise ValueError(f"a sparse join is one of {SPARSE_KINDS}, not {how!r}")
+    keys = few.select(*on)
+    candidates, unmatched = split_by_keys(rows, keys)
+
+    def join(other: DataFrame, kind: str) -> DataFrame:
+        if null_safe:
+            return join_null_safe(candidates, other, on, kind)
+        return candidates.join(other, list(on), kind)
+
+    # Spark would move a real semi or anti join ahead of the filter, and shuffle every row for it.
+    if how == "left_semi":
+        return join(keys.distinct(), "inner").select(*rows.columns)
+    if how == "left_anti":
+        marked = join(keys.distinct().withColumn("_found", F.lit(True)), "left")
+        return marked.where(F.col("_found").isNull()).select(*rows.columns).union(unmatched)
+    return join(few, how).unionByName(unmatched, allowMissingColumns=True)

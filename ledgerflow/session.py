@@ -23,6 +23,8 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.ledgerflow.hotKeyRows", 10_000)
 # A counted table of fixed-width rows is broadcast up to this many rows.
 BROADCAST_ROWS = Setting("spark.ledgerflow.broadcastRows", 200_000)
+# A broadcast Bloom filter of keys has at most this many 64-bit words.
+KEY_FILTER_WORDS = Setting("spark.ledgerflow.keyFilterWords", 1_000_000)
 # A streamed table folds its batches into a new snapshot after this many of them.
 SNAPSHOT_BATCHES = Setting("spark.ledgerflow.snapshotBatches", 20)
 

@@ -18,6 +18,7 @@ from ledgerflow.operators.orders import (
 from ledgerflow.plans import orders as jobs
 from ledgerflow.scaling.concurrency import side_by_side
 from ledgerflow.scaling.hot_keys import find_hot_keys
+from ledgerflow.scaling.joins import sparse_join
 from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import (
     ERROR,
@@ -111,9 +112,13 @@ class OrderTotalsStream(MaintenanceStream):
     def _initial_lines(self) -> DataFrame:
         """A line that has an applied change but no row was deleted by that change."""
         lines = jobs.priced_lines(self.warehouse).withColumn("deleted", F.lit(False))
-        tracked = lines.join(jobs.applied_changes(self.warehouse, self.base), "line_id", "full")
+        if self.base.earlier_loads:
+            applied = jobs.applied_changes(self.warehouse, self.base)
+            lines = sparse_join(lines, applied, ["line_id"], "full")
+        else:
+            lines = lines.withColumn("seq", F.lit(None))
         untouched = dict.fromkeys(["existed", "old_order", "old_value"], F.lit(None))
-        return tracked.fillna({"deleted": True}).withColumns(untouched)
+        return lines.fillna({"deleted": True}).withColumns(untouched)
 
     def _changed_lines(self, arrived: Written, batch_id: int) -> DataFrame:
         """The lines whose last change in this batch is newer than what is stored, priced."""

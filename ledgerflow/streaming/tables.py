@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.scaling.joins import join_null_safe
+from ledgerflow.scaling.joins import join_null_safe, sparse_join
 from ledgerflow.session import SNAPSHOT_BATCHES
 from ledgerflow.sources import folders
 from ledgerflow.sources.folders import Written
@@ -163,7 +163,7 @@ class UpsertTable:
         written = self._changes.write(batch_id, rows, **metrics)
         snapshot = self._snapshots.last(before=batch_id)
         if batch_id - max(snapshot, default=INITIAL_BATCH) >= SNAPSHOT_BATCHES.get(self.spark):
-            whole = self._read(snapshot, batch_id + 1, lambda rows: rows)
+            whole = self._read(snapshot, batch_id + 1)
             self._snapshots.write(batch_id, whole.sortWithinPartitions(*self.keys))
         return written
 
@@ -187,26 +187,36 @@ class UpsertTable:
         ``matching`` holds distinct values of some key columns, and ``where`` is a condition on the
         key that reaches the scans. Both narrow the table before old and new rows are told apart.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            rows = rows if where is None else rows.where(where)
-            return rows if matching is None else self._join(rows, matching, "left_semi")
-
-        return self._read(self._snapshots.last(before), before, narrow)
+        return self._read(self._snapshots.last(before), before, matching, where)
 
     def _read(
-        self, snapshot: list[int], before: int | None, narrow: Callable[[DataFrame], DataFrame]
+        self,
+        snapshot: list[int],
+        before: int | None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
-        """The newest change of each changed key, and the snapshot's rows of all other keys."""
+        """The newest change of each changed key, and the snapshot's rows of all other keys.
+
+        A snapshot is much larger than a batch, so its first join leaves most of it unshuffled.
+        """
         ids = self._changes.finished_from(max(snapshot, default=INITIAL_BATCH) + 1, before)
-        stored, changes = narrow(self._snapshots.read(snapshot)), narrow(self._changes.read(ids))
-        unchanged = self._join(stored, changes.select(*self.keys), "left_anti")
+        stored, changes = self._snapshots.read(snapshot), self._changes.read(ids)
+        if where is not None:
+            stored, changes = stored.where(where), changes.where(where)
+        if matching is not None:
+            stored = self._join(stored, matching, "left_semi", sparse=bool(snapshot))
+            changes = self._join(changes, matching, "left_semi")
+        sparse = bool(snapshot and ids) and matching is None
+        unchanged = self._join(stored, changes.select(*self.keys), "left_anti", sparse=sparse)
         if len(ids) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return unchanged.select(*self.schema.names).union(changes.select(*self.schema.names))
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, sparse: bool = False) -> DataFrame:
+        if sparse:
+            return sparse_join(rows, keys, keys.columns, how, null_safe=self.null_keys)
         if self.null_keys:
             return join_null_safe(rows, keys, keys.columns, how)
         return rows.join(keys, keys.columns, how)

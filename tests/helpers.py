@@ -30,6 +30,8 @@ AS_AT_SCALE = {
     SNAPSHOT_BATCHES.key: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+# Every join is shuffled as planned, unless the library itself asks for a broadcast.
+AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
 
 def typed(value: Any, data_type: DataType) -> Any:
@@ -105,6 +107,18 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     }
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query that was built with adaptive execution off, and count the rows it shuffles."""
+
+    def below(node: Any) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import order_analysis, orders
 from ledgerflow.operators.change_audit import change_audit
-from tests.helpers import assert_rows, frame
+from tests.helpers import AS_PLANNED, assert_rows, frame, settings, shuffled_rows
 
 HEADERS = [(1, 10), (2, 0), (3, 50), (4, None), (5, 0)]
 LINES = [
@@ -55,6 +55,14 @@ def test_refresh_covers_both_ends_of_a_move_and_leaves_other_orders_alone(header
     )
 
 
+def test_lines_that_no_change_names_are_not_shuffled(spark, headers, changes):
+    many = frame(spark, "emp_orders_detail", [(n, n // 10, 1, 1) for n in range(5000)])
+    priced = many.withColumn("sum_order", F.col("price"))
+    with settings(spark, AS_PLANNED):
+        assert 0 < shuffled_rows(orders.apply_line_changes(priced, headers, changes)) < 100
+        assert 0 < shuffled_rows(orders.touched_orders(priced, changes)) < 100
+
+
 def test_a_new_discount_reaches_only_changed_lines(headers, lines, changes):
     priced = orders.price_order_lines(lines, headers)
     free = headers.withColumn("discount", F.lit(100).cast("decimal(5,2)"))

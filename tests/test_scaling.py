@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.scaling.graphs import chain_ends, connected_components, descendant_sums
 from ledgerflow.scaling.hot_keys import find_hot_keys
-from ledgerflow.scaling.joins import LOOKUP_KINDS, join_null_safe, lookup_join
+from ledgerflow.scaling.joins import (
+    LOOKUP_KINDS,
+    SPARSE_KINDS,
+    join_null_safe,
+    lookup_join,
+    sparse_join,
+)
 from ledgerflow.scaling.running import BLOCK, OrderedGroups, running_last, running_max, running_sum
 from ledgerflow.scaling.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from ledgerflow.session import KEY_FILTER_WORDS
 from tests.helpers import assert_rows, frame, settings
 
 ROWS = 300_000
@@ -181,3 +188,16 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
     assert scratch_path(without_shared_folder("local[4]"), "anything").startswith(gettempdir())
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_path(without_shared_folder("yarn"), "anything")
+
+
+@pytest.mark.parametrize("how", SPARSE_KINDS)
+@pytest.mark.parametrize("words", [1, KEY_FILTER_WORDS.default])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, how, words):
+    rows = frame(spark, "key long, n int", [(key, 1) for key in [*range(300), 7, 8, None, None]])
+    few = frame(spark, "key int, m int", [(key, 2) for key in [*range(0, 400, 7), 7, None]])
+    with settings(spark, {KEY_FILTER_WORDS.key: words}):
+        assert_rows(sparse_join(rows, few, ["key"], how), rows.join(few, "key", how).collect())
+        assert_rows(
+            sparse_join(rows, few, ["key"], how, null_safe=True),
+            join_null_safe(rows, few, ["key"], how).collect(),
+        )

@@ -24,7 +24,15 @@ from ledgerflow.streaming.replay import replay_source, split_by_arrival
 from ledgerflow.streaming.tables import BatchLog, UpsertTable
 from ledgerflow.streaming.top_clients import TopClientsStream
 from tests.awkward import awkward_tables
-from tests.helpers import assert_matches_sql, assert_rows, frame, settings, write_file
+from tests.helpers import (
+    AS_PLANNED,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    settings,
+    shuffled_rows,
+    write_file,
+)
 
 DAY = date(2025, 12, 26)
 STREAMS = {
@@ -179,6 +187,16 @@ def test_a_batch_writes_only_its_keys_and_readers_start_at_the_last_snapshot(spa
     assert folders == {("snapshots", "batch=2"), ("changes", "batch=3")}
 
 
+def test_reading_a_table_does_not_shuffle_its_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), shape(id=LONG, n=LONG), ["id"])
+    table.seed(lambda: spark.range(5000).selectExpr("id", "id AS n"))
+    table.upsert(0, frame(spark, "id long, n long", [(1, -1)]))
+    with settings(spark, AS_PLANNED):
+        assert 0 < shuffled_rows(table.read()) < 100
+        assert 0 < shuffled_rows(table.read(matching=spark.range(2))) < 100
+        assert_rows(table.read(matching=spark.range(2)), [(0, 0), (1, -1)])
+
+
 def test_the_folders_that_a_log_reads_do_not_pile_up(spark, tmp_path):
     log, opened = BatchLog(spark, str(tmp_path), shape(id=LONG), ["id"]), []
     with settings(spark, {SNAPSHOT_BATCHES.key: 2}):
