@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ledgerflow.functions.dates import (
 )
 from ledgerflow.functions.logic import one_row_each, record
 from ledgerflow.functions.money import WIDE_MONEY, money_sum
+from ledgerflow.session import DEBTOR_DATES_PER_TASK
 
 
 def period_slices(dates: DataFrame, column: str = "actual_date") -> DataFrame:
@@ -90,6 +92,8 @@ def dated_debt_dynamics(
     ``balance_date`` is exactly the slice's day. With ``as_first_seen`` each report uses only the
     rows that had been loaded when its 01:00 run was due. ``grouped_by_date`` gives each task few
     dates, so that a write partitioned by date makes few, large files.
+
+    For several dates the debtors are counted first, so that a task's share does not grow with them.
     """
     calendar = report_calendar(debts.sparkSession, report_dates)
     keys = [F.col("namee"), F.col("balance_date")]
@@ -105,12 +109,14 @@ def dated_debt_dynamics(
         # A balance feeds up to a year of reports. Bringing each debtor's daily sums together first
         # lets that fan-out and the grouping after it happen without a further shuffle.
         sums = needed.groupBy(*keys).agg(F.sum("deb_dolg").alias("deb_dolg"))
-        balances = sums.repartition("namee")
+        tasks = _tasks_for(needed, report_dates)
+        balances = sums.repartition(tasks, "namee")
     # The calendar has five rows per requested date and does not grow with the data.
     labelled = balances.join(F.broadcast(calendar), counts_for_slice)
     sums = _sums_per_slice(labelled, ["namee", "actual_date"])
-    # Unlike a repartition, a rebalance splits a large date over as many tasks as it needs.
-    return _report_rows(sums.hint("rebalance", "actual_date") if grouped_by_date else sums)
+    if grouped_by_date and len(report_dates) > 1:
+        sums = _dealt_by_date(sums, report_dates, tasks)
+    return _report_rows(sums)
 
 
 def carried_debt_dynamics(debts: DataFrame, report_date: date) -> DataFrame:
@@ -168,6 +174,26 @@ def _is_needed_for(report_dates: Sequence[date]) -> Column:
     return day.between(F.least(*earliest), max(report_dates))
 
 
+def _tasks_for(balances: DataFrame, report_dates: Sequence[date]) -> int:
+    """How many tasks should share the reports, and no fewer than there are cores.
+
+    Adaptive execution would size them by the compressed rows that they read, which take a small
+    fraction of the memory of the report rows made from them.
+    """
+    spark = balances.sparkSession
+    (debtors,) = balances.agg(F.approx_count_distinct("namee")).first()
+    needed = ceil(debtors * len(set(report_dates)) / DEBTOR_DATES_PER_TASK.get(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def _dealt_by_date(sums: DataFrame, report_dates: Sequence[date], tasks: int) -> DataFrame:
+    """Give each task an equal stretch of the dates: several whole ones, or some debtors of one."""
+    days = sorted(set(report_dates))
+    earlier_days = F.array_position(date_array(days), F.col("actual_date")) - 1
+    place = earlier_days * tasks + F.pmod(F.xxhash64("namee"), tasks)
+    return sums.repartitionById(tasks, F.floor(place / len(days)).cast("int"))
+
+
 def _sums_per_slice(labelled: DataFrame, keys: list[str]) -> DataFrame:
     """Pivot the labels. Presence is tracked apart from the sums, which can be null."""
     columns = []

@@ -39,7 +39,7 @@ def reload_debt_report(
 
 
 def backfill_debt_reports(warehouse: Warehouse, start: date, end: date) -> None:
-    """Replace the report of every Friday from start to end, reading the balances once."""
+    """Replace the report of every Friday from start to end, summing the balances once."""
     with audited(warehouse, f"debt report backfill from {start} to {end}") as entry:
         if days := fridays(start, end):
             debts = warehouse.source("emp_debitor")

@@ -3,10 +3,13 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.errors import UnknownPeriodError
+from ledgerflow.functions.dates import fridays
 from ledgerflow.operators import debt, debt_analysis
-from tests.helpers import assert_rows, frame
+from ledgerflow.session import DEBTOR_DATES_PER_TASK
+from tests.helpers import assert_rows, frame, settings
 
 FRIDAY = date(2025, 12, 26)
 FIGURES = ("company_name", "period_type", "c_sum", "c_sum_last", "dynamicc")
@@ -90,3 +93,21 @@ def test_any_label_of_a_shared_slice_day_is_right(spark):
         check.select("period_type", "expected", "verdict"),
         [("W", "M", "wrong_date"), *((label, label, "ok") for label in "MQY")],
     )
+
+
+@pytest.fixture
+def many_debtors(spark):
+    """Two Fridays, with a balance on each for a thousand debtors per core."""
+    days, names = fridays(date(2025, 12, 19), FRIDAY), 1000 * spark.sparkContext.defaultParallelism
+    debts = dated(*((f"debtor {n}", day, 1) for n in range(names) for day in days))
+    with settings(spark, {DEBTOR_DATES_PER_TASK.key: 400}):
+        yield frame(spark, "emp_debitor", debts), days, names
+
+
+def test_a_task_writes_a_bounded_share_of_few_dates(many_debtors):
+    debts, days, names = many_debtors
+    reports = debt.dated_debt_dynamics(debts, days, grouped_by_date=True)
+    tasks = reports.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set("actual_date"))
+    _, rows, dates = zip(*tasks.collect())
+    assert sum(rows) == 5 * 2 * names and max(rows) < 5 * 600
+    assert sum(map(len, dates)) <= len(dates) + 1
