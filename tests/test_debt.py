@@ -111,3 +111,12 @@ def test_a_task_writes_a_bounded_share_of_few_dates(many_debtors):
     _, rows, dates = zip(*tasks.collect())
     assert sum(rows) == 5 * 2 * names and max(rows) < 5 * 600
     assert sum(map(len, dates)) <= len(dates) + 1
+
+
+def test_a_task_of_the_movement_summary_holds_a_bounded_share_of_the_debtors(many_debtors):
+    debts, days, names = many_debtors
+    reports = debt.dated_debt_dynamics(debts, days)
+    tasks = reports.groupBy(F.spark_partition_id()).count()
+    assert max(rows for _, rows in tasks.collect()) < 5 * 600
+    weekly = debt_analysis.movement_summary(reports).where("period_type = 'W'")
+    assert_rows(weekly.select("direction", "debtors"), [("new", names), ("unchanged", names)])
