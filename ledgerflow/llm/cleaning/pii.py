@@ -20,6 +20,7 @@ from ledgerflow.llm.cleaning.pii_kinds import (
     GIVEN_NAME,
     KINDS,
     PERSON,
+    PERSON_CUE,
     START,
     Dice,
     Kind,
@@ -48,7 +49,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     named ``n_replaced`` is replaced.
     """
     text = text_or_empty()
-    suspect = text.rlike(r"[\d@]") | text.rlike(PERSON)
+    suspect = text.rlike(r"[\d@]") | (text.rlike(PERSON_CUE) & text.rlike(PERSON))
     number = F.monotonically_increasing_id().alias("number")
     numbered = docs.where(suspect).select(whole_row(), number, _pattern(text).alias("pattern"))
     # Stored, so that the row numbers stay the same if a task has to be repeated.

@@ -34,6 +34,8 @@ PERSON = (
     rf"(?:(?:{TITLE})\.? (?!(?:{TITLE}){END})|(?=(?:{GIVEN}) {NAME}))"
     rf"({NAME}(?: {NAME}){{0,2}}){END}"
 )
+# The space after the title or given name that every match of PERSON has. It is quicker to look for.
+PERSON_CUE = rf" (?=\p{{Lu}})(?<=(?=\p{{Lu}}){START}(?:{TITLE}|{GIVEN})\.? )"
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common.arrays import binary_array, bytes_of, slices
 
-WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 << 20
 
 
@@ -27,7 +26,8 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # In Java's patterns, \s stands for exactly the six characters that end a word.
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def ids_and_bytes(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from ledgerflow.streaming.query import start_query
 from ledgerflow.streaming.tables import BatchLog
 
 # Every run of white space other than a lone space, which needs no change.
-IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+IRREGULAR_SPACE = r"\s(?:\s+|(?<!\x20))"
 DOCUMENTS = "doc_id long, text string"
 LOCATOR = ["file", "row_index"]
 # A read names its files, so that Spark opens no others, as long as they are no more than this.

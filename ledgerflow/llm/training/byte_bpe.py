@@ -1,13 +1,15 @@
 """The ids that a byte-level BPE file of the ``tokenizers`` library gives, for a chunk of texts.
 
-Such a tokenizer never joins a word with the space after it, so every distinct word of a chunk is
-encoded only once. Short words in Latin, Greek or Cyrillic letters go through ``tiktoken``, which
-applies the same merges several times faster. Everything else goes through ``tokenizers`` itself.
+Such a tokenizer never joins a word with the space after it, so every distinct word is encoded once
+and remembered for the next chunks. Short words in Latin, Greek or Cyrillic letters go through
+``tiktoken``, which applies the same merges several times faster. Everything else goes through
+``tokenizers`` itself.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -16,7 +18,14 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.common.arrays import binary_array, bytes_of, factorize, gather, offsets_of
+from ledgerflow.llm.common.arrays import (
+    binary_array,
+    bytes_of,
+    factorize,
+    gather,
+    offsets_of,
+    span_hashes,
+)
 from ledgerflow.llm.common.texts import TextChunk
 
 # How the byte-level pre-tokenizer splits a text before merging.
@@ -25,11 +34,50 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 PLAIN_WORD = r"^ [\t\n\r\x20-\x7E\x{A1}-\x{4FF}]{0,200}[\x21-\x7E\x{A1}-\x{4FF}]$"
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Remembered words and their ids are forgotten once they take more room than this.
+MEMORY_BYTES = 48 << 20
+MEMORY_SLOTS = 1 << 22
 
 _WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()]
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [char.encode()[-1] for char in _WHITE_SPACE])
 
 
+class _WordMemory:
+    """Words met earlier: the ids of word ``n`` are ``ids[offsets[n]:offsets[n + 1]]``.
+
+    A word's hash picks a slot, which holds the number of the last word put there. The two are
+    compared, so a word that has lost its slot is merely encoded again. Word 0 is the empty one.
+    """
+
+    def __init__(self) -> None:
+        self.slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self.words = pa.array([b""], pa.large_binary())
+        self.ids = np.zeros(0, np.uint32)
+        self.offsets = np.zeros(2, np.int64)
+
+    @property
+    def nbytes(self) -> int:
+        return self.words.nbytes + self.ids.nbytes + self.offsets.nbytes
+
+    def numbers(
+        self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> np.ndarray:
+        """The number of each word. Those not met before are encoded and added."""
+        data, bounds = bytes_of(words)
+        slots = (span_hashes(data, bounds[:-1], bounds[1:]) % len(self.slots)).view(np.int64)
+        numbers = self.slots[slots]
+        is_new = pc.not_equal(self.words.take(numbers), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        ids, counts = encode(new_words.cast(pa.large_string()))
+
+        numbers[is_new] = len(self.words) + np.arange(len(new_words))
+        self.offsets = np.concatenate([self.offsets, len(self.ids) + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.slots[slots[is_new]] = numbers[is_new]
+        return numbers
+
+
 class ByteBpe:
     """Encodes with the tokenizer whose JSON is ``definition``, adding no special tokens."""
 
@@ -47,6 +95,7 @@ class ByteBpe:
         }
         self.token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int64)
         self.token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+        self._memory: _WordMemory | None = None
 
     def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's offset among them."""
@@ -57,7 +106,16 @@ class ByteBpe:
         bounds = np.flatnonzero(cut)
         codes, words = factorize(binary_array(chunk.data, bounds))
 
-        words = words.cast(pa.large_string())
+        if self._memory is None or self._memory.nbytes > MEMORY_BYTES:
+            self._memory = _WordMemory()
+        numbers = self._memory.numbers(words, self._encode_words)
+        starts = self._memory.offsets[numbers]
+        counts = (self._memory.offsets[numbers + 1] - starts)[codes]
+        ids = gather(self._memory.ids, starts[codes], counts)
+        return ids, offsets_of(counts)[np.searchsorted(bounds, chunk.offsets)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words laid end to end, and how many each has."""
         plain = pc.match_substring_regex(words, PLAIN_WORD)
         for token in self.added_tokens:
             plain = pc.and_not(plain, pc.match_substring(words, token))
@@ -67,9 +125,7 @@ class ByteBpe:
         other_ids, counts[~plain] = self._encode_any(words.filter(~plain))
         starts[plain] = offsets_of(counts[plain])[:-1]
         starts[~plain] = offsets_of(counts[~plain])[:-1] + len(plain_ids)
-
-        ids = gather(np.concatenate([plain_ids, other_ids]), starts[codes], counts[codes])
-        return ids, offsets_of(counts[codes])[np.searchsorted(bounds, chunk.offsets)]
+        return gather(np.concatenate([plain_ids, other_ids]), starts, counts), counts
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """These words start with a space and end without one, so they are encoded as one text."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerflow.llm.common.arrays import bytes_of
 from ledgerflow.llm.common.texts import TextChunk
+from ledgerflow.llm.training import byte_bpe
 from ledgerflow.llm.training.byte_bpe import ByteBpe
 from ledgerflow.llm.training.packing import assemble_sequences, pack_pieces, token_pieces
 from ledgerflow.llm.training.packing_plan import plan_packing
@@ -42,6 +44,27 @@ def test_ids_equal_those_of_the_tokenizer(tokenizer, encoder, texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
 
 
+def ids_of(encoder, text):
+    return encoder.encode(TextChunk(pa.nulls(1), *bytes_of(pa.array([text]))))[0].tolist()
+
+
+def test_a_word_of_an_earlier_chunk_is_not_encoded_again(tokenizer, encoder):
+    fresh, text = ByteBpe(encoder.definition), " three four one"
+    ids_of(fresh, " one two three")
+    with patch.object(fresh, "_encode_plain", wraps=fresh._encode_plain) as encoded:
+        assert ids_of(fresh, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded.call_args.args[0].to_pylist() == [" four"]
+
+
+@pytest.mark.parametrize("slots", [1, 64])
+def test_a_full_word_memory_stops_growing_and_changes_no_id(tokenizer, encoder, slots):
+    fresh = ByteBpe(encoder.definition)
+    with patch.multiple(byte_bpe, MEMORY_SLOTS=slots, MEMORY_BYTES=2000):
+        for text in (prose(n, 30) for n in range(50)):
+            assert ids_of(fresh, text) == tokenizer.encode(text, add_special_tokens=False).ids
+            assert fresh._memory.nbytes < 4000
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="tokenizer"):
         ByteBpe(tokenizer_file("word_bpe_49k.json").read_text("utf-8"))

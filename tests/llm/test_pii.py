@@ -8,7 +8,8 @@ from ipaddress import IPv4Address
 import pytest
 
 from ledgerflow.llm.cleaning.pii import assign_surrogates, replace_personal_data
-from ledgerflow.llm.cleaning.pii_names import GIVEN_NAMES
+from ledgerflow.llm.cleaning.pii_kinds import PERSON, PERSON_CUE
+from ledgerflow.llm.cleaning.pii_names import GIVEN_NAMES, TITLES
 from tests.helpers import AS_AT_SCALE, assert_rows, frame, settings
 from tests.llm.corpora import (
     documents,
@@ -135,3 +136,12 @@ def test_odd_rows_and_other_columns_pass_and_a_long_text_is_done_to_its_end(spar
 
 def test_an_empty_table_stays_empty(spark):
     assert replace_personal_data(documents(spark, []), "secret").isEmpty()
+
+
+def test_the_quick_search_for_names_misses_no_title_or_given_name(spark):
+    given = [name for group in GIVEN_NAMES.values() for name in group]
+    openers = [*given, *map(str.upper, given), *TITLES, *(f"{title}." for title in TITLES)]
+    texts = [f"{before}{opener} Ёлкин" for opener in openers for before in ("", "To ", "😀")]
+    docs = documents(spark, [*enumerate(texts), (None, "No one. Nobody Here")])
+    for pattern in (PERSON, PERSON_CUE):
+        assert_rows(docs.where(docs.text.rlike(pattern)), enumerate(texts))

@@ -3,10 +3,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from math import log
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.cleaning import quality
 from ledgerflow.llm.cleaning.quality import (
     QualityModel,
     assess_quality,
@@ -93,6 +95,29 @@ def test_filtering_keeps_every_column(spark):
     assert has_clashing_columns_intact(kept)
 
 
+def test_filtering_equals_brute_force_on_both_sides_of_the_repeat_limit(spark):
+    texts = [
+        f"{prose('twice', words)} {prose(1, filler)}\n{prose('twice', words)}"
+        for words in (7, 8, 9, 30)
+        for filler in range(1, 150)
+    ]
+    rows = [*enumerate(texts), *odd_documents()]
+    expected = [row for row in rows if measures(*row)[-2]]
+    assert_rows(keep_good_documents(documents(spark, rows), NEUTRAL), expected)
+
+
+def test_filtering_compares_no_windows_in_a_text_with_few_repeated_pairs(spark):
+    rows = [(1, " ".join(map(str, [*range(200), *range(10)])))]
+    with patch.object(quality, "_repeated_words", return_value=F.raise_error("compared")):
+        assert_rows(keep_good_documents(documents(spark, rows), NEUTRAL), rows)
+
+
+def test_terms_end_at_ascii_white_space_and_punctuation_only(spark):
+    docs = documents(spark, [(1, "".join(f"a{chr(code) * 2}" for code in range(0x3100)))])
+    by_class = F.regexp_extract_all("text", F.lit(r"[^\s\p{Punct}]+|\p{Punct}+"), 0)
+    assert_rows(docs.select(quality.terms_of(F.col("text")) == by_class), [(True,)])
+
+
 def test_a_good_text_is_kept_even_if_its_copies_are_most_of_the_corpus(spark):
     rows = [(n, prose(n if n < 100 else "copied", 200)) for n in range(400)]
     docs = documents(spark, rows)
