@@ -24,7 +24,8 @@ from ledgerflow.functions.dates import (
 )
 from ledgerflow.functions.logic import one_row_each, record
 from ledgerflow.functions.money import WIDE_MONEY, money_sum
-from ledgerflow.session import DEBTOR_DATES_PER_TASK
+from ledgerflow.scaling.hot_keys import find_hot_keys
+from ledgerflow.session import BALANCES_PER_TASK, DEBTOR_DATES_PER_TASK
 
 
 def period_slices(dates: DataFrame, column: str = "actual_date") -> DataFrame:
@@ -48,9 +49,29 @@ def debt_by_period(debts: DataFrame) -> DataFrame:
     )
 
 
-def daily_debts(debts: DataFrame) -> DataFrame:
-    """One row per debtor and day. After this step even the largest debtor is a small group."""
-    return debts.groupBy("namee", "balance_date").agg(money_sum("deb_dolg").alias("deb_dolg"))
+def daily_debts(debts: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
+    """One row per debtor and day. After this step even the largest debtor is a small group.
+
+    There are nearly as many sums as balances, and a task that summed while reading would hold all
+    those of its split. So the balances are counted and, if they are too many for one task, dealt
+    out by debtor first. Only the few hot debtors are summed where they are read.
+
+    The named columns of ``also_by`` divide a day's sum further.
+    """
+    spark = debts.sparkSession
+    balances = debts.select("namee", "balance_date", *also_by, "deb_dolg")
+    *keys, amount = balances.columns
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(money_sum(amount).alias(amount))
+
+    tasks = ceil(balances.count() / BALANCES_PER_TASK.get(spark))
+    if tasks <= 1:
+        return summed(balances)
+    if hot := find_hot_keys(balances, ["namee"]):
+        is_hot = hot.holds(["namee"])
+        balances = balances.where(~is_hot).unionByName(summed(balances.where(is_hot)))
+    return summed(balances.repartition(max(tasks, spark.sparkContext.defaultParallelism), "namee"))
 
 
 def period_compare(debts: DataFrame, period: str) -> DataFrame:
@@ -96,21 +117,20 @@ def dated_debt_dynamics(
     For several dates the debtors are counted first, so that a task's share does not grow with them.
     """
     calendar = report_calendar(debts.sparkSession, report_dates)
-    keys = [F.col("namee"), F.col("balance_date")]
+    arrival = []
     counts_for_slice = F.col("balance_date") == F.col("date_srez")
     if as_first_seen:
-        keys.append(last_missed_report_day(F.col("loaded_at")).alias("missed"))
+        arrival.append(last_missed_report_day(F.col("loaded_at")).alias("missed"))
         counts_for_slice &= F.col("missed") < F.col("actual_date")
 
     needed = debts.where(_is_needed_for(report_dates))
     if len(report_dates) == 1:
-        balances = needed.select(*keys, "deb_dolg")
+        balances = needed.select("namee", "balance_date", *arrival, "deb_dolg")
     else:
         # A balance feeds up to a year of reports. Bringing each debtor's daily sums together first
         # lets that fan-out and the grouping after it happen without a further shuffle.
-        sums = needed.groupBy(*keys).agg(F.sum("deb_dolg").alias("deb_dolg"))
         tasks = _tasks_for(needed, report_dates)
-        balances = sums.repartition(tasks, "namee")
+        balances = daily_debts(needed, arrival).repartition(tasks, "namee")
     # The calendar has five rows per requested date and does not grow with the data.
     labelled = balances.join(F.broadcast(calendar), counts_for_slice)
     sums = _sums_per_slice(labelled, ["namee", "actual_date"])

@@ -27,6 +27,8 @@ BROADCAST_ROWS = Setting("spark.ledgerflow.broadcastRows", 200_000)
 KEY_FILTER_WORDS = Setting("spark.ledgerflow.keyFilterWords", 1_000_000)
 # A streamed table folds its batches into a new snapshot after this many of them.
 SNAPSHOT_BATCHES = Setting("spark.ledgerflow.snapshotBatches", 20)
+# A task that sums debts per debtor and day takes about this many balances.
+BALANCES_PER_TASK = Setting("spark.ledgerflow.balancesPerTask", 1_500_000)
 # A task that builds debt reports of several dates takes about this many pairs of debtor and date.
 DEBTOR_DATES_PER_TASK = Setting("spark.ledgerflow.debtorDatesPerTask", 400_000)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
 
-from ledgerflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, SNAPSHOT_BATCHES
+from ledgerflow.session import BALANCES_PER_TASK, BROADCAST_ROWS, HOT_KEY_ROWS, SNAPSHOT_BATCHES
 from ledgerflow.sources.schemas import SOURCES
 
 Row = Mapping[str, Any] | Sequence[Any]
@@ -28,6 +28,7 @@ AS_AT_SCALE = {
     HOT_KEY_ROWS.key: 3,
     BROADCAST_ROWS.key: 0,
     SNAPSHOT_BATCHES.key: 2,
+    BALANCES_PER_TASK.key: 50,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 # Every join is shuffled as planned, unless the library itself asks for a broadcast.
@@ -119,6 +120,19 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def groups_per_task(rows: DataFrame) -> float:
+    """Run a query built with adaptive execution off; the groups per task of its fullest step."""
+
+    def below(node: Any) -> float:
+        own, children = 0, node.children()
+        if node.nodeName().endswith("Aggregate"):
+            own = node.metrics().apply("numOutputRows").value() / node.execute().getNumPartitions()
+        return max([own, *(below(children.apply(n)) for n in range(children.size()))])
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.errors import UnknownPeriodError
 from ledgerflow.functions.dates import fridays
 from ledgerflow.operators import debt, debt_analysis
-from ledgerflow.session import DEBTOR_DATES_PER_TASK
-from tests.helpers import assert_rows, frame, settings
+from ledgerflow.session import BALANCES_PER_TASK, DEBTOR_DATES_PER_TASK, HOT_KEY_ROWS
+from tests.helpers import AS_PLANNED, assert_rows, frame, groups_per_task, settings, shuffled_rows
 
 FRIDAY = date(2025, 12, 26)
 FIGURES = ("company_name", "period_type", "c_sum", "c_sum_last", "dynamicc")
@@ -120,3 +120,29 @@ def test_a_task_of_the_movement_summary_holds_a_bounded_share_of_the_debtors(man
     assert max(rows for _, rows in tasks.collect()) < 5 * 600
     weekly = debt_analysis.movement_summary(reports).where("period_type = 'W'")
     assert_rows(weekly.select("direction", "debtors"), [("new", names), ("unchanged", names)])
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda debts, days: debt_analysis.movement_summary(debt.dated_debt_dynamics(debts, days)),
+        lambda debts, days: debt.dated_debt_dynamics(debts, days, as_first_seen=True),
+        lambda debts, days: debt.carried_debt_dynamics(debts, days[-1]),
+    ],
+    ids=["movement summary", "as first seen", "carried forward"],
+)
+def test_no_task_holds_the_daily_sums_of_a_whole_split(spark, many_debtors, report):
+    debts, days, _ = many_debtors
+    split = debts.withColumn("loaded_at", F.col("balance_date").cast("timestamp_ntz")).coalesce(1)
+    with settings(spark, {**AS_PLANNED, BALANCES_PER_TASK.key: 500}):
+        assert 0 < groups_per_task(report(split, days)) <= 500
+
+
+@pytest.mark.parametrize("name", ["A", None])
+def test_a_hot_debtor_is_summed_before_the_balances_are_dealt_out(spark, name):
+    largest = 10**16 - 1
+    others = [(f"debtor {n}", FRIDAY, n or None) for n in range(100)]
+    debts = frame(spark, "emp_debitor", dated(*[(name, FRIDAY, largest)] * 5000, *others))
+    with settings(spark, {**AS_PLANNED, BALANCES_PER_TASK.key: 500, HOT_KEY_ROWS.key: 100}):
+        assert shuffled_rows(debt.daily_debts(debts)) < 500
+        assert_rows(debt.daily_debts(debts), [(name, FRIDAY, 5000 * largest), *others])
