@@ -97,26 +97,39 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return marked.where(is_newer).select(*changes.columns)
 
 
-def match_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
+def match_line_changes(
+    priced_lines: DataFrame,
+    orders: DataFrame,
+    changes: DataFrame,
+    *,
+    last: DataFrame | None = None,
+    store_matches: bool = False,
+) -> DataFrame:
     """The stored lines and the new images of changed ones, each with its ``fate``.
 
     A stored line is kept, replaced or removed; a new image is written, and only those are priced.
     Only the stored lines that a change may name are shuffled.
+
+    Pass the :func:`last_changes` as ``last`` if they are stored already. With ``store_matches`` the
+    lines that a change has ``named`` can be picked from the result without a scan of all lines.
     """
-    last, deleted = last_changes(changes), F.col("deleted")
-    marked = sparse_join(priced_lines, last.select("line_id", deleted), ["line_id"], "left")
+    deleted, hot = F.col("deleted"), None
+    if last is None:
+        last = last_changes(changes)
+        hot = find_hot_keys(changes.where(F.col("op").isin(*UPSERT_OPS)), ["id_order"])
+    marks = last.select("line_id", deleted, F.lit(True).alias("named"))
+    marked = sparse_join(priced_lines, marks, ["line_id"], "left", store_matches=store_matches)
     stored = marked.withColumn(
         "fate", first_label({REMOVED: deleted, REPLACED: ~deleted}, otherwise=KEPT)
     )
-    hot = find_hot_keys(changes.where(F.col("op").isin(*UPSERT_OPS)), ["id_order"])
     images = price_order_lines(last.where(~deleted), orders, hot).withColumn("fate", F.lit(WRITTEN))
     columns = [*PRICED_LINE.names, "fate"]
-    return stored.select(*columns).union(images.select(*columns))
+    return stored.select(*columns, "named").union(images.select(*columns, F.lit(False)))
 
 
 def remaining_lines(matched: DataFrame) -> DataFrame:
     """The lines of :func:`match_line_changes` that make up the next state."""
-    return matched.where(F.col("fate").isin(KEPT, WRITTEN)).drop("fate")
+    return matched.where(F.col("fate").isin(KEPT, WRITTEN)).drop("fate", "named")
 
 
 def apply_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -124,12 +137,18 @@ def apply_line_changes(priced_lines: DataFrame, orders: DataFrame, changes: Data
     return remaining_lines(match_line_changes(priced_lines, orders, changes))
 
 
-def touched_orders(lines_before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``id`` of every order that a change names, or that held a changed line beforehand."""
+def touched_orders(
+    lines_before: DataFrame, changes: DataFrame, *, matched: bool = False
+) -> DataFrame:
+    """The ``id`` of every order that a change names, or that held a changed line beforehand.
+
+    Set ``matched`` if ``lines_before`` holds just the lines that a valid change names.
+    """
     valid = valid_changes(changes)
     named = valid.where(F.col("op").isin(*UPSERT_OPS))
-    left_behind = sparse_join(lines_before, valid, ["line_id"], "left_semi")
-    ids = named.select("id_order").unionByName(left_behind.select("id_order"))
+    if not matched:
+        lines_before = sparse_join(lines_before, valid, ["line_id"], "left_semi")
+    ids = named.select("id_order").unionByName(lines_before.select("id_order"))
     return ids.toDF("id").dropna().distinct()
 
 
@@ -140,19 +159,12 @@ def refresh_order_totals(
 
     The other orders keep what is stored. ``amount_before`` and ``touched`` tell what happened.
     """
-    wanted = touched.toDF("id_order")
-    candidates, _ = split_by_keys(lines.select("line_id", "id_order", "sum_order"), wanted)
-    their_lines = lookup_join(
-        candidates,
-        wanted,
-        ["id_order"],
-        "left_semi",
-        hot=find_hot_keys(lines, ["id_order"]),
-        salt_by=["line_id"],
-    )
+    # Lines are summed where they are read, so even a huge order reaches the join as one row. That
+    # join also drops the few untouched orders that pass the filter.
+    candidates, _ = split_by_keys(lines.select("id_order", "sum_order"), touched.toDF("id_order"))
     figures = F.struct("n_lines", "amount")
     stored = stored_totals.select("id", figures.alias("stored"))
-    recomputed = order_totals(touched, their_lines).select("id", figures.alias("recomputed"))
+    recomputed = order_totals(touched, candidates).select("id", figures.alias("recomputed"))
     current = F.coalesce("recomputed", "stored")
     return (
         orders.join(stored, "id", "left")

@@ -159,15 +159,19 @@ def _store_amounts(warehouse: Warehouse, revision: Revision, amounts: DataFrame)
 
 
 def _merge(warehouse: Warehouse, revision: Revision, changes: DataFrame, entry: LogEntry) -> None:
-    matched = orders.match_line_changes(revision.before, warehouse.source(ORDERS_TABLE), changes)
+    """The last changes and the lines that they name are found once, for all three tables."""
+    last = materialize(orders.last_changes(changes), "last-changes").rows
+    matched = orders.match_line_changes(
+        revision.before, warehouse.source(ORDERS_TABLE), changes, last=last, store_matches=True
+    )
     fates, observed = (orders.WRITTEN, orders.REPLACED, orders.REMOVED), Observation()
     counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in fates]
     store_lines(
         warehouse,
         revision,
         orders.remaining_lines(matched.observe(observed, *counts)),
-        orders.last_changes(changes),
-        orders.touched_orders(revision.before, changes),
+        last,
+        orders.touched_orders(matched.where("named"), changes, matched=True),
     )
     written, replaced, removed = (observed.get[fate] for fate in fates)
     entry.ins_row, entry.upd_row, entry.del_row = written - replaced, replaced, removed

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
+from ledgerflow.scaling.scratch import materialize
 from ledgerflow.session import BROADCAST_ROWS, KEY_FILTER_WORDS
 
 SALT = "_salt"
@@ -100,12 +101,19 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def sparse_join(
-    rows: DataFrame, few: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
+    rows: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    store_matches: bool = False,
 ) -> DataFrame:
     """Join a table to one that names a small share of its keys, yet may be too large to broadcast.
 
     Only the rows that may find a match are shuffled. Both tables are read twice, so they should be
-    stored or cheap to compute.
+    stored or cheap to compute. With ``store_matches`` the shuffled part is joined at once and
+    stored, so that picking the matched rows from the result reads neither table again.
     """
     if how not in SPARSE_KINDS:
         raise ValueError(f"a sparse join is one of {SPARSE_KINDS}, not {how!r}")
@@ -114,8 +122,10 @@ def sparse_join(
 
     def join(other: DataFrame, kind: str) -> DataFrame:
         if null_safe:
-            return join_null_safe(candidates, other, on, kind)
-        return candidates.join(other, list(on), kind)
+            joined = join_null_safe(candidates, other, on, kind)
+        else:
+            joined = candidates.join(other, list(on), kind)
+        return materialize(joined, "matches").rows if store_matches else joined
 
     # Spark would move a real semi or anti join ahead of the filter, and shuffle every row for it.
     if how == "left_semi":

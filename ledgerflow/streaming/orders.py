@@ -19,6 +19,7 @@ from ledgerflow.plans import orders as jobs
 from ledgerflow.scaling.concurrency import side_by_side
 from ledgerflow.scaling.hot_keys import find_hot_keys
 from ledgerflow.scaling.joins import sparse_join
+from ledgerflow.scaling.scratch import materialize
 from ledgerflow.sources.folders import Written
 from ledgerflow.sources.schemas import (
     ERROR,
@@ -102,13 +103,20 @@ class OrderTotalsStream(MaintenanceStream):
         return self._rejects.read().distinct()
 
     def store(self, revision: Revision) -> None:
-        changed = self._lines.read().where(F.col("existed").isNotNull())
-        formerly = self._lines.read(before=0, matching=changed.select("line_id"))
-        touched = changed.union(formerly).select(F.col("id_order").alias("id")).dropna().distinct()
+        latest = self._lines.read().where(F.col("existed").isNotNull())
+        changed = materialize(latest.select("line_id", "seq", "id_order"), "changed-lines").rows
+        ids = changed.select("id_order").union(self._former_orders(changed))
+        touched = ids.toDF("id").dropna().distinct()
         jobs.keep_rejects(self.warehouse, self.rejects())
         jobs.store_lines(self.warehouse, revision, self.lines(), changed, touched)
         jobs.refresh_orders(self.warehouse)
 
+    def _former_orders(self, changed: DataFrame) -> DataFrame:
+        """The orders that held the ``changed`` lines when the stream began."""
+        if (first := self._lines.first_changes()) is not None:
+            return first.select("old_order")
+        return self._lines.read(before=0, matching=changed.select("line_id")).select("id_order")
+
     def _initial_lines(self) -> DataFrame:
         """A line that has an applied change but no row was deleted by that change."""
         lines = jobs.priced_lines(self.warehouse).withColumn("deleted", F.lit(False))

@@ -189,6 +189,15 @@ class UpsertTable:
         """
         return self._read(self._snapshots.last(before), before, matching, where)
 
+    def first_changes(self) -> DataFrame | None:
+        """What the first batch to change each key wrote. None once batches have been folded."""
+        if max(self._snapshots.last(), default=INITIAL_BATCH) > INITIAL_BATCH:
+            return None
+        changes = self._changes.read(self._changes.finished_from(0, None))
+        turn = F.rank().over(Window.partitionBy(*self.keys).orderBy(BATCH))
+        first = changes.withColumn("_turn", turn).where(F.col("_turn") == 1)
+        return first.select(*self.schema.names)
+
     def _read(
         self,
         snapshot: list[int],
@@ -205,14 +214,26 @@ class UpsertTable:
         if where is not None:
             stored, changes = stored.where(where), changes.where(where)
         if matching is not None:
-            stored = self._join(stored, matching, "left_semi", sparse=bool(snapshot))
-            changes = self._join(changes, matching, "left_semi")
-        sparse = bool(snapshot and ids) and matching is None
+            wanted = self._join(stored.union(changes), matching, "left_semi", sparse=bool(snapshot))
+            return self._newest(wanted, snapshot, ids)
+        sparse = bool(snapshot and ids)
         unchanged = self._join(stored, changes.select(*self.keys), "left_anti", sparse=sparse)
+        return unchanged.select(*self.schema.names).union(self._newest(changes, [], ids))
+
+    def _newest(self, rows: DataFrame, snapshot: list[int], ids: list[int]) -> DataFrame:
+        """Of ``rows`` from a snapshot and the batches after it, those that nothing has replaced.
+
+        Rows that share a key in a snapshot or a lone batch all stay; several batches leave one.
+        """
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
+        rows = rows.withColumns(
+            {"_age": F.rank().over(newest_first), "_row": F.row_number().over(newest_first)}
+        )
+        if snapshot and ids:
+            rows = rows.where(F.col("_age") == 1)
         if len(ids) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return unchanged.select(*self.schema.names).union(changes.select(*self.schema.names))
+            rows = rows.where((F.col("_row") == 1) | F.col(BATCH).isin(snapshot))
+        return rows.select(*self.schema.names)
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, sparse: bool = False) -> DataFrame:
         if sparse:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import order_analysis, orders
 from ledgerflow.operators.change_audit import change_audit
+from ledgerflow.session import KEY_FILTER_WORDS
 from tests.helpers import AS_PLANNED, assert_rows, frame, settings, shuffled_rows
 
 HEADERS = [(1, 10), (2, 0), (3, 50), (4, None), (5, 0)]
@@ -63,6 +64,19 @@ def test_lines_that_no_change_names_are_not_shuffled(spark, headers, changes):
         assert 0 < shuffled_rows(orders.touched_orders(priced, changes)) < 100
 
 
+@pytest.mark.parametrize("words", [1, KEY_FILTER_WORDS.default])
+def test_a_refresh_sums_a_huge_order_before_any_shuffle(spark, words):
+    ids = [*[0] * 5000, *range(1, 100), None]
+    lines = frame(spark, "emp_orders_detail", [(n, order, 1) for n, order in enumerate(ids)])
+    priced = lines.withColumn("sum_order", F.col("price"))
+    headers = frame(spark, "emp_orders", zip(range(100)))
+    stored = orders.order_totals(headers, priced.limit(0))
+    with settings(spark, {**AS_PLANNED, KEY_FILTER_WORDS.key: words}):
+        refreshed = orders.refresh_order_totals(headers, stored, priced, spark.range(50))
+        assert shuffled_rows(refreshed) < 1000
+    assert_rows(refreshed.select("amount"), zip([5000, *[1] * 49, *[None] * 50]))
+
+
 def test_a_new_discount_reaches_only_changed_lines(headers, lines, changes):
     priced = orders.price_order_lines(lines, headers)
     free = headers.withColumn("discount", F.lit(100).cast("decimal(5,2)"))

@@ -18,7 +18,7 @@ from ledgerflow.plans.progress import Progress
 from ledgerflow.plans.top_clients import load_top_clients
 from ledgerflow.queries.staff import below_salary_floor
 from ledgerflow.sources.warehouse import Revision
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_read
 
 EARLIER, FRIDAY, MONTH_END = date(2025, 12, 19), date(2025, 12, 26), date(2025, 12, 31)
 TABLES = {
@@ -347,6 +347,30 @@ def amounts_of(warehouse):
     return dict(warehouse.versioned("emp_orders").read().select("id", "amount").collect())
 
 
+def test_a_merge_reads_the_lines_twice_and_a_refresh_once(spark, warehouse_of):
+    lines = [(n, 1 + n % 2, 1, 1) for n in range(5000)]
+    warehouse = warehouse_of(**TABLES | {"emp_orders_detail": lines})
+    orders.maintain_orders(warehouse, changes=frame(spark, "line_changes", []))
+    assert rows_read(spark, lambda: orders.merge_line_changes(warehouse)) // len(lines) == 2
+    assert rows_read(spark, lambda: orders.refresh_orders(warehouse)) // len(lines) == 1
+    assert rows_read(spark, lambda: orders.maintain_orders(warehouse)) < 100
+
+
+def test_a_merge_of_repeated_and_missing_ids(warehouse_of, either_way):
+    moves = [(1, "U", 1, 3, 9, 1), *[(2, "U", 1, 4, 7, 1)] * 2]
+    warehouse = warehouse_of(
+        emp_orders=[(n, 0) for n in range(1, 7)],
+        emp_orders_detail=[(1, 1, 1, 1), (1, 2, 2, 1), (None, 6, 4, 1), (2, None), (3, 5, 8, 1)],
+        line_changes=[*moves, (3, "D", 2), (None, "D", 3)],
+    )
+    orders.maintain_orders(warehouse)
+    lines = warehouse.versioned("emp_orders_detail").read().select("line_id", "id_order")
+    assert_rows(lines, [(1, 4), (None, 6), (3, 5)])
+    assert amounts_of(warehouse) == {1: None, 2: None, 3: None, 4: 7, 5: 8, 6: 4}
+    assert_rows(warehouse.table("touched_orders").read(), zip(range(1, 6)))
+    assert log_of(warehouse) == [(None, -1, 2, 1), (None, 0, 5, 0)]
+
+
 def test_merging_the_same_line_changes_again_changes_nothing(warehouse):
     orders.merge_line_changes(warehouse)
     files = files_under(warehouse, "emp_orders_detail")

@@ -29,6 +29,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     frame,
+    rows_read,
     settings,
     shuffled_rows,
     write_file,
@@ -155,6 +156,23 @@ def test_a_stream_that_a_batch_run_has_overtaken_starts_over_and_loses_nothing(w
     assert warehouse.table("line_change_rejects").read().count() == 1
 
 
+@pytest.mark.parametrize("snapshot_batches", [20, 2], ids=["unfolded", "folded"])
+def test_publishing_refreshes_a_line_s_first_and_last_orders(spark, warehouse_of, snapshot_batches):
+    lines = [(1, 1, 1, 1), (1, 2, 2, 1), (2, None), *((n, 5, 1, 1) for n in range(10, 5010))]
+    warehouse = warehouse_of(emp_orders=[(n, 0) for n in range(1, 6)], emp_orders_detail=lines)
+    orders.total_orders(warehouse)
+    job = OrderTotalsStream(warehouse)
+    with settings(spark, {SNAPSHOT_BATCHES.key: snapshot_batches}):
+        deliver(job, [(1, "U", 1, 3, 9, 1), (2, "D", 2)])
+        deliver(job, [(3, "U", 1, 4, 7, 1)])
+    read = rows_read(spark, job.publish)
+    assert_rows(
+        warehouse.versioned("emp_orders").read().select("id", "touched", "amount"),
+        [(1, True), (2, True), (3, False), (4, True, 7), (5, False, 5000)],
+    )
+    assert read // len(lines) == 3
+
+
 def test_state_is_kept_off_the_heap_in_a_session_that_names_no_store(spark, warehouse_of):
     query = deliver(DebtReportStream(warehouse_of(), DAY), [("A", "R", 1)])
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
@@ -197,6 +215,25 @@ def test_reading_a_table_does_not_shuffle_its_snapshot(spark, tmp_path):
         assert_rows(table.read(matching=spark.range(2)), [(0, 0), (1, -1)])
 
 
+@pytest.mark.parametrize("null_keys", [False, True])
+def test_looking_up_keys_gives_the_rows_of_a_full_read(spark, tmp_path, null_keys):
+    table = UpsertTable(spark, str(tmp_path), shape(id=LONG, n=LONG), ["id"], null_keys=null_keys)
+    rows = partial(frame, spark, "id long, n long")
+    table.seed(lambda: rows([(1, 0), (1, 1), (2, 0), (2, 1), (3, 0), (None, 0), (9, 0)]))
+    wanted = rows(zip([1, 2, 3, 4, None])).select("id")
+    for batch_id, batch in enumerate([[(2, 5), (2, 5), (None, 5)], [], [(3, 6), (4, 6), (9, 6)]]):
+        table.upsert(batch_id, rows(batch))
+        expected = table.read().where("NOT id <=> 9" if null_keys else "id != 9")
+        assert_rows(table.read(matching=wanted), expected.collect())
+
+
+def test_looking_up_keys_reads_every_batch_once(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), shape(id=LONG), ["id"])
+    table.seed(lambda: spark.range(10))
+    table.upsert(0, spark.range(5, 5005))
+    assert rows_read(spark, table.read(matching=spark.range(8)).collect) // 5000 == 1
+
+
 def test_the_folders_that_a_log_reads_do_not_pile_up(spark, tmp_path):
     log, opened = BatchLog(spark, str(tmp_path), shape(id=LONG), ["id"]), []
     with settings(spark, {SNAPSHOT_BATCHES.key: 2}):
