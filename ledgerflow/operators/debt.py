Stop debt_weekly_catch_up from rereading finished weeks

Symptom: debt_weekly_catch_up read 50.0 million rows for 3.4 million balances, and its second half-year shuffled twice as many balances as its first.
Evidence: The event log shows the 10.3 million stored report rows read once for the log and again for the totals, and a date filter that let through every day since last year's end instead of the days that the reports compare.
Fix: Each step reads only its own slice days, and summarises its stored reports once for both the log and the returned totals. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1174 -> 980 s, shuffle 4.62 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5188 -> 4147 s, shuffle 26.39 -> 21.79 GB, spill 0.00 -> 0.00 GB, read 29.90 -> 21.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1024 -> 936 s, shuffle 4.20 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.17 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -184,14 +184,11 @@ def report_summary(report: DataFrame, report_dates: Sequence[date]) -> DataFrame
 
 
 def _is_needed_for(report_dates: Sequence[date]) -> Column:
-    """A filter on ``balance_date`` that reaches the scan and keeps at least the slice days."""
-    day = F.col("balance_date")
+    """A filter on ``balance_date`` that reaches the scan and keeps just the slice days."""
     if not report_dates:
         return F.lit(False)
-    earliest = slice_dates(F.lit(min(report_dates))).values()
-    if len(report_dates) == 1:
-        return day.isin(*earliest)
-    return day.between(F.least(*earliest), max(report_dates))
+    slices = (slice_dates(F.lit(report_date)) for report_date in sorted(set(report_dates)))
+    return F.col("balance_date").isin([day for days in slices for day in days.values()])
 
 
 def _tasks_for(balances: DataFrame, report_dates: Sequence[date]) -> int:

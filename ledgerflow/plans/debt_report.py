@@ -12,6 +12,7 @@ from ledgerflow.functions.dates import bank_time, due_at, fridays
 from ledgerflow.operators.debt import dated_debt_dynamics, debt_dynamics, report_summary
 from ledgerflow.plans.audit_log import audited, failures_logged, log_loads
 from ledgerflow.plans.progress import Progress
+from ledgerflow.scaling.scratch import materialize
 from ledgerflow.sources.extract import read_extract
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -53,15 +54,21 @@ def catch_up_debt_reports(
     end: date,
     weeks_per_step: int = WEEKS_PER_STEP,
     now: datetime | None = None,
-) -> None:
+    *,
+    keep_totals: bool = False,
+) -> list[DataFrame]:
     """Run every Friday report from start to end that is due and has not finished yet.
 
     A report is due at 01:00 on its Friday and sees only the balances loaded before then. Fridays
     after ``now``, by default the present, wait for a later call. A half-written Friday is replaced.
     Progress is recorded after every ``weeks_per_step`` Fridays, which share one pass over the data.
+
+    Each step reads its stored reports once, to log their row counts. With ``keep_totals`` the same
+    pass sums their slices too, and these totals are returned, one small table per step.
     """
     progress, now = Progress(warehouse, WEEKLY_RUN), bank_time(now)
     due = progress.unfinished([str(day) for day in fridays(start, end) if due_at(day) <= now])
+    totals = []
     for first in range(0, len(due), weeks_per_step):
         steps = due[first : first + weeks_per_step]
         days = [date.fromisoformat(step) for step in steps]
@@ -69,8 +76,13 @@ def catch_up_debt_reports(
             debts = warehouse.source("emp_debitor")
             reports = dated_debt_dynamics(debts, days, as_first_seen=True, grouped_by_date=True)
             _replace(warehouse, reports, days)
-            _log_per_friday(warehouse, days)
+            slices = report_summary(warehouse.table(REPORT_TABLE).read(), days)
+            if keep_totals:
+                slices = materialize(slices, "slice-totals").rows
+                totals.append(slices)
+            _log_per_friday(warehouse, slices)
             progress.record(steps)
+    return totals
 
 
 def load_debt_extract(warehouse: Warehouse, folder: str, load_id: str | None = None) -> None:
@@ -85,9 +97,8 @@ def _replace(warehouse: Warehouse, report: DataFrame, days: Sequence[date]) -> t
     return warehouse.table(REPORT_TABLE).replace_dates(report, "actual_date", days)
 
 
-def _log_per_friday(warehouse: Warehouse, days: Sequence[date]) -> None:
+def _log_per_friday(warehouse: Warehouse, slices: DataFrame) -> None:
     """Each Friday's row is a load of its own, which a retry replaces."""
     message = F.concat_ws(" for ", F.lit(WEEKLY_RUN), "actual_date").alias("oper_msg")
     load = F.concat_ws("-", F.lit("weekly"), "actual_date").alias("load")
-    slices = report_summary(warehouse.table(REPORT_TABLE).read(), days)
     log_loads(warehouse, slices.groupBy(message, load).agg(F.sum("ins_row").alias("ins_row")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +95,10 @@ def debt_weekly_backfill(
 def debt_weekly_catch_up(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Catch up on the Friday runs at mid-year and again at year end; return each slice's totals."""
     warehouse = fresh_warehouse(spark, data_dir)
+    totals = []
     for today in (HALF_YEAR_END, YEAR_END):
-        catch_up_debt_reports(warehouse, YEAR_START, today)
-    return debt.report_summary(warehouse.table(REPORT_TABLE).read(), fridays(YEAR_START, YEAR_END))
+        totals += catch_up_debt_reports(warehouse, YEAR_START, today, keep_totals=True)
+    return reduce(DataFrame.union, totals)
 
 
 def debt_report_stream(spark: SparkSession, data_dir: Sources) -> DataFrame:

@@ -66,6 +66,15 @@ def test_no_report_dates_give_no_rows(spark):
     assert debt.dated_debt_dynamics(debts, []).isEmpty()
 
 
+def test_balances_between_the_slice_days_are_not_shuffled(spark):
+    unused = [(f"debtor {n}", "2025-03-07", 1) for n in range(500)]
+    debts = frame(spark, "emp_debitor", dated((None, "2024-12-31", 10), ("A", None, 1), *unused))
+    with settings(spark, AS_PLANNED):
+        report = debt.dated_debt_dynamics(debts, [date(2025, 12, 19), FRIDAY])
+        assert 0 < shuffled_rows(report) < 10
+    assert_rows(report.select(*FIGURES), [(None, "Y", None, 10)] * 2)
+
+
 def test_a_late_balance_misses_its_own_report_but_counts_in_the_next(spark):
     debts = dated(
         ("A", "2025-12-19", 5, "2025-12-19T00:59"), ("A", "2025-12-19", 2, "2025-12-19T01:00")

@@ -12,10 +12,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerflow.errors import NoBenchmarkError, ShapeMismatchError, UnknownKpiError
+from ledgerflow.operators.debt import report_summary
 from ledgerflow.plans import debt_report, inquiries, orders, staff
 from ledgerflow.plans.all_jobs import run_all_jobs
 from ledgerflow.plans.progress import Progress
 from ledgerflow.plans.top_clients import load_top_clients
+from ledgerflow.queries.debt import debt_weekly_catch_up
 from ledgerflow.queries.staff import below_salary_floor
 from ledgerflow.sources.warehouse import Revision
 from tests.helpers import assert_rows, frame, rows_read
@@ -139,6 +141,23 @@ def test_catching_up_skips_finished_fridays_and_redoes_an_unrecorded_one(warehou
     ]
 
 
+def test_kept_totals_are_those_of_the_stored_reports(warehouse_of):
+    repeated = [(None, "W", 10, EARLIER, "2025-12-19T00:30")] * 2
+    blanks = [("A", "R", None, FRIDAY, "2025-12-26T00:30"), ("B", "R", 1, None, "2025-12-01T00:00")]
+    warehouse, empty = warehouse_of(emp_debitor=repeated + blanks), date(2025, 12, 12)
+    (totals,) = debt_report.catch_up_debt_reports(warehouse, empty, FRIDAY, keep_totals=True)
+    report = warehouse.table("emp_debitor_report").read()
+    assert_rows(totals, report_summary(report, [empty, EARLIER, FRIDAY]).collect())
+    assert log_of(warehouse, "ins_row") == [(0,), (5,), (6,)]
+    assert debt_report.catch_up_debt_reports(warehouse, empty, FRIDAY, keep_totals=True) == []
+
+
+def test_the_totals_of_a_catch_up_do_not_read_the_reports_again(spark, warehouse):
+    totals = debt_weekly_catch_up(spark, warehouse.data_dir)
+    assert totals.count() == 52 * 5
+    assert not [file for file in totals.inputFiles() if "emp_debitor" in file]
+
+
 def test_a_friday_waits_until_it_is_due(warehouse_of):
     def catch_up(debts, now):
         warehouse = warehouse_of(emp_debitor=debts)
