@@ -7,10 +7,12 @@ comparison stays null; it is never read as zero.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import UnknownPeriodError
@@ -24,7 +26,7 @@ from ledgerflow.functions.dates import (
 )
 from ledgerflow.functions.logic import one_row_each, record
 from ledgerflow.functions.money import WIDE_MONEY, money_sum
-from ledgerflow.scaling.hot_keys import find_hot_keys
+from ledgerflow.scaling.hot_keys import HotKeys, find_hot_keys
 from ledgerflow.session import BALANCES_PER_TASK, DEBTOR_DATES_PER_TASK
 
 
@@ -49,14 +51,22 @@ def debt_by_period(debts: DataFrame) -> DataFrame:
     )
 
 
-def daily_debts(debts: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
+def daily_debts(
+    debts: DataFrame,
+    also_by: Sequence[Column] = (),
+    *,
+    count: int | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """One row per debtor and day. After this step even the largest debtor is a small group.
 
     There are nearly as many sums as balances, and a task that summed while reading would hold all
     those of its split. So the balances are counted and, if they are too many for one task, dealt
-    out by debtor first. Only the few hot debtors are summed where they are read.
+    out by debtor first. Only the few hot debtors are summed where they are read. That takes a scan
+    of its own, so it is done only if one of them has more balances than a task's share.
 
-    The named columns of ``also_by`` divide a day's sum further.
+    The named columns of ``also_by`` divide a day's sum further. Pass the ``count`` of the balances
+    and the ``hot`` debtors if they are known already.
     """
     spark = debts.sparkSession
     balances = debts.select("namee", "balance_date", *also_by, "deb_dolg")
@@ -65,13 +75,16 @@ def daily_debts(debts: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(money_sum(amount).alias(amount))
 
-    tasks = ceil(balances.count() / BALANCES_PER_TASK.get(spark))
-    if tasks <= 1:
+    count = balances.count() if count is None else count
+    needed = ceil(count / BALANCES_PER_TASK.get(spark))
+    if needed <= 1:
         return summed(balances)
-    if hot := find_hot_keys(balances, ["namee"]):
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    hot = find_hot_keys(balances, ["namee"]) if hot is None else hot
+    if any(size > count / tasks for size in hot.sizes.values()):
         is_hot = hot.holds(["namee"])
         balances = balances.where(~is_hot).unionByName(summed(balances.where(is_hot)))
-    return summed(balances.repartition(max(tasks, spark.sparkContext.defaultParallelism), "namee"))
+    return summed(balances.repartition(tasks, "namee"))
 
 
 def period_compare(debts: DataFrame, period: str) -> DataFrame:
@@ -129,8 +142,9 @@ def dated_debt_dynamics(
     else:
         # A balance feeds up to a year of reports. Bringing each debtor's daily sums together first
         # lets that fan-out and the grouping after it happen without a further shuffle.
-        tasks = _tasks_for(needed, report_dates)
-        balances = daily_debts(needed, arrival).repartition(tasks, "namee")
+        count, debtors, hot = _measure(needed)
+        tasks = _tasks_for(debts.sparkSession, debtors, report_dates)
+        balances = daily_debts(needed, arrival, count=count, hot=hot).repartition(tasks, "namee")
     # The calendar has five rows per requested date and does not grow with the data.
     labelled = balances.join(F.broadcast(calendar), counts_for_slice)
     sums = _sums_per_slice(labelled, ["namee", "actual_date"])
@@ -191,14 +205,24 @@ def _is_needed_for(report_dates: Sequence[date]) -> Column:
     return F.col("balance_date").isin([day for days in slices for day in days.values()])
 
 
-def _tasks_for(balances: DataFrame, report_dates: Sequence[date]) -> int:
+def _measure(balances: DataFrame) -> tuple[int, int, HotKeys]:
+    """The number of balances, roughly that of debtors, and the hot debtors, from one scan."""
+    counts = [F.count("*").alias("balances"), F.approx_count_distinct("namee").alias("debtors")]
+    names, observed, counted = balances.select("namee"), Observation(), None
+    hot = find_hot_keys(names.observe(observed, *counts), ["namee"])
+    # Spark drops the observation if the rows are so few that their sample comes out empty.
+    with suppress(Py4JJavaError):
+        counted = observed.get
+    counted = counted or names.agg(*counts).first()
+    return counted["balances"], counted["debtors"], hot
+
+
+def _tasks_for(spark: SparkSession, debtors: int, report_dates: Sequence[date]) -> int:
     """How many tasks should share the reports, and no fewer than there are cores.
 
     Adaptive execution would size them by the compressed rows that they read, which take a small
     fraction of the memory of the report rows made from them.
     """
-    spark = balances.sparkSession
-    (debtors,) = balances.agg(F.approx_count_distinct("namee")).first()
     needed = ceil(debtors * len(set(report_dates)) / DEBTOR_DATES_PER_TASK.get(spark))
     return max(needed, spark.sparkContext.defaultParallelism)
 

@@ -9,7 +9,15 @@ from ledgerflow.errors import UnknownPeriodError
 from ledgerflow.functions.dates import fridays
 from ledgerflow.operators import debt, debt_analysis
 from ledgerflow.session import BALANCES_PER_TASK, DEBTOR_DATES_PER_TASK, HOT_KEY_ROWS
-from tests.helpers import AS_PLANNED, assert_rows, frame, groups_per_task, settings, shuffled_rows
+from tests.helpers import (
+    AS_PLANNED,
+    assert_rows,
+    frame,
+    groups_per_task,
+    rows_read,
+    settings,
+    shuffled_rows,
+)
 
 FRIDAY = date(2025, 12, 26)
 FIGURES = ("company_name", "period_type", "c_sum", "c_sum_last", "dynamicc")
@@ -155,3 +163,27 @@ def test_a_hot_debtor_is_summed_before_the_balances_are_dealt_out(spark, name):
     with settings(spark, {**AS_PLANNED, BALANCES_PER_TASK.key: 500, HOT_KEY_ROWS.key: 100}):
         assert shuffled_rows(debt.daily_debts(debts)) < 500
         assert_rows(debt.daily_debts(debts), [(name, FRIDAY, 5000 * largest), *others])
+
+
+@pytest.mark.parametrize("name", ["A", None])
+@pytest.mark.parametrize(("repeats", "scans"), [(40, 2), (5000, 3)])
+def test_one_scan_sizes_the_weekly_reports(spark, warehouse_of, name, repeats, scans):
+    """Only a debtor who is too large for one task costs a third scan."""
+    others = [(f"debtor {n}", FRIDAY, n or None) for n in range(5000)]
+    rows = dated(*[(name, FRIDAY, 1)] * repeats, *others)
+    debts = warehouse_of(emp_debitor=rows).source("emp_debitor")
+
+    def report():
+        reports = debt.dated_debt_dynamics(debts, [date(2025, 12, 19), FRIDAY])
+        current = reports.where("period_type = 'R'").select("company_name", "actual_date", "c_sum")
+        assert_rows(current, [(name, FRIDAY, repeats), *others])
+
+    tuned = {BALANCES_PER_TASK.key: 500, HOT_KEY_ROWS.key: 10, "spark.sql.shuffle.partitions": 32}
+    with settings(spark, tuned):
+        assert rows_read(spark, report) // len(rows) == scans
+
+
+@pytest.mark.parametrize("rows", [[], [("A", None, 1)]], ids=["no rows", "no day"])
+def test_weekly_reports_without_balances_are_empty(warehouse_of, rows):
+    debts = warehouse_of(emp_debitor=dated(*rows)).source("emp_debitor")
+    assert debt.dated_debt_dynamics(debts, [date(2025, 12, 19), FRIDAY]).isEmpty()
